@@ -1,0 +1,34 @@
+"""Free, offline substitutes for a paid scorer, to rehearse a job before it costs money.
+
+Their verdicts follow from the shape of the text, not its meaning. They are repeatable, and they
+misbehave now and then as a real service does, so a rehearsal also covers the error handling.
+"""
+
+import json
+
+_LABELS = ("positive", "negative", "neutral")
+
+
+def dry_run_backend(prompt: str, *, max_tokens: int, temperature: float) -> str:
+    """A model backend that fails about one call in twenty and wraps its answer in prose."""
+    length = len(prompt)
+    if length % 20 == 0:
+        raise ConnectionError("dry run: this call fails on purpose")
+    answer = {
+        "sentiment": _LABELS[length % 3],
+        "score": length % 100 / 100,
+        "topics": ["produto", "prazo"] if length % 2 else [],
+    }
+    return f"Segue a análise: {json.dumps(answer)} Espero ter ajudado."
+
+
+def dry_run_scorer(message: str) -> str:
+    """A scoring function that declines long messages with a return that is not JSON."""
+    if len(message) > 500:
+        return "dry run: message too long"
+    answer = {
+        "sentiment": "positive" if "!" in message else "neutral",
+        "score": len(message) // 5 / 100,
+        "topics": [topic for topic in ("entrega", "prazo") if topic in message],
+    }
+    return json.dumps(answer)

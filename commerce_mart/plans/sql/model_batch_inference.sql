@@ -1,0 +1,6 @@
+-- uses: model_requests
+SELECT review_id, order_id,
+       if(n % 20 = 0, 'error', ['positive', 'negative', 'neutral'][n % 3 + 1]) AS ai_sentiment,
+       if(n % 20 = 0, 0, n % 100) / 100 AS ai_sentiment_score,
+       if(n % 2 = 1, 'produto, prazo', '') AS ai_topics
+FROM (SELECT *, length(prompt) AS n FROM model_requests)
