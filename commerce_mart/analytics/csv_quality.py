@@ -6,25 +6,21 @@ from pyspark.sql import functions as F
 from commerce_mart.functions import casts
 from commerce_mart.functions.numbers import total
 from commerce_mart.functions.times import ISO_TIME
-from commerce_mart.operators.frames import literal_rows, union_all
+from commerce_mart.operators.frames import union_all
 from commerce_mart.schemas import RAW_TABLES, TIME
 from commerce_mart.sources.archives import MEMBER_NAMES
 from commerce_mart.sources.csv_files import CsvFolder
-from commerce_mart.sources.tables import Snapshot
+from commerce_mart.sources.tables import Snapshot, declared_columns
 
 
 def column_counts(raw: Snapshot) -> DataFrame:
     """Exact rows, nulls and different values of every declared column, also of empty tables."""
     column = ("table_name", "column_name")
     cells = union_all(_cells(raw.table(table), table) for table in RAW_TABLES)
-    no_rows = literal_rows(
-        cells.sparkSession,
-        [(table, name, 0) for table, columns in RAW_TABLES.items() for name in columns],
-        "table_name string, column_name string, count bigint",
-    )
-    per_value = union_all([cells.groupBy(*column, "value").count(), no_rows])
+    counted = cells.groupBy(*column, "value").count()
+    per_value = union_all([counted, declared_columns(cells.sparkSession)])
     return per_value.groupBy(*column).agg(
-        F.sum("count").alias("row_count"),
+        total("count").alias("row_count"),
         total(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
         F.count("value").alias("distinct_count"),
     )

@@ -17,16 +17,21 @@ def pad_prefix(name: str) -> Column:
     return F.when(F.length(prefix) < PREFIX_LENGTH, padded).otherwise(prefix)
 
 
-def fold_label(name: str) -> Column:
+def fold_label(text: Column | str) -> Column:
     """A status or type without its case and outer spaces."""
-    return F.lower(F.trim(name))
+    return F.lower(F.trim(text))
 
 
-def fold_spelling(name: str) -> Column:
+def fold_spelling(text: Column | str) -> Column:
     """Text without its case, outer spaces and accents."""
-    return F.translate(fold_label(name), ACCENTED_LETTERS, PLAIN_LETTERS)
+    return F.translate(fold_label(text), ACCENTED_LETTERS, PLAIN_LETTERS)
 
 
 def words(text: Column) -> Column:
     """The runs of letters in a text, in order."""
     return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+
+
+def plain_words(text: Column) -> Column:
+    """The words without case or accents, whether those are part of a letter or separate marks."""
+    return words(F.regexp_replace(fold_spelling(text), r"\p{M}", ""))

@@ -17,6 +17,7 @@ PURCHASED = "order_purchase_timestamp"
 APPROVED = "order_approved_at"
 DELIVERED = "order_delivered_customer_date"
 ESTIMATED = "order_estimated_delivery_date"
+MILESTONES = (PURCHASED, APPROVED, DELIVERED, ESTIMATED)
 
 # Of an order's copies, the greatest by these columns survives: the one that has come furthest.
 SURVIVOR_RANKING = (PURCHASED, DELIVERED, APPROVED, ESTIMATED, "order_status", "customer_id")
@@ -36,8 +37,7 @@ def dated_orders(raw_orders: DataFrame) -> DataFrame:
 
 
 def parse_milestones(raw_orders: DataFrame) -> DataFrame:
-    milestones = (PURCHASED, APPROVED, DELIVERED, ESTIMATED)
-    return raw_orders.withColumns({name: parse_time(F.col(name)) for name in milestones})
+    return raw_orders.withColumns({name: parse_time(F.col(name)) for name in MILESTONES})
 
 
 def surviving_orders(copies: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +51,7 @@ def surviving_orders(copies: DataFrame, first_by: Sequence[str] = ()) -> DataFra
         "delivery_delay_days": delay,
         "is_delayed": F.coalesce(delay > 0, F.lit(False)),
     }
-    survivors = greatest_per_key(copies, "order_id", [*first_by, *SURVIVOR_RANKING])
+    survivors = greatest_per_key(copies, ["order_id"], [*first_by, *SURVIVOR_RANKING])
     return survivors.withColumns(measures).select(*CLEAN_ORDERS, *first_by)
 
 
@@ -78,6 +78,12 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
+def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The different categories in each order. Items without a category are ignored."""
+    units = skew_join(items.dropna(subset="order_id"), product_categories(products), "product_id")
+    return units.select("order_id", "product_category_name").distinct()
+
+
 def with_totals(orders: DataFrame, *totals: DataFrame) -> DataFrame:
     """Attach per-order totals. The total_ columns are 0, not null, where there is nothing to add.
 

@@ -15,6 +15,7 @@ from commerce_mart.operators.joins import skew_join
 from commerce_mart.workspace import checkpoint
 
 MESSAGE = "review_comment_message"
+ANSWERED = "review_answer_timestamp"
 REVIEW_COLUMNS = ("review_id", "order_id", "review_score", MESSAGE)
 
 
@@ -22,6 +23,16 @@ def has_valid_stars() -> Column:
     return F.col("review_score").between(1, 5)
 
 
+def sentiment_of_stars() -> Column:
+    """The sentiment that a review's stars stand for; null outside 1 to 5."""
+    stars = F.col("review_score")
+    return (
+        F.when(stars.between(1, 2), "negative")
+        .when(stars == 3, "neutral")
+        .when(stars.between(4, 5), "positive")
+    )
+
+
 def needs_model() -> Column:
     """Whether a message says enough to be worth a call to a model."""
     return sentiment.is_eligible(F.col(MESSAGE)) & sentiment.has_substance(F.col(MESSAGE))
@@ -141,7 +152,7 @@ def score_from_responses(reviews: DataFrame, responses: DataFrame) -> DataFrame:
     """Score each review by its latest stored call that did not fail."""
     calls = unwrap_responses(responses.dropna(subset="review_id"))
     calls = calls.withColumn("succeeded", F.col("reply").isNotNull())
-    latest = greatest_per_key(calls, "review_id", ("succeeded", "called_at", "call_id", "reply"))
+    latest = greatest_per_key(calls, ["review_id"], ("succeeded", "called_at", "call_id", "reply"))
     verdicts = read_replies(latest).select("review_id", "verdict")
     messages = skew_join(eligible_messages(reviews), verdicts, "review_id", "left")
     return review_fact(messages, F.coalesce("verdict", sentiment.error_verdict()))

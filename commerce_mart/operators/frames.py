@@ -22,13 +22,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def greatest_per_key(rows: DataFrame, key: str, ranking: Sequence[str]) -> DataFrame:
+def greatest_per_key(rows: DataFrame, key: Sequence[str], ranking: Sequence[str]) -> DataFrame:
     """The `ranking` columns of each key's greatest row; nulls are lowest.
 
     As an aggregate, this reduces a key's copies to one per task before the shuffle.
     """
-    candidates = rows.select(key, F.struct(*ranking).alias("row"))
-    return candidates.groupBy(key).agg(F.max("row").alias("row")).select(key, "row.*")
+    candidates = rows.select(*key, F.struct(*ranking).alias("row"))
+    return candidates.groupBy(*key).agg(F.max("row").alias("row")).select(*key, "row.*")
 
 
 def least_per_key(rows: DataFrame, key: str, ranking: Sequence[str], **totals) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from commerce_mart.functions.numbers import or_zero
+from commerce_mart.operators.frames import union_all
 from commerce_mart.workspace import checkpoint
 
 _SLICE = "_slice"
@@ -93,3 +94,25 @@ class OrderedGroups:
             .select(part, F.struct(*owed).alias("_carry"))
         )
         return rows.select("*", part).join(F.broadcast(carry), "_part", "left").drop("_part")
+
+
+def totals_before(
+    rows: DataFrame, events: DataFrame, key: str, time: str, **totals: Column
+) -> DataFrame:
+    """An as-of join: add to `rows` the additive `totals` of their key's strictly earlier events.
+
+    Both sides have the columns `key` and `time`, and are merged into one timeline per key, so no
+    row is ever paired with an event.
+    """
+    steps = {name: f"_step_{name}" for name in totals}
+    moments = events.groupBy(key, time).agg(*(totals[name].alias(steps[name]) for name in totals))
+    # At equal times rows sort before events. The hash lets a crowd of tied rows be cut into slices.
+    timeline = union_all(
+        [
+            rows.withColumns({"_is_event": F.lit(False), "_spread": F.hash(*rows.columns)}),
+            moments.withColumn("_is_event", F.lit(True)),
+        ]
+    )
+    ordered = OrderedGroups.of(timeline, group=key, order=[time, "_is_event", "_spread"])
+    summed = ordered.running_sum(**{name: F.col(step) for name, step in steps.items()})
+    return summed.rows.where(~F.col("_is_event")).select(*rows.columns, *totals)

@@ -34,6 +34,7 @@ _LANDED_FILE = pa.struct(
 _RECEIPT = pa.schema(
     {"archive_id": pa.int64(), "files": pa.list_(_LANDED_FILE), "error": pa.string()}
 )
+RECEIPT = from_arrow_schema(_RECEIPT)
 
 # What the zipfile module raises for cut-off, corrupt, encrypted or oddly compressed content.
 # Storage errors are not among them: those fail the task, and Spark tries it again.
@@ -67,7 +68,7 @@ def land_archives(archives: DataFrame, folder: str) -> DataFrame:
     spark = archives.sparkSession
     source = archives.select("archive_id", "content" if "content" in archives.columns else "path")
     land = partial(_land_batches, folder=qualified(spark, folder))
-    return checkpoint(source.mapInArrow(land, from_arrow_schema(_RECEIPT)))
+    return checkpoint(source.mapInArrow(land, RECEIPT))
 
 
 def _land_batches(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

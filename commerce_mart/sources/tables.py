@@ -5,7 +5,8 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_mart.schemas import INPUT_TABLES, ddl
+from commerce_mart.operators.frames import literal_rows
+from commerce_mart.schemas import INPUT_TABLES, RAW_TABLES, ddl
 
 
 class Snapshot:
@@ -47,6 +48,12 @@ class Snapshot:
         return self.table("raw_sellers")
 
 
+def declared_columns(spark: SparkSession) -> DataFrame:
+    """table_name and column_name of every raw column, so that reports can list empty tables."""
+    names = [(table, name) for table, columns in RAW_TABLES.items() for name in columns]
+    return literal_rows(spark, names, "table_name string, column_name string")
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder `<name>.parquet`. The schema is declared, so nothing is read yet."""
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
