@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_mart.functions import casts
+from commerce_mart.functions.nulls import present
 from commerce_mart.functions.numbers import total
 from commerce_mart.functions.times import ISO_TIME
 from commerce_mart.operators.frames import union_all
@@ -52,7 +53,7 @@ def inferred_types(files: CsvFolder) -> DataFrame:
         fields.unionByName(headers)
         .select("source_file", "member", F.inline(F.arrays_zip("header", "fields")))
         .toDF("source_file", "member_name", "column_name", "text")
-        .dropna(subset="column_name")
+        .where(present("column_name"))
     )
     text = F.col("text")
     is_time = casts.matches(text, ISO_TIME) & text.try_cast(TIME).isNotNull()

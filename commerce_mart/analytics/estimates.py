@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commerce_mart.functions.nulls import present
 from commerce_mart.functions.numbers import as_double, total
 from commerce_mart.functions.times import month_start
 from commerce_mart.mart.dimensions import BUYER, CATEGORY, product_categories, with_buyer
@@ -30,7 +31,7 @@ def distinct_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     return (
         with_buyer(orders, customers)
-        .dropna(subset="customer_state")
+        .where(present("customer_state"))
         .groupBy("customer_state", month_start(PURCHASED).alias("purchase_month"))
         .agg(F.count("*").alias("orders"), _distinct_sketch(BUYER).alias("buyers"))
         .cube("customer_state", "purchase_month")
@@ -40,7 +41,7 @@ def distinct_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def price_quantiles(items: DataFrame, products: DataFrame) -> DataFrame:
     """The number of prices per category and their estimated quantiles, each a real price."""
-    prices = items.dropna(subset="price").select("product_id", as_double("price"))
+    prices = items.where(present("price")).select("product_id", as_double("price"))
     quantiles = F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         skew_join(prices, product_categories(products), "product_id", "left")
@@ -63,7 +64,7 @@ def best_sellers(items: DataFrame, min_share: float) -> DataFrame:
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     return (
         units.unpivot([], units.columns, "kind", "id")
-        .dropna(subset="id")
+        .where(present("id"))
         .groupBy("kind", _merge_lane())
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("id"), counters).alias("sketch"),

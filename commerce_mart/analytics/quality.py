@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commerce_mart.functions.nulls import present
 from commerce_mart.functions.numbers import as_double, or_zero, total
 from commerce_mart.functions.text import fold_label, pad_prefix
 from commerce_mart.functions.times import parse_time, seconds_between
@@ -105,12 +106,12 @@ def rejected_orders(raw_orders: DataFrame) -> DataFrame:
         F.isnull(f"ranking.{PURCHASED}"), "no_purchase_time"
     )
     with_status = (
-        raw_orders.dropna(subset="order_status")
+        raw_orders.where(present("order_status"))
         .withColumns({"ranking": F.struct(*ranking), "heat": F.spark_partition_id()})
         .withColumn("lost_in", F.when(~wins("order_id", "heat"), F.col("heat")))
         .withColumn("survives", wins("order_id", "lost_in") & F.isnull("lost_in"))
         .select(*raw_orders.columns, reason.alias("reason"))
-        .dropna(subset="reason")
+        .where(present("reason"))
     )
     without_status = raw_orders.where(F.isnull("order_status"))
     return with_status.unionByName(without_status.withColumn("reason", F.lit("null_status")))
@@ -127,8 +128,8 @@ def payment_mismatches(items: DataFrame, payments: DataFrame) -> DataFrame:
         .when(excess_cents > 1, "overpaid")
         .when(excess_cents < -1, "underpaid")
     )
-    billed = order_rules.item_totals(items.dropna(subset="order_id"))
-    settled = order_rules.payment_totals(payments.dropna(subset="order_id"))
+    billed = order_rules.item_totals(items.where(present("order_id")))
+    settled = order_rules.payment_totals(payments.where(present("order_id")))
     return (
         billed.join(settled, "order_id", "full")
         .select(
@@ -138,7 +139,7 @@ def payment_mismatches(items: DataFrame, payments: DataFrame) -> DataFrame:
             as_double(paid - due).alias("difference"),
             finding.alias("finding"),
         )
-        .dropna(subset="finding")
+        .where(present("finding"))
     )
 
 
@@ -161,5 +162,5 @@ def timeline_violations(orders: DataFrame) -> DataFrame:
         violation("delivered_without_date", says_delivered & ~has_date),
         violation("date_without_delivered", has_date & ~says_delivered),
     )
-    checked = orders.dropna(subset="order_id").select("order_id", F.inline(checks))
+    checked = orders.where(present("order_id")).select("order_id", F.inline(checks))
     return checked.where("applies").drop("applies")

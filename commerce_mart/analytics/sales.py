@@ -7,6 +7,7 @@ aggregated, where the calendar bounds the size of a group.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from commerce_mart.functions.nulls import present
 from commerce_mart.functions.numbers import as_double, or_zero, ratio, total
 from commerce_mart.functions.text import fold_label, fold_spelling
 from commerce_mart.functions.times import calendar_date
@@ -91,7 +92,7 @@ def top_products(items: DataFrame, products: DataFrame, places: int) -> DataFram
     Spark applies the limit in each task before the shuffle, so a large category is no burden.
     """
     sold = (
-        items.dropna(subset="product_id")
+        items.where(present("product_id"))
         .groupBy("product_id")
         .agg(F.count("*").alias("units"), total("price").alias("revenue"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commerce_mart.functions.nulls import present
 from commerce_mart.functions.numbers import as_double, ratio, total
 from commerce_mart.mart.orders import DELIVERED, PURCHASED
 from commerce_mart.mart.reviews import ANSWERED, has_valid_stars
@@ -17,7 +18,7 @@ FEW_RATINGS = 50
 def revenue_concentration(items: DataFrame) -> DataFrame:
     """All sellers in order of revenue, with their own share and that of all up to them."""
     sellers = (
-        items.dropna(subset="seller_id")
+        items.where(present("seller_id"))
         .groupBy("seller_id")
         .agg(total("price").alias("revenue"), (-total("price")).alias("descending"))
     )
@@ -38,7 +39,7 @@ def scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFr
     An order and its ratings count once for each of its sellers, however many units they sold.
     """
     sales = (
-        items.dropna(subset="seller_id")
+        items.where(present("seller_id"))
         .groupBy("order_id", "seller_id")
         .agg(F.count("*").alias("units"), F.sum("price").alias("revenue"))
     )
@@ -79,7 +80,7 @@ def rating_at_purchase(
     """
     sales = checkpoint(distinct_sales(items))
     purchases = skew_join(sales, orders.select("order_id", PURCHASED), "order_id")
-    ratings = _ratings(reviews, ANSWERED).dropna(subset=ANSWERED)
+    ratings = _ratings(reviews, ANSWERED).where(present(ANSWERED))
     ratings = checkpoint(ratings.select("order_id", F.col(ANSWERED).alias(PURCHASED), "review_score"))
     earlier = {"ratings": F.count("*"), "stars": F.sum("review_score")}
 
@@ -114,5 +115,5 @@ def rating_at_purchase(
 
 def _ratings(reviews: DataFrame, *also: str) -> DataFrame:
     """Reviews of an order with one to five stars, each once."""
-    valid = reviews.dropna(subset="order_id").where(has_valid_stars())
+    valid = reviews.where(present("order_id")).where(has_valid_stars())
     return valid.select("review_id", "order_id", "review_score", *also).distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_mart.functions import model_io
+from commerce_mart.functions.nulls import present
 from commerce_mart.inference.backends import Backend
 from commerce_mart.mart import reviews as review_rules
 from commerce_mart.operators.joins import skew_join
@@ -38,7 +39,7 @@ class BatchModel:
         """
         spark = rows.sparkSession
         keyed = rows.withColumn("prompt_sha256", F.sha2("prompt", 256))
-        unasked = keyed.select("prompt_sha256", "prompt").dropna(subset="prompt").distinct()
+        unasked = keyed.select("prompt_sha256", "prompt").where(present("prompt")).distinct()
         if exists(spark, self.log_path):
             unasked = unasked.join(self._replies(spark), "prompt_sha256", "left_anti")
         # The time goes into waiting, so the number of tasks must not follow the number of bytes.
@@ -49,7 +50,7 @@ class BatchModel:
         return skew_join(keyed, self._replies(spark), "prompt_sha256", "left").drop("prompt_sha256")
 
     def _replies(self, spark: SparkSession) -> DataFrame:
-        calls = spark.read.schema(CALL_LOG).parquet(self.log_path).dropna(subset="reply")
+        calls = spark.read.schema(CALL_LOG).parquet(self.log_path).where(present("reply"))
         return calls.groupBy("prompt_sha256").agg(F.min("reply").alias("reply"))
 
     def _call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

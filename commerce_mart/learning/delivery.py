@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commerce_mart.functions.nulls import present
 from commerce_mart.functions.numbers import or_zero
 from commerce_mart.functions.times import calendar_date
 from commerce_mart.mart import shipments
@@ -37,7 +38,7 @@ def order_features(raw: Snapshot, training_end: date) -> DataFrame:
     upcoming = calendar_date(PURCHASED) >= training_end
     orders = (
         dated_orders(raw.orders)
-        .dropna(subset=ESTIMATED)
+        .where(present(ESTIMATED))
         .where(upcoming | (calendar_date(DELIVERED) < training_end))
         .withColumns({"known": ~upcoming, "promised_days": F.datediff(ESTIMATED, PURCHASED)})
     )

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commerce_mart.functions.nulls import present
 from commerce_mart.functions.times import calendar_date
 from commerce_mart.mart.dimensions import BUYER, CATEGORY, product_categories, with_buyer
 from commerce_mart.mart.orders import PURCHASED
@@ -27,7 +28,7 @@ def purchases_before(
 ) -> DataFrame:
     """The different pairs of buyer and product in the dated orders before `training_end`."""
     earlier = with_buyer(orders.where(calendar_date(PURCHASED) < training_end), customers)
-    units = skew_join(items.dropna(subset="product_id"), earlier, "order_id")
+    units = skew_join(items.where(present("product_id")), earlier, "order_id")
     return units.select(BUYER, "product_id").distinct()
 
 

@@ -1,8 +1,14 @@
-"""Topics discovered in the reviews themselves, by latent Dirichlet allocation."""
+"""Topics discovered in the reviews themselves, by the biterm topic model (Yan et al., 2013).
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+Reviews are too short for a model of whole documents, so topics are learned from which words stand
+near each other. Spark counts those pairs over all reviews. The counts are all that the model needs,
+and the vocabulary bounds their number, so fitting costs the same for any amount of text.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,67 +17,99 @@ from commerce_mart.functions.text import plain_words
 from commerce_mart.mart.reviews import MESSAGE, eligible_messages
 from commerce_mart.workspace import checkpoint
 
-VOCABULARY_SIZE = 20_000
+VOCABULARY_SIZE = 1_000
 MIN_WORD_LENGTH = 3
+# A word is paired with this many of the vocabulary's words that follow it in its sentence.
+NEIGHBOURS = 3
 WORDS_PER_LABEL = 3
 # A review is tagged with a topic that accounts for at least this share of its words.
 MIN_TOPIC_SHARE = 0.15
-ITERATIONS = 20
-SENTENCES_PER_STEP = 2_000
+RESTARTS = 3
+ITERATIONS = 50
 
 
-def discover_topics(reviews: DataFrame, topic_count: int, seed: int = 0) -> DataFrame:
+def discover_topics(reviews: DataFrame, topic_count: int) -> DataFrame:
     """Every review with up to three of `topic_count` topics, strongest first, as ai_topics.
 
     A topic is named by its leading words, as in 'embalagem/rasgada/umida'. As in the review fact,
-    ai_topics is null without an eligible message and empty if no topic fits. The model learns from
-    single sentences, since a sentence tends to keep to one subject and a review does not.
+    ai_topics is null without an eligible message and empty if no topic fits.
     """
     messages = eligible_messages(reviews)
     sentences = messages.select(F.explode(F.split(MESSAGE, r"[.!?;\n]+")).alias("sentence"))
-    sentences = checkpoint(sentences.select(_content_words(F.col("sentence")).alias("words")))
+    sentences = checkpoint(sentences.select(plain_words(F.col("sentence")).alias("words")))
     vocabulary = _vocabulary(sentences)
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        examples = sentences.where(F.size("words") > 0)
-        # The steps together see the sentences about once, and a short history several times.
-        share = min(1.0, max(1 / ITERATIONS, SENTENCES_PER_STEP / examples.count()))
-        model = LDA(
-            k=topic_count,
-            maxIter=ITERATIONS,
-            subsamplingRate=share,
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            seed=seed,
-        ).fit(counter.transform(examples))
-        leading = sorted(model.describeTopics(WORDS_PER_LABEL).collect())
-        labels = ["/".join(vocabulary[word] for word in topic.termIndices) for topic in leading]
-        whole = messages.withColumn("words", _content_words(F.coalesce(MESSAGE, F.lit(""))))
-        messages, tags = model.transform(counter.transform(whole)), _strongest(labels)
-    else:
-        tags = F.lit("")
-    ai_topics = F.when(F.isnotnull(MESSAGE), tags).alias("ai_topics")
-    return messages.select("review_id", "order_id", "review_score", ai_topics)
-
-
-def _content_words(text: Column) -> Column:
-    """The different words of a text that are neither very short nor stop words."""
-    stop_words = plain_words(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
-    long_words = F.filter(plain_words(text), lambda word: F.length(word) >= MIN_WORD_LENGTH)
-    return F.array_distinct(F.filter(long_words, lambda word: ~F.array_contains(stop_words, word)))
+    pairs = _pair_counts(sentences, vocabulary)
 
+    tags = F.lit("")
+    if pairs.num_rows:
+        ends = np.array([pc.index_in(pairs[end], vocabulary) for end in ("first", "second")])
+        shape = (len(vocabulary), topic_count)
+        fits = (_fit(ends, pairs["count"].to_numpy(), shape, seed) for seed in range(RESTARTS))
+        _, usage = max(fits, key=lambda fit: fit[0])
+        tags = _tagger(vocabulary, usage)(plain_words(F.col(MESSAGE)))
+    return messages.withColumn("ai_topics", F.when(F.isnotnull(MESSAGE), tags))
 
-def _vocabulary(sentences: DataFrame) -> list[str]:
-    """The most common words that occur more than once, in a repeatable order."""
+
+def _vocabulary(sentences: DataFrame) -> pa.Array:
+    """The most common words that are neither very short nor stop words."""
+    stop_words = plain_words(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
+    telling = (F.length("word") >= MIN_WORD_LENGTH) & ~F.array_contains(stop_words, F.col("word"))
     counts = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "word")
-    return [row.word for row in common.take(VOCABULARY_SIZE)]
+    common = counts.where(telling).orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
+    return pa.array([row.word for row in common], pa.string())
 
 
-def _strongest(labels: list[str]) -> Column:
-    shares = F.arrays_zip(
-        vector_to_array("topicDistribution").alias("share"), F.lit(labels).alias("label")
+def _pair_counts(sentences: DataFrame, vocabulary: pa.Array) -> pa.Table:
+    """How often two different words of the vocabulary stand near each other."""
+    words = F.col("words")
+    known = F.filter(words, lambda word: word.isin(vocabulary.to_pylist()))
+    following = F.slice(words, F.col("position") + 2, NEIGHBOURS)
+    return (
+        sentences.select(known.alias("words"))
+        .select(words, F.posexplode(words).alias("position", "word"))
+        .select("word", F.explode(following).alias("other"))
+        .where(F.col("word") != F.col("other"))
+        .groupBy(F.least("word", "other").alias("first"), F.greatest("word", "other").alias("second"))
+        .count()
+        .toArrow()
+        .sort_by([("first", "ascending"), ("second", "ascending")])
     )
-    notable = F.filter(shares, lambda topic: topic["share"] >= MIN_TOPIC_SHARE)
-    ranked = F.array_distinct(F.sort_array(notable, asc=False)["label"])
-    return F.array_join(F.slice(ranked, 1, MAX_TOPICS), TOPIC_SEPARATOR)
+
+
+def _fit(
+    ends: np.ndarray, counts: np.ndarray, shape: tuple[int, int], seed: int
+) -> tuple[float, np.ndarray]:
+    """Expectation-maximisation, in which one topic is behind both words of a pair.
+
+    Returns the log-likelihood, and how often each word is used by each topic.
+    """
+    usage = np.random.default_rng(seed).uniform(0.5, 1.5, shape)
+    for _ in range(ITERATIONS):
+        joint = usage[ends[0]] * usage[ends[1]] / usage.sum(axis=0)
+        chance = joint.sum(axis=1)
+        usage = np.full(shape, 1e-3)
+        np.add.at(usage, ends, joint * (counts / chance)[:, None])
+    return float(counts @ np.log(chance)), usage
+
+
+def _tagger(vocabulary: pa.Array, usage: np.ndarray):
+    """A function from a column of word lists to the names of their strongest topics."""
+    leading = np.argsort(-usage, axis=0, kind="stable")[:WORDS_PER_LABEL].T
+    labels = pa.array(["/".join(vocabulary.take(words).to_pylist()) for words in leading])
+    topics_of_word = usage / usage.sum(axis=1, keepdims=True)
+
+    @F.arrow_udf("string")
+    def tag(texts: pa.Array) -> pa.Array:
+        words = pc.index_in(pc.list_flatten(texts), vocabulary)
+        rows = pc.list_parent_indices(texts).filter(words.is_valid())
+        weight = np.zeros((len(texts), len(labels)))
+        np.add.at(weight, rows.to_numpy(), topics_of_word[words.drop_null().to_numpy()])
+
+        strongest = np.argsort(-weight, axis=1, kind="stable")[:, :MAX_TOPICS]
+        needed = MIN_TOPIC_SHARE * weight.sum(axis=1, keepdims=True)
+        notable = np.take_along_axis(weight, strongest, axis=1) > needed
+        offsets = np.append(0, notable.sum(axis=1).cumsum())
+        chosen = pa.ListArray.from_arrays(offsets, labels.take(strongest[notable]))
+        return pc.binary_join(chosen, TOPIC_SEPARATOR)
+
+    return tag

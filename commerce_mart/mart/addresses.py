@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commerce_mart.functions.nulls import present
 from commerce_mart.mart.dimensions import BUYER, CUSTOMER_PREFIX, with_buyer
 from commerce_mart.mart.orders import PURCHASED
 from commerce_mart.operators.sequences import OrderedGroups
@@ -14,7 +15,7 @@ def address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
     A version is valid from its first purchase until the next version's. Moving back to an earlier
     prefix starts a new one.
     """
-    purchases = with_buyer(orders, customers).dropna(subset=CUSTOMER_PREFIX)
+    purchases = with_buyer(orders, customers).where(present(CUSTOMER_PREFIX))
     purchases = purchases.select(BUYER, PURCHASED, "order_id", CUSTOMER_PREFIX)
     moved = ~F.col(CUSTOMER_PREFIX).eqNullSafe(F.col("earlier_prefix"))
     numbered = (

@@ -7,6 +7,7 @@ so that a repeated id never multiplies their rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commerce_mart.functions.nulls import present
 from commerce_mart.functions.text import pad_prefix
 from commerce_mart.operators.frames import least_per_key
 from commerce_mart.operators.joins import skew_join
@@ -23,7 +24,7 @@ _CUSTOMER_RANKING = (BUYER, CUSTOMER_PREFIX, "customer_city", "customer_state")
 
 def postal_points(geolocation: DataFrame) -> DataFrame:
     """zip_code_prefix, latitude and longitude of every point that has a prefix."""
-    return geolocation.dropna(subset="geolocation_zip_code_prefix").select(
+    return geolocation.where(present("geolocation_zip_code_prefix")).select(
         pad_prefix("geolocation_zip_code_prefix").alias("zip_code_prefix"),
         F.col("geolocation_lat").alias("latitude"),
         F.col("geolocation_lng").alias("longitude"),
@@ -73,13 +74,13 @@ def padded_sellers(sellers: DataFrame) -> DataFrame:
 
 def resolve_customers(customers: DataFrame) -> DataFrame:
     """One whole row per customer id: the least, preferring values to nulls."""
-    known = padded_customers(customers).dropna(subset="customer_id")
+    known = padded_customers(customers).where(present("customer_id"))
     return least_per_key(known, "customer_id", _CUSTOMER_RANKING)
 
 
 def resolve_customers_with_conflicts(customers: DataFrame) -> DataFrame:
     """`resolve_customers` with each id's number of rows and of different rows."""
-    known = padded_customers(customers).dropna(subset="customer_id")
+    known = padded_customers(customers).where(present("customer_id"))
     return least_per_key(
         known.groupBy(*known.columns).count(),
         "customer_id",
@@ -116,8 +117,8 @@ def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def with_buyer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Like `with_customer`, but only the orders whose buyer is known."""
-    return skew_join(orders, resolve_customers(customers).dropna(subset=BUYER), "customer_id")
+    return skew_join(orders, resolve_customers(customers).where(present(BUYER)), "customer_id")
 
 
 def _least_value(rows: DataFrame, key: str, value: str) -> DataFrame:
-    return rows.dropna(subset=[key, value]).groupBy(key).agg(F.min(value).alias(value))
+    return rows.where(present(key, value)).groupBy(key).agg(F.min(value).alias(value))

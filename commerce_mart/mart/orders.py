@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commerce_mart.functions.nulls import present
 from commerce_mart.functions.numbers import as_double, or_zero
 from commerce_mart.functions.text import pad_prefix
 from commerce_mart.functions.times import parse_time
@@ -27,13 +28,13 @@ MONEY_TOTALS = ("total_price", "total_freight", "total_order_value", "total_paym
 
 def clean_orders(raw_orders: DataFrame) -> DataFrame:
     """One typed row per order id, with its delivery measures. Rows without status are dropped."""
-    return surviving_orders(parse_milestones(raw_orders.dropna(subset="order_status")))
+    return surviving_orders(parse_milestones(raw_orders.where(present("order_status"))))
 
 
 def dated_orders(raw_orders: DataFrame) -> DataFrame:
     """The cleaned orders that have an id and a purchase time, with its year and month."""
-    orders = clean_orders(raw_orders.dropna(subset="order_id"))
-    return with_purchase_month(orders.dropna(subset=PURCHASED))
+    orders = clean_orders(raw_orders.where(present("order_id")))
+    return with_purchase_month(orders.where(present(PURCHASED)))
 
 
 def parse_milestones(raw_orders: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def payment_totals(payments: DataFrame) -> DataFrame:
 
 def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
     """The different categories in each order. Items without a category are ignored."""
-    units = skew_join(items.dropna(subset="order_id"), product_categories(products), "product_id")
+    units = skew_join(items.where(present("order_id")), product_categories(products), "product_id")
     return units.select("order_id", "product_category_name").distinct()
 
 

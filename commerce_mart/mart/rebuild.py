@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_mart.concurrency import run_together
+from commerce_mart.functions.nulls import present
 from commerce_mart.mart import dimensions, orders, reviews
 from commerce_mart.mart.audit import audit_tables, failed_loads
 from commerce_mart.operators.frames import literal_rows
@@ -46,7 +47,7 @@ def write_order_fact(raw: Snapshot, folder: str) -> tuple[DataFrame, int]:
     # Counted in the stage that writes: only there does Spark count a retried task just once.
     tally = Observation()
     counted = gather_months(fact).observe(tally, F.count("*").alias("rows"))
-    written = replace_monthly_table(counted.dropna(subset="year"), f"{folder}/fact_orders")
+    written = replace_monthly_table(counted.where(present("year")), f"{folder}/fact_orders")
     log.info("fact_orders: %d rows, including any without purchase time", tally.get["rows"])
     return written, tally.get["rows"]
 

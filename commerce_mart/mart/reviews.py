@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_mart.functions import model_io, sentiment
+from commerce_mart.functions.nulls import present
 from commerce_mart.operators.frames import greatest_per_key, union_all
 from commerce_mart.operators.joins import skew_join
 from commerce_mart.workspace import checkpoint
@@ -150,7 +151,7 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
 
 def score_from_responses(reviews: DataFrame, responses: DataFrame) -> DataFrame:
     """Score each review by its latest stored call that did not fail."""
-    calls = unwrap_responses(responses.dropna(subset="review_id"))
+    calls = unwrap_responses(responses.where(present("review_id")))
     calls = calls.withColumn("succeeded", F.col("reply").isNotNull())
     latest = greatest_per_key(calls, ["review_id"], ("succeeded", "called_at", "call_id", "reply"))
     verdicts = read_replies(latest).select("review_id", "verdict")

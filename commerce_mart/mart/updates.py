@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commerce_mart.functions.nulls import present
 from commerce_mart.mart import orders as order_rules
 from commerce_mart.operators.joins import skew_join
 from commerce_mart.schemas import CURATED_TABLES, CURRENT_ORDERS, MONTH, TIME
@@ -77,7 +78,7 @@ def update_order_fact(
     table.recover()
     changed = measured(order_rules.with_purchase_month(changed))
     rebuilt = order_rules.order_fact(
-        changed.dropna(subset=order_rules.PURCHASED),
+        changed.where(present(order_rules.PURCHASED)),
         skew_join(customers, changed.select("customer_id").distinct(), "customer_id", "left_semi"),
         skew_join(items, changed.select("order_id"), "order_id", "left_semi"),
         skew_join(payments, changed.select("order_id"), "order_id", "left_semi"),
@@ -96,7 +97,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     existed = F.col("old").isNotNull()
     return (
-        new.dropna(subset="order_id")
+        new.where(present("order_id"))
         .join(before, "order_id", "left")
         .select(
             "order_id",

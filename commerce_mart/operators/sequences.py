@@ -43,8 +43,9 @@ class OrderedGroups:
         ranged = rows.repartitionByRange(group, *order)
         # The cuts come from a sample. The checkpoint makes every reader see the same ones.
         sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        null_safe = F.struct(group)
         ends = sliced.groupBy(_SLICE).agg(
-            F.xxhash64(F.min(group)).alias("first"), F.xxhash64(F.max(group)).alias("last")
+            F.xxhash64(F.min(null_safe)).alias("first"), F.xxhash64(F.max(null_safe)).alias("last")
         )
         cuts = pairwise(sorted(ends.collect()))
         return cls(sliced, group, order, frozenset(a.last for a, b in cuts if a.last == b.first))

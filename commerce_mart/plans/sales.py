@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_mart.analytics import baskets, buyers, estimates, sales
+from commerce_mart.functions.nulls import present
 from commerce_mart.mart.orders import clean_orders, dated_orders
 from commerce_mart.plans.defaults import REPORT_DATE
 from commerce_mart.sources.tables import read_snapshot
@@ -19,7 +20,7 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers and revenue by city, with state subtotals and a grand total."""
     raw = read_snapshot(spark, data_dir)
-    orders = clean_orders(raw.orders.dropna(subset="order_id"))
+    orders = clean_orders(raw.orders.where(present("order_id")))
     return sales.revenue_by_place(orders, raw.customers, raw.items)
 
 

@@ -4,6 +4,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commerce_mart.functions.nulls import present
 from commerce_mart.mart.orders import clean_orders, payment_totals, publish_money
 from commerce_mart.mart.updates import CurrentOrders
 from commerce_mart.sources.tables import read_snapshot, stream_input
@@ -61,7 +62,7 @@ def stream_payment_totals(
 ) -> DataFrame:
     """Keep each order's payment totals current as its payments come in."""
     payments = stream_input(spark, data_dir, "raw_order_payments", files_per_batch)
-    totals = publish_money(payment_totals(payments.dropna(subset="order_id")))
+    totals = publish_money(payment_totals(payments.where(present("order_id"))))
     path = f"{output_folder(spark, output_dir)}/payment_totals"
     return sinks.keep_current(totals, path, key=["order_id"])
 

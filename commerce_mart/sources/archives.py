@@ -5,11 +5,10 @@ shards of one table lie together and no archive can overwrite another's.
 """
 
 import hashlib
-import lzma
 import uuid
 import zipfile
-import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from io import BytesIO
 from typing import BinaryIO
@@ -36,9 +35,9 @@ _RECEIPT = pa.schema(
 )
 RECEIPT = from_arrow_schema(_RECEIPT)
 
-# What the zipfile module raises for cut-off, corrupt, encrypted or oddly compressed content.
-# Storage errors are not among them: those fail the task, and Spark tries it again.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+
+class UnreadableArchive(Exception):
+    """The archive is cut off, corrupt, encrypted or no ZIP file at all."""
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +53,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     A file named by a number, such as 7.zip, has that id; any other has a hash of its name.
     """
     name = F.col("_metadata.file_name")
-    number = F.regexp_extract(name, r"\A(0|[1-9]\d*)\.zip\z", 1).try_cast("bigint")
+    number = F.regexp_extract(name, r"\A(0|-?[1-9]\d*)\.zip\z", 1).try_cast("bigint")
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.[zZ][iI][pP]")
     return files.select(F.coalesce(number, F.xxhash64(name)).alias("archive_id"), "path")
 
@@ -90,30 +89,51 @@ def _open_archive(archive: dict) -> BinaryIO:
 
 
 def _land_archive(archive_id: int, source: BinaryIO, files: fs.FileSystem, root: str) -> dict:
-    """Unpack under hidden names, and rename only when every member has passed its checksum."""
+    """Unpack under hidden names, and rename only when every member has passed its checksum.
+
+    A failure to read is the archive's and goes on its receipt. A failure to write fails the task,
+    so that Spark tries it again.
+    """
     attempt = uuid.uuid4().hex
     drafts: dict[str, str] = {}
     landed = []
     try:
-        with zipfile.ZipFile(source) as archive:
-            for name in sorted(set(archive.namelist()) & set(MEMBER_NAMES.values())):
-                files.create_dir(f"{root}/{name}")
-                draft = f"{root}/{name}/.{archive_id}-{attempt}"
-                with archive.open(name) as member, files.open_output_stream(draft) as target:
-                    drafts[draft] = f"{root}/{name}/{archive_id}.csv"
-                    landed.append({"member_name": name, **_copy(member, target)})
-    except _DAMAGE as damage:
+        with _reading():
+            archive = zipfile.ZipFile(source)
+        for name in sorted(set(archive.namelist()) & set(MEMBER_NAMES.values())):
+            files.create_dir(f"{root}/{name}")
+            draft = f"{root}/{name}/.{archive_id}-{attempt}"
+            with files.open_output_stream(draft) as target:
+                drafts[draft] = f"{root}/{name}/{archive_id}.csv"
+                landed.append({"member_name": name, **_copy(_chunks(archive, name), target)})
+    except UnreadableArchive as damage:
         for draft in drafts:
             files.delete_file(draft)
-        return {"archive_id": archive_id, "files": [], "error": repr(damage)}
+        return {"archive_id": archive_id, "files": [], "error": str(damage)}
     for draft, final in drafts.items():
         files.move(draft, final)
     return {"archive_id": archive_id, "files": landed, "error": None}
 
 
-def _copy(member: BinaryIO, target: pa.NativeFile) -> dict:
+@contextmanager
+def _reading() -> Iterator[None]:
+    """The zipfile module and its decompressors have no common class for damaged input."""
+    try:
+        yield
+    except Exception as damage:
+        raise UnreadableArchive(repr(damage)) from damage
+
+
+def _chunks(archive: zipfile.ZipFile, name: str) -> Iterator[bytes]:
+    """The content of the last member with that name."""
+    with _reading(), archive.open(name) as member:
+        while chunk := member.read(_CHUNK_BYTES):
+            yield chunk
+
+
+def _copy(chunks: Iterator[bytes], target: pa.NativeFile) -> dict:
     digest, byte_count = hashlib.sha256(), 0
-    while chunk := member.read(_CHUNK_BYTES):
+    for chunk in chunks:
         digest.update(chunk)
         byte_count += target.write(chunk)
     return {"byte_count": byte_count, "sha256": digest.hexdigest()}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commerce_mart.functions.nulls import present
 from commerce_mart.functions.numbers import as_double
 from commerce_mart.functions.times import calendar_date, parse_time, seconds_between
 from commerce_mart.mart.orders import DELIVERED, PURCHASED
@@ -20,9 +21,9 @@ def daily_orders(orders: DataFrame) -> DataFrame:
     of day, so every row takes part in the times.
     """
     purchases = (
-        orders.dropna(subset=["order_id", "order_status"])
+        orders.where(present("order_id", "order_status"))
         .select("order_id", parse_time(F.col(PURCHASED)).alias("time"))
-        .dropna(subset="time")
+        .where(present("time"))
         .withColumn("purchase_date", calendar_date("time"))
     )
     first_seen = drop_nearby_repeats(purchases.select("purchase_date", "order_id")).dropDuplicates()
@@ -50,7 +51,7 @@ def delivery_review_pairs(orders: DataFrame, reviews: DataFrame, within_days: in
     deliveries = orders.select("order_id", parse_time(F.col(DELIVERED)).alias("delivered_at"))
     periods = F.array(period("delivered_at"), period("delivered_at") + 1)
     deliveries = drop_nearby_repeats(deliveries.dropna()).dropDuplicates()
-    answers = reviews.dropna(subset=["order_id", ANSWERED]).select(
+    answers = reviews.where(present("order_id", ANSWERED)).select(
         "order_id", "review_id", "review_score", F.col(ANSWERED).alias("answered_at")
     )
     answers = drop_nearby_repeats(answers).dropDuplicates()

@@ -2,8 +2,10 @@
 
 import io
 import math
+import warnings
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from commerce_mart.plans.sql import expand
 from commerce_mart.schemas import INPUT_TABLES, MONEY, TIME, ddl
 
 ARROW_TYPES = {
@@ -33,6 +36,12 @@ SPARK_TYPES = {
 }
 
 
+def order(order_id: str | None, purchased: str | None, **others) -> dict:
+    """A raw order row; shipped unless told otherwise."""
+    row = {"order_id": order_id, "order_purchase_timestamp": purchased, "order_status": "shipped"}
+    return {**row, **others}
+
+
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     """An input table from partial rows. Money and times may be written as text."""
     rows = list(rows)
@@ -63,12 +72,43 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def zip_bytes(members: Iterable[tuple[str, str | bytes]], method=zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", method) as archive:
+    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w", method) as archive:
         for name, content in members:
             archive.writestr(name, content)
     return buffer.getvalue()
 
 
+@contextmanager
+def settings(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files that a reader of the table would see."""
+    paths = (path.relative_to(folder) for path in folder.rglob("*.parquet"))
+    return {path for path in paths if not any(part[0] in "._" for part in path.parts)}
+
+
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query, which may use the library's statements."""
+    with connect(data_dir) as connection:
+        return connection.sql(expand(sql)).fetchall()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each input table."""
     connection = duckdb.connect()
