@@ -81,7 +81,7 @@ def frequent_category_sets(
     if not basket_count:
         return literal_rows(items.sparkSession, [], _CATEGORY_SETS)
 
-    # FP-growth takes a share and uses the ceiling of the count. Half an order less makes that exact.
+    # FP-growth wants a share and takes the count's ceiling. Half an order less makes that exact.
     model = FPGrowth(minSupport=(needed - 0.5) / basket_count).fit(baskets)
     return model.freqItemsets.select(
         F.array_join(F.sort_array("items"), ",").alias("categories"),

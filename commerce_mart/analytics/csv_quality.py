@@ -9,7 +9,6 @@ from commerce_mart.functions.numbers import total
 from commerce_mart.functions.times import ISO_TIME
 from commerce_mart.operators.frames import union_all
 from commerce_mart.schemas import RAW_TABLES, TIME
-from commerce_mart.sources.archives import MEMBER_NAMES
 from commerce_mart.sources.csv_files import CsvFolder
 from commerce_mart.sources.tables import Snapshot, declared_columns
 
@@ -41,17 +40,13 @@ def inferred_types(files: CsvFolder) -> DataFrame:
     A file's column gets the first of empty, integer, double and timestamp that fits all its
     fields, and otherwise string.
     """
-    fields = union_all(
-        files.records(table).select("source_file", "header", "fields", F.lit(name).alias("member"))
-        for table, name in MEMBER_NAMES.items()
-    )
+    columns = ("source_file", "member_name", "header", "fields")
+    records = [files.records(table) for table in RAW_TABLES]
     # A record of nulls stands for each header, so that files without records are counted too.
-    headers = files.headers.select(
-        "source_file", "header", F.array().cast("array<string>").alias("fields"), "member"
-    )
+    records.append(files.headers.withColumn("fields", F.array().cast("array<string>")))
     cells = (
-        fields.unionByName(headers)
-        .select("source_file", "member", F.inline(F.arrays_zip("header", "fields")))
+        union_all(rows.select(*columns) for rows in records)
+        .select("source_file", "member_name", F.inline(F.arrays_zip("header", "fields")))
         .toDF("source_file", "member_name", "column_name", "text")
         .where(present("column_name"))
     )
@@ -95,7 +90,7 @@ def _rejected_records(records: DataFrame, table: str) -> DataFrame:
     )
     return records.select(
         "archive_id",
-        F.lit(MEMBER_NAMES[table]).alias("member_name"),
+        "member_name",
         "source_file",
         "header",
         F.slice("fields", 1, F.size("header")).alias("fields"),

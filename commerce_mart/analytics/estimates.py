@@ -10,7 +10,7 @@ from commerce_mart.functions.numbers import as_double, total
 from commerce_mart.functions.times import month_start
 from commerce_mart.mart.dimensions import BUYER, CATEGORY, product_categories, with_buyer
 from commerce_mart.mart.orders import PURCHASED
-from commerce_mart.operators.frames import union_all
+from commerce_mart.operators.frames import literal_rows, union_all
 from commerce_mart.operators.joins import skew_join
 from commerce_mart.schemas import RAW_TABLES
 from commerce_mart.sources.tables import Snapshot, declared_columns
@@ -29,14 +29,19 @@ def distinct_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     The wider groups merge the sketches of the narrow ones, so the orders are read once.
     """
-    return (
+    groups = ("customer_state", "purchase_month")
+    levels = (
         with_buyer(orders, customers)
         .where(present("customer_state"))
         .groupBy("customer_state", month_start(PURCHASED).alias("purchase_month"))
         .agg(F.count("*").alias("orders"), _distinct_sketch(BUYER).alias("buyers"))
-        .cube("customer_state", "purchase_month")
-        .agg(F.sum("orders").alias("order_count"), _estimate("buyers").alias("approx_buyers"))
+        .cube(*groups)
+        .agg(F.sum("orders").alias("orders"), _estimate("buyers").alias("buyers"))
     )
+    # A cube of no rows has no overall row, but this report always does.
+    always = literal_rows(orders.sparkSession, [[0]], "orders bigint")
+    counts = (total("orders").alias("order_count"), total("buyers").alias("approx_buyers"))
+    return union_all([levels, always]).groupBy(*groups).agg(*counts)
 
 
 def price_quantiles(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def rating_at_purchase(
     sales = checkpoint(distinct_sales(items))
     purchases = skew_join(sales, orders.select("order_id", PURCHASED), "order_id")
     ratings = _ratings(reviews, ANSWERED).where(present(ANSWERED))
-    ratings = checkpoint(ratings.select("order_id", F.col(ANSWERED).alias(PURCHASED), "review_score"))
+    ratings = checkpoint(ratings.drop("review_id").withColumnRenamed(ANSWERED, PURCHASED))
     earlier = {"ratings": F.count("*"), "stars": F.sum("review_score")}
 
     def on_seller_timelines(links: DataFrame) -> DataFrame:

@@ -24,11 +24,10 @@ _PARSERS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, shown = options.pop("job"), options.pop("show")
+    job, shown, save_as = options.pop("job"), options.pop("show"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    save_as = options.pop("save_as")
     result = job(build_session(), **options)
     if save_as:
         result.write.parquet(save_as)
@@ -61,6 +60,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
     if kind is bool:
         command.add_argument(flag, action="store_true")
     elif kind in _PARSERS:
-        command.add_argument(flag, type=_PARSERS[kind], default=default, help="default: %(default)s")
+        command.add_argument(flag, type=_PARSERS[kind], default=default, help="[%(default)s]")
     else:
-        command.add_argument(flag, type=pkgutil.resolve_name, default=default, metavar="MODULE:NAME")
+        importer = pkgutil.resolve_name
+        command.add_argument(flag, type=importer, default=default, metavar="MODULE:NAME")

@@ -40,9 +40,13 @@ def request_body(prompt_text: Column) -> Column:
     )
 
 
-def reply_text(body: Column, path: str = REPLY_PATH) -> Column:
-    """The string at `path` of a JSON response; null if it is invalid or holds anything else."""
-    document = F.try_parse_json(_single_value(body))
+def parse_response(body: Column) -> Column:
+    """A response body as a variant; null if it is not valid JSON."""
+    return F.try_parse_json(_single_value(body))
+
+
+def reply_text(document: Column, path: str = REPLY_PATH) -> Column:
+    """The string at `path` of a parsed response; null if there is anything else."""
     value = F.try_variant_get(document, path, "variant")
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 

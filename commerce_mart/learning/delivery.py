@@ -7,14 +7,15 @@ down to the destination state and then to the seller, by their record on other o
 
 from datetime import date
 
+from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_mart.functions.nulls import present
-from commerce_mart.functions.numbers import or_zero
+from commerce_mart.functions.numbers import as_double, or_zero
 from commerce_mart.functions.times import calendar_date
 from commerce_mart.mart import shipments
 from commerce_mart.mart.dimensions import Geocoder
@@ -47,10 +48,11 @@ def order_features(raw: Snapshot, training_end: date) -> DataFrame:
     orders = checkpoint(orders.select("order_id", "destination", *facts))
 
     sales = raw.items.select("order_id", "seller_id").distinct()
+    farthest = F.max(F.struct("distance_km", "seller_id"))
     routes = (
         shipments.shipments(shipments.with_origin(sales, raw.sellers, geocoder), orders)
         .groupBy("order_id")
-        .agg(F.count("*").alias("sellers"), F.max(F.struct("distance_km", "seller_id")).alias("far"))
+        .agg(F.count("*").alias("sellers"), farthest.alias("far"))
     )
     return orders.join(routes, "order_id", "left").select("order_id", *facts, "sellers", "far.*")
 
@@ -67,17 +69,14 @@ def late_risk(features: DataFrame) -> DataFrame:
 
     A logistic regression turns the room between promised and expected time into a probability.
     """
-    room = array_to_vector(F.array(_log("promised_days") - F.col("expected")))
-    orders = checkpoint(
-        _with_expected_log_days(features).withColumns(
-            {"features": room, "label": F.col("is_delayed").cast("double")}
-        )
-    )
+    room = (_log("promised_days") - F.col("expected")).alias("room")
+    outcomes = ("order_id", "known", "days_to_deliver", "is_delayed")
+    orders = checkpoint(_with_expected_log_days(features).select(*outcomes, room))
     training, upcoming = orders.where("known"), orders.where(~F.col("known"))
     examples, late = training.agg(F.count("*"), F.count_if("is_delayed")).first()
     if 0 < late < examples:
-        upcoming = LogisticRegression(regParam=RIDGE_PENALTY).fit(training).transform(upcoming)
-        probability = vector_to_array("probability")[1]
+        regression = LogisticRegression(regParam=RIDGE_PENALTY)
+        probability = 1 / (1 + F.exp(-_fit(regression, training, [F.col("room")], "is_delayed")))
     else:
         probability = F.lit((late + 1) / (examples + 2))
     outcome = F.when(F.isnotnull("days_to_deliver"), F.col("is_delayed"))
@@ -90,19 +89,27 @@ def _log(name: str) -> Column:
     return F.log1p(F.greatest(name, F.lit(0)))
 
 
+def _fit(regression: Predictor, training: DataFrame, inputs: list[Column], label: str) -> Column:
+    """Fit a linear model and return its weighted sum as a plain expression."""
+    features = array_to_vector(F.array(*inputs)).alias("features")
+    model = regression.fit(training.select(features, as_double(label).alias("label")))
+    return model.intercept + sum(x * float(w) for x, w in zip(inputs, model.coefficients.toArray()))
+
+
 def _with_expected_log_days(features: DataFrame) -> DataFrame:
     """Add `expected`. Only known orders have a label, so no other outcome can reach the model."""
     thousand_km, unlocated = or_zero("distance_km") / 1000, F.isnull("distance_km").cast("double")
     promise = _log("promised_days")
-    inputs = (thousand_km, F.sqrt(thousand_km), _log("sellers"), promise, unlocated)
-    orders = checkpoint(features.withColumn("label", F.when(F.col("known"), _log("days_to_deliver"))))
-    orders = orders.withColumn("features", array_to_vector(F.array(*inputs, unlocated * promise)))
+    distance = [thousand_km, F.sqrt(thousand_km), unlocated, unlocated * promise]
+    label = F.when(F.col("known"), _log("days_to_deliver"))
+    orders = checkpoint(features.withColumn("label", label))
     training = orders.where("known")
     if training.isEmpty():
         return orders.withColumn("expected", promise)
 
-    route = LinearRegression(regParam=RIDGE_PENALTY, solver="normal", predictionCol="expected")
-    orders = route.fit(training).transform(orders).drop("features")
+    regression = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
+    by_route = _fit(regression, training, [*distance, promise, _log("sellers")], "label")
+    orders = orders.withColumn("expected", by_route)
     return _add_record(_add_record(orders, "customer_state"), "seller_id")
 
 

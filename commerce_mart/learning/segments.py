@@ -28,7 +28,8 @@ def segment_buyers(measures: DataFrame, segments: int) -> DataFrame:
         return buyers.withColumn("segment", F.lit(1))
 
     coordinates = (
-        (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments)
     )
     points = buyers.withColumn("features", array_to_vector(F.array(*coordinates)))
     fits = (

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -12,50 +12,46 @@ from commerce_mart.functions.sentiment import is_eligible
 from commerce_mart.functions.text import plain_words
 from commerce_mart.functions.times import calendar_date
 from commerce_mart.mart.reviews import MESSAGE, sentiment_of_stars
-from commerce_mart.workspace import checkpoint
 
 HASHED_FEATURES = 1 << 16
-# The penalty on the weights, in units of one example's loss: it fades as the history grows.
-PRIOR_STRENGTH = 0.5
-MAX_ITERATIONS = 20
+SMOOTHING = 0.01
 
 
 def learned_sentiment(reviews: DataFrame, training_end: date) -> DataFrame:
     """The chance that each eligible message from `training_end` on is positive, and its label.
 
-    A logistic regression on words and word pairs learns from the earlier reviews with one, two,
-    four or five stars. Pairs let it tell 'sem defeito' from 'com defeito'. Hashing keeps the model
-    the same size however large the vocabulary is. Without examples of both kinds the chance is 0.5.
+    Naive Bayes learns, in a single pass, from the earlier reviews with one, two, four or five
+    stars. Without examples of both kinds the chance is 0.5.
     """
     eligible = reviews.where(is_eligible(F.col(MESSAGE)))
     earlier = calendar_date("review_creation_date") < training_end
-    label = (sentiment_of_stars() == "positive").cast("double").alias("label")
-    examples = eligible.where(earlier & (sentiment_of_stars() != "neutral"))
-    training = checkpoint(_with_features(examples).select("features", label))
-    later = eligible.where(~earlier)
-
-    class_sizes = [size for _, size in training.groupBy("label").count().collect()]
-    if len(class_sizes) < 2:
-        scored = later.withColumn("positive_probability", F.lit(0.5))
-    else:
-        model = LogisticRegression(
-            regParam=PRIOR_STRENGTH / sum(class_sizes),
-            maxIter=MAX_ITERATIONS,
-            standardization=False,
-        ).fit(training)
-        scored = model.transform(_with_features(later)).withColumn(
-            "positive_probability", vector_to_array("probability")[1]
-        )
-    verdict = F.when(F.col("positive_probability") >= 0.5, "positive").otherwise("negative")
-    return scored.select(
-        "review_id", "order_id", "review_score", "positive_probability", verdict.alias("ai_sentiment")
+    examples = eligible.where(earlier & (sentiment_of_stars() != "neutral")).select(
+        MESSAGE, (sentiment_of_stars() == "positive").cast("double").alias("label")
+    )
+    later, chance = eligible.where(~earlier), F.lit(0.5)
+    if not any(examples.where(F.col("label") == label).isEmpty() for label in (0, 1)):
+        model = NaiveBayes(smoothing=SMOOTHING).fit(_with_features(examples))
+        later, chance = model.transform(_with_features(later)), vector_to_array("probability")[1]
+    return later.withColumn("positive_probability", chance).select(
+        "review_id",
+        "order_id",
+        "review_score",
+        "positive_probability",
+        F.when(F.col("positive_probability") >= 0.5, "positive")
+        .otherwise("negative")
+        .alias("ai_sentiment"),
     )
 
 
 def _with_features(reviews: DataFrame) -> DataFrame:
+    """The message's words and word pairs; pairs tell 'sem defeito' from 'com defeito'.
+
+    Hashing keeps the model the same size for any vocabulary. Scaling to unit length keeps a long
+    message from getting a chance of exactly 0 or 1.
+    """
     words = F.col("words")
     pairs = F.transform(words, lambda word, at: F.concat_ws(" ", word, F.get(words, at + 1)))
     terms = reviews.withColumn("words", plain_words(F.col(MESSAGE)))
     terms = terms.withColumn("terms", F.concat(words, pairs))
-    hashing = HashingTF(inputCol="terms", outputCol="seen", numFeatures=HASHED_FEATURES, binary=True)
-    return Normalizer(inputCol="seen", outputCol="features").transform(hashing.transform(terms))
+    hasher = HashingTF(inputCol="terms", outputCol="seen", numFeatures=HASHED_FEATURES, binary=True)
+    return Normalizer(inputCol="seen", outputCol="features").transform(hasher.transform(terms))

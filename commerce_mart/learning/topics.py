@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_mart.functions.sentiment import MAX_TOPICS, TOPIC_SEPARATOR
@@ -42,7 +42,7 @@ def discover_topics(reviews: DataFrame, topic_count: int) -> DataFrame:
 
     tags = F.lit("")
     if pairs.num_rows:
-        ends = np.array([pc.index_in(pairs[end], vocabulary) for end in ("first", "second")])
+        ends = np.array([pc.index_in(pairs[end], vocabulary) for end in "ab"])
         shape = (len(vocabulary), topic_count)
         fits = (_fit(ends, pairs["count"].to_numpy(), shape, seed) for seed in range(RESTARTS))
         _, usage = max(fits, key=lambda fit: fit[0])
@@ -69,10 +69,10 @@ def _pair_counts(sentences: DataFrame, vocabulary: pa.Array) -> pa.Table:
         .select(words, F.posexplode(words).alias("position", "word"))
         .select("word", F.explode(following).alias("other"))
         .where(F.col("word") != F.col("other"))
-        .groupBy(F.least("word", "other").alias("first"), F.greatest("word", "other").alias("second"))
+        .groupBy(F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b"))
         .count()
         .toArrow()
-        .sort_by([("first", "ascending"), ("second", "ascending")])
+        .sort_by([("a", "ascending"), ("b", "ascending")])
     )
 
 

@@ -26,13 +26,17 @@ class Landing:
     """What `ingest` put into the raw zone."""
 
     run: Run
+    folder: str
     receipts: DataFrame
-    csv_files: CsvFolder
 
     def files(self) -> DataFrame:
         """archive_id, member_name, byte_count and sha256 of every landed file."""
         return self.receipts.select("archive_id", F.inline("files"))
 
+    def csv_files(self) -> CsvFolder:
+        """The landed files, without any that only an earlier attempt at this run delivered."""
+        return CsvFolder(self.receipts.sparkSession, self.folder, only=self.files())
+
     def manifest(self) -> DataFrame:
         """Per archive: its status, the expected files it delivered and lacks, and any error."""
         missing = F.array_except(F.lit(list(MEMBER_NAMES.values())), "files.member_name")
@@ -52,7 +56,7 @@ class Landing:
         )
 
 
-def ingest(archives: DataFrame, output_dir: str, run: Run) -> Landing:
+def ingest(archives: DataFrame, output_dir: str, run: Run, name_prefix: str = "") -> Landing:
     """Land the archives under `raw/<execution id>` in `output_dir`, and record the run.
 
     Each run has a folder of its own, so the files of earlier runs are never read. The manifest of
@@ -61,7 +65,7 @@ def ingest(archives: DataFrame, output_dir: str, run: Run) -> Landing:
     spark = archives.sparkSession
     raw_dir = f"{output_dir}/raw"
     folder = f"{raw_dir}/{run.execution_id}"
-    landing = Landing(run, land_archives(archives, folder), CsvFolder(spark, folder))
+    landing = Landing(run, folder, land_archives(archives, folder, name_prefix))
     manifest = landing.manifest()
     write_record(manifest, f"{raw_dir}/archives", run)
 

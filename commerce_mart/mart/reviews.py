@@ -144,9 +144,10 @@ def read_replies(rows: DataFrame) -> DataFrame:
 
 
 def unwrap_responses(responses: DataFrame) -> DataFrame:
-    """Add `reply` to raw HTTP responses: the model's words, or null if the call failed."""
+    """Add the parsed `document` and the model's words as `reply`, null if the call failed."""
     body = F.when(F.col("http_status") == 200, F.col("body"))
-    return responses.withColumn("reply", model_io.reply_text(body))
+    parsed = responses.withColumn("document", model_io.parse_response(body))
+    return parsed.withColumn("reply", model_io.reply_text(F.col("document")))
 
 
 def score_from_responses(reviews: DataFrame, responses: DataFrame) -> DataFrame:

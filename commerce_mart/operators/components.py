@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 The steps never add edges, and need few passes however long the chains are. Between them each task
-also contracts the edges that it happens to hold (Park et al., 2016), which saves most passes.
+also collapses the edges that it happens to hold (Park et al., 2016), which saves most passes.
 Edges point from a `node` to a smaller `parent`.
 """
 
@@ -26,10 +26,10 @@ def connected_components(pairs: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     The roots themselves have no row.
     """
     edges = pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    contract = partial(_contract_batches, edges_in_memory=edges_in_memory)
+    collapse = partial(_collapse_batches, edges_in_memory=edges_in_memory)
     while True:
         neighbourhoods = edges.hint("rebalance", "parent")
-        edges = spool(neighbourhoods.mapInArrow(contract, edges.schema).distinct())
+        edges = spool(neighbourhoods.mapInArrow(collapse, edges.schema).distinct())
         if _all_stars(edges):
             return edges.withColumnRenamed("parent", "root")
         edges = _small_star(_large_star(edges))
@@ -60,20 +60,20 @@ def _all_stars(edges: DataFrame) -> bool:
     return ends.groupBy("id").agg(unfinished.alias("unfinished")).where("unfinished").isEmpty()
 
 
-def _contract_batches(
+def _collapse_batches(
     batches: Iterator[pa.RecordBatch], edges_in_memory: int
 ) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= edges_in_memory:
-            yield _contract(pa.Table.from_batches(held))
+            yield _collapse(pa.Table.from_batches(held))
             held = []
     if held:
-        yield _contract(pa.Table.from_batches(held))
+        yield _collapse(pa.Table.from_batches(held))
 
 
-def _contract(edges: pa.Table) -> pa.RecordBatch:
+def _collapse(edges: pa.Table) -> pa.RecordBatch:
     """Replace edges by stars that connect the same nodes, by hooking and pointer jumping."""
     ids = pc.unique(pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)).sort()
     ends = np.array([pc.index_in(column, ids).to_numpy() for column in edges.columns])

@@ -3,7 +3,7 @@
 The input of both functions is `members`: the different (basket, item) pairs, without nulls.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_mart.operators.joins import skew_join
@@ -69,26 +69,28 @@ def connecting_pairs(members: DataFrame) -> DataFrame:
     edges = skew_join(members, _repeated(members, "basket", "size"), "basket")
     edges = checkpoint(skew_join(edges, _repeated(members, "item", "sales"), "item"))
 
-    def corner(degree: str, name: str):
-        is_item = F.lit(name == "item").alias("is_item")
-        return F.struct(F.col(degree).alias("degree"), is_item, F.col(name).alias("id"))
-
-    basket, item = corner("size", "basket"), corner("sales", "item")
-    inward = edges.select(F.greatest(basket, item).alias("start"), F.least(basket, item).alias("via"))
-    onward = edges.select(F.stack(F.lit(2), basket, item, item, basket).alias("via", "end"))
-    paths = (
-        skew_join(inward, onward, "via")
-        .where(F.col("end") < F.col("start"))
-        .select("start.is_item", *(F.col(c)["id"].alias(c) for c in ("start", "end", "via")))
-    )
-
-    item_paths, basket_paths = paths.where("is_item"), paths.where("not is_item")
+    # Where a basket and an item are connected equally well, the item counts as the better one.
+    item_leads = F.col("sales") >= F.col("size")
+    item_paths = _paths(edges, item_leads, corner="item", degree="sales", via="basket")
+    basket_paths = _paths(edges, ~item_leads, corner="basket", degree="size", via="item")
     direct = item_paths.groupBy("start", "end").count().where(F.col("count") >= 2)
     hubs = basket_paths.groupBy("start", "end").agg(F.min("via").alias("hub"))
     stars = skew_join(basket_paths, hubs, ["start", "end"]).where(F.col("via") != F.col("hub"))
     return direct.select("start", "end").union(stars.select("via", "hub")).toDF("a", "b")
 
 
+def _paths(edges: DataFrame, leads: Column, corner: str, degree: str, via: str) -> DataFrame:
+    """The paths (start, via, end) between two corners of one kind on which start is the best."""
+    rank = F.struct(degree, F.col(corner).alias("id"))
+    first_steps = edges.where(leads).select(via, rank.alias("start"))
+    return (
+        skew_join(first_steps, edges.select(via, rank.alias("end")), via)
+        .where(F.col("end") < F.col("start"))
+        .select("start.id", via, "end.id")
+        .toDF("start", "via", "end")
+    )
+
+
 def _repeated(members: DataFrame, key: str, name: str) -> DataFrame:
     """The keys with at least two members, and their number."""
     return members.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) >= 2)

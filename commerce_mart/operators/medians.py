@@ -10,7 +10,9 @@ from commerce_mart.operators.sequences import OrderedGroups
 from commerce_mart.workspace import measured
 
 
-def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, bin_width: float) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, groups: Sequence[str], value: str, bin_width: float
+) -> DataFrame:
     """Each group's `median` of finite values: the mean of the middle two if the count is even.
 
     Spark's own median holds a whole group in one task's memory. Here a histogram finds the one or

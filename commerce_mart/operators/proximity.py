@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from commerce_mart.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km
 from commerce_mart.functions.numbers import total
 from commerce_mart.operators.joins import skew_join
-from commerce_mart.workspace import checkpoint, measured
+from commerce_mart.workspace import checkpoint, spool
 
 # The first is wider than the Earth. Below the last, each different place is a cell of its own.
 CELL_SIZES_KM = (16384, 2048, 512, 128, 32, 8, 2)
@@ -30,28 +30,30 @@ def nearest_and_nearby(origins: DataFrame, targets: DataFrame, radius_km: float)
     `targets` has `target` and `place`. A target with several places is as near as its nearest and
     counts once. Ties go to the least target; without any target the nearest is null.
     """
-    sites = checkpoint(_in_space(targets.select("target", "place").distinct()))
-    tree = measured(_cell_tree(sites))
+    path = _cell_path()
+    sites = _in_space(targets.select("target", "place").distinct()).withColumn("path", path)
+    sites = checkpoint(sites)
+    starts = _in_space(origins.select("place").distinct()).withColumns(
+        {"origin": F.element_at(path, -1), "cell": path[0], "open": F.lit(True)}
+    )
     # Few origins fan out into many rows, so they are spread by count rather than by size.
-    tasks = origins.sparkSession.sparkContext.defaultParallelism
-    frontier = _in_space(origins.select("place").distinct().repartition(tasks, "place"))
-    frontier = frontier.withColumns({"cell": _cell_path()[0], "open": F.lit(True)})
-    for _ in CELL_SIZES_KM:
-        frontier = _descend(frontier, tree, radius_km)
+    starts = starts.repartition(origins.sparkSession.sparkContext.defaultParallelism, "origin")
+    frontier = _descend(starts, spool(_cell_tree(sites)), radius_km)
 
     # What is still open is a single site; the rest are cells that lie wholly within the radius.
     distance = distance_km(F.col("place"), F.col("first.site"))
     candidate = F.struct(distance.alias("distance_km"), F.col("first.target").alias("nearest"))
     reached = frontier.select(
+        "origin",
         "place",
         F.when(F.col("open"), candidate).alias("candidate"),
         F.when(~F.col("open") | (distance <= radius_km), F.col("cell")).alias("cell"),
     )
     return (
-        skew_join(reached, measured(_cell_counts(sites)), "cell", "left")
-        .groupBy("place", "counted_as", "count")
+        skew_join(reached, spool(_cell_counts(sites)), "cell", "left")
+        .groupBy("origin", "place", "counted_as", "count")
         .agg(F.min("candidate").alias("candidate"))
-        .groupBy("place")
+        .groupBy("origin", "place")
         .agg(F.min("candidate").alias("best"), total("count").alias("nearby"))
         .select("place", "best.nearest", "best.distance_km", "nearby")
     )
@@ -61,23 +63,22 @@ def _in_space(rows: DataFrame) -> DataFrame:
     return rows.withColumns(cartesian_km(F.col("place")))
 
 
-def _cell_path() -> list[Column]:
+def _cell_path() -> Column:
     """The names of the cells that hold a row's place, from the Earth down to the place itself."""
 
-    def cube(size: int) -> Column:
+    def cube(size: Column) -> Column:
         indexes = (F.floor((F.col(axis) + EARTH_RADIUS_KM) / size) for axis in _AXES)
-        return F.concat_ws(":", F.lit(size), *indexes)
+        return F.concat_ws(":", size, *indexes)
 
-    return [*map(cube, CELL_SIZES_KM), F.col("place").cast("string")]
+    cubes = F.transform(F.lit(list(CELL_SIZES_KM)), cube)
+    return F.array_append(cubes, F.col("place").cast("string"))
 
 
 def _cell_tree(sites: DataFrame) -> DataFrame:
     """Each occupied cell under its parent, with the box around its sites and its least target."""
-    path = F.col("path")
-    steps = sites.withColumn("path", F.array(*_cell_path())).select(
-        "*", F.posexplode(F.slice(path, 2, len(CELL_SIZES_KM))).alias("level", "child")
-    )
-    return steps.groupBy(path[F.col("level")].alias("parent"), "child").agg(
+    below_top = F.slice("path", 2, len(CELL_SIZES_KM))
+    steps = sites.select("*", F.posexplode(below_top).alias("level", "child"))
+    return steps.groupBy(F.get("path", "level").alias("parent"), "child").agg(
         F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
         F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
         F.min(F.struct("target", F.col("place").alias("site"))).alias("first"),
@@ -85,35 +86,40 @@ def _cell_tree(sites: DataFrame) -> DataFrame:
 
 
 def _cell_counts(sites: DataFrame) -> DataFrame:
-    """Per cell, the number of targets with one place. Those with several keep a row each, under
-    their own name, so that an origin which reaches them in two cells can count them once."""
+    """Per cell, the number of targets with one place.
+
+    Those with several keep a row each, under their own name, so that an origin which reaches them
+    in two cells can count them once.
+    """
     places = sites.groupBy("target").agg(F.count("*").alias("places"))
-    held = skew_join(sites, places, "target").withColumn("cell", F.explode(F.array(*_cell_path())))
+    held = skew_join(sites, places, "target").withColumn("cell", F.explode("path"))
     own_name = F.when(F.col("places") > 1, F.concat(F.lit("target "), "target"))
     count = F.greatest(F.count_if(F.col("places") == 1), F.lit(1)).alias("count")
     return held.groupBy("cell", F.coalesce(own_name, "cell").alias("counted_as")).agg(count)
 
 
 def _descend(frontier: DataFrame, tree: DataFrame, radius_km: float) -> DataFrame:
-    """Replace each open cell by those of its children that still matter."""
+    """Level by level, replace each open cell by those of its children that still matter."""
     chord = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     # On each axis, how far the origin lies below the box and above it; negative if it does not.
     gaps = [(F.col(f"low.{a}") - F.col(a), F.col(a) - F.col(f"high.{a}")) for a in _AXES]
-    bounds = {
-        "closest": _length([F.greatest(below, above, F.lit(0.0)) for below, above in gaps]),
-        "farthest": _length([F.least(below, above) for below, above in gaps]),
+    children = {
+        "cell": F.coalesce("child", "cell"),
+        "closest": _length([F.greatest(*gap, F.lit(0.0)) for gap in gaps]) - _MARGIN_KM,
+        "farthest": _length([F.least(*gap) for gap in gaps]) + _MARGIN_KM,
     }
-    closest, farthest = F.col("closest") - _MARGIN_KM, F.col("farthest") + _MARGIN_KM
-    may_hold_nearest = closest <= F.min(farthest).over(Window.partitionBy("place"))
+    closest, farthest = F.col("closest"), F.col("farthest")
+    may_hold_nearest = closest <= F.min(farthest).over(Window.partitionBy("origin"))
     cut_by_radius = (closest <= chord) & (farthest >= chord)
-
+    stays_open = F.isnotnull("child") & (may_hold_nearest | cut_by_radius)
+    matters = F.col("open") | F.isnull("child") | (closest <= chord)
     parent = F.when(F.col("open"), F.col("cell")).alias("parent")
-    return (
-        skew_join(frontier.select("place", *_AXES, "cell", parent), tree, "parent", "left")
-        .withColumns({**bounds, "cell": F.coalesce("child", "cell")})
-        .withColumn("open", F.isnotnull("child") & (may_hold_nearest | cut_by_radius))
-        .where(F.col("open") | F.isnull("child") | (closest <= chord))
-    )
+
+    for _ in CELL_SIZES_KM:
+        cells = frontier.select("origin", "place", *_AXES, "cell", parent)
+        cells = skew_join(cells, tree, "parent", "left").withColumns(children)
+        frontier = cells.withColumn("open", stays_open).where(matters)
+    return frontier
 
 
 def _length(sides: list[Column]) -> Column:

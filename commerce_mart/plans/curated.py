@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commerce_mart.functions.nulls import present
 from commerce_mart.mart import dimensions, orders, rebuild, reviews
 from commerce_mart.mart.addresses import address_history
 from commerce_mart.sinks.parquet import gather_months, replace_monthly_table, replace_table
@@ -14,6 +15,18 @@ def orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.clean_orders(read_snapshot(spark, data_dir).orders)
 
 
+def order_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, price, freight and value of the items for each order id."""
+    items = read_snapshot(spark, data_dir).items
+    return orders.publish_money(orders.item_totals(items.where(present("order_id"))))
+
+
+def order_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount, number and longest instalment plan of the payments for each order id."""
+    payments = read_snapshot(spark, data_dir).payments
+    return orders.publish_money(orders.payment_totals(payments.where(present("order_id"))))
+
+
 def postal_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean coordinates of each postal prefix."""
     return dimensions.postal_centroids(read_snapshot(spark, data_dir).geolocation)

@@ -17,11 +17,15 @@ from commerce_mart.workspace import output_folder
 
 
 def archive_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    name_prefix: str = "",
 ) -> DataFrame:
     """Unpack the expected files of the day's archives, and list them with size and checksum."""
     archives = read_archives(spark, data_dir)
-    return ingest(archives, output_folder(spark, output_dir), Run(run_time)).files()
+    return ingest(archives, output_folder(spark, output_dir), Run(run_time), name_prefix).files()
 
 
 def ingest_manifest(
@@ -39,7 +43,7 @@ def raw_csv_load(
     """Read the landed files as typed tables, and count each column's rows, nulls and values."""
     archives = read_archives(spark, data_dir)
     landing = ingest(archives, output_folder(spark, output_dir), Run(run_time))
-    return csv_quality.column_counts(landing.csv_files.snapshot())
+    return csv_quality.column_counts(landing.csv_files().snapshot())
 
 
 def csv_schema_inference(
@@ -48,7 +52,7 @@ def csv_schema_inference(
     """Infer the column types of each landed file, to show where files of one table disagree."""
     archives = read_archives(spark, data_dir)
     landing = ingest(archives, output_folder(spark, output_dir), Run(run_time))
-    return csv_quality.inferred_types(landing.csv_files)
+    return csv_quality.inferred_types(landing.csv_files())
 
 
 def csv_reject_report(
@@ -57,6 +61,6 @@ def csv_reject_report(
     """Quarantine the landed records with values unfit for their type, and count those values."""
     folder, run = output_folder(spark, output_dir), Run(run_time)
     landing = ingest(read_archives(spark, data_dir), folder, run)
-    rejected = csv_quality.rejected_records(landing.csv_files)
+    rejected = csv_quality.rejected_records(landing.csv_files())
     stored = replace_table(rejected, f"{folder}/quarantine/csv_records/{run.execution_id}")
     return csv_quality.rejected_values(stored)

@@ -14,6 +14,7 @@ from commerce_mart.schemas import CURATED_TABLES
 from commerce_mart.sinks.parquet import read_written
 from commerce_mart.sinks.warehouse import Warehouse
 from commerce_mart.sources.archives import read_archives
+from commerce_mart.sources.csv_files import CsvFolder
 from commerce_mart.sources.tables import read_snapshot
 from commerce_mart.workspace import output_folder
 
@@ -29,13 +30,30 @@ def full_refresh(
     return rebuild.flatten_metrics(rebuild.rebuild(spark, raw, folder, Run.from_id(execution_id)))
 
 
+def full_refresh_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    execution_id: str = EXECUTION_ID,
+    name_prefix: str = "",
+) -> DataFrame:
+    """Like full_refresh, from eight CSV files such as `<name_prefix>orders_dataset.csv`."""
+    raw, run = CsvFolder(spark, data_dir, name_prefix).snapshot(), Run.from_id(execution_id)
+    metrics = rebuild.rebuild(spark, raw, output_folder(spark, output_dir), run)
+    return rebuild.flatten_metrics(metrics)
+
+
 def daily_run_from_archives(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    name_prefix: str = "",
 ) -> DataFrame:
     """Go from the day's ZIP archives to all five tables and the metrics; return fact_orders."""
     folder, run = output_folder(spark, output_dir), Run(run_time)
-    landing = ingest(read_archives(spark, data_dir), folder, run)
-    rebuild.rebuild(spark, landing.csv_files.snapshot(), folder, run)
+    landing = ingest(read_archives(spark, data_dir), folder, run, name_prefix)
+    rebuild.rebuild(spark, landing.csv_files().snapshot(), folder, run)
     return read_written(spark, f"{folder}/fact_orders", CURATED_TABLES["fact_orders"])
 
 

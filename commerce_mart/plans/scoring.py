@@ -1,9 +1,11 @@
 """Scoring reviews with a language model or a function of your own, and rehearsing that offline."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commerce_mart.analytics.model_calls import call_health
 from commerce_mart.inference import batch
 from commerce_mart.inference.backends import Backend
 from commerce_mart.inference.dry_run import dry_run_backend, dry_run_scorer
@@ -12,6 +14,8 @@ from commerce_mart.sinks.parquet import replace_table
 from commerce_mart.sources.tables import read_input, read_snapshot
 from commerce_mart.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 
 def model_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompt and request body for each review with enough text."""
@@ -24,6 +28,11 @@ def model_reply_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.read_replies(calls).select("call_id", "review_id", "extracted", "verdict.*")
 
 
+def model_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how the stored model calls ended and how many tokens they were billed for."""
+    return call_health(read_input(spark, data_dir, "model_replies"))
+
+
 def fact_reviews_from_replies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,7 +83,10 @@ def hosted_model_scoring(
 def _model_and_folder(
     spark: SparkSession, output_dir: str | None, backend: Backend | None
 ) -> tuple[batch.BatchModel, str]:
-    if output_dir and backend is None:
-        raise ValueError("pass a backend: the verdicts of a dry run must not reach real tables")
+    if backend is None:
+        if output_dir:
+            raise ValueError("pass a backend: the verdicts of a dry run must not reach real tables")
+        log.warning("no backend given: this is a dry run, and its verdicts mean nothing")
+        backend = dry_run_backend
     folder = output_folder(spark, output_dir)
-    return batch.BatchModel(backend or dry_run_backend, f"{folder}/model_calls"), folder
+    return batch.BatchModel(backend, f"{folder}/model_calls"), folder

@@ -6,7 +6,9 @@ WITH activity AS (
     FROM customer_orders
     WHERE purchase_date IS NOT NULL AND customer_unique_id IS NOT NULL
 ), cohorts AS (
-    SELECT cohort_month, count(DISTINCT customer_unique_id) AS cohort_size FROM activity GROUP BY ALL
+    SELECT cohort_month, count(DISTINCT customer_unique_id) AS cohort_size
+    FROM activity
+    GROUP BY cohort_month
 )
 SELECT cohort_month, date_diff('month', cohort_month, purchase_date)::INTEGER AS months_since,
        count(DISTINCT customer_unique_id) AS active_buyers, cohort_size,

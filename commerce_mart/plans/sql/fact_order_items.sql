@@ -1,7 +1,8 @@
 -- uses: orders_clean, product_categories
 SELECT order_id, order_item_id, product_id, seller_id, customer_id, order_status,
        order_purchase_timestamp, is_delayed, product_category_name,
-       (SELECT min(seller_state) FROM raw_sellers s WHERE s.seller_id = i.seller_id) AS seller_state,
+       (SELECT min(seller_state) FROM raw_sellers s WHERE s.seller_id = i.seller_id)
+           AS seller_state,
        price::DOUBLE AS price, freight_value::DOUBLE AS freight_value,
        year(order_purchase_timestamp)::INTEGER AS year,
        month(order_purchase_timestamp)::INTEGER AS month

@@ -8,9 +8,11 @@ SELECT n.order_id,
                 THEN 'order_purchase_timestamp' END,
            CASE WHEN n.order_approved_at IS DISTINCT FROM o.order_approved_at
                 THEN 'order_approved_at' END,
-           CASE WHEN n.order_delivered_customer_date IS DISTINCT FROM o.order_delivered_customer_date
+           CASE WHEN n.order_delivered_customer_date
+                     IS DISTINCT FROM o.order_delivered_customer_date
                 THEN 'order_delivered_customer_date' END,
-           CASE WHEN n.order_estimated_delivery_date IS DISTINCT FROM o.order_estimated_delivery_date
+           CASE WHEN n.order_estimated_delivery_date
+                     IS DISTINCT FROM o.order_estimated_delivery_date
                 THEN 'order_estimated_delivery_date' END
        ) END AS changed_columns,
        o.order_status AS old_status,

@@ -1,15 +1,6 @@
+-- uses: order_item_totals, order_payment_totals
 -- Item and payment totals of every order id in the snapshot or the updates.
-SELECT o.order_id,
-       coalesce(units, 0) AS total_items,
-       coalesce(price, 0)::DOUBLE AS total_price,
-       coalesce(freight, 0)::DOUBLE AS total_freight,
-       coalesce(price + freight, 0)::DOUBLE AS total_order_value,
-       coalesce(paid, 0)::DOUBLE AS total_payment,
-       payment_count,
-       max_installments
-FROM (SELECT order_id FROM raw_orders UNION SELECT order_id FROM raw_order_updates) o
-LEFT JOIN (SELECT order_id, count(*) AS units, sum(price) AS price, sum(freight_value) AS freight
-           FROM raw_order_items GROUP BY order_id) i ON i.order_id = o.order_id
-LEFT JOIN (SELECT order_id, sum(payment_value) AS paid, count(*) AS payment_count,
-                  max(payment_installments) AS max_installments
-           FROM raw_order_payments GROUP BY order_id) p ON p.order_id = o.order_id
+SELECT order_id, coalesce(COLUMNS('^total_.*'), 0) AS "\0", payment_count, max_installments
+FROM (SELECT order_id FROM raw_orders UNION SELECT order_id FROM raw_order_updates)
+LEFT JOIN order_item_totals USING (order_id)
+LEFT JOIN order_payment_totals USING (order_id)

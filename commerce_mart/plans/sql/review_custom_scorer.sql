@@ -1,6 +1,7 @@
 -- uses: review_texts
 SELECT review_id, order_id, review_score, message AS review_comment_message,
-       CASE WHEN answered THEN if(contains(message, '!'), 'positive', 'neutral') END AS ai_sentiment,
+       CASE WHEN answered THEN if(contains(message, '!'), 'positive', 'neutral') END
+           AS ai_sentiment,
        CASE WHEN answered THEN length(message) // 5 / 100 END AS ai_sentiment_score,
        CASE WHEN answered THEN concat_ws(', ',
            CASE WHEN contains(message, 'entrega') THEN 'entrega' END,

@@ -5,9 +5,8 @@ shards of one table lie together and no archive can overwrite another's.
 """
 
 import hashlib
-import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from io import BytesIO
@@ -15,6 +14,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -58,26 +58,35 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.coalesce(number, F.xxhash64(name)).alias("archive_id"), "path")
 
 
-def land_archives(archives: DataFrame, folder: str) -> DataFrame:
+def land_archives(archives: DataFrame, folder: str, name_prefix: str = "") -> DataFrame:
     """Write the expected members of every archive into `folder`, byte for byte, now.
 
-    `archives` has archive_id and either the bytes as `content` or a `path`. Returns one receipt
-    per archive: archive_id, the landed `files`, and the `error` that made it unreadable, if any.
+    `archives` has archive_id and either the bytes as `content` or a `path`. Where an exporter puts
+    a `name_prefix` before the expected names, the members land without it.
+
+    Returns a receipt per archive: archive_id, the landed `files`, and the `error` if unreadable.
     """
     spark = archives.sparkSession
     source = archives.select("archive_id", "content" if "content" in archives.columns else "path")
-    land = partial(_land_batches, folder=qualified(spark, folder))
+    land = partial(_land_batches, folder=qualified(spark, folder), name_prefix=name_prefix)
     return checkpoint(source.mapInArrow(land, RECEIPT))
 
 
-def _land_batches(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _land_batches(
+    batches: Iterator[pa.RecordBatch], folder: str, name_prefix: str
+) -> Iterator[pa.RecordBatch]:
     files, root = task_file_system(folder)
     for batch in batches:
         receipts = []
         for index in range(batch.num_rows):
             (archive,) = batch.slice(index, 1).to_pylist()
-            with _open_archive(archive) as source:
-                receipts.append(_land_archive(archive["archive_id"], source, files, root))
+            archive_id, landed, error = archive["archive_id"], [], None
+            try:
+                with _open_archive(archive) as source:
+                    landed = _land_members(_members(source, name_prefix), archive_id, files, root)
+            except UnreadableArchive as damage:
+                error = str(damage)
+            receipts.append({"archive_id": archive_id, "files": landed, "error": error})
         yield pa.RecordBatch.from_pylist(receipts, _RECEIPT)
 
 
@@ -88,42 +97,53 @@ def _open_archive(archive: dict) -> BinaryIO:
     return files.open_input_file(path)
 
 
-def _land_archive(archive_id: int, source: BinaryIO, files: fs.FileSystem, root: str) -> dict:
-    """Unpack under hidden names, and rename only when every member has passed its checksum.
+def _land_members(
+    members: Mapping[str, Iterator[bytes]], archive_id: int, files: fs.FileSystem, root: str
+) -> list[dict]:
+    """Write under hidden names, and rename only when every member has passed its checksum.
 
-    A failure to read is the archive's and goes on its receipt. A failure to write fails the task,
-    so that Spark tries it again.
+    Rival attempts of a task use different names. A run that is started again uses the same ones,
+    and so takes over whatever its stopped predecessor left half written.
     """
-    attempt = uuid.uuid4().hex
+    attempt = TaskContext.get().attemptNumber()
     drafts: dict[str, str] = {}
     landed = []
     try:
-        with _reading():
-            archive = zipfile.ZipFile(source)
-        for name in sorted(set(archive.namelist()) & set(MEMBER_NAMES.values())):
+        for name, chunks in members.items():
             files.create_dir(f"{root}/{name}")
-            draft = f"{root}/{name}/.{archive_id}-{attempt}"
+            draft = f"{root}/{name}/.{archive_id}.attempt-{attempt}"
             with files.open_output_stream(draft) as target:
                 drafts[draft] = f"{root}/{name}/{archive_id}.csv"
-                landed.append({"member_name": name, **_copy(_chunks(archive, name), target)})
-    except UnreadableArchive as damage:
+                landed.append({"member_name": name, **_copy(chunks, target)})
+    except Exception:
         for draft in drafts:
             files.delete_file(draft)
-        return {"archive_id": archive_id, "files": [], "error": str(damage)}
+        raise
     for draft, final in drafts.items():
         files.move(draft, final)
-    return {"archive_id": archive_id, "files": landed, "error": None}
+    return landed
 
 
 @contextmanager
 def _reading() -> Iterator[None]:
-    """The zipfile module and its decompressors have no common class for damaged input."""
+    """Blame the archive for any failure to read it; the decompressors share no class for damage.
+
+    A failure to write happens outside this block. It fails the task, and Spark tries that again.
+    """
     try:
         yield
     except Exception as damage:
         raise UnreadableArchive(repr(damage)) from damage
 
 
+def _members(source: BinaryIO, name_prefix: str) -> dict[str, Iterator[bytes]]:
+    """The expected members that the archive holds. Each is unpacked as it is consumed."""
+    with _reading():
+        archive = zipfile.ZipFile(source)
+    held = [name for name in MEMBER_NAMES.values() if name_prefix + name in archive.namelist()]
+    return {name: _chunks(archive, name_prefix + name) for name in held}
+
+
 def _chunks(archive: zipfile.ZipFile, name: str) -> Iterator[bytes]:
     """The content of the last member with that name."""
     with _reading(), archive.open(name) as member:

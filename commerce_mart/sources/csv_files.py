@@ -27,11 +27,16 @@ _HEADER = "struct<header: array<string>, crlf: boolean>"
 
 
 class CsvFolder:
-    """A folder in which each `T_dataset.csv` is one file, a folder of shards, or absent."""
+    """A folder in which each `<name_prefix>T_dataset.csv` is a file, a folder of shards, or absent.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._paths = {table: f"{folder}/{name}" for table, name in MEMBER_NAMES.items()}
+    With `only`, a table of archive_id and member_name, all other shards are ignored.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, name_prefix: str = "", only: DataFrame | None = None
+    ):
+        self._spark, self._only = spark, only
+        self._paths = {t: f"{folder}/{name_prefix}{name}" for t, name in MEMBER_NAMES.items()}
 
     def snapshot(self) -> Snapshot:
         """The eight typed raw tables."""
@@ -47,30 +52,34 @@ class CsvFolder:
     def records(self, table: str) -> DataFrame:
         """One row per record, as text.
 
-        It has source_file and archive_id, the file's `header` and the record's `fields` as
-        arrays, and each declared column by name: null if the field is empty or the file lacks it.
+        It has source_file, archive_id and member_name, the `header` and the `fields` as arrays,
+        and each declared column by name: null if the field is empty or the file lacks it.
         """
         declared = RAW_TABLES[table]
         positions = {name: F.array_position("header", name).cast("int") - 1 for name in declared}
-        headers = self.headers.where(F.col("member") == MEMBER_NAMES[table])
+        headers = self.headers.where(F.col("member_name") == MEMBER_NAMES[table])
         records = skew_join(self._scan(table), headers.withColumns(positions), "source_file")
         if table in MULTI_LINE_TABLES:
             records = _drop_carriage_returns(records)
         by_name = (F.get("fields", F.col(name)).alias(name) for name in declared)
-        return records.select("source_file", "archive_id", "header", "fields", *by_name)
+        source = ("source_file", "archive_id", "member_name")
+        return records.select(*source, "header", "fields", *by_name)
 
     @cached_property
     def headers(self) -> DataFrame:
         """One row per file. Tasks open the files and read no further than the first line."""
         present = [path for path in self._paths.values() if exists(self._spark, path)]
         files = self._spark.read.format("binaryFile").load(present)
+        member = rf"({'|'.join(MEMBER_NAMES.values())})(?:/[^/]+)?\z"
         first_lines = files.select(
             _source_file(),
-            F.regexp_extract("path", r"/(\w+_dataset\.csv)(?:/[^/]+)?\z", 1).alias("member"),
+            F.regexp_extract("path", member, 1).alias("member_name"),
             F.regexp_extract("path", r"/(-?\d+)\.csv\z", 1).try_cast("bigint").alias("archive_id"),
             F.udf(_read_header, _HEADER, useArrow=True)("path").alias("first_line"),
         )
-        return spool(first_lines.select("source_file", "member", "archive_id", "first_line.*"))
+        if self._only is not None:
+            first_lines = first_lines.join(self._only, ["archive_id", "member_name"], "left_semi")
+        return spool(first_lines.select("*", "first_line.*").drop("first_line").hint("rebalance"))
 
     def _scan(self, table: str) -> DataFrame:
         positions = [f"_{index}" for index in range(self._widths.get(MEMBER_NAMES[table], 0))]
@@ -86,7 +95,7 @@ class CsvFolder:
     @cached_property
     def _widths(self) -> dict[str, int]:
         """The longest header of each of the eight members."""
-        return dict(self.headers.groupBy("member").agg(F.max(F.size("header"))).collect())
+        return dict(self.headers.groupBy("member_name").agg(F.max(F.size("header"))).collect())
 
 
 def _source_file() -> Column:

@@ -1,5 +1,7 @@
 """Small file operations, on whichever file system a path names."""
 
+import uuid
+
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,15 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in `parent`, which is removed again when the application ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    files, location = _resolve(spark, path)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return path
+
+
 def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
     """Open a `qualified` path from inside a Python task, where Hadoop is out of reach."""
     scheme, _, rest = path.partition(":")

@@ -16,6 +16,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 from commerce_mart.operators.frames import greatest_per_key, literal_rows
 from commerce_mart.storage import exists
 
+# State has no watermark to bound it, so it is kept off the heap unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -51,14 +59,14 @@ class BatchTable:
 
 def append(stream: DataFrame, path: str) -> DataFrame:
     """Append through Spark's file sink, whose log shows readers each batch exactly once."""
-    _run(stream.writeStream.format("parquet").option("path", path), path)
+    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), path)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
 def keep_current(aggregates: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     """Store the rows that each batch changes, and return each key's latest."""
     table = BatchTable(aggregates.sparkSession, path, aggregates.schema)
-    _run(aggregates.writeStream.outputMode("update").foreachBatch(table.write), path)
+    _run(table.spark, aggregates.writeStream.outputMode("update").foreachBatch(table.write), path)
     return table.current(key)
 
 
@@ -66,9 +74,17 @@ def process_batches(
     stream: DataFrame, process: Callable[[DataFrame, int], object], path: str
 ) -> None:
     """Hand each batch and its id to `process`, which must be safe to repeat."""
-    _run(stream.writeStream.foreachBatch(process), path)
-
-
-def _run(writer: DataStreamWriter, path: str) -> None:
-    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{path}/_checkpoint")
+    _run(stream.sparkSession, stream.writeStream.foreachBatch(process), path)
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, path: str) -> None:
+    """A query copies the session's settings as it starts, so ours are needed only until then."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{path}/_checkpoint")
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
     query.awaitTermination()

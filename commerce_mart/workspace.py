@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commerce_mart.storage import make_temporary_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -43,9 +45,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def spool(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but through Parquet: Spark learns the true size and can prune columns."""
-    path = fresh_folder(rows.sparkSession, "spool")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = make_temporary_folder(spark, f"{shared_folder(spark)}/commerce-mart/spool")
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def measured(rows: DataFrame) -> DataFrame:

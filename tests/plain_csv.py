@@ -91,9 +91,10 @@ def odd_archives(seed: int) -> list[dict]:
         ("backup/products_dataset.csv", "product_id\nnested\n"),
         ("CUSTOMERS_DATASET.CSV", "customer_id\ncapitals\n"),
     ]
-    two_members = [("customers_dataset.csv", "customer_id\nok\n"), ("sellers_dataset.csv", "intact")]
-    wrong_checksum = zip_bytes(two_members, zipfile.ZIP_STORED).replace(b"intact", b"broken")
-    contents += [zip_bytes(sparse), zip_bytes([]), wrong_checksum, contents[0][:900], b"<html>", b""]
+    both = [("customers_dataset.csv", "customer_id\nok\n"), ("sellers_dataset.csv", "intact")]
+    wrong_checksum = zip_bytes(both, zipfile.ZIP_STORED).replace(b"intact", b"broken")
+    unreadable = [wrong_checksum, contents[0][:900], b"<html>", b""]
+    contents += [zip_bytes(sparse), zip_bytes([]), *unreadable]
     return [
         {"archive_id": number, "received_at": datetime(2025, 1, 1), "content": content}
         for number, content in enumerate(contents, start=-1)

@@ -29,7 +29,7 @@ def test_distinct_buyers(spark, data_dir):
                count(*), count(DISTINCT customer_unique_id)
         FROM customer_orders
         WHERE purchase_date IS NOT NULL AND customer_unique_id || customer_state IS NOT NULL
-        GROUP BY CUBE (customer_state, purchase_month) HAVING count(*) > 0"""
+        GROUP BY CUBE (customer_state, purchase_month)"""
     estimated = rows_of(sales.approx_distinct_buyers(spark, data_dir))
     assert_counts_are_close(estimated, query(data_dir, exact))
 

@@ -15,6 +15,8 @@ from commerce_mart.sources.csv_files import CsvFolder
 from tests import plain_csv
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables, zip_bytes
 
+ONE_ORDER = "order_id,order_status,order_purchase_timestamp\nx,shipped,2024-01-01\n"
+
 
 @pytest.fixture(scope="module")
 def odd_archive_dir(tmp_path_factory):
@@ -49,7 +51,7 @@ def test_exactly_the_expected_members_land_byte_for_byte(spark, data_dir, tmp_pa
     )
     run_folder = tmp_path / "raw/20250101_020000"
     assert stored_files(run_folder) == {
-        run_folder / name / f"{archive_id}.csv": data for (archive_id, name), data in expected.items()
+        run_folder / name / f"{number}.csv": data for (number, name), data in expected.items()
     }
     (summary,) = json_records(tmp_path / "raw/runs")
     assert summary["execution_id"] == "20250101_020000"
@@ -69,7 +71,8 @@ def test_the_manifest_tells_what_each_archive_lacks(spark, data_dir):
 def test_a_retry_repairs_its_run_and_leaves_others_alone(spark, odd_archive_dir, tmp_path):
     ingest.archive_ingest(spark, odd_archive_dir, str(tmp_path))
     whole = stored_files(tmp_path / "raw/20250101_020000")
-    next(iter(whole)).write_text("half a fi")
+    lost = next(iter(whole))
+    lost.rename(lost.with_name(f".{lost.stem}.attempt-0")).write_text("half a fi")
     ingest.archive_ingest(spark, odd_archive_dir, str(tmp_path), datetime(2025, 1, 2, 2))
     ingest.archive_ingest(spark, odd_archive_dir, str(tmp_path))
 
@@ -123,7 +126,8 @@ def test_records_bind_to_their_own_header(spark, data_dir, tmp_path):
         for name in columns:
             values = [row[name] for _, row in rows if row[name] is not None]
             different = {value if value == value else "NaN" for value in values}
-            expected_counts.append((table, name, len(rows), len(rows) - len(values), len(different)))
+            nulls = len(rows) - len(values)
+            expected_counts.append((table, name, len(rows), nulls, len(different)))
     assert_same_rows(rows_of(counts), expected_counts)
 
 
@@ -165,9 +169,10 @@ def test_unfit_values_are_reported_and_their_records_kept(spark, data_dir, tmp_p
 
 
 def test_the_daily_run_equals_a_rebuild_from_the_same_rows(spark, data_dir, tmp_path):
-    stale = tmp_path / "out/raw/20241231_020000/orders_dataset.csv"
-    stale.mkdir(parents=True)
-    (stale / "1.csv").write_text("order_id,order_status,order_purchase_timestamp\nx,y,2024-01-01")
+    for earlier in ("20241231_020000", "20250101_020000"):
+        stale = tmp_path / f"out/raw/{earlier}/orders_dataset.csv"
+        stale.mkdir(parents=True)
+        (stale / "99.csv").write_text(ONE_ORDER)
     tables = {name: [row for _, row in plain_csv.typed_rows(data_dir, name)] for name in RAW_TABLES}
 
     fact = refresh.daily_run_from_archives(spark, data_dir, str(tmp_path / "out"))
@@ -176,6 +181,17 @@ def test_the_daily_run_equals_a_rebuild_from_the_same_rows(spark, data_dir, tmp_
     assert metrics["inputs"] == {name: len(tables[name]) for name in metrics["inputs"]}
 
 
+def test_names_may_carry_an_exporters_prefix(spark, tmp_path):
+    (tmp_path / "shop_orders_dataset.csv").write_text(ONE_ORDER)
+    metrics = refresh.full_refresh_from_csv(spark, str(tmp_path), name_prefix="shop_").first()
+    assert (metrics.fact_orders_rows, metrics.loads_failed) == (1, 4)
+
+    members = [("shop_orders_dataset.csv", ONE_ORDER), ("sellers_dataset.csv", "")]
+    (tmp_path / "7.zip").write_bytes(zip_bytes(members))
+    landed = ingest.archive_ingest(spark, str(tmp_path), name_prefix="shop_")
+    assert rows_of(landed, "archive_id", "member_name") == [(7, "orders_dataset.csv")]
+
+
 def test_the_archive_stream_keeps_review_text_exactly(spark, data_dir):
     expected = plain_csv.typed_rows(data_dir, "raw_order_reviews")
     loaded = streams.stream_archive_ingest(spark, data_dir)

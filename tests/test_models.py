@@ -17,7 +17,7 @@ from commerce_mart.learning.topics import discover_topics
 from commerce_mart.mart.orders import APPROVED, DELIVERED, PURCHASED, dated_orders
 from commerce_mart.mart.reviews import MESSAGE
 from commerce_mart.operators.frames import literal_rows
-from commerce_mart.plans import models, sql
+from commerce_mart.plans import curated, models, sql
 from commerce_mart.plans.defaults import TRAINING_END
 from commerce_mart.sources.tables import Snapshot, read_snapshot
 from tests.support import assert_same_rows, frame, query, rows_of
@@ -37,6 +37,12 @@ def area_under_curve(scores: pd.Series, truth: pd.Series) -> float:
     return (scores.rank()[truth].sum() - hits * (hits + 1) / 2) / (hits * others)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def after_a_counted_write(spark, empty_dir):
+    """Spark 4.1 cannot send some fitted models to tasks once a session has observed a query."""
+    curated.fact_orders(spark, empty_dir)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -215,7 +221,8 @@ def test_the_demand_forecast_beats_repeating_the_last_week(spark, large_sample_d
     units = Counter({(name, week): n for name, week, n in query(large_sample_dir, weekly)})
     rows = models.category_demand_forecast(spark, large_sample_dir).collect()
 
-    assert len(rows) == 40 * 8 and all(actual == units[name, week] for name, week, _, actual in rows)
+    assert len(rows) == 40 * 8
+    assert all(actual == units[name, week] for name, week, _, actual in rows)
     naive = sum(abs(units[name, date(2024, 8, 26)] - actual) for name, _, _, actual in rows)
     assert sum(abs(forecast - actual) for *_, forecast, actual in rows) < 0.9 * naive
 

@@ -103,7 +103,7 @@ def least_mean_distance(points: np.ndarray) -> float:
 @pytest.mark.parametrize("sectors", [geometric_median._SECTORS, (1, *geometric_median._SECTORS)])
 def test_geometric_medians_are_within_the_tolerance(spark, dice, monkeypatch, sectors):
     def cloud(centre, spread, count):
-        return [centre + complex(dice.gauss(0, spread), dice.gauss(0, spread)) for _ in range(count)]
+        return [centre + spread * complex(dice.gauss(), dice.gauss()) for _ in range(count)]
 
     groups = {
         "single": [1 + 2j],
@@ -124,7 +124,8 @@ def test_geometric_medians_are_within_the_tolerance(spark, dice, monkeypatch, se
     for row in medians:
         members = np.array(groups[row.g])
         distances = np.abs(members - complex(row.centre_x, row.centre_y))
-        assert (row.point_count, row.mean_distance) == pytest.approx((len(members), distances.mean()))
+        assert row.point_count == len(members)
+        assert row.mean_distance == pytest.approx(distances.mean())
         assert row.mean_distance <= 1.01 * least_mean_distance(members) + 1e-6, row.g
 
 
@@ -212,7 +213,7 @@ def test_k_means_ties_go_to_the_earlier_centre_and_an_idle_one_stays(spark):
     data = [(0.0, 0.0, 3), (4.0, 0.0, 1), (8.0, 0.0, 1)]
     points = literal_rows(spark, data, "x double, y double, weight bigint")
     centres = [Centre(0.0, 0.0), Centre(8.0, 0.0), Centre(8.0, 0.0)]
-    assert lloyd(points, centres, 20) == [Centre(1.0, 0.0, 4), Centre(8.0, 0.0, 1), Centre(8.0, 0.0)]
+    assert lloyd(points, centres, 20) == [(1.0, 0.0, 4), (8.0, 0.0, 1), (8.0, 0.0, 0)]
 
 
 def test_nearby_repeats_are_dropped_with_nulls_equal(spark):

@@ -81,7 +81,7 @@ def test_totals_are_exact_and_zero_filled(spark, tmp_path):
 def test_undated_orders_are_counted_but_not_stored(spark, tmp_path, dated):
     data_dir = write_tables(
         tmp_path / "in",
-        raw_orders=[order("undated", None, customer_id="twice")] + [order("a", "2024-01-01")] * dated,
+        raw_orders=[order("a", None, customer_id="twice")] + [order("b", "2024-01-01")] * dated,
         raw_customers=[{"customer_id": "twice"}] * 2,
     )
     written, total = rebuild.write_order_fact(read_snapshot(spark, data_dir), str(tmp_path / "out"))

@@ -60,7 +60,8 @@ def test_scoring_needs_no_shuffle_and_splits_each_message_once(spark, sample_dir
 
 def test_a_month_filter_reads_only_that_month(spark, odd_dir):
     june = curated.fact_orders(spark, odd_dir).where("year = 2024 and month = 6")
-    assert re.search(r"PartitionFilters: .*year#\d+ = 2024.*month#\d+ = 6", plan_of(june, "formatted"))
+    plan = plan_of(june, "formatted")
+    assert re.search(r"PartitionFilters: .*year#\d+ = 2024.*month#\d+ = 6", plan)
 
 
 def test_a_top_list_is_cut_before_the_shuffle(spark, sample_dir):
@@ -80,7 +81,8 @@ def test_centroids_are_broadcast_only_if_they_really_fit(spark, sample_dir, thre
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_spark_splits_the_hot_key_of_a_skew_join_but_not_of_a_plain_one(spark, how):
     number = F.col("id")
-    facts = spark.range(40_000, numPartitions=8).withColumn("key", F.greatest(number, F.lit(38_000)))
+    mostly_one_key = F.greatest(number, F.lit(38_000))
+    facts = spark.range(40_000, numPartitions=8).withColumn("key", mostly_one_key)
     lookup = spark.range(40_000).groupBy(number.alias("key")).agg(F.max("id").alias("value"))
     small_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

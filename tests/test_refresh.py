@@ -64,7 +64,7 @@ def test_an_execution_id_cannot_name_another_path(spark, empty_dir, tmp_path):
         refresh.full_refresh(spark, empty_dir, str(tmp_path), "../fact_orders")
 
 
-def test_a_stopped_run_leaves_no_metrics_and_its_retry_no_trace(spark, empty_dir, odd_dir, tmp_path):
+def test_a_stopped_run_has_no_metrics_until_it_is_retried(spark, empty_dir, odd_dir, tmp_path):
     def history():
         return rows_of(refresh.run_history(spark, str(tmp_path)).groupBy("execution_id").count())
 

@@ -14,6 +14,7 @@ from commerce_mart.inference.backends import HttpBackend
 from commerce_mart.inference.batch import BatchModel, score_with_model
 from commerce_mart.mart import reviews
 from commerce_mart.plans import scoring
+from commerce_mart.sources.tables import read_snapshot
 from tests.support import frame, rows_of, write_tables
 
 VERDICT = ("ai_sentiment", "ai_sentiment_score", "ai_topics")
@@ -140,7 +141,7 @@ def test_a_reply_that_is_not_text_fails_only_its_own_row(spark, tmp_path):
 
 
 def test_a_dry_run_keeps_every_review_and_stays_out_of_real_tables(spark, odd_dir, tmp_path):
-    by_words = reviews.score_with_lexicon(spark.read.parquet(f"{odd_dir}/raw_order_reviews.parquet"))
+    by_words = reviews.score_with_lexicon(read_snapshot(spark, odd_dir).reviews)
     rehearsed = scoring.hosted_model_scoring(spark, odd_dir)
     assert rows_of(rehearsed, *reviews.REVIEW_COLUMNS) == rows_of(by_words, *reviews.REVIEW_COLUMNS)
     with pytest.raises(ValueError, match="backend"):
