@@ -28,6 +28,7 @@ def bought_together(items: DataFrame) -> DataFrame:
     for side in "ab":
         product = f"product_{side}"
         pairs = skew_join(pairs, popularity.toDF(product, f"orders_{side}"), product)
+    by_chance = as_double("orders_a") * F.col("orders_b")
     return pairs.select(
         "product_a",
         "product_b",
@@ -36,7 +37,7 @@ def bought_together(items: DataFrame) -> DataFrame:
         "orders_b",
         ratio("pair_orders", "orders_a").alias("confidence_a_to_b"),
         ratio("pair_orders", "orders_b").alias("confidence_b_to_a"),
-        (ratio("pair_orders", "orders_a") * ratio(all_orders, "orders_b")).alias("lift"),
+        (as_double("pair_orders") * all_orders / by_chance).alias("lift"),
     )
 
 

@@ -4,20 +4,23 @@ A single category's weeks are noisy, but the marketplace as a whole follows a st
 forecast is that trend times the category's recent share.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commerce_mart.functions.numbers import or_zero, ratio
+from commerce_mart.functions.numbers import or_zero, ratio, total
 from commerce_mart.mart.dimensions import CATEGORY, product_categories
 from commerce_mart.mart.orders import PURCHASED
 from commerce_mart.operators.joins import skew_join
 from commerce_mart.workspace import checkpoint
 
-# The weight of a past week halves with every this many weeks of age.
-HALF_LIFE_WEEKS = 26
+# The weight of a past week halves with every this many weeks of age. For the shares a backtest
+# chooses: a long memory averages out noise, a short one follows categories that rise or fall.
+TREND_HALF_LIFE = 26
+SHARE_HALF_LIVES = (52, 16, 5)
 _REWEIGHTINGS = 20
 
 
@@ -36,14 +39,9 @@ def forecast_demand(weekly: DataFrame, start: date, weeks: int) -> DataFrame:
     weekly = checkpoint(weekly)
     history = weekly.where(F.col("week") < 0)
     # One row per calendar week, whatever the size of the marketplace.
-    totals = np.array(history.groupBy("week").agg(F.sum("units")).collect(), dtype=float)
-    past_weeks, past_units = totals.reshape(-1, 2).T
-    latest = float(past_weeks.max(initial=-np.inf))
-    weights = 2 ** ((past_weeks - latest) / HALF_LIFE_WEEKS)
-    level, growth = robust_trend(past_weeks, past_units, weights)
-
-    weight = F.pow(2.0, (F.col("week") - latest) / HALF_LIFE_WEEKS)
-    share = ratio(F.sum(weight * F.col("units")), F.lit(float(weights @ past_units)))
+    totals = dict(history.groupBy("week").agg(F.sum("units")).collect())
+    level, growth = _robust_trend(totals)
+    share = _share(totals, 0, _best_half_life(history, totals, weeks))
     marketplace = F.greatest(level + growth * F.col("week"), F.lit(0.0))
     return (
         history.groupBy(CATEGORY)
@@ -59,16 +57,37 @@ def forecast_demand(weekly: DataFrame, start: date, weeks: int) -> DataFrame:
     )
 
 
-def robust_trend(weeks: np.ndarray, units: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """The level at week 0 and the growth per week of a weighted line.
+def _share(totals: Mapping[int, int], end: int, half_life: int) -> Column:
+    """An aggregate: a category's share of all units before week `end`, recent weeks first."""
+    earlier = {week: units for week, units in totals.items() if week < end}
+    latest = max(earlier, default=end)
+    everything = sum(units * 2 ** ((week - latest) / half_life) for week, units in earlier.items())
+    weight = F.when(F.col("week") < end, F.pow(2.0, (F.col("week") - latest) / half_life))
+    return or_zero(ratio(F.sum(weight * F.col("units")), F.lit(everything)))
+
+
+def _best_half_life(history: DataFrame, totals: Mapping[int, int], weeks: int) -> int:
+    """The half-life that would best have predicted the shares of the last `weeks` weeks."""
+    recent_total = sum(units for week, units in totals.items() if week >= -weeks)
+    recent = ratio(total(F.when(F.col("week") >= -weeks, F.col("units"))), F.lit(recent_total))
+    misses = {f"miss_{h}": F.abs(_share(totals, -weeks, h) - recent) for h in SHARE_HALF_LIVES}
+    by_category = history.groupBy(CATEGORY).agg(*(miss.alias(n) for n, miss in misses.items()))
+    errors = by_category.agg(*map(total, misses)).first()
+    return SHARE_HALF_LIVES[np.argmin(errors)]
+
+
+def _robust_trend(totals: Mapping[int, int]) -> tuple[float, float]:
+    """The level at week 0 and the growth per week of a line through the weekly totals.
 
     Huber's reweighting keeps sales events and incomplete weeks from tilting it.
     """
-    if len(weeks) < 3:
-        return float(units.mean()) if len(units) else 0.0, 0.0
+    if len(totals) < 3:
+        return sum(totals.values()) / max(len(totals), 1), 0.0
+    weeks, units = np.array(sorted(totals.items()), dtype=float).T
+    recency = 2 ** ((weeks - weeks.max()) / TREND_HALF_LIFE)
     trust = np.ones_like(units)
     for _ in range(_REWEIGHTINGS):
-        growth, level = np.polyfit(weeks, units, 1, w=np.sqrt(weights * trust))
+        growth, level = np.polyfit(weeks, units, 1, w=np.sqrt(recency * trust))
         misses = np.abs(units - level - growth * weeks)
         usual = max(2 * np.median(misses), 1.0)
         trust = usual / np.maximum(misses, usual)

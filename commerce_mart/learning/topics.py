@@ -5,11 +5,13 @@ near each other. Spark counts those pairs over all reviews. The counts are all t
 and the vocabulary bounds their number, so fitting costs the same for any amount of text.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_mart.functions.sentiment import MAX_TOPICS, TOPIC_SEPARATOR
@@ -24,8 +26,9 @@ NEIGHBOURS = 3
 WORDS_PER_LABEL = 3
 # A review is tagged with a topic that accounts for at least this share of its words.
 MIN_TOPIC_SHARE = 0.15
-RESTARTS = 3
-ITERATIONS = 50
+RESTARTS = 5
+ITERATIONS = 100
+SMOOTHING = 1e-3
 
 
 def discover_topics(reviews: DataFrame, topic_count: int) -> DataFrame:
@@ -41,10 +44,8 @@ def discover_topics(reviews: DataFrame, topic_count: int) -> DataFrame:
     pairs = _pair_counts(sentences, vocabulary)
 
     tags = F.lit("")
-    if pairs.num_rows:
-        ends = np.array([pc.index_in(pairs[end], vocabulary) for end in "ab"])
-        shape = (len(vocabulary), topic_count)
-        fits = (_fit(ends, pairs["count"].to_numpy(), shape, seed) for seed in range(RESTARTS))
+    if pairs.any():
+        fits = (_fit(pairs, topic_count, seed) for seed in range(RESTARTS))
         _, usage = max(fits, key=lambda fit: fit[0])
         tags = _tagger(vocabulary, usage)(plain_words(F.col(MESSAGE)))
     return messages.withColumn("ai_topics", F.when(F.isnotnull(MESSAGE), tags))
@@ -59,40 +60,40 @@ def _vocabulary(sentences: DataFrame) -> pa.Array:
     return pa.array([row.word for row in common], pa.string())
 
 
-def _pair_counts(sentences: DataFrame, vocabulary: pa.Array) -> pa.Table:
-    """How often two different words of the vocabulary stand near each other."""
+def _pair_counts(sentences: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """The symmetric matrix of how often two different words stand near each other."""
     words = F.col("words")
     known = F.filter(words, lambda word: word.isin(vocabulary.to_pylist()))
     following = F.slice(words, F.col("position") + 2, NEIGHBOURS)
-    return (
+    pairs = (
         sentences.select(known.alias("words"))
         .select(words, F.posexplode(words).alias("position", "word"))
         .select("word", F.explode(following).alias("other"))
         .where(F.col("word") != F.col("other"))
-        .groupBy(F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b"))
+        .groupBy("word", "other")
         .count()
         .toArrow()
-        .sort_by([("a", "ascending"), ("b", "ascending")])
     )
+    counts = np.zeros((len(vocabulary), len(vocabulary)))
+    rows, columns = (pc.index_in(pairs[end], vocabulary).to_numpy() for end in ("word", "other"))
+    counts[rows, columns] = pairs["count"].to_numpy()
+    return counts + counts.T
 
 
-def _fit(
-    ends: np.ndarray, counts: np.ndarray, shape: tuple[int, int], seed: int
-) -> tuple[float, np.ndarray]:
+def _fit(pairs: np.ndarray, topic_count: int, seed: int) -> tuple[float, np.ndarray]:
     """Expectation-maximisation, in which one topic is behind both words of a pair.
 
     Returns the log-likelihood, and how often each word is used by each topic.
     """
-    usage = np.random.default_rng(seed).uniform(0.5, 1.5, shape)
+    usage = np.random.default_rng(seed).uniform(0.5, 1.5, (len(pairs), topic_count))
     for _ in range(ITERATIONS):
-        joint = usage[ends[0]] * usage[ends[1]] / usage.sum(axis=0)
-        chance = joint.sum(axis=1)
-        usage = np.full(shape, 1e-3)
-        np.add.at(usage, ends, joint * (counts / chance)[:, None])
-    return float(counts @ np.log(chance)), usage
+        word_given_topic = usage / usage.sum(axis=0)
+        expected = usage @ word_given_topic.T
+        usage = SMOOTHING + usage * ((pairs / expected) @ word_given_topic)
+    return float(np.sum(pairs * np.log(expected))), usage
 
 
-def _tagger(vocabulary: pa.Array, usage: np.ndarray):
+def _tagger(vocabulary: pa.Array, usage: np.ndarray) -> Callable[[Column], Column]:
     """A function from a column of word lists to the names of their strongest topics."""
     leading = np.argsort(-usage, axis=0, kind="stable")[:WORDS_PER_LABEL].T
     labels = pa.array(["/".join(vocabulary.take(words).to_pylist()) for words in leading])

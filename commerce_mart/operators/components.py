@@ -28,7 +28,8 @@ def connected_components(pairs: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     edges = pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
     collapse = partial(_collapse_batches, edges_in_memory=edges_in_memory)
     while True:
-        neighbourhoods = edges.hint("rebalance", "parent")
+        # Sorted, so that a task which is run again collapses the same edges together.
+        neighbourhoods = edges.hint("rebalance", "parent").sortWithinPartitions("parent", "node")
         edges = spool(neighbourhoods.mapInArrow(collapse, edges.schema).distinct())
         if _all_stars(edges):
             return edges.withColumnRenamed("parent", "root")

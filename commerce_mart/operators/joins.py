@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_mart.operators.frames import literal_rows
+from commerce_mart.workspace import is_known_small
 
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 1_000
@@ -43,7 +44,7 @@ def salted_left_join(
     right rows are dealt out over salts and their left rows are copied to each. The sample only
     decides how the work is spread; the rows are those of a plain left join.
     """
-    hot_keys = _salts_per_hot_key(right, key, rows_per_salt)
+    hot_keys = {} if is_known_small(right) else _salts_per_hot_key(right, key, rows_per_salt)
     if not hot_keys:
         return skew_join(left, right, key, "left")
 

@@ -23,7 +23,7 @@ def learned_review_sentiment(
     return learned_sentiment(read_snapshot(spark, data_dir).reviews, training_end)
 
 
-def learned_review_topics(spark: SparkSession, data_dir: str, topics: int = 20) -> DataFrame:
+def learned_review_topics(spark: SparkSession, data_dir: str, topics: int = 30) -> DataFrame:
     """Discover what reviews talk about, and tag each with up to three of the topics found."""
     return discover_topics(read_snapshot(spark, data_dir).reviews, topics)
 

@@ -1,5 +1,8 @@
-"""Streaming jobs. Each call takes in the files added since the last call with the same
-`output_dir`, and returns the stored table. `files_per_batch` bounds the size of a micro-batch.
+"""Streaming jobs.
+
+Each call takes in the files added since the last call with the same `output_dir`, and returns the
+stored table. With an `interval` such as '1 minute' it keeps running until it is stopped.
+`files_per_batch` bounds the size of a micro-batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +21,13 @@ def stream_archive_ingest(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Load each archive into the eight typed raw tables as it arrives; return the reviews."""
     folder = f"{output_folder(spark, output_dir)}/raw_tables"
     loader = ArchiveLoader(spark, folder)
     archives = stream_input(spark, data_dir, "dataset_archives", files_per_batch)
-    sinks.process_batches(archives, loader.load, folder)
+    sinks.process_batches(archives, loader.load, folder, interval)
     return loader.tables["raw_order_reviews"].read()
 
 
@@ -32,13 +36,14 @@ def stream_orders_upsert(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the stored cleaned orders current from a stream of late and corrected rows."""
     path = f"{output_folder(spark, output_dir)}/current_orders"
     table = CurrentOrders(spark, path)
     table.start_from(clean_orders(read_snapshot(spark, data_dir).orders))
     updates = stream_input(spark, data_dir, "raw_order_updates", files_per_batch)
-    sinks.process_batches(updates, lambda batch, _: table.merge(batch), path)
+    sinks.process_batches(updates, lambda batch, _: table.merge(batch), path, interval)
     return table.read()
 
 
@@ -47,11 +52,12 @@ def stream_daily_orders(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the number of different orders per purchase day, however late they arrive."""
     days = orders.daily_orders(stream_input(spark, data_dir, "raw_orders", files_per_batch))
     path = f"{output_folder(spark, output_dir)}/daily_orders"
-    return sinks.keep_current(days, path, key=["purchase_date"])
+    return sinks.keep_current(days, ["purchase_date"], path, interval)
 
 
 def stream_payment_totals(
@@ -59,12 +65,13 @@ def stream_payment_totals(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each order's payment totals current as its payments come in."""
     payments = stream_input(spark, data_dir, "raw_order_payments", files_per_batch)
     totals = publish_money(payment_totals(payments.where(present("order_id"))))
     path = f"{output_folder(spark, output_dir)}/payment_totals"
-    return sinks.keep_current(totals, path, key=["order_id"])
+    return sinks.keep_current(totals, ["order_id"], path, interval)
 
 
 def stream_review_scoring(
@@ -72,11 +79,12 @@ def stream_review_scoring(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Score reviews as they arrive and append each once, even if it is sent again."""
     arriving = stream_input(spark, data_dir, "raw_order_reviews", files_per_batch)
     path = f"{output_folder(spark, output_dir)}/scored_reviews"
-    return sinks.append(reviews.score_new_reviews(arriving), path)
+    return sinks.append(reviews.score_new_reviews(arriving), path, interval)
 
 
 def stream_seller_review_alerts(
@@ -84,13 +92,14 @@ def stream_seller_review_alerts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     min_orders: int = 2,
 ) -> DataFrame:
     """Keep an alert for each week in which several of a seller's orders got one or two stars."""
     folder = f"{output_folder(spark, output_dir)}/seller_alerts"
     alerts = reviews.SellerAlerts(spark, folder, read_snapshot(spark, data_dir).items, min_orders)
     arriving = stream_input(spark, data_dir, "raw_order_reviews", files_per_batch)
-    sinks.process_batches(reviews.complaints(arriving), alerts.update, folder)
+    sinks.process_batches(reviews.complaints(arriving), alerts.update, folder, interval)
     return alerts.read()
 
 
@@ -99,6 +108,7 @@ def stream_delivery_review_match(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     within_days: int = 7,
 ) -> DataFrame:
     """Pair each delivery with the reviews written soon after it, while both arrive as streams."""
@@ -107,4 +117,4 @@ def stream_delivery_review_match(
         stream_input(spark, data_dir, "raw_order_reviews", files_per_batch),
         within_days,
     )
-    return sinks.append(pairs, f"{output_folder(spark, output_dir)}/delivery_reviews")
+    return sinks.append(pairs, f"{output_folder(spark, output_dir)}/delivery_reviews", interval)

@@ -21,8 +21,12 @@ from commerce_mart.storage import exists, task_file_system
 from commerce_mart.workspace import spool
 
 # A file with line breaks inside fields cannot be split over tasks, so only these are read that way.
+# If one is large, its records are spread out straight after parsing.
 MULTI_LINE_TABLES = frozenset({"raw_order_reviews"})
+LARGE_FILE_BYTES = 256 << 20
 
+# A quote is escaped by doubling it, and no other character is special.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _HEADER = "struct<header: array<string>, crlf: boolean>"
 
 
@@ -73,6 +77,7 @@ class CsvFolder:
         member = rf"({'|'.join(MEMBER_NAMES.values())})(?:/[^/]+)?\z"
         first_lines = files.select(
             _source_file(),
+            "length",
             F.regexp_extract("path", member, 1).alias("member_name"),
             F.regexp_extract("path", r"/(-?\d+)\.csv\z", 1).try_cast("bigint").alias("archive_id"),
             F.udf(_read_header, _HEADER, useArrow=True)("path").alias("first_line"),
@@ -82,20 +87,25 @@ class CsvFolder:
         return spool(first_lines.select("*", "first_line.*").drop("first_line").hint("rebalance"))
 
     def _scan(self, table: str) -> DataFrame:
-        positions = [f"_{index}" for index in range(self._widths.get(MEMBER_NAMES[table], 0))]
+        width, largest_file = self._extents.get(MEMBER_NAMES[table], (0, 0))
+        positions = [f"_{index}" for index in range(width)]
         if not positions:
             return literal_rows(self._spark, [], "source_file string, fields array<string>")
         reader = self._spark.read.schema(", ".join(f"{name} string" for name in positions))
         if table in MULTI_LINE_TABLES:
             # Left to detect CRLF line ends, Spark would also rewrite those inside quoted text.
             reader = reader.options(multiLine=True, lineSep="\n")
-        rows = reader.csv(self._paths[table], header=True, escape='"')
-        return rows.select(_source_file(), F.array(*positions).alias("fields"))
+        rows = reader.csv(self._paths[table], **_DIALECT)
+        records = rows.select(_source_file(), F.array(*positions).alias("fields"))
+        if table in MULTI_LINE_TABLES and largest_file > LARGE_FILE_BYTES:
+            return records.hint("rebalance")
+        return records
 
     @cached_property
-    def _widths(self) -> dict[str, int]:
-        """The longest header of each of the eight members."""
-        return dict(self.headers.groupBy("member_name").agg(F.max(F.size("header"))).collect())
+    def _extents(self) -> dict[str, tuple[int, int]]:
+        """For each of the eight members, the most columns and the most bytes in any one file."""
+        extent = F.struct(F.max(F.size("header")), F.max("length"))
+        return dict(self.headers.groupBy("member_name").agg(extent).collect())
 
 
 def _source_file() -> Column:

@@ -1,8 +1,10 @@
 """Running a stream into a stored table.
 
-Each function processes what has arrived so far and returns. The stream's checkpoint lies hidden
-inside the table, so the two stay together and the next call resumes where this one ended. A batch
-that is replayed after a stop leaves the same rows.
+Each function processes what has arrived so far and returns. Given an `interval` such as '1 minute',
+it instead looks for new files that often until the query is stopped.
+
+The stream's checkpoint lies hidden inside the table, so the two stay together and the next call
+resumes where this one ended. A batch that is replayed after a stop leaves the same rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -57,33 +59,41 @@ class BatchTable:
         return self.spark.read.schema(schema).parquet(self.path)
 
 
-def append(stream: DataFrame, path: str) -> DataFrame:
+def append(stream: DataFrame, path: str, interval: str | None = None) -> DataFrame:
     """Append through Spark's file sink, whose log shows readers each batch exactly once."""
-    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), path)
+    writer = stream.writeStream.format("parquet").option("path", path)
+    _run(stream.sparkSession, writer, path, interval)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
-def keep_current(aggregates: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+def keep_current(
+    aggregates: DataFrame, key: Sequence[str], path: str, interval: str | None = None
+) -> DataFrame:
     """Store the rows that each batch changes, and return each key's latest."""
     table = BatchTable(aggregates.sparkSession, path, aggregates.schema)
-    _run(table.spark, aggregates.writeStream.outputMode("update").foreachBatch(table.write), path)
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(table.write)
+    _run(table.spark, writer, path, interval)
     return table.current(key)
 
 
 def process_batches(
-    stream: DataFrame, process: Callable[[DataFrame, int], object], path: str
+    stream: DataFrame,
+    process: Callable[[DataFrame, int], object],
+    path: str,
+    interval: str | None = None,
 ) -> None:
     """Hand each batch and its id to `process`, which must be safe to repeat."""
-    _run(stream.sparkSession, stream.writeStream.foreachBatch(process), path)
+    _run(stream.sparkSession, stream.writeStream.foreachBatch(process), path, interval)
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, path: str) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> None:
     """A query copies the session's settings as it starts, so ours are needed only until then."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
         for name in unset:
             spark.conf.set(name, STATE_SETTINGS[name])
-        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{path}/_checkpoint")
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{path}/_checkpoint")
     finally:
         for name in unset:
             spark.conf.unset(name)

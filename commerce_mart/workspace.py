@@ -51,13 +51,17 @@ def spool(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def is_known_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate for `rows` is within spark.sql.autoBroadcastJoinThreshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Let Spark choose between a broadcast and a shuffle by the real size of `rows`.
 
     Spark takes a summary of a large table to be as large as the table, and shuffles the other
-    side of a join before it finds out. Spooling the summary first saves that shuffle when it fits
-    under spark.sql.autoBroadcastJoinThreshold, and keeps the shuffle join when it does not.
+    side of a join before it finds out. Spooling the summary first saves that shuffle when it is
+    small enough to broadcast, and keeps the shuffle join when it is not.
     """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows if int(estimate) <= threshold else spool(rows)
+    return rows if is_known_small(rows) else spool(rows)

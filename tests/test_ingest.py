@@ -1,4 +1,6 @@
+import csv
 import hashlib
+import itertools
 import json
 import random
 import re
@@ -10,10 +12,18 @@ import pytest
 
 from commerce_mart.plans import ingest, refresh, sql, streams
 from commerce_mart.schemas import RAW_TABLES, TIME
+from commerce_mart.sources import csv_files
 from commerce_mart.sources.archives import MEMBER_NAMES, land_archives, list_archives
 from commerce_mart.sources.csv_files import CsvFolder
 from tests import plain_csv
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables, zip_bytes
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    settings,
+    write_tables,
+    zip_bytes,
+)
 
 ONE_ORDER = "order_id,order_status,order_purchase_timestamp\nx,shipped,2024-01-01\n"
 
@@ -131,6 +141,29 @@ def test_records_bind_to_their_own_header(spark, data_dir, tmp_path):
     assert_same_rows(rows_of(counts), expected_counts)
 
 
+@pytest.mark.parametrize(
+    ("table", "columns", "line_breaks"),
+    [
+        ("raw_order_reviews", ["review_id", "review_comment_message"], ["\n", "\r\n", "\ra"]),
+        ("raw_sellers", ["seller_id", "seller_city"], []),
+    ],
+)
+def test_every_short_text_of_awkward_characters_survives(
+    spark, tmp_path, monkeypatch, table, columns, line_breaks
+):
+    alphabet = ['"', ",", "\\", " ", "\t", "#", "é", "\0", *line_breaks]
+    texts = ["".join(text) for n in range(1, 5) for text in itertools.product(alphabet, repeat=n)]
+    shards = tmp_path / MEMBER_NAMES[table]
+    shards.mkdir()
+    for number, line_end in enumerate(["\n", "\r\n"]):
+        with open(shards / f"{number}.csv", "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([columns, *zip(texts, texts)])
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        read = CsvFolder(spark, str(tmp_path)).typed(table)
+        assert_same_rows(rows_of(read, *columns), [*zip(texts, texts)] * 2)
+
+
 def test_types_are_inferred_per_file(spark, data_dir):
     def fits(kind, text):
         if kind == "timestamp":

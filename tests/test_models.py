@@ -22,6 +22,7 @@ from commerce_mart.plans.defaults import TRAINING_END
 from commerce_mart.sources.tables import Snapshot, read_snapshot
 from tests.support import assert_same_rows, frame, query, rows_of
 
+WEEKLY_UNITS = "product_category_name string, week int, units bigint"
 UPCOMING_ORDERS = """-- uses: customer_orders
     SELECT order_id, days_to_deliver, if(days_to_deliver IS NULL, NULL, is_delayed)
     FROM customer_orders
@@ -229,17 +230,21 @@ def test_the_demand_forecast_beats_repeating_the_last_week(spark, large_sample_d
 
 def test_demand_follows_the_trend_past_a_sale_and_ignores_the_future(spark):
     history = [("a", week, 900 if week == -3 else 5 - 10 * week) for week in range(-30, 0)]
-    weekly = literal_rows(
-        spark,
-        [*history, ("a", 0, 5000), ("new", 0, 7)],
-        "product_category_name string, week int, units bigint",
-    )
+    weekly = literal_rows(spark, [*history, ("a", 0, 5000), ("new", 0, 7)], WEEKLY_UNITS)
     assert rows_of(demand.forecast_demand(weekly, date(2024, 9, 2), weeks=2)) == [
         ("a", date(2024, 9, 2), pytest.approx(5, abs=1), 5000),
         ("a", date(2024, 9, 9), 0.0, 0),
     ]
 
 
+def test_demand_follows_a_category_that_takes_over(spark):
+    rising = [("rising", week, 900 + 10 * week) for week in range(-80, 0)]
+    falling = [("falling", week, 1000 - units) for _, week, units in rising]
+    weekly = literal_rows(spark, rising + falling, WEEKLY_UNITS)
+    forecast = demand.forecast_demand(weekly, date(2024, 9, 2), weeks=1)
+    assert dict(rows_of(forecast, "product_category_name", "forecast_units"))["rising"] > 800
+
+
 def test_segments_explain_most_of_the_spread(spark, sample_dir):
     segmented = models.customer_segments(spark, sample_dir)
     expected = [row[:4] for row in query(sample_dir, sql.statement("customer_rfm"))]

@@ -1,5 +1,7 @@
 """Streams must not depend on how rows are cut into batches, nor on stops between them."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -56,6 +58,26 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, name)
     assert_matches_sql(result, sql.statement(name), str(tmp_path / "in"))
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
+    payment = [{"order_id": "a", "payment_value": "0.10"}]
+    add_file(tmp_path, "raw_order_payments", payment, part=0)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(streams.stream_payment_totals, spark, str(tmp_path), interval="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (running,) = spark.streams.active
+        try:
+            for part in (1, 2):
+                add_file(tmp_path / "staged", "raw_order_payments", payment, part)
+                name = f"raw_order_payments.parquet/part-{part}.parquet"
+                (tmp_path / "staged" / name).rename(tmp_path / name)
+                running.processAllAvailable()
+            assert "rocksdbGetCount" in running.lastProgress["stateOperators"][0]["customMetrics"]
+        finally:
+            running.stop()
+    assert rows_of(job.result()) == [("a", 0.3, 3, None)]
+
+
 def test_the_archive_stream_resumes_with_all_eight_tables_whole(spark, tmp_path):
     tables = {"dataset_archives": plain_csv.odd_archives(seed=2)}
     run_with_a_stop(spark, streams.stream_archive_ingest, tables, list(tables), tmp_path)
