@@ -27,11 +27,13 @@ def column_counts(raw: Snapshot) -> DataFrame:
 
 
 def _cells(rows: DataFrame, table: str) -> DataFrame:
-    # Adding zero turns -0.0 into 0.0, the same value, before both become text.
-    values = [F.col(name) + 0 if kind == "double" else F.col(name) for name, kind in rows.dtypes]
-    texts = rows.select(*(value.cast("string") for value in values)).toDF(*rows.columns)
-    cells = texts.unpivot([], rows.columns, "column_name", "value")
-    return cells.withColumn("table_name", F.lit(table))
+    """One row per field, as text. Adding zero first turns -0.0 into 0.0, the same value."""
+    entries = ", ".join(
+        f"'{name}', string({name} + 0)" if kind == "double" else f"'{name}', string({name})"
+        for name, kind in rows.dtypes
+    )
+    cells = F.explode(F.expr(f"map({entries})")).alias("column_name", "value")
+    return rows.select(F.lit(table).alias("table_name"), cells)
 
 
 def inferred_types(files: CsvFolder) -> DataFrame:
@@ -40,14 +42,14 @@ def inferred_types(files: CsvFolder) -> DataFrame:
     A file's column gets the first of empty, integer, double and timestamp that fits all its
     fields, and otherwise string.
     """
-    columns = ("source_file", "member_name", "header", "fields")
-    records = [files.records(table) for table in RAW_TABLES]
+    columns = ("file_name", "member_name", "header", "fields")
+    records = [files.positional_records(table) for table in RAW_TABLES]
     # A record of nulls stands for each header, so that files without records are counted too.
     records.append(files.headers.withColumn("fields", F.array().cast("array<string>")))
     cells = (
         union_all(rows.select(*columns) for rows in records)
-        .select("source_file", "member_name", F.inline(F.arrays_zip("header", "fields")))
-        .toDF("source_file", "member_name", "column_name", "text")
+        .select("file_name", "member_name", F.inline(F.arrays_zip("header", "fields")))
+        .toDF("file_name", "member_name", "column_name", "text")
         .where(present("column_name"))
     )
     text = F.col("text")
@@ -60,7 +62,7 @@ def inferred_types(files: CsvFolder) -> DataFrame:
         .otherwise("string")
     )
     return (
-        cells.groupBy("source_file", "member_name", "column_name")
+        cells.groupBy("file_name", "member_name", "column_name")
         .agg(inferred.alias("inferred_type"))
         .groupBy("member_name", "column_name", "inferred_type")
         .agg(F.count("*").alias("file_count"))
@@ -82,11 +84,10 @@ def rejected_records(files: CsvFolder) -> DataFrame:
 def _rejected_records(records: DataFrame, table: str) -> DataFrame:
     misfits = (
         F.when(
-            F.col(name).isNotNull() & casts.typed_value(F.col(name), kind).isNull(),
+            F.col(name).isNotNull() & value.isNull(),
             F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")),
         )
-        for name, kind in RAW_TABLES[table].items()
-        if kind != "string"
+        for name, value in casts.typed_values(RAW_TABLES[table]).items()
     )
     return records.select(
         "archive_id",

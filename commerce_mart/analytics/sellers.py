@@ -7,9 +7,10 @@ from commerce_mart.functions.nulls import present
 from commerce_mart.functions.numbers import as_double, ratio, total
 from commerce_mart.mart.orders import DELIVERED, PURCHASED
 from commerce_mart.mart.reviews import ANSWERED, has_valid_stars
+from commerce_mart.operators.frames import union_all
 from commerce_mart.operators.joins import skew_join
 from commerce_mart.operators.sequences import OrderedGroups, totals_before
-from commerce_mart.workspace import checkpoint
+from commerce_mart.workspace import checkpoint, spool
 
 # Up to this many ratings, an order's ratings are simply copied to each of its sellers.
 FEW_RATINGS = 50
@@ -64,48 +65,16 @@ def scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFr
     )
 
 
-def distinct_sales(items: DataFrame) -> DataFrame:
-    """The different pairs of order and seller."""
-    return items.select("order_id", "seller_id").dropna().distinct()
-
-
-def rating_at_purchase(
-    orders: DataFrame, items: DataFrame, reviews: DataFrame, few_ratings: int = FEW_RATINGS
-) -> DataFrame:
-    """For each sale of a dated order, the seller's ratings from strictly before the purchase.
-
-    Ratings are normally copied to the timeline of each seller of their order. For an order with
-    very many of both that would multiply out, so a seller with fewer sales than the order has
-    ratings takes those sales to the order's own timeline instead. The two parts add up.
-    """
-    sales = checkpoint(distinct_sales(items))
+def rating_at_purchase(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each dated order and its sellers, their ratings from strictly before the purchase."""
+    sales = checkpoint(items.select("order_id", "seller_id").dropna().distinct())
     purchases = skew_join(sales, orders.select("order_id", PURCHASED), "order_id")
-    ratings = _ratings(reviews, ANSWERED).where(present(ANSWERED))
-    ratings = checkpoint(ratings.drop("review_id").withColumnRenamed(ANSWERED, PURCHASED))
-    earlier = {"ratings": F.count("*"), "stars": F.sum("review_score")}
-
-    def on_seller_timelines(links: DataFrame) -> DataFrame:
-        received = skew_join(ratings, links, "order_id")
-        return totals_before(purchases, received, "seller_id", PURCHASED, **earlier)
-
-    crowded = ratings.groupBy("order_id").count().where(F.col("count") > few_ratings)
+    ratings = checkpoint(_ratings(reviews.where(present(ANSWERED)), ANSWERED).drop("review_id"))
+    crowded = ratings.groupBy("order_id").count().where(F.col("count") > FEW_RATINGS)
     if crowded.isEmpty():
-        prior = on_seller_timelines(sales)
+        prior = _rated_before(purchases, skew_join(ratings, sales, "order_id"), "seller_id")
     else:
-        volumes = sales.groupBy("seller_id").agg(F.count("*").alias("sales"))
-        weighed = skew_join(skew_join(sales, crowded, "order_id"), volumes, "seller_id")
-        visits = checkpoint(weighed.where(F.col("sales") < F.col("count")).select(*sales.columns))
-        visiting = skew_join(purchases, visits.withColumnRenamed("order_id", "rated"), "seller_id")
-        visited = skew_join(ratings, crowded.select("order_id"), "order_id", "left_semi")
-        on_order_timelines = totals_before(
-            visiting, visited.withColumnRenamed("order_id", "rated"), "rated", PURCHASED, **earlier
-        )
-        prior = (
-            on_seller_timelines(sales.join(visits, sales.columns, "left_anti"))
-            .unionByName(on_order_timelines.drop("rated"))
-            .groupBy(*purchases.columns)
-            .agg(*(F.sum(name).alias(name) for name in earlier))
-        )
+        prior = _rated_before_with_crowded_orders(purchases, ratings, sales, crowded)
     return prior.select(
         *purchases.columns,
         F.col("ratings").alias("prior_ratings"),
@@ -113,6 +82,36 @@ def rating_at_purchase(
     )
 
 
+def _rated_before(purchases: DataFrame, ratings: DataFrame, timeline: str) -> DataFrame:
+    """Add the number and the stars of the earlier ratings with the same value in `timeline`."""
+    events = ratings.withColumnRenamed(ANSWERED, PURCHASED)
+    totals = {"ratings": F.count("*"), "stars": F.sum("review_score")}
+    return totals_before(purchases, events, timeline, PURCHASED, **totals)
+
+
+def _rated_before_with_crowded_orders(
+    purchases: DataFrame, ratings: DataFrame, sales: DataFrame, crowded: DataFrame
+) -> DataFrame:
+    """Copying an order's ratings to each of its sellers multiplies out if it has many of both.
+
+    So a seller with fewer sales than the order has ratings takes those sales to the order's own
+    timeline instead. What a sale finds on all timelines adds up.
+    """
+    volumes = sales.groupBy("seller_id").agg(F.count("*").alias("sales"))
+    weighed = skew_join(skew_join(sales, crowded, "order_id"), volumes, "seller_id")
+    visits = spool(weighed.where(F.col("sales") < F.col("count")).select("order_id", "seller_id"))
+
+    copied = skew_join(ratings, sales.join(visits, visits.columns, "left_anti"), "order_id")
+    visited = skew_join(ratings, visits.select("order_id").distinct(), "order_id", "left_semi")
+    visitors = skew_join(purchases, visits.withColumnRenamed("order_id", "host"), "seller_id")
+    parts = (
+        _rated_before(purchases, copied, "seller_id"),
+        _rated_before(visitors, visited.withColumnRenamed("order_id", "host"), "host"),
+    )
+    totals = (F.sum(name).alias(name) for name in ("ratings", "stars"))
+    return union_all(parts).groupBy(*purchases.columns).agg(*totals)
+
+
 def _ratings(reviews: DataFrame, *also: str) -> DataFrame:
     """Reviews of an order with one to five stars, each once."""
     valid = reviews.where(present("order_id")).where(has_valid_stars())

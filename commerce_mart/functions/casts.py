@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from commerce_mart.functions.times import ISO_TIME
-from commerce_mart.schemas import MONEY, TIME
+from commerce_mart.schemas import MONEY, TIME, Columns
 
 INTEGER = r"[+-]?\d+"
 NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
@@ -24,10 +24,12 @@ def matches(text: Column, shape: str) -> Column:
     return text.rlike(rf"\A(?:{shape})\z")
 
 
-def typed_value(text: Column, kind: str) -> Column:
-    """The field as a value of a declared type, or null if it is none."""
-    if kind == "string":
-        return text
+def typed_values(columns: Columns) -> dict[str, Column]:
+    """For each column that is not declared as text: its text as that type, null if it is none."""
+    return {name: _typed(F.col(name), kind) for name, kind in columns.items() if kind != "string"}
+
+
+def _typed(text: Column, kind: str) -> Column:
     value = _whole_number(text) if kind == "int" else text.try_cast(kind)
     return F.when(matches(text, f" *(?:{_SHAPES[kind]}) *"), value)
 

@@ -1,5 +1,6 @@
 """Sending prompts to a backend from Spark tasks, and keeping every reply."""
 
+import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from commerce_mart.inference.backends import Backend
 from commerce_mart.mart import reviews as review_rules
 from commerce_mart.operators.joins import skew_join
 from commerce_mart.storage import exists
+from commerce_mart.workspace import checkpoint
 
 CALL_LOG = "prompt_sha256 string, reply string, error string"
 
@@ -24,13 +26,17 @@ class BatchModel:
 
     A prompt that has a reply in the log is never sent again, so a rerun pays only for new prompts
     and those that failed. At most `tasks` times `calls_per_task` calls are in flight, and `tasks`
-    defaults to the number of cores. A task that is lost repeats only its own calls.
+    defaults to the number of cores.
+
+    Replies are committed in waves of about `prompts_per_task` per task. A lost executor repeats
+    only its own calls of one wave, and a stopped job loses at most that wave.
     """
 
     backend: Backend
     log_path: str
     tasks: int | None = None
     calls_per_task: int = 4
+    prompts_per_task: int = 10_000
 
     def ask(self, rows: DataFrame) -> DataFrame:
         """Add the `reply` to each row's `prompt`; null if the prompt is null or its call failed.
@@ -42,13 +48,18 @@ class BatchModel:
         unasked = keyed.select("prompt_sha256", "prompt").where(present("prompt")).distinct()
         if exists(spark, self.log_path):
             unasked = unasked.join(self._replies(spark), "prompt_sha256", "left_anti")
-        # The time goes into waiting, so the number of tasks must not follow the number of bytes.
-        spread = unasked.repartition(
-            self.tasks or spark.sparkContext.defaultParallelism, "prompt_sha256"
-        )
-        spread.mapInArrow(self._call_all, CALL_LOG).write.mode("append").parquet(self.log_path)
+        self._send(checkpoint(unasked))
         return skew_join(keyed, self._replies(spark), "prompt_sha256", "left").drop("prompt_sha256")
 
+    def _send(self, prompts: DataFrame) -> None:
+        # The time goes into waiting, so the number of tasks must not follow the number of bytes.
+        tasks = self.tasks or prompts.sparkSession.sparkContext.defaultParallelism
+        waves = max(1, math.ceil(prompts.count() / (tasks * self.prompts_per_task)))
+        for wave in range(waves):
+            due = prompts.where(F.pmod(F.xxhash64("prompt_sha256"), waves) == wave)
+            calls = due.repartition(tasks, "prompt_sha256").mapInArrow(self._call_all, CALL_LOG)
+            calls.write.mode("append").parquet(self.log_path)
+
     def _replies(self, spark: SparkSession) -> DataFrame:
         calls = spark.read.schema(CALL_LOG).parquet(self.log_path).where(present("reply"))
         return calls.groupBy("prompt_sha256").agg(F.min("reply").alias("reply"))

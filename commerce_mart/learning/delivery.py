@@ -90,7 +90,11 @@ def _log(name: str) -> Column:
 
 
 def _fit(regression: Predictor, training: DataFrame, inputs: list[Column], label: str) -> Column:
-    """Fit a linear model and return its weighted sum as a plain expression."""
+    """Fit a linear model and return its weighted sum as a plain expression.
+
+    That needs no model object in the tasks, which Spark 4.1 fails to serialise once the session
+    has observed a query.
+    """
     features = array_to_vector(F.array(*inputs)).alias("features")
     model = regression.fit(training.select(features, as_double(label).alias("label")))
     return model.intercept + sum(x * float(w) for x, w in zip(inputs, model.coefficients.toArray()))

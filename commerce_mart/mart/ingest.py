@@ -10,7 +10,7 @@ from commerce_mart.functions.numbers import total
 from commerce_mart.operators.frames import literal_rows
 from commerce_mart.runs import Run
 from commerce_mart.sinks.records import write_record
-from commerce_mart.sources.archives import MEMBER_NAMES, land_archives
+from commerce_mart.sources.archives import MEMBER_NAMES, land_archives, landed_files
 from commerce_mart.sources.csv_files import CsvFolder
 
 log = logging.getLogger(__name__)
@@ -31,11 +31,10 @@ class Landing:
 
     def files(self) -> DataFrame:
         """archive_id, member_name, byte_count and sha256 of every landed file."""
-        return self.receipts.select("archive_id", F.inline("files"))
+        return landed_files(self.receipts).drop("header", "crlf")
 
     def csv_files(self) -> CsvFolder:
-        """The landed files, without any that only an earlier attempt at this run delivered."""
-        return CsvFolder(self.receipts.sparkSession, self.folder, only=self.files())
+        return CsvFolder.landed(self.receipts, self.folder)
 
     def manifest(self) -> DataFrame:
         """Per archive: its status, the expected files it delivered and lacks, and any error."""

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from commerce_mart.functions.nulls import present
 from commerce_mart.functions.numbers import as_double, or_zero
-from commerce_mart.functions.text import pad_prefix
 from commerce_mart.functions.times import parse_time
-from commerce_mart.mart.dimensions import CUSTOMER_PREFIX, product_categories, seller_states
+from commerce_mart.mart.dimensions import padded_customers, product_categories, seller_states
 from commerce_mart.operators.frames import greatest_per_key
 from commerce_mart.operators.joins import salted_left_join, skew_join
 from commerce_mart.schemas import CLEAN_ORDERS, CURATED_TABLES, MONTH
@@ -110,9 +109,8 @@ def order_fact(
     Orders without purchase time are still here, with null year and month.
     """
     totalled = publish_money(with_totals(orders, item_totals(items), payment_totals(payments)))
-    addresses = customers.withColumn(CUSTOMER_PREFIX, pad_prefix(CUSTOMER_PREFIX))
-    fact = with_purchase_month(salted_left_join(totalled, addresses, "customer_id"))
-    return fact.select(*CURATED_TABLES["fact_orders"])
+    fact = salted_left_join(totalled, padded_customers(customers), "customer_id")
+    return with_purchase_month(fact).select(*CURATED_TABLES["fact_orders"])
 
 
 def item_fact(

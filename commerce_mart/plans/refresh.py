@@ -38,9 +38,9 @@ def full_refresh_from_csv(
     name_prefix: str = "",
 ) -> DataFrame:
     """Like full_refresh, from eight CSV files such as `<name_prefix>orders_dataset.csv`."""
-    raw, run = CsvFolder(spark, data_dir, name_prefix).snapshot(), Run.from_id(execution_id)
-    metrics = rebuild.rebuild(spark, raw, output_folder(spark, output_dir), run)
-    return rebuild.flatten_metrics(metrics)
+    raw = CsvFolder.listed(spark, data_dir, name_prefix).snapshot()
+    folder = output_folder(spark, output_dir)
+    return rebuild.flatten_metrics(rebuild.rebuild(spark, raw, folder, Run.from_id(execution_id)))
 
 
 def daily_run_from_archives(

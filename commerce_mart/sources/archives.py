@@ -9,7 +9,7 @@ import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
-from io import BytesIO
+from io import BufferedReader, BytesIO
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from commerce_mart.schemas import RAW_TABLES
+from commerce_mart.sources.csv_header import parse_header
 from commerce_mart.sources.tables import read_input
 from commerce_mart.storage import exists, qualified, task_file_system
 from commerce_mart.workspace import checkpoint
@@ -28,7 +29,13 @@ MEMBER_NAMES = {table: f"{table.removeprefix('raw_')}_dataset.csv" for table in
 
 _CHUNK_BYTES = 1 << 20
 _LANDED_FILE = pa.struct(
-    {"member_name": pa.string(), "byte_count": pa.int64(), "sha256": pa.string()}
+    {
+        "member_name": pa.string(),
+        "byte_count": pa.int64(),
+        "sha256": pa.string(),
+        "header": pa.list_(pa.string()),
+        "crlf": pa.bool_(),
+    }
 )
 _RECEIPT = pa.schema(
     {"archive_id": pa.int64(), "files": pa.list_(_LANDED_FILE), "error": pa.string()}
@@ -40,6 +47,18 @@ class UnreadableArchive(Exception):
     """The archive is cut off, corrupt, encrypted or no ZIP file at all."""
 
 
+class StorageFailure(Exception):
+    """The file system failed to deliver an archive's bytes, which says nothing about them."""
+
+
+class _StoredArchive(BufferedReader):
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as failure:
+            raise StorageFailure(str(failure)) from failure
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's table dataset_archives if it has one, and otherwise its ZIP files."""
     if exists(spark, f"{folder}/dataset_archives.parquet"):
@@ -72,6 +91,11 @@ def land_archives(archives: DataFrame, folder: str, name_prefix: str = "") -> Da
     return checkpoint(source.mapInArrow(land, RECEIPT))
 
 
+def landed_files(receipts: DataFrame) -> DataFrame:
+    """One row per file on the receipts, with its archive_id."""
+    return receipts.select("archive_id", F.inline("files"))
+
+
 def _land_batches(
     batches: Iterator[pa.RecordBatch], folder: str, name_prefix: str
 ) -> Iterator[pa.RecordBatch]:
@@ -94,7 +118,7 @@ def _open_archive(archive: dict) -> BinaryIO:
     if "content" in archive:
         return BytesIO(archive["content"])
     files, path = task_file_system(archive["path"])
-    return files.open_input_file(path)
+    return _StoredArchive(files.open_input_file(path))
 
 
 def _land_members(
@@ -126,12 +150,14 @@ def _land_members(
 
 @contextmanager
 def _reading() -> Iterator[None]:
-    """Blame the archive for any failure to read it; the decompressors share no class for damage.
+    """Blame the archive for whatever goes wrong; the decompressors share no class for damage.
 
-    A failure to write happens outside this block. It fails the task, and Spark tries that again.
+    Failures of the storage are left to fail the task, so that Spark tries it again.
     """
     try:
         yield
+    except StorageFailure:
+        raise
     except Exception as damage:
         raise UnreadableArchive(repr(damage)) from damage
 
@@ -152,8 +178,10 @@ def _chunks(archive: zipfile.ZipFile, name: str) -> Iterator[bytes]:
 
 
 def _copy(chunks: Iterator[bytes], target: pa.NativeFile) -> dict:
-    digest, byte_count = hashlib.sha256(), 0
+    """Write the chunks, and describe the file so that nobody has to open it again for that."""
+    head = next(chunks, b"")
+    digest, byte_count = hashlib.sha256(head), target.write(head)
     for chunk in chunks:
         digest.update(chunk)
         byte_count += target.write(chunk)
-    return {"byte_count": byte_count, "sha256": digest.hexdigest()}
+    return {"byte_count": byte_count, "sha256": digest.hexdigest(), **parse_header(head)}

@@ -4,18 +4,17 @@ Spark binds a CSV schema by position and trusts one header for all files. Here e
 by position in one scan, and joined to its own header to find out what each position means.
 """
 
-import csv
-import io
-from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_mart.functions.casts import typed_value
+from commerce_mart.functions.casts import typed_values
 from commerce_mart.operators.frames import literal_rows
 from commerce_mart.operators.joins import skew_join
 from commerce_mart.schemas import RAW_TABLES
-from commerce_mart.sources.archives import MEMBER_NAMES
+from commerce_mart.sources.archives import MEMBER_NAMES, landed_files
+from commerce_mart.sources.csv_header import HEAD_BYTES, parse_header
 from commerce_mart.sources.tables import Snapshot
 from commerce_mart.storage import exists, task_file_system
 from commerce_mart.workspace import spool
@@ -27,97 +26,91 @@ LARGE_FILE_BYTES = 256 << 20
 
 # A quote is escaped by doubling it, and no other character is special.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_HEADER = "struct<header: array<string>, crlf: boolean>"
+_SCANNED = "source_file string, file_name string, fields array<string>"
 
 
 class CsvFolder:
-    """A folder in which each `<name_prefix>T_dataset.csv` is a file, a folder of shards, or absent.
+    """The CSV files of the eight raw tables. Build one with `landed` or `listed`.
 
-    With `only`, a table of archive_id and member_name, all other shards are ignored.
+    `headers` has a row for each: member_name, file_name, archive_id, byte_count, header and crlf.
+    A file without such a row is not read.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, name_prefix: str = "", only: DataFrame | None = None
-    ):
-        self._spark, self._only = spark, only
-        self._paths = {t: f"{folder}/{name_prefix}{name}" for t, name in MEMBER_NAMES.items()}
+    def __init__(self, headers: DataFrame, path_prefix: str):
+        self.headers = spool(headers.hint("rebalance"))
+        self._path_prefix = path_prefix
+        extent = F.struct(F.max(F.size("header")), F.max("byte_count"))
+        self._extents = dict(self.headers.groupBy("member_name").agg(extent).collect())
+
+    @classmethod
+    def landed(cls, receipts: DataFrame, folder: str) -> Self:
+        """The files that `land_archives` has just put into `folder`, and none from before."""
+        file_name = F.format_string("%d.csv", "archive_id")
+        return cls(landed_files(receipts).withColumn("file_name", file_name), f"{folder}/")
+
+    @classmethod
+    def listed(cls, spark: SparkSession, folder: str, name_prefix: str = "") -> Self:
+        """Each `<name_prefix>T_dataset.csv` in `folder`: one file, a folder of them, or absent."""
+        path_prefix = f"{folder}/{name_prefix}"
+        paths = [path_prefix + name for name in MEMBER_NAMES.values()]
+        found = spark.read.format("binaryFile").load([p for p in paths if exists(spark, p)])
+        member = rf"({'|'.join(MEMBER_NAMES.values())})(?:/[^/]+)?\z"
+        first_line = F.udf(_read_header, "header array<string>, crlf boolean", useArrow=True)
+        files = found.withColumn("first_line", first_line("path")).select(
+            F.regexp_extract("path", member, 1).alias("member_name"),
+            "_metadata.file_name",
+            F.regexp_extract("path", r"/(-?\d+)\.csv\z", 1).try_cast("bigint").alias("archive_id"),
+            F.col("length").alias("byte_count"),
+            "first_line.*",
+        )
+        return cls(files, path_prefix)
 
     def snapshot(self) -> Snapshot:
         """The eight typed raw tables."""
-        tables = {table: self.typed(table).drop("archive_id") for table in RAW_TABLES}
-        return Snapshot(tables.__getitem__)
+        return Snapshot(lambda table: self.typed(table).drop("archive_id"))
 
     def typed(self, table: str) -> DataFrame:
         """archive_id and the declared columns. A value that does not fit its type is null."""
-        declared = RAW_TABLES[table].items()
-        values = (typed_value(F.col(name), kind).alias(name) for name, kind in declared)
-        return self.records(table).select("archive_id", *values)
+        columns = RAW_TABLES[table]
+        return self.records(table).withColumns(typed_values(columns)).select("archive_id", *columns)
 
     def records(self, table: str) -> DataFrame:
-        """One row per record, as text.
-
-        It has source_file, archive_id and member_name, the `header` and the `fields` as arrays,
-        and each declared column by name: null if the field is empty or the file lacks it.
-        """
-        declared = RAW_TABLES[table]
-        positions = {name: F.array_position("header", name).cast("int") - 1 for name in declared}
-        headers = self.headers.where(F.col("member_name") == MEMBER_NAMES[table])
-        records = skew_join(self._scan(table), headers.withColumns(positions), "source_file")
-        if table in MULTI_LINE_TABLES:
-            records = _drop_carriage_returns(records)
-        by_name = (F.get("fields", F.col(name)).alias(name) for name in declared)
-        source = ("source_file", "archive_id", "member_name")
-        return records.select(*source, "header", "fields", *by_name)
-
-    @cached_property
-    def headers(self) -> DataFrame:
-        """One row per file. Tasks open the files and read no further than the first line."""
-        present = [path for path in self._paths.values() if exists(self._spark, path)]
-        files = self._spark.read.format("binaryFile").load(present)
-        member = rf"({'|'.join(MEMBER_NAMES.values())})(?:/[^/]+)?\z"
-        first_lines = files.select(
-            _source_file(),
-            "length",
-            F.regexp_extract("path", member, 1).alias("member_name"),
-            F.regexp_extract("path", r"/(-?\d+)\.csv\z", 1).try_cast("bigint").alias("archive_id"),
-            F.udf(_read_header, _HEADER, useArrow=True)("path").alias("first_line"),
-        )
-        if self._only is not None:
-            first_lines = first_lines.join(self._only, ["archive_id", "member_name"], "left_semi")
-        return spool(first_lines.select("*", "first_line.*").drop("first_line").hint("rebalance"))
+        """`positional_records` with each declared column as text; null if empty or absent."""
+        columns = RAW_TABLES[table]
+        positions = {name: F.array_position("header", name).cast("int") - 1 for name in columns}
+        records = self._join_headers(table, self.headers.withColumns(positions))
+        return records.withColumns({name: F.get("fields", name) for name in columns})
+
+    def positional_records(self, table: str) -> DataFrame:
+        """One row per record: its `fields`, its source_file, and that file's row of `headers`."""
+        return self._join_headers(table, self.headers)
+
+    def _join_headers(self, table: str, headers: DataFrame) -> DataFrame:
+        own_files = headers.where(F.col("member_name") == MEMBER_NAMES[table])
+        records = skew_join(self._scan(table), own_files, "file_name")
+        return _drop_carriage_returns(records) if table in MULTI_LINE_TABLES else records
 
     def _scan(self, table: str) -> DataFrame:
-        width, largest_file = self._extents.get(MEMBER_NAMES[table], (0, 0))
-        positions = [f"_{index}" for index in range(width)]
-        if not positions:
-            return literal_rows(self._spark, [], "source_file string, fields array<string>")
-        reader = self._spark.read.schema(", ".join(f"{name} string" for name in positions))
+        spark, member = self.headers.sparkSession, MEMBER_NAMES[table]
+        width, largest_file = self._extents.get(member, (0, 0))
+        if not width:
+            return literal_rows(spark, [], _SCANNED)
+        reader = spark.read.schema(", ".join(f"_{index} string" for index in range(width)))
         if table in MULTI_LINE_TABLES:
             # Left to detect CRLF line ends, Spark would also rewrite those inside quoted text.
             reader = reader.options(multiLine=True, lineSep="\n")
-        rows = reader.csv(self._paths[table], **_DIALECT)
-        records = rows.select(_source_file(), F.array(*positions).alias("fields"))
+        records = reader.csv(self._path_prefix + member, **_DIALECT).selectExpr(
+            "_metadata.file_path AS source_file", "_metadata.file_name", "array(*) AS fields"
+        )
         if table in MULTI_LINE_TABLES and largest_file > LARGE_FILE_BYTES:
             return records.hint("rebalance")
         return records
 
-    @cached_property
-    def _extents(self) -> dict[str, tuple[int, int]]:
-        """For each of the eight members, the most columns and the most bytes in any one file."""
-        extent = F.struct(F.max(F.size("header")), F.max("length"))
-        return dict(self.headers.groupBy("member_name").agg(extent).collect())
-
-
-def _source_file() -> Column:
-    return F.col("_metadata.file_path").alias("source_file")
-
 
-def _read_header(path: str) -> tuple[list[str], bool]:
+def _read_header(path: str) -> dict:
     files, location = task_file_system(path)
-    stream = files.open_input_stream(location)
-    with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="") as lines:
-        first = next((line for line in lines if line.strip()), "")
-    return next(csv.reader([first])), first.endswith("\r\n")
+    with files.open_input_stream(location) as stream:
+        return parse_header(stream.read(HEAD_BYTES))
 
 
 def _drop_carriage_returns(records: DataFrame) -> DataFrame:

@@ -1,0 +1,14 @@
+"""The first line of a CSV file."""
+
+import csv
+
+# A header is looked for in this many leading bytes of a file.
+HEAD_BYTES = 1 << 16
+
+
+def parse_header(head: bytes) -> dict:
+    """The column names as `header`, and whether lines end in `crlf`, from a file's first bytes."""
+    lines = head[:HEAD_BYTES].splitlines(keepends=True)
+    first = next((line for line in lines if line.strip()), b"")
+    names = next(csv.reader([first.decode("utf-8-sig", errors="replace")]))
+    return {"header": names, "crlf": first.endswith(b"\r\n")}

@@ -31,10 +31,11 @@ class ArchiveLoader:
     def load(self, archives: DataFrame, batch_id: int) -> None:
         """Unpack one batch once, and append to all tables from the landed files."""
         landed = f"{self._folder}/landed/{batch_id}"
-        self.receipts.write(land_archives(archives, landed), batch_id)
-        files = CsvFolder(self._spark, landed)
-        appends = {
-            name: partial(table.write, files.typed(name), batch_id)
-            for name, table in self.tables.items()
-        }
-        run_together(self._spark, appends)
+        receipts = land_archives(archives, landed)
+        files = CsvFolder.landed(receipts, landed)
+
+        def append(table: str) -> None:
+            self.tables[table].write(files.typed(table), batch_id)
+
+        run_together(self._spark, {table: partial(append, table) for table in self.tables})
+        self.receipts.write(receipts, batch_id)

@@ -1,5 +1,6 @@
 import csv
 import hashlib
+import io
 import itertools
 import json
 import random
@@ -12,7 +13,7 @@ import pytest
 
 from commerce_mart.plans import ingest, refresh, sql, streams
 from commerce_mart.schemas import RAW_TABLES, TIME
-from commerce_mart.sources import csv_files
+from commerce_mart.sources import archives, csv_files
 from commerce_mart.sources.archives import MEMBER_NAMES, land_archives, list_archives
 from commerce_mart.sources.csv_files import CsvFolder
 from tests import plain_csv
@@ -126,9 +127,18 @@ def test_no_corruption_stops_the_other_archives(spark, tmp_path):
     assert len(landed) == receipts.where("size(files) = 1").count()
 
 
+def test_a_storage_failure_is_not_blamed_on_the_archive():
+    class Unreachable(io.BytesIO):
+        def readinto(self, buffer):
+            raise ConnectionResetError
+
+    with pytest.raises(archives.StorageFailure):
+        archives._members(archives._StoredArchive(Unreachable(zip_bytes([("a", "b")]))), "")
+
+
 def test_records_bind_to_their_own_header(spark, data_dir, tmp_path):
     counts = ingest.raw_csv_load(spark, data_dir, str(tmp_path / "a b"))
-    folder = CsvFolder(spark, str(tmp_path / "a b/raw/20250101_020000"))
+    folder = CsvFolder.listed(spark, str(tmp_path / "a b/raw/20250101_020000"))
     expected_counts = []
     for table, columns in RAW_TABLES.items():
         rows = plain_csv.typed_rows(data_dir, table)
@@ -160,7 +170,7 @@ def test_every_short_text_of_awkward_characters_survives(
             csv.writer(file, lineterminator=line_end).writerows([columns, *zip(texts, texts)])
     monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
-        read = CsvFolder(spark, str(tmp_path)).typed(table)
+        read = CsvFolder.listed(spark, str(tmp_path)).typed(table)
         assert_same_rows(rows_of(read, *columns), [*zip(texts, texts)] * 2)
 
 

@@ -122,7 +122,8 @@ def test_the_model_is_asked_once_per_prompt_and_again_only_after_a_failure(spark
     log_path, answered = str(tmp_path / "log"), ("positive", 0.9, "cor, troca")
     unasked = [("neutral", 0.5, ""), (None, None, None)]
 
-    fact = score_with_model(raw, BatchModel(partial(backend, fails_on="b"), log_path))
+    in_waves = BatchModel(partial(backend, fails_on="b"), log_path, tasks=1, prompts_per_task=1)
+    fact = score_with_model(raw, in_waves)
     assert verdicts(fact) == verdicts(fact) == [answered, answered, ("error", 0.0, ""), *unasked]
     assert noted() == ["a 900 400 0.1", "b 21 400 0.1"]
 
