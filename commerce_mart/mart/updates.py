@@ -1,5 +1,7 @@
 """Applying late and corrected order rows to stored tables, a few months at a time."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from commerce_mart.sinks.monthly import MonthlyTable, months_of
 from commerce_mart.sinks.parquet import gather_months, is_complete, replace_monthly_table
 from commerce_mart.workspace import measured
 
+log = logging.getLogger(__name__)
+
 COMPARED_COLUMNS = (
     "customer_id",
     "order_status",
@@ -60,7 +64,9 @@ class CurrentOrders:
         rivals = stored.join(offered, "order_id", "left_semi").unionByName(offered)
         others = stored.join(offered, "order_id", "left_anti")
         self._table.rewrite(months, others.unionByName(_with_partition(_newest(rivals))))
-        return updates.where(is_rejected()).count()
+        rejected = updates.where(is_rejected()).count()
+        log.info("rewrote %d months; rejected %d rows without id or status", len(months), rejected)
+        return rejected
 
     def read(self) -> DataFrame:
         return self._table.read().select(*CURRENT_ORDERS)

@@ -1,4 +1,7 @@
-"""Scoring reviews with a language model or a function of your own, and rehearsing that offline."""
+"""Scoring reviews with a language model or a function of your own, and rehearsing that offline.
+
+Where a job calls a backend, `tasks` limits how many Spark tasks do so at once.
+"""
 
 import logging
 from collections.abc import Callable
@@ -62,9 +65,10 @@ def model_batch_inference(
     data_dir: str,
     output_dir: str | None = None,
     backend: Backend | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Send the prepared prompts to a backend and store the replies; a dry run without one."""
-    model, _ = _model_and_folder(spark, output_dir, backend)
+    model, _ = _model_and_folder(spark, output_dir, backend, tasks)
     return batch.score_requests(model_requests(spark, data_dir), model)
 
 
@@ -73,15 +77,16 @@ def hosted_model_scoring(
     data_dir: str,
     output_dir: str | None = None,
     backend: Backend | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Store the review fact with a backend's verdict on whole messages; a dry run without one."""
-    model, folder = _model_and_folder(spark, output_dir, backend)
+    model, folder = _model_and_folder(spark, output_dir, backend, tasks)
     fact = batch.score_with_model(read_snapshot(spark, data_dir).reviews, model)
     return replace_table(fact, f"{folder}/fact_reviews")
 
 
 def _model_and_folder(
-    spark: SparkSession, output_dir: str | None, backend: Backend | None
+    spark: SparkSession, output_dir: str | None, backend: Backend | None, tasks: int | None
 ) -> tuple[batch.BatchModel, str]:
     if backend is None:
         if output_dir:
@@ -89,4 +94,4 @@ def _model_and_folder(
         log.warning("no backend given: this is a dry run, and its verdicts mean nothing")
         backend = dry_run_backend
     folder = output_folder(spark, output_dir)
-    return batch.BatchModel(backend, f"{folder}/model_calls"), folder
+    return batch.BatchModel(backend, f"{folder}/model_calls", tasks), folder

@@ -1,7 +1,5 @@
 """Keeping stored tables current between rebuilds, from the table raw_order_updates."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_mart.mart import updates
@@ -11,15 +9,12 @@ from commerce_mart.sinks.parquet import is_complete
 from commerce_mart.sources.tables import read_input, read_snapshot
 from commerce_mart.workspace import output_folder
 
-log = logging.getLogger(__name__)
-
 
 def orders_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late and corrected orders into the stored cleaned orders, built first if missing."""
     table = updates.CurrentOrders(spark, f"{output_folder(spark, output_dir)}/current_orders")
     table.start_from(clean_orders(read_snapshot(spark, data_dir).orders))
-    rejected = table.merge(read_input(spark, data_dir, "raw_order_updates"))
-    log.info("rejected %d update rows without order id or status", rejected)
+    table.merge(read_input(spark, data_dir, "raw_order_updates"))
     return table.read()
 
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Skew is judged by compressed size, and the rows of a hot key compress unusually well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Joins whose partitions all turn out this small on one side are hashed rather than sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One rebuild compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -21,7 +23,11 @@ SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session on the master that spark-submit chose."""
     options = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("commerce-mart").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("commerce-mart").config(map=options).getOrCreate()
+    # CSV files are read by position on purpose, which Spark would warn about for every one.
+    log_levels = spark._jvm.org.apache.logging.log4j.core.config.Configurator
+    log_levels.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", "ERROR")
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

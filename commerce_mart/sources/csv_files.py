@@ -107,6 +107,11 @@ class CsvFolder:
         return records
 
 
+def read_undeclared(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Any other CSV file in the same dialect, with types that Spark infers in an extra pass."""
+    return spark.read.csv(path, inferSchema=True, multiLine=multi_line, **_DIALECT)
+
+
 def _read_header(path: str) -> dict:
     files, location = task_file_system(path)
     with files.open_input_stream(location) as stream:

@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 
 from commerce_mart.concurrency import run_together
 from commerce_mart.schemas import RAW_TABLES, ddl
+from commerce_mart.sinks.batches import BatchTable
 from commerce_mart.sources.archives import RECEIPT, land_archives
 from commerce_mart.sources.csv_files import CsvFolder
-from commerce_mart.streaming.sinks import BatchTable
 
 
 class ArchiveLoader:

@@ -8,7 +8,7 @@ from commerce_mart.functions.times import week_start
 from commerce_mart.mart.reviews import ANSWERED, MESSAGE, REVIEW_COLUMNS, score_with_lexicon
 from commerce_mart.operators.frames import drop_nearby_repeats
 from commerce_mart.operators.joins import skew_join
-from commerce_mart.streaming.sinks import BatchTable
+from commerce_mart.sinks.batches import BatchTable, KeyedTable
 from commerce_mart.workspace import measured
 
 _SELLER_WEEK = ("seller_id", "week_start")
@@ -41,8 +41,9 @@ class SellerAlerts:
     """
 
     def __init__(self, spark: SparkSession, folder: str, items: DataFrame, min_orders: int):
-        self._ledger = BatchTable(spark, f"{folder}/complaints", StructType.fromDDL(_COMPLAINTS))
-        self._alerts = BatchTable(spark, f"{folder}/alerts", StructType.fromDDL(_ALERTS))
+        entry, alert = StructType.fromDDL(_COMPLAINTS), StructType.fromDDL(_ALERTS)
+        self._ledger = BatchTable(spark, f"{folder}/complaints", entry)
+        self._alerts = KeyedTable(spark, f"{folder}/alerts", alert, _SELLER_WEEK)
         self._sales = items.select("order_id", "seller_id").dropna()
         self._min_orders = min_orders
 
@@ -57,10 +58,11 @@ class SellerAlerts:
         entries = skew_join(weeks, sales.distinct(), "order_id")
         self._ledger.write(entries.sortWithinPartitions("week_start"), batch_id)
 
-        touched = self._ledger.read(batch_id).select(*_SELLER_WEEK).distinct()
+        ledger = self._ledger.read_with_batch()
+        touched = ledger.where(F.col("batch") == batch_id).select(*_SELLER_WEEK).distinct()
         # The bound reaches the scan, which then skips the files of earlier weeks.
         earliest = touched.agg(F.min("week_start")).first()[0]
-        recent = self._ledger.read().where(F.col("week_start") >= F.lit(earliest))
+        recent = ledger.where(F.col("week_start") >= F.lit(earliest))
         counted = (
             skew_join(recent, touched, _SELLER_WEEK, "left_semi")
             .groupBy(*_SELLER_WEEK)
@@ -70,7 +72,7 @@ class SellerAlerts:
                 F.max("last_answer").alias("last_answer"),
             )
         )
-        self._alerts.write(counted.where(F.col("complaint_orders") >= self._min_orders), batch_id)
+        self._alerts.upsert(counted.where(F.col("complaint_orders") >= self._min_orders), batch_id)
 
     def read(self) -> DataFrame:
-        return self._alerts.current(_SELLER_WEEK)
+        return self._alerts.read()

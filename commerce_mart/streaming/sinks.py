@@ -8,15 +8,11 @@ resumes where this one ended. A batch that is replayed after a stop leaves the s
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
 
-from commerce_mart.operators.frames import greatest_per_key, literal_rows
-from commerce_mart.storage import exists
+from commerce_mart.sinks.batches import KeyedTable
 
 # State has no watermark to bound it, so it is kept off the heap unless the session says otherwise.
 STATE_SETTINGS = {
@@ -27,38 +23,6 @@ STATE_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
-class BatchTable:
-    """A Parquet table with one partition per micro-batch, which a replay overwrites.
-
-    A write costs only as much as its batch, however large the table has grown.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """The rows of all batches, or of one."""
-        rows = self._with_batch()
-        return (rows if batch_id is None else rows.where(F.col("batch") == batch_id)).drop("batch")
-
-    def current(self, key: Sequence[str]) -> DataFrame:
-        """Each key's row from the latest batch that has one."""
-        values = [name for name in self.schema.names if name not in key]
-        latest = greatest_per_key(self._with_batch(), key, ["batch", *values])
-        return latest.select(*self.schema.names)
-
-    def _with_batch(self) -> DataFrame:
-        schema = StructType([*self.schema, StructField("batch", LongType())])
-        if not exists(self.spark, self.path):
-            return literal_rows(self.spark, [], schema.toDDL())
-        return self.spark.read.schema(schema).parquet(self.path)
-
-
 def append(stream: DataFrame, path: str, interval: str | None = None) -> DataFrame:
     """Append through Spark's file sink, whose log shows readers each batch exactly once."""
     writer = stream.writeStream.format("parquet").option("path", path)
@@ -70,10 +34,10 @@ def keep_current(
     aggregates: DataFrame, key: Sequence[str], path: str, interval: str | None = None
 ) -> DataFrame:
     """Store the rows that each batch changes, and return each key's latest."""
-    table = BatchTable(aggregates.sparkSession, path, aggregates.schema)
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(table.write)
-    _run(table.spark, writer, path, interval)
-    return table.current(key)
+    table = KeyedTable(aggregates.sparkSession, path, aggregates.schema, key)
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(table.upsert)
+    _run(aggregates.sparkSession, writer, path, interval)
+    return table.read()
 
 
 def process_batches(

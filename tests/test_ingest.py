@@ -174,6 +174,12 @@ def test_every_short_text_of_awkward_characters_survives(
         assert_same_rows(rows_of(read, *columns), [*zip(texts, texts)] * 2)
 
 
+def test_a_file_without_declared_schema_gets_inferred_types(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('stars,weight,note\n5,1.5,"a ""b""\nc"\n')
+    notes = csv_files.read_undeclared(spark, str(tmp_path / "notes.csv"), multi_line=True)
+    assert rows_of(notes) == [(5, 1.5, 'a "b"\nc')]
+
+
 def test_types_are_inferred_per_file(spark, data_dir):
     def fits(kind, text):
         if kind == "timestamp":

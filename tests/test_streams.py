@@ -6,9 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
+from commerce_mart.operators.frames import literal_rows
 from commerce_mart.plans import sql, streams
 from commerce_mart.schemas import INPUT_TABLES, RAW_TABLES
+from commerce_mart.sinks import batches
 from commerce_mart.streaming.archives import ArchiveLoader
 from tests import odd_rows, plain_csv
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of
@@ -52,12 +55,25 @@ def run_with_a_stop(spark, job, tables, streamed, folder: Path):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, name):
+def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
     job, tables = getattr(streams, name), odd_rows.tables(seed=2)
     result = run_with_a_stop(spark, job, tables, STREAMED_TABLES[name], tmp_path)
     assert_matches_sql(result, sql.statement(name), str(tmp_path / "in"))
 
 
+def test_a_keyed_table_needs_nothing_from_before_its_last_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+    schema = "key string, value int"
+    table = batches.KeyedTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"])
+    changes = [[("a", 9), ("b", 9)], [("b", 1)], [("c", 2)], [], [("c", None)], [("d", 5)]]
+    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5):
+        table.upsert(literal_rows(spark, changes[batch_id], schema), batch_id)
+    for outdated in tmp_path.glob("batch=[0-3]/*.parquet"):
+        outdated.write_text("never read")
+    assert rows_of(table.read()) == [("a", 9), ("b", 1), ("c", None), ("d", 5)]
+
+
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
     payment = [{"order_id": "a", "payment_value": "0.10"}]
     add_file(tmp_path, "raw_order_payments", payment, part=0)
