@@ -4,7 +4,7 @@ Money is summed as decimals and becomes a double last. Windows run only over row
 aggregated, where the calendar bounds the size of a group.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_mart.functions.nulls import present
@@ -72,7 +72,7 @@ def daily_revenue_trend(orders: DataFrame, customers: DataFrame, items: DataFram
     )
     calendar = Window.partitionBy("customer_state").orderBy(F.unix_date("purchase_date"))
 
-    def revenue(first_day: int, last_day: int):
+    def revenue(first_day: int, last_day: int) -> Column:
         return as_double(or_zero(F.sum("amount").over(calendar.rangeBetween(first_day, last_day))))
 
     return days.select(

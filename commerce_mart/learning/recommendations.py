@@ -21,6 +21,7 @@ from commerce_mart.workspace import checkpoint, measured
 
 # The whole shop counts as much as this many of a buyer's own purchases.
 SHOP_WEIGHT = 1.0
+PRODUCTS_PER_PAGE = 32
 
 
 def purchases_before(
@@ -40,25 +41,15 @@ def recommend(purchases: DataFrame, products: DataFrame, places: int) -> DataFra
     """
     owned = checkpoint(skew_join(purchases, product_categories(products), "product_id", "left"))
     shelved = owned.withColumn("shelf", _shelves())
-    rows_per_page = 2 * places
-
-    def page(depth: Column) -> Column:
-        return F.floor((depth - 1) / rows_per_page)
-
-    depth = F.col("owned") + places
-    browsing = (
-        shelved.groupBy(BUYER, "shelf")
-        .agg(F.count("*").alias("owned"))
-        .withColumn("page", F.explode(F.sequence(F.lit(0), page(depth))))
+    visits = shelved.groupBy(BUYER, "shelf").agg(
+        F.count("*").alias("owned"), (F.count("*") + places).alias("depth")
     )
-    displays = _ranked_shelves(shelved).withColumn("page", page(F.col("rank")))
     own_weight = F.when(F.isnull("shelf.category"), 0).otherwise(F.col("owned"))
     shop_pull = F.lit(SHOP_WEIGHT / max(owned.count(), 1))
     likelihood = F.col("buyers") * (own_weight / F.col("shelf_buyers") + shop_pull)
     best_first = Window.partitionBy(BUYER).orderBy(F.desc("likelihood"), "product_id")
     return (
-        skew_join(browsing, measured(displays), ["shelf", "page"])
-        .where(F.col("rank") <= depth)
+        _browse(visits, _ranked_shelves(shelved))
         .groupBy(BUYER, "product_id")
         .agg(F.max(likelihood).alias("likelihood"))
         .join(owned, [BUYER, "product_id"], "left_anti")
@@ -67,6 +58,26 @@ def recommend(purchases: DataFrame, products: DataFrame, places: int) -> DataFra
     )
 
 
+def _browse(visits: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each visit to a shelf with the products on it whose `rank` is within the visit's `depth`.
+
+    Shelves are joined page by page, so that a very deep visit is shared among tasks. Everyone
+    sees the first pages. Joined on their own they are small enough for Spark to broadcast, which
+    leaves the visits evenly spread.
+    """
+
+    def page(position: str) -> Column:
+        return F.floor((F.col(position) - 1) / PRODUCTS_PER_PAGE)
+
+    pages = checkpoint(ranked.withColumn("page", page("rank")))
+    deep_visits = visits.where(page("depth") > 0).withColumn(
+        "page", F.explode(F.sequence(F.lit(1), page("depth")))
+    )
+    first = skew_join(visits, measured(pages.where(F.col("page") == 0)), "shelf")
+    further = skew_join(deep_visits, pages, ["shelf", "page"])
+    return first.unionByName(further).where(F.col("rank") <= F.col("depth"))
+
+
 def _shelves() -> Column:
     """The whole shop, which has no category, and the product's category if it has one."""
     categories = F.array_distinct(F.array(F.lit(None), CATEGORY))

@@ -102,9 +102,9 @@ def _tagger(vocabulary: pa.Array, usage: np.ndarray) -> Callable[[Column], Colum
     @F.arrow_udf("string")
     def tag(texts: pa.Array) -> pa.Array:
         words = pc.index_in(pc.list_flatten(texts), vocabulary)
-        rows = pc.list_parent_indices(texts).filter(words.is_valid())
-        weight = np.zeros((len(texts), len(labels)))
-        np.add.at(weight, rows.to_numpy(), topics_of_word[words.drop_null().to_numpy()])
+        rows = pc.list_parent_indices(texts).filter(words.is_valid()).to_numpy()
+        shares = topics_of_word.T[:, words.drop_null().to_numpy()]
+        weight = np.column_stack([np.bincount(rows, share, len(texts)) for share in shares])
 
         strongest = np.argsort(-weight, axis=1, kind="stable")[:, :MAX_TOPICS]
         needed = MIN_TOPIC_SHARE * weight.sum(axis=1, keepdims=True)

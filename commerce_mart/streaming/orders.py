@@ -1,6 +1,6 @@
 """Running figures over streams of orders and their reviews."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_mart.functions.nulls import present
@@ -41,15 +41,16 @@ def daily_orders(orders: DataFrame) -> DataFrame:
 def delivery_review_pairs(orders: DataFrame, reviews: DataFrame, within_days: int) -> DataFrame:
     """Each different delivery with each different review answered up to `within_days` after it.
 
-    Either side may arrive first. The join is on the order and on a period of that many days, so an
+    Either side may arrive first. The join is on the order and on a period of the calendar, so an
     order with very many rows is spread over tasks and compared only with what is close in time.
     """
 
-    def period(time: str):
-        return F.floor(F.unix_date(calendar_date(time)) / within_days)
+    def period(time: str, days_later: int = 0) -> Column:
+        # Several windows long, so that few deliveries have to wait in two periods.
+        return F.floor((F.unix_date(calendar_date(time)) + days_later) / (4 * within_days + 1))
 
     deliveries = orders.select("order_id", parse_time(F.col(DELIVERED)).alias("delivered_at"))
-    periods = F.array(period("delivered_at"), period("delivered_at") + 1)
+    periods = F.sequence(period("delivered_at"), period("delivered_at", within_days))
     deliveries = drop_nearby_repeats(deliveries.dropna()).dropDuplicates()
     answers = reviews.where(present("order_id", ANSWERED)).select(
         "order_id", "review_id", "review_score", F.col(ANSWERED).alias("answered_at")

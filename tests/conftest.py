@@ -9,10 +9,14 @@ from tests.support import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving time shows any result that depends on the session's zone.
-    session = local_session(
-        4, {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "6g"}
-    )
+    options = {
+        # A failed task gets a second attempt, as on a cluster.
+        "spark.master": "local[4,2]",
+        # A zone with daylight saving time shows any result that depends on the session's zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "6g",
+    }
+    session = local_session(4, options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

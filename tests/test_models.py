@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from commerce_mart.learning import delivery, demand
+from commerce_mart.learning import delivery, demand, recommendations
 from commerce_mart.learning.freight import freight_tariff
 from commerce_mart.learning.segments import MEASURES, segment_buyers
 from commerce_mart.learning.sentiment import learned_sentiment
@@ -195,7 +195,8 @@ def recommendations_and_purchases(spark, data_dir):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_every_buyer_gets_ten_products_they_lack_or_all_that_remain(spark, odd_dir):
+def test_every_buyer_gets_ten_products_they_lack_or_all_that_remain(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_PAGE", 4)
     offers, earlier, _ = recommendations_and_purchases(spark, odd_dir)
     candidates = set().union(*earlier.values())
     assert set(offers) <= set(earlier)
