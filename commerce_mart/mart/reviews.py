@@ -1,7 +1,7 @@
 """The review fact, with a choice of scorers.
 
-Every scorer keeps every review. A message that is too short to be eligible is erased, and has
-nulls for its sentiment, score and topics.
+A review whose message is too short to be eligible stays in the fact, with nulls for its message,
+sentiment, score and topics.
 """
 
 from collections.abc import Callable
@@ -84,11 +84,11 @@ def score_with_function(reviews: DataFrame, scorer: Callable[[str], str]) -> Dat
         return None if message is None else scorer(message)
 
     # Marked so that Spark neither repeats the call for each field nor moves it.
-    answer = model_io.parse_answer(F.col("returned"))
+    returned = call.asNondeterministic()(MESSAGE)
     return (
         eligible_messages(reviews)
-        .withColumn("returned", call.asNondeterministic()(MESSAGE))
-        .withColumn("answer", answer)
+        .withColumn("returned", returned)
+        .withColumn("answer", model_io.parse_answer(F.col("returned")))
         .withColumn("verdict", model_io.answer_verdict(F.col("answer")))
         .select(*REVIEW_COLUMNS, "verdict.*")
     )

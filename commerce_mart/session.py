@@ -4,7 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Each applies unless the session has been given another value.
+QUERY_DEFAULTS = {
     # Adaptive execution sizes the shuffles and splits the hot partitions of joins and writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -13,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Joins whose partitions all turn out this small on one side are hashed rather than sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+STARTUP_SETTINGS = {
     # One rebuild compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,8 +27,10 @@ SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session on the master that spark-submit chose."""
-    options = {**SETTINGS, **(settings or {})}
+    options = {**STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName("commerce-mart").config(map=options).getOrCreate()
+    for name, default in QUERY_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, default))
     # CSV files are read by position on purpose, which Spark would warn about for every one.
     log_levels = spark._jvm.org.apache.logging.log4j.core.config.Configurator
     log_levels.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", "ERROR")

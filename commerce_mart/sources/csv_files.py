@@ -4,7 +4,7 @@ Spark binds a CSV schema by position and trusts one header for all files. Here e
 by position in one scan, and joined to its own header to find out what each position means.
 """
 
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,36 +17,53 @@ from commerce_mart.sources.archives import MEMBER_NAMES, landed_files
 from commerce_mart.sources.csv_header import HEAD_BYTES, parse_header
 from commerce_mart.sources.tables import Snapshot
 from commerce_mart.storage import exists, task_file_system
-from commerce_mart.workspace import spool
+from commerce_mart.workspace import checkpoint
 
 # A file with line breaks inside fields cannot be split over tasks, so only these are read that way.
 # If one is large, its records are spread out straight after parsing.
 MULTI_LINE_TABLES = frozenset({"raw_order_reviews"})
 LARGE_FILE_BYTES = 256 << 20
 
+# Up to this size, that of about a million files, a table's headers are broadcast. Only beyond it
+# do its records have to be shuffled to meet them.
+BROADCAST_HEADER_BYTES = 256 << 20
+
 # A quote is escaped by doubling it, and no other character is special.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _SCANNED = "source_file string, file_name string, fields array<string>"
 
 
+class _Extent(NamedTuple):
+    """The files of one table: the most columns and bytes in any, and the size of all headers."""
+
+    columns: int = 0
+    largest_file: int = 0
+    header_bytes: int = 0
+
+
 class CsvFolder:
     """The CSV files of the eight raw tables. Build one with `landed` or `listed`.
 
     `headers` has a row for each: member_name, file_name, archive_id, byte_count, header and crlf.
-    A file without such a row is not read.
+    A file without such a row gives no records.
     """
 
     def __init__(self, headers: DataFrame, path_prefix: str):
-        self.headers = spool(headers.hint("rebalance"))
+        self.headers = headers
         self._path_prefix = path_prefix
-        extent = F.struct(F.max(F.size("header")), F.max("byte_count"))
-        self._extents = dict(self.headers.groupBy("member_name").agg(extent).collect())
+        row_bytes = F.octet_length(F.to_json(F.struct("*")))
+        per_member = headers.groupBy("member_name").agg(
+            F.max(F.size("header")), F.max("byte_count"), F.sum(row_bytes)
+        )
+        found = {member: _Extent(*extent) for member, *extent in per_member.collect()}
+        self._extents = {table: found.get(name, _Extent()) for table, name in MEMBER_NAMES.items()}
 
     @classmethod
     def landed(cls, receipts: DataFrame, folder: str) -> Self:
         """The files that `land_archives` has just put into `folder`, and none from before."""
         file_name = F.format_string("%d.csv", "archive_id")
-        return cls(landed_files(receipts).withColumn("file_name", file_name), f"{folder}/")
+        files = landed_files(receipts).drop("sha256").withColumn("file_name", file_name)
+        return cls(files, f"{folder}/")
 
     @classmethod
     def listed(cls, spark: SparkSession, folder: str, name_prefix: str = "") -> Self:
@@ -63,7 +80,7 @@ class CsvFolder:
             F.col("length").alias("byte_count"),
             "first_line.*",
         )
-        return cls(files, path_prefix)
+        return cls(checkpoint(files), path_prefix)
 
     def snapshot(self) -> Snapshot:
         """The eight typed raw tables."""
@@ -87,22 +104,23 @@ class CsvFolder:
 
     def _join_headers(self, table: str, headers: DataFrame) -> DataFrame:
         own_files = headers.where(F.col("member_name") == MEMBER_NAMES[table])
+        if self._extents[table].header_bytes <= BROADCAST_HEADER_BYTES:
+            own_files = F.broadcast(own_files)
         records = skew_join(self._scan(table), own_files, "file_name")
         return _drop_carriage_returns(records) if table in MULTI_LINE_TABLES else records
 
     def _scan(self, table: str) -> DataFrame:
-        spark, member = self.headers.sparkSession, MEMBER_NAMES[table]
-        width, largest_file = self._extents.get(member, (0, 0))
-        if not width:
+        spark, extent = self.headers.sparkSession, self._extents[table]
+        if not extent.columns:
             return literal_rows(spark, [], _SCANNED)
-        reader = spark.read.schema(", ".join(f"_{index} string" for index in range(width)))
+        reader = spark.read.schema(", ".join(f"_{at} string" for at in range(extent.columns)))
         if table in MULTI_LINE_TABLES:
             # Left to detect CRLF line ends, Spark would also rewrite those inside quoted text.
             reader = reader.options(multiLine=True, lineSep="\n")
-        records = reader.csv(self._path_prefix + member, **_DIALECT).selectExpr(
+        records = reader.csv(self._path_prefix + MEMBER_NAMES[table], **_DIALECT).selectExpr(
             "_metadata.file_path AS source_file", "_metadata.file_name", "array(*) AS fields"
         )
-        if table in MULTI_LINE_TABLES and largest_file > LARGE_FILE_BYTES:
+        if table in MULTI_LINE_TABLES and extent.largest_file > LARGE_FILE_BYTES:
             return records.hint("rebalance")
         return records
 

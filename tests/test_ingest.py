@@ -169,6 +169,7 @@ def test_every_short_text_of_awkward_characters_survives(
         with open(shards / f"{number}.csv", "w", encoding="utf-8", newline="") as file:
             csv.writer(file, lineterminator=line_end).writerows([columns, *zip(texts, texts)])
     monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "BROADCAST_HEADER_BYTES", 0)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
         read = CsvFolder.listed(spark, str(tmp_path)).typed(table)
         assert_same_rows(rows_of(read, *columns), [*zip(texts, texts)] * 2)

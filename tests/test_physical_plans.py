@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from commerce_mart.mart import dimensions, orders, reviews
 from commerce_mart.operators.joins import skew_join
 from commerce_mart.plans import curated, quality, sales, scoring, service
+from commerce_mart.sources import csv_files
 from commerce_mart.sources.tables import read_snapshot
-from tests.support import plan_of, settings
+from tests.support import plan_of, rows_of, settings
 
 
 def shuffle_keys(result) -> list[str]:
@@ -58,6 +59,18 @@ def test_scoring_needs_no_shuffle_and_splits_each_message_once(spark, sample_dir
     assert "Exchange" not in plan and plan.count("regexp_extract_all") == 1
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_csv_records_are_shuffled_only_if_the_headers_are_too_many(spark, tmp_path, monkeypatch):
+    (tmp_path / "sellers_dataset.csv").write_text("seller_state,seller_id\nVX,s1\n")
+    folder = csv_files.CsvFolder.listed(spark, str(tmp_path))
+    assert shuffle_keys(folder.typed("raw_sellers")) == []
+
+    monkeypatch.setattr(csv_files, "BROADCAST_HEADER_BYTES", 10)
+    sellers = folder.typed("raw_sellers")
+    assert "Broadcast" not in plan_of(sellers)
+    assert rows_of(sellers, "seller_id", "seller_state") == [("s1", "VX")]
+
+
 def test_a_month_filter_reads_only_that_month(spark, odd_dir):
     june = curated.fact_orders(spark, odd_dir).where("year = 2024 and month = 6")
     plan = plan_of(june, "formatted")
