@@ -112,7 +112,10 @@ def score_within_budget(
     chosen = checkpoint(in_line.limit(budget))
     parts = [score(chosen), reviews.where(~eligible).drop(MESSAGE)]
     if keep_overflow:
-        parts.append(reviews.where(eligible).exceptAll(chosen))
+        # Only reviews up to the last chosen id have to be shuffled and compared with the chosen.
+        later = F.col("review_id") > chosen.agg(F.max("review_id")).first()[0]
+        parts.append(reviews.where(eligible & later))
+        parts.append(reviews.where(eligible & ~later.eqNullSafe(True)).exceptAll(chosen))
     return union_all(parts)
 
 

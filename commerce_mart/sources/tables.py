@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from commerce_mart.operators.frames import literal_rows
 from commerce_mart.schemas import INPUT_TABLES, RAW_TABLES, ddl
 
+# A stream works off a large backlog in batches of this size, so that a stop loses only one.
+BYTES_PER_BATCH = 256 << 30
+
 
 class Snapshot:
     """The eight raw tables of one export. A table is opened when a job first asks for it."""
@@ -68,7 +71,9 @@ def stream_input(
 ) -> DataFrame:
     """The same table as a stream: each file that is added to it is read once."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path has to be a folder. Written as a pattern, it may also be a single file.
     return reader.parquet(f"{data_dir}/{name}[.]parquet")

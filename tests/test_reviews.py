@@ -108,6 +108,16 @@ def test_reviews_beyond_the_budget_can_stay_unscored(spark):
     ]
 
 
+@pytest.mark.parametrize("budget", [0, 7, 150, 1_000])
+def test_with_the_overflow_no_review_is_lost(spark, odd_dir, budget):
+    raw = read_snapshot(spark, odd_dir).reviews
+    whole = reviews.score_with_lexicon(raw)
+    fact = reviews.score_within_budget(raw, budget, keep_overflow=True)
+    assert rows_of(fact, *reviews.REVIEW_COLUMNS) == rows_of(whole, *reviews.REVIEW_COLUMNS)
+    scored, eligible = (rows.where("ai_sentiment is not null").count() for rows in (fact, whole))
+    assert scored == min(budget, eligible)
+
+
 def test_the_model_is_asked_once_per_prompt_and_again_only_after_a_failure(spark, tmp_path, calls):
     note, noted = calls
 
