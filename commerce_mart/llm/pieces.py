@@ -15,7 +15,7 @@ from commerce_mart.llm.execution import map_columns, map_texts
 from commerce_mart.llm.piece_model import PieceModel
 
 # Any normaliser would change some of this: white space, a ligature, a wide letter, an accent.
-_PROBE = "  Two  spaces,\ta ﬁne Ａ and café \n"
+_PROBE = "  Two  spaces,\ta ﬁne Ａ and cafe\u0301 \n"
 
 
 def load_piece_model(path: str) -> PieceModel:

@@ -33,7 +33,10 @@ _TEMPLATES = {
         "«+## {### #######|# ## ## ## ##|### ### ###|## #### ####}»",
         "<phone>{|:|.:} «{###-####|0## ########|0# ## ## ## ##|### ### ####|##########}»",
     ),
-    "id": ("«{###-##-####|###.###.###-##}»", "<id>{|:| no.} «{#########|###-##-####|########X}»"),
+    "id": (
+        "«{###-##-####|###.###.###-##}»",
+        "<id>{|:| no.} «{#########|###-##-####|########X}»",
+    ),
     "iban": ("{|IBAN |IBAN: }«{DE|FR|ES|NL}## #### #### #### ####{| ##| ####| #### ###}»",),
     "secret": (
         '{|api_|access_}<secret>{ = |=|: |": }"«<key>»"',

@@ -7,6 +7,7 @@ metadata alone. Repeated rows get the same score, and a model without labels giv
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import pyarrow as pa
@@ -91,10 +92,7 @@ class QualityModel:
         return scored.where(F.col("score") >= threshold).select("row.*")
 
     def _score(self, docs: DataFrame, tags: Column, keep: Sequence[str]) -> DataFrame:
-        def scores(texts: pa.Array, buckets: pa.ListArray) -> list:
-            return [self.machine.probabilities(document_features(texts, buckets))]
-
-        return map_texts(docs, scores, "score double", keep, beside=[tags])
+        return map_texts(docs, partial(_scores, self.machine), "score double", keep, beside=[tags])
 
 
 def _tags(docs: DataFrame, metadata: Sequence[str]) -> Column:
@@ -109,6 +107,10 @@ def _tags(docs: DataFrame, metadata: Sequence[str]) -> Column:
     return F.array(*map(bucket, metadata)).cast("array<int>")
 
 
+def _scores(machine: FactorisationMachine, texts: pa.Array, buckets: pa.ListArray) -> list:
+    return [machine.probabilities(document_features(texts, buckets))]
+
+
 def _feature_lists(texts: pa.Array, buckets: pa.ListArray) -> list[pa.ListArray]:
     rows = document_features(texts, buckets)
     return [lists_of(rows.features, rows.offsets), lists_of(rows.values, rows.offsets)]
