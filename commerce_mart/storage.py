@@ -1,6 +1,7 @@
 """Small file operations, on whichever file system a path names."""
 
 import uuid
+from contextlib import ExitStack
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -47,12 +48,15 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder in `parent`, which is removed again when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str, scope: ExitStack | None = None) -> str:
+    """Make a new folder in `parent`, which is removed when the `scope` or the application ends."""
     path = f"{parent}/{uuid.uuid4().hex}"
     files, location = _resolve(spark, path)
     files.mkdirs(location)
     files.deleteOnExit(location)
+    if scope is not None:
+        scope.callback(files.cancelDeleteOnExit, location)
+        scope.callback(files.delete, location, True)
     return path
 
 

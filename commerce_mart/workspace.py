@@ -5,6 +5,9 @@ Nothing here depends on an executor's own disk or memory, so losing one loses no
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from commerce_mart.storage import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SPOOL_SCOPE: ContextVar[ExitStack | None] = ContextVar("spool_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a single-machine session may leave it unset."""
@@ -43,18 +48,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but through Parquet: Spark learns the true size and can prune columns."""
+def spool(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but through Parquet: Spark learns the true size and can prune columns.
+
+    A filter on the column `partition_by` reads only the files of the values that it names.
+    """
     spark = rows.sparkSession
-    folder = make_temporary_folder(spark, f"{shared_folder(spark)}/commerce-mart/spool")
-    rows.write.parquet(f"{folder}/rows")
+    parent = f"{shared_folder(spark)}/commerce-mart/spool"
+    folder = make_temporary_folder(spark, parent, _SPOOL_SCOPE.get())
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+@contextmanager
+def short_lived_spools() -> Iterator[None]:
+    """Remove at the end of the block whatever this thread spools within it."""
+    with ExitStack() as scope:
+        scope.callback(_SPOOL_SCOPE.reset, _SPOOL_SCOPE.set(scope))
+        yield
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`, from the sizes of the files behind them."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_known_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate for `rows` is within spark.sql.autoBroadcastJoinThreshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(rows: DataFrame) -> DataFrame:

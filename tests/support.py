@@ -2,9 +2,10 @@
 
 import io
 import math
+import uuid
 import warnings
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -97,6 +98,22 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of `action` read from files and other sources."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def data_files(folder: Path) -> set[Path]:
     """The Parquet files that a reader of the table would see."""
     paths = (path.relative_to(folder) for path in folder.rglob("*.parquet"))
