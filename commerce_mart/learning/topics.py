@@ -1,116 +1,110 @@
-"""Topics discovered in the reviews themselves, by the biterm topic model (Yan et al., 2013).
+"""Topics discovered in the reviews themselves, as clusters of their clauses.
 
-Reviews are too short for a model of whole documents, so topics are learned from which words stand
-near each other. Spark counts those pairs over all reviews. The counts are all that the model needs,
-and the vocabulary bounds their number, so fitting costs the same for any amount of text.
-"""
+A review strings together remarks on several things, so each clause gets a topic of its own. Words
+start as random vectors. A few times over, each clause takes the direction of its words and each
+word that of its clauses, which draws together words that keep the same company even if they never
+meet (power iteration clustering; Lin and Cohen, 2010). K-means then clusters the clauses.
 
-from collections.abc import Callable
+Every word counts, however rare. Nothing is collected but the centres of the clusters.
+"""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_mart.functions.sentiment import MAX_TOPICS, TOPIC_SEPARATOR
 from commerce_mart.functions.text import plain_words
 from commerce_mart.mart.reviews import MESSAGE, eligible_messages
-from commerce_mart.workspace import checkpoint
+from commerce_mart.operators.joins import skew_join
+from commerce_mart.workspace import spool
 
-VOCABULARY_SIZE = 1_000
 MIN_WORD_LENGTH = 3
-# A word is paired with this many of the vocabulary's words that follow it in its sentence.
-NEIGHBOURS = 3
-WORDS_PER_LABEL = 3
-# A review is tagged with a topic that accounts for at least this share of its words.
-MIN_TOPIC_SHARE = 0.15
-RESTARTS = 5
-ITERATIONS = 100
-SMOOTHING = 1e-3
+DIMENSIONS = 32
+SMOOTHING_STEPS = 3
+WORDS_PER_LABEL = 8
 
 
 def discover_topics(reviews: DataFrame, topic_count: int) -> DataFrame:
     """Every review with up to three of `topic_count` topics, strongest first, as ai_topics.
 
-    A topic is named by its leading words, as in 'embalagem/rasgada/umida'. As in the review fact,
-    ai_topics is null without an eligible message and empty if no topic fits.
+    A topic is named by its most frequent clause, as in 'a embalagem chegou rasgada'. As in the
+    review fact, ai_topics is null without an eligible message and empty if no topic fits.
     """
-    messages = eligible_messages(reviews)
-    sentences = messages.select(F.explode(F.split(MESSAGE, r"[.!?;\n]+")).alias("sentence"))
-    sentences = checkpoint(sentences.select(plain_words(F.col("sentence")).alias("words")))
-    vocabulary = _vocabulary(sentences)
-    pairs = _pair_counts(sentences, vocabulary)
-
-    tags = F.lit("")
-    if pairs.any():
-        fits = (_fit(pairs, topic_count, seed) for seed in range(RESTARTS))
-        _, usage = max(fits, key=lambda fit: fit[0])
-        tags = _tagger(vocabulary, usage)(plain_words(F.col(MESSAGE)))
-    return messages.withColumn("ai_topics", F.when(F.isnotnull(MESSAGE), tags))
-
-
-def _vocabulary(sentences: DataFrame) -> pa.Array:
-    """The most common words that are neither very short nor stop words."""
-    stop_words = plain_words(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
-    telling = (F.length("word") >= MIN_WORD_LENGTH) & ~F.array_contains(stop_words, F.col("word"))
-    counts = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(telling).orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-    return pa.array([row.word for row in common], pa.string())
-
-
-def _pair_counts(sentences: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """The symmetric matrix of how often two different words stand near each other."""
-    words = F.col("words")
-    known = F.filter(words, lambda word: word.isin(vocabulary.to_pylist()))
-    following = F.slice(words, F.col("position") + 2, NEIGHBOURS)
-    pairs = (
-        sentences.select(known.alias("words"))
-        .select(words, F.posexplode(words).alias("position", "word"))
-        .select("word", F.explode(following).alias("other"))
-        .where(F.col("word") != F.col("other"))
-        .groupBy("word", "other")
-        .count()
-        .toArrow()
+    if topic_count < 2:
+        raise ValueError("there must be at least two topics")
+    messages = eligible_messages(reviews).withColumn("message_id", F.sha2(MESSAGE, 256))
+    uses = spool(_clauses(messages))
+    if uses.isEmpty():
+        return eligible_messages(reviews).withColumn("ai_topics", F.when(F.isnotnull(MESSAGE), ""))
+
+    clauses = spool(uses.groupBy("clause_id", "label", "words").agg(F.count("*").alias("uses")))
+    topics = spool(clauses.join(_cluster(clauses, topic_count), "clause_id"))
+    # One row per topic.
+    labels = topics.groupBy("topic").agg(F.max(F.struct("uses", "label"))["label"].alias("label"))
+    strongest = F.sort_array(F.collect_list(F.struct(-F.col("weight"), "label")))["label"]
+    tags = (
+        skew_join(uses.drop("label"), topics.select("clause_id", "topic"), "clause_id")
+        .groupBy("message_id", "topic")
+        .agg(F.sum(F.size("words")).alias("weight"))
+        .join(F.broadcast(labels), "topic")
+        .groupBy("message_id")
+        .agg(F.array_join(F.slice(strongest, 1, MAX_TOPICS), TOPIC_SEPARATOR).alias("tags"))
     )
-    counts = np.zeros((len(vocabulary), len(vocabulary)))
-    rows, columns = (pc.index_in(pairs[end], vocabulary).to_numpy() for end in ("word", "other"))
-    counts[rows, columns] = pairs["count"].to_numpy()
-    return counts + counts.T
+    shown = F.when(F.isnotnull(MESSAGE), F.coalesce("tags", F.lit("")))
+    tagged = skew_join(messages, tags, "message_id", "left").withColumn("ai_topics", shown)
+    return tagged.drop("message_id", "tags")
 
 
-def _fit(pairs: np.ndarray, topic_count: int, seed: int) -> tuple[float, np.ndarray]:
-    """Expectation-maximisation, in which one topic is behind both words of a pair.
-
-    Returns the log-likelihood, and how often each word is used by each topic.
-    """
-    usage = np.random.default_rng(seed).uniform(0.5, 1.5, (len(pairs), topic_count))
-    for _ in range(ITERATIONS):
-        word_given_topic = usage / usage.sum(axis=0)
-        expected = usage @ word_given_topic.T
-        usage = SMOOTHING + usage * ((pairs / expected) @ word_given_topic)
-    return float(np.sum(pairs * np.log(expected))), usage
-
-
-def _tagger(vocabulary: pa.Array, usage: np.ndarray) -> Callable[[Column], Column]:
-    """A function from a column of word lists to the names of their strongest topics."""
-    leading = np.argsort(-usage, axis=0, kind="stable")[:WORDS_PER_LABEL].T
-    labels = pa.array(["/".join(vocabulary.take(words).to_pylist()) for words in leading])
-    topics_of_word = usage / usage.sum(axis=1, keepdims=True)
-
-    @F.arrow_udf("string")
-    def tag(texts: pa.Array) -> pa.Array:
-        words = pc.index_in(pc.list_flatten(texts), vocabulary)
-        rows = pc.list_parent_indices(texts).filter(words.is_valid()).to_numpy()
-        shares = topics_of_word.T[:, words.drop_null().to_numpy()]
-        weight = np.column_stack([np.bincount(rows, share, len(texts)) for share in shares])
-
-        strongest = np.argsort(-weight, axis=1, kind="stable")[:, :MAX_TOPICS]
-        needed = MIN_TOPIC_SHARE * weight.sum(axis=1, keepdims=True)
-        notable = np.take_along_axis(weight, strongest, axis=1) > needed
-        offsets = np.append(0, notable.sum(axis=1).cumsum())
-        chosen = pa.ListArray.from_arrays(offsets, labels.take(strongest[notable]))
-        return pc.binary_join(chosen, TOPIC_SEPARATOR)
-
-    return tag
+def _clauses(messages: DataFrame) -> DataFrame:
+    """Each clause of each message, with its different words that are no short or stop words."""
+    stop_words = plain_words(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
+    clause = F.explode(F.split(MESSAGE, r"[.,!?;\n]+")).alias("clause")
+    spoken = messages.select("message_id", clause).withColumn("all", plain_words(F.col("clause")))
+    long_words = F.filter("all", lambda word: F.length(word) >= MIN_WORD_LENGTH)
+    return spoken.select(
+        "message_id",
+        F.md5(F.array_join("all", " ")).alias("clause_id"),
+        F.array_join(F.slice("all", 1, WORDS_PER_LABEL), " ").alias("label"),
+        F.array_except(long_words, stop_words).alias("words"),
+    ).where(F.size("words") > 0)
+
+
+def _cluster(clauses: DataFrame, topic_count: int) -> DataFrame:
+    """Each clause_id's topic. A clause weighs the root of its uses, which damps stock phrases."""
+    weighted = clauses.select("clause_id", F.sqrt("uses").alias("weight"), "words")
+    members = weighted.select("clause_id", "weight", F.explode("words").alias("word"))
+    noise = F.array(*(F.hash("word", F.lit(axis)) / 2.0**31 for axis in range(DIMENSIONS)))
+    vectors = _mean_direction(members.withColumn("vector", noise), "clause_id")
+    for _ in range(SMOOTHING_STEPS):
+        words = _mean_direction(skew_join(members, vectors, "clause_id"), "word")
+        vectors = _mean_direction(skew_join(members, words, "word"), "clause_id")
+    points = spool(vectors.join(weighted.drop("words"), "clause_id"))
+
+    kmeans = KMeans(k=topic_count, weightCol="weight", initSteps=4, seed=0)
+    fitted = kmeans.fit(points.withColumn("features", array_to_vector("vector")))
+    centres = np.array(fitted.clusterCenters())
+
+    @F.arrow_udf("bigint")
+    def nearest(lists: pa.Array) -> pa.Array:
+        rows = lists.flatten().to_numpy().reshape(-1, DIMENSIONS)
+        return pa.array(np.argmax(rows @ centres.T - (centres**2).sum(axis=1) / 2, axis=1))
+
+    return points.select("clause_id", nearest("vector").alias("topic"))
+
+
+def _mean_direction(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's weighted sum of vectors, scaled to length 1."""
+    sums = (F.sum(F.col("weight") * F.col("vector")[axis]) for axis in range(DIMENSIONS))
+    squares = F.aggregate("sums", F.lit(1e-300), lambda total, value: total + value * value)
+
+    def scaled(value: Column) -> Column:
+        return value / F.col("length")
+
+    summed = rows.groupBy(key).agg(F.array(*sums).alias("sums"))
+    # A generator, unlike a plain column, is not inlined and computed again for every axis.
+    measured = summed.withColumn("length", F.explode(F.array(F.sqrt(squares))))
+    return measured.select(key, F.transform("sums", scaled).alias("vector"))

@@ -1,6 +1,7 @@
 """Models must beat a naive rule on held-out data, and must not see that data's outcomes."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -106,12 +107,26 @@ def test_planted_topics_are_found_again(spark):
     assert [tags.pop(name) for name in ("no words", "short", "none")] == ["", None, None]
     subject_of = {word: s for s, words in enumerate(subjects) for word in words}
     found = {
-        name: {subject_of[word] for label in labels.split(", ") for word in label.split("/")}
+        name: {subject_of[word] for word in re.findall(r"\w{3,}", labels)}
         for name, labels in tags.items()
     }
     assert found == planted
 
 
+def test_rare_subjects_are_found_among_thousands_of_words(spark):
+    # Twenty subjects of a hundred invented words each, made up for the test.
+    dice = random.Random(0)
+    subjects = [["".join(dice.choices("bcdfglm", k=9)) for _ in range(100)] for _ in range(20)]
+    rows = [
+        {"review_score": number, MESSAGE: " ".join(dice.sample(words, 6))}
+        for number, words in enumerate(subjects)
+        for _ in range(600 if number < 12 else 120)
+    ]
+    tagged = discover_topics(frame(spark, "raw_order_reviews", rows), 20)
+    for number, label in rows_of(tagged, "review_score", "ai_topics"):
+        assert label and set(label.split()) <= set(subjects[number])
+
+
 def test_late_risk_ranks_later_orders(spark, sample_dir):
     risks = models.late_delivery_risk(spark, sample_dir).toPandas().dropna()
     assert area_under_curve(risks.late_probability, risks.was_delayed.astype(bool)) >= 0.75
