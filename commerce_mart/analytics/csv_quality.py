@@ -7,33 +7,38 @@ from commerce_mart.functions import casts
 from commerce_mart.functions.nulls import present
 from commerce_mart.functions.numbers import total
 from commerce_mart.functions.times import ISO_TIME
-from commerce_mart.operators.frames import union_all
+from commerce_mart.operators.frames import literal_rows, union_all
 from commerce_mart.schemas import RAW_TABLES, TIME
 from commerce_mart.sources.csv_files import CsvFolder
-from commerce_mart.sources.tables import Snapshot, declared_columns
+from commerce_mart.sources.tables import Snapshot
 
 
 def column_counts(raw: Snapshot) -> DataFrame:
     """Exact rows, nulls and different values of every declared column, also of empty tables."""
-    column = ("table_name", "column_name")
-    cells = union_all(_cells(raw.table(table), table) for table in RAW_TABLES)
-    counted = cells.groupBy(*column, "value").count()
-    per_value = union_all([counted, declared_columns(cells.sparkSession)])
-    return per_value.groupBy(*column).agg(
+    names = [(table, name) for table, columns in RAW_TABLES.items() for name in columns]
+    cells = union_all(_cells(raw.table(table), table, names) for table in RAW_TABLES)
+    declared = literal_rows(
+        cells.sparkSession,
+        [(number, *name) for number, name in enumerate(names)],
+        "number int, table_name string, column_name string",
+    )
+    per_value = union_all([cells.groupBy("number", "value").count(), declared])
+    per_column = per_value.groupBy("number").agg(
+        *(F.max(name).alias(name) for name in ("table_name", "column_name")),
         total("count").alias("row_count"),
         total(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
         F.count("value").alias("distinct_count"),
     )
+    return per_column.drop("number")
 
 
-def _cells(rows: DataFrame, table: str) -> DataFrame:
-    """One row per field, as text. Adding zero first turns -0.0 into 0.0, the same value."""
+def _cells(rows: DataFrame, table: str, names: list[tuple[str, str]]) -> DataFrame:
+    """Each field as text, with its column's number. Adding zero turns -0.0 into the equal 0.0."""
     entries = ", ".join(
-        f"'{name}', string({name} + 0)" if kind == "double" else f"'{name}', string({name})"
+        f"{names.index((table, name))}, string({name}{' + 0' if kind == 'double' else ''})"
         for name, kind in rows.dtypes
     )
-    cells = F.explode(F.expr(f"map({entries})")).alias("column_name", "value")
-    return rows.select(F.lit(table).alias("table_name"), cells)
+    return rows.selectExpr(f"stack({len(rows.columns)}, {entries}) AS (number, value)")
 
 
 def inferred_types(files: CsvFolder) -> DataFrame:

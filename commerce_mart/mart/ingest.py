@@ -31,7 +31,7 @@ class Landing:
 
     def files(self) -> DataFrame:
         """archive_id, member_name, byte_count and sha256 of every landed file."""
-        return landed_files(self.receipts).drop("header", "crlf")
+        return landed_files(self.receipts).drop("header")
 
     def csv_files(self) -> CsvFolder:
         return CsvFolder.landed(self.receipts, self.folder)

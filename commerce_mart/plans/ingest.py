@@ -1,6 +1,7 @@
 """From ZIP archives to landed CSV files, and checks on what they hold.
 
-`data_dir` holds either the table dataset_archives or the ZIP files themselves.
+`data_dir` holds either the table dataset_archives or the ZIP files themselves. `name_prefix` is
+what the exporter puts before the expected member names, as in shop_orders_dataset.csv.
 """
 
 from datetime import datetime
@@ -8,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_mart.analytics import csv_quality
-from commerce_mart.mart.ingest import ingest
+from commerce_mart.mart.ingest import Landing, ingest
 from commerce_mart.plans.defaults import RUN_TIME
 from commerce_mart.runs import Run
 from commerce_mart.sinks.parquet import replace_table
@@ -24,43 +25,61 @@ def archive_ingest(
     name_prefix: str = "",
 ) -> DataFrame:
     """Unpack the expected files of the day's archives, and list them with size and checksum."""
-    archives = read_archives(spark, data_dir)
-    return ingest(archives, output_folder(spark, output_dir), Run(run_time), name_prefix).files()
+    return _land(spark, data_dir, output_dir, run_time, name_prefix).files()
 
 
 def ingest_manifest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    name_prefix: str = "",
 ) -> DataFrame:
     """Unpack the day's archives, and tell which are complete and what the others lack."""
-    archives = read_archives(spark, data_dir)
-    landing = ingest(archives, output_folder(spark, output_dir), Run(run_time))
-    return landing.manifest().drop("error")
+    return _land(spark, data_dir, output_dir, run_time, name_prefix).manifest().drop("error")
 
 
 def raw_csv_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    name_prefix: str = "",
 ) -> DataFrame:
     """Read the landed files as typed tables, and count each column's rows, nulls and values."""
-    archives = read_archives(spark, data_dir)
-    landing = ingest(archives, output_folder(spark, output_dir), Run(run_time))
+    landing = _land(spark, data_dir, output_dir, run_time, name_prefix)
     return csv_quality.column_counts(landing.csv_files().snapshot())
 
 
 def csv_schema_inference(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    name_prefix: str = "",
 ) -> DataFrame:
     """Infer the column types of each landed file, to show where files of one table disagree."""
-    archives = read_archives(spark, data_dir)
-    landing = ingest(archives, output_folder(spark, output_dir), Run(run_time))
+    landing = _land(spark, data_dir, output_dir, run_time, name_prefix)
     return csv_quality.inferred_types(landing.csv_files())
 
 
 def csv_reject_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    name_prefix: str = "",
 ) -> DataFrame:
     """Quarantine the landed records with values unfit for their type, and count those values."""
-    folder, run = output_folder(spark, output_dir), Run(run_time)
-    landing = ingest(read_archives(spark, data_dir), folder, run)
+    folder = output_folder(spark, output_dir)
+    landing = _land(spark, data_dir, folder, run_time, name_prefix)
     rejected = csv_quality.rejected_records(landing.csv_files())
-    stored = replace_table(rejected, f"{folder}/quarantine/csv_records/{run.execution_id}")
+    stored = replace_table(rejected, f"{folder}/quarantine/csv_records/{landing.run.execution_id}")
     return csv_quality.rejected_values(stored)
+
+
+def _land(
+    spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime, name_prefix: str
+) -> Landing:
+    archives = read_archives(spark, data_dir)
+    return ingest(archives, output_folder(spark, output_dir), Run(run_time), name_prefix)

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from io import BufferedReader, BytesIO
+from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from commerce_mart.schemas import RAW_TABLES
-from commerce_mart.sources.csv_header import parse_header
+from commerce_mart.sources.csv_text import read_header, read_records
 from commerce_mart.sources.tables import read_input
 from commerce_mart.storage import exists, qualified, task_file_system
-from commerce_mart.workspace import checkpoint
+from commerce_mart.workspace import estimated_bytes, spool
 
 MEMBER_NAMES = {table: f"{table.removeprefix('raw_')}_dataset.csv" for table in RAW_TABLES}
 
@@ -34,7 +35,6 @@ _LANDED_FILE = pa.struct(
         "byte_count": pa.int64(),
         "sha256": pa.string(),
         "header": pa.list_(pa.string()),
-        "crlf": pa.bool_(),
     }
 )
 _RECEIPT = pa.schema(
@@ -87,8 +87,12 @@ def land_archives(archives: DataFrame, folder: str, name_prefix: str = "") -> Da
     """
     spark = archives.sparkSession
     source = archives.select("archive_id", "content" if "content" in archives.columns else "path")
+    cores = spark.sparkContext.defaultParallelism
+    if estimated_bytes(source) < cores * spark._jconf.filesOpenCostInBytes():
+        # Spark would give so few bytes to fewer tasks than there are cores.
+        source = source.repartition(cores, "archive_id")
     land = partial(_land_batches, folder=qualified(spark, folder), name_prefix=name_prefix)
-    return checkpoint(source.mapInArrow(land, RECEIPT))
+    return spool(source.mapInArrow(land, RECEIPT))
 
 
 def landed_files(receipts: DataFrame) -> DataFrame:
@@ -180,8 +184,16 @@ def _chunks(archive: zipfile.ZipFile, name: str) -> Iterator[bytes]:
 def _copy(chunks: Iterator[bytes], target: pa.NativeFile) -> dict:
     """Write the chunks, and describe the file so that nobody has to open it again for that."""
     head = next(chunks, b"")
+    while not _holds_header(head) and (chunk := next(chunks, b"")):
+        head += chunk
     digest, byte_count = hashlib.sha256(head), target.write(head)
     for chunk in chunks:
         digest.update(chunk)
         byte_count += target.write(chunk)
-    return {"byte_count": byte_count, "sha256": digest.hexdigest(), **parse_header(head)}
+    header = read_header(BytesIO(head))
+    return {"byte_count": byte_count, "sha256": digest.hexdigest(), "header": header}
+
+
+def _holds_header(head: bytes) -> bool:
+    """The header is whole once a record has begun after it."""
+    return any(islice(read_records(BytesIO(head)), 1, None))

@@ -4,47 +4,57 @@ Spark binds a CSV schema by position and trusts one header for all files. Here e
 by position in one scan, and joined to its own header to find out what each position means.
 """
 
+from collections.abc import Collection, Iterator
+from functools import partial
+from itertools import chain, islice
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commerce_mart.concurrency import run_together
 from commerce_mart.functions.casts import typed_values
 from commerce_mart.operators.frames import literal_rows
 from commerce_mart.operators.joins import skew_join
 from commerce_mart.schemas import RAW_TABLES
 from commerce_mart.sources.archives import MEMBER_NAMES, landed_files
-from commerce_mart.sources.csv_header import HEAD_BYTES, parse_header
+from commerce_mart.sources.csv_text import read_header, read_records
 from commerce_mart.sources.tables import Snapshot
-from commerce_mart.storage import exists, task_file_system
-from commerce_mart.workspace import checkpoint
+from commerce_mart.storage import exists, qualified, task_file_system
+from commerce_mart.workspace import spool
 
 # A file with line breaks inside fields cannot be split over tasks, so only these are read that way.
 # If one is large, its records are spread out straight after parsing.
 MULTI_LINE_TABLES = frozenset({"raw_order_reviews"})
 LARGE_FILE_BYTES = 256 << 20
 
-# Up to this size, that of about a million files, a table's headers are broadcast. Only beyond it
+# Up to this size, that of some 100,000 files, a table's headers are broadcast. Only beyond it
 # do its records have to be shuffled to meet them.
-BROADCAST_HEADER_BYTES = 256 << 20
+BROADCAST_HEADER_BYTES = 48 << 20
 
 # A quote is escaped by doubling it, and no other character is special.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _SCANNED = "source_file string, file_name string, fields array<string>"
+_SURPLUS_FIELDS = 20_000
+_WHOLE_FILE_BYTES_PER_TASK = 16 << 20
+_RECORDS_PER_BATCH = 4096
 
 
 class _Extent(NamedTuple):
-    """The files of one table: the most columns and bytes in any, and the size of all headers."""
+    """The files of one table: the most columns and bytes in any, and their sizes together."""
 
     columns: int = 0
     largest_file: int = 0
     header_bytes: int = 0
+    total_bytes: int = 0
+    has_single_column_file: bool = False
 
 
 class CsvFolder:
     """The CSV files of the eight raw tables. Build one with `landed` or `listed`.
 
-    `headers` has a row for each: member_name, file_name, archive_id, byte_count, header and crlf.
+    `headers` has a row for each: member_name, path, file_name, archive_id, byte_count and header.
     A file without such a row gives no records.
     """
 
@@ -53,7 +63,11 @@ class CsvFolder:
         self._path_prefix = path_prefix
         row_bytes = F.octet_length(F.to_json(F.struct("*")))
         per_member = headers.groupBy("member_name").agg(
-            F.max(F.size("header")), F.max("byte_count"), F.sum(row_bytes)
+            F.max(F.size("header")),
+            F.max("byte_count"),
+            F.sum(row_bytes),
+            F.sum("byte_count"),
+            F.bool_or(F.size("header") == 1),
         )
         found = {member: _Extent(*extent) for member, *extent in per_member.collect()}
         self._extents = {table: found.get(name, _Extent()) for table, name in MEMBER_NAMES.items()}
@@ -63,7 +77,9 @@ class CsvFolder:
         """The files that `land_archives` has just put into `folder`, and none from before."""
         file_name = F.format_string("%d.csv", "archive_id")
         files = landed_files(receipts).drop("sha256").withColumn("file_name", file_name)
-        return cls(files, f"{folder}/")
+        root = F.lit(qualified(receipts.sparkSession, folder))
+        path = F.concat_ws("/", root, "member_name", "file_name")
+        return cls(files.withColumn("path", path), f"{folder}/")
 
     @classmethod
     def listed(cls, spark: SparkSession, folder: str, name_prefix: str = "") -> Self:
@@ -72,19 +88,25 @@ class CsvFolder:
         paths = [path_prefix + name for name in MEMBER_NAMES.values()]
         found = spark.read.format("binaryFile").load([p for p in paths if exists(spark, p)])
         member = rf"({'|'.join(MEMBER_NAMES.values())})(?:/[^/]+)?\z"
-        first_line = F.udf(_read_header, "header array<string>, crlf boolean", useArrow=True)
-        files = found.withColumn("first_line", first_line("path")).select(
+        files = found.select(
             F.regexp_extract("path", member, 1).alias("member_name"),
+            "path",
             "_metadata.file_name",
             F.regexp_extract("path", r"/(-?\d+)\.csv\z", 1).try_cast("bigint").alias("archive_id"),
             F.col("length").alias("byte_count"),
-            "first_line.*",
+            F.udf(_read_header, "array<string>", useArrow=True)("path").alias("header"),
         )
-        return cls(checkpoint(files), path_prefix)
+        return cls(spool(files), path_prefix)
 
-    def snapshot(self) -> Snapshot:
-        """The eight typed raw tables."""
-        return Snapshot(lambda table: self.typed(table).drop("archive_id"))
+    def snapshot(self, reread: Collection[str] = ()) -> Snapshot:
+        """The eight typed raw tables. Those that will be `reread` are parsed just once, now."""
+
+        def rows(table: str) -> DataFrame:
+            return self.typed(table).drop("archive_id")
+
+        parses = {table: partial(spool, rows(table)) for table in reread}
+        parsed = run_together(self.headers.sparkSession, parses)
+        return Snapshot(lambda table: parsed[table] if table in parsed else rows(table))
 
     def typed(self, table: str) -> DataFrame:
         """archive_id and the declared columns. A value that does not fit its type is null."""
@@ -103,26 +125,33 @@ class CsvFolder:
         return self._join_headers(table, self.headers)
 
     def _join_headers(self, table: str, headers: DataFrame) -> DataFrame:
-        own_files = headers.where(F.col("member_name") == MEMBER_NAMES[table])
+        own_files = headers.where(F.col("member_name") == MEMBER_NAMES[table]).drop("path")
         if self._extents[table].header_bytes <= BROADCAST_HEADER_BYTES:
             own_files = F.broadcast(own_files)
-        records = skew_join(self._scan(table), own_files, "file_name")
-        return _drop_carriage_returns(records) if table in MULTI_LINE_TABLES else records
+        return skew_join(self._scan(table), own_files, "file_name")
 
     def _scan(self, table: str) -> DataFrame:
+        """Spark's parser reads whatever it reads exactly, and splits those files over tasks.
+
+        It cannot tell a CR that ends a quoted field from one that ends a record of several lines,
+        and it skips a line of spaces, which is a value in a file with a single column.
+        """
         spark, extent = self.headers.sparkSession, self._extents[table]
         if not extent.columns:
             return literal_rows(spark, [], _SCANNED)
-        reader = spark.read.schema(", ".join(f"_{at} string" for at in range(extent.columns)))
+        files = self.headers.where(F.col("member_name") == MEMBER_NAMES[table])
         if table in MULTI_LINE_TABLES:
-            # Left to detect CRLF line ends, Spark would also rewrite those inside quoted text.
-            reader = reader.options(multiLine=True, lineSep="\n")
+            return _scan_whole_files(files, extent)
+        reader = spark.read.schema(", ".join(f"_{at} string" for at in range(extent.columns)))
+        reader = reader.option("maxColumns", extent.columns + _SURPLUS_FIELDS)
         records = reader.csv(self._path_prefix + MEMBER_NAMES[table], **_DIALECT).selectExpr(
             "_metadata.file_path AS source_file", "_metadata.file_name", "array(*) AS fields"
         )
-        if table in MULTI_LINE_TABLES and extent.largest_file > LARGE_FILE_BYTES:
-            return records.hint("rebalance")
-        return records
+        if not extent.has_single_column_file:
+            return records
+        narrow = files.where(F.size("header") == 1)
+        others = skew_join(records, narrow.select("file_name"), "file_name", "left_anti")
+        return others.unionByName(_scan_whole_files(narrow, extent))
 
 
 def read_undeclared(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -130,19 +159,33 @@ def read_undeclared(spark: SparkSession, path: str, multi_line: bool = False) ->
     return spark.read.csv(path, inferSchema=True, multiLine=multi_line, **_DIALECT)
 
 
-def _read_header(path: str) -> dict:
-    files, location = task_file_system(path)
-    with files.open_input_stream(location) as stream:
-        return parse_header(stream.read(HEAD_BYTES))
+def _read_header(path: str) -> list[str]:
+    with _open(path) as stream:
+        return read_header(stream)
+
 
+def _scan_whole_files(files: DataFrame, extent: _Extent) -> DataFrame:
+    tasks = 1 + extent.total_bytes // _WHOLE_FILE_BYTES_PER_TASK
+    dealt = files.select("path", "file_name").repartition(tasks, "file_name")
+    records = dealt.mapInArrow(_read_whole_files, _SCANNED)
+    return records.hint("rebalance") if extent.largest_file > LARGE_FILE_BYTES else records
 
-def _drop_carriage_returns(records: DataFrame) -> DataFrame:
-    """Splitting a CRLF file at LF leaves a CR on blank lines and on unquoted last fields."""
 
-    def without_line_end(field: Column, index: Column) -> Column:
-        ends_line = F.col("crlf") & (index == F.size("header") - 1)
-        stripped = F.nullif(F.regexp_replace(field, r"\r\z", ""), F.lit(""))
-        return F.when(ends_line, stripped).otherwise(field)
+def _read_whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with _open(file["path"]) as stream:
+            records = islice(read_records(stream), 1, None)
+            while some := list(islice(records, _RECORDS_PER_BATCH)):
+                fields = [[field or None for field in record] for record in some]
+                yield pa.record_batch(
+                    {
+                        "source_file": pa.repeat(file["path"], len(some)),
+                        "file_name": pa.repeat(file["file_name"], len(some)),
+                        "fields": pa.array(fields, pa.list_(pa.string())),
+                    }
+                )
 
-    blank = F.array_join("fields", ",", "").rlike(r"\A\r,*\z")
-    return records.where(~blank).withColumn("fields", F.transform("fields", without_line_end))
+
+def _open(path: str) -> pa.NativeFile:
+    files, location = task_file_system(path)
+    return files.open_input_stream(location, buffer_size=1 << 20)

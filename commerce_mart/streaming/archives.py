@@ -18,8 +18,8 @@ class ArchiveLoader:
     The table `receipts` beside them tells what each archive delivered, or why it was unreadable.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, name_prefix: str = ""):
+        self._spark, self._folder, self._name_prefix = spark, folder, name_prefix
         self.receipts = BatchTable(spark, f"{folder}/receipts", RECEIPT)
         self.tables = {
             name: BatchTable(
@@ -31,7 +31,7 @@ class ArchiveLoader:
     def load(self, archives: DataFrame, batch_id: int) -> None:
         """Unpack one batch once, and append to all tables from the landed files."""
         landed = f"{self._folder}/landed/{batch_id}"
-        receipts = land_archives(archives, landed)
+        receipts = land_archives(archives, landed, self._name_prefix)
         files = CsvFolder.landed(receipts, landed)
 
         def append(table: str) -> None:
