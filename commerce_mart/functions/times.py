@@ -33,3 +33,7 @@ def month_start(time: str) -> Column:
 def seconds_between(earlier: str, later: str) -> Column:
     """Exact elapsed seconds; negative if `later` comes first."""
     return (F.col(later) - F.col(earlier)).cast("decimal(20,6)")
+
+
+def hours_between(earlier: str, later: str) -> Column:
+    return seconds_between(earlier, later).cast("double") / 3600

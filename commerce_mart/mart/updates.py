@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from commerce_mart.functions.nulls import present
 from commerce_mart.mart import orders as order_rules
 from commerce_mart.operators.joins import skew_join
-from commerce_mart.schemas import CURATED_TABLES, CURRENT_ORDERS, MONTH, TIME
+from commerce_mart.schemas import CURATED_TABLES, CURRENT_ORDERS, MONTH, TIME, ddl
+from commerce_mart.sinks.batches import RecentBatches
 from commerce_mart.sinks.monthly import MonthlyTable, months_of
 from commerce_mart.sinks.parquet import gather_months, is_complete, replace_monthly_table
 from commerce_mart.workspace import measured
@@ -39,11 +40,15 @@ class CurrentOrders:
     """The stored table of cleaned orders, with one row per order id.
 
     It is partitioned by purchase month, since corrections mostly concern recent orders. Orders
-    without purchase time are in year 0, month 0.
+    without purchase time are in year 0, month 0. The stored row competes with new ones under the
+    same ranking, so neither the order of updates nor a repeated one matters.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = MonthlyTable(spark, path, {**CURRENT_ORDERS, **MONTH})
+        self._recent = RecentBatches(
+            spark, f"{path}/_recent/rows", ddl(CURRENT_ORDERS), fold=self._rewrite_months
+        )
 
     def start_from(self, orders: DataFrame) -> None:
         """Store a snapshot of cleaned orders, unless the table has been started already."""
@@ -52,24 +57,27 @@ class CurrentOrders:
             replace_monthly_table(gather_months(rows), self._table.path)
 
     def merge(self, updates: DataFrame) -> int:
-        """Merge raw update rows and return how many were rejected.
-
-        The stored row competes with the new ones under the same ranking, so neither the order
-        of merges nor a repeated one matters.
-        """
-        self._table.recover()
-        offered = measured(_with_partition(latest_updates(updates)))
-        months = _touched_months(self._table, offered)
-        stored = self._table.read(months)
-        rivals = stored.join(offered, "order_id", "left_semi").unionByName(offered)
-        others = stored.join(offered, "order_id", "left_anti")
-        self._table.rewrite(months, others.unionByName(_with_partition(_newest(rivals))))
+        """Merge a day's raw update rows into their months, and return how many were rejected."""
+        self._rewrite_months(latest_updates(updates))
         rejected = updates.where(is_rejected()).count()
-        log.info("rewrote %d months; rejected %d rows without id or status", len(months), rejected)
+        log.info("rejected %d rows without id or status", rejected)
         return rejected
 
+    def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
+        """Merge a micro-batch at the cost of its own rows; its months are rewritten later."""
+        self._recent.add(latest_updates(updates), batch_id)
+
     def read(self) -> DataFrame:
-        return self._table.read().select(*CURRENT_ORDERS)
+        stored = self._table.read().select(*CURRENT_ORDERS)
+        return _overlay(stored, self._recent.read()) if self._recent.exist() else stored
+
+    def _rewrite_months(self, orders: DataFrame) -> None:
+        self._table.recover()
+        offered = measured(orders)
+        months = _touched_months(self._table, _with_partition(offered))
+        stored = self._table.read(months).select(*CURRENT_ORDERS)
+        self._table.rewrite(months, _with_partition(_overlay(stored, offered)))
+        log.info("rewrote %d months", len(months))
 
 
 def update_order_fact(
@@ -116,6 +124,13 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _overlay(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Only the stored orders that have a rival among the `offered` ones are ranked again."""
+    ids = offered.select("order_id")
+    rivals = stored.join(ids, "order_id", "left_semi").unionByName(offered)
+    return stored.join(ids, "order_id", "left_anti").unionByName(_newest(rivals))
+
+
 def _newest(copies: DataFrame) -> DataFrame:
     return order_rules.surviving_orders(copies, first_by=["exported_at"])
 

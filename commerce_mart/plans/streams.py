@@ -22,10 +22,11 @@ def stream_archive_ingest(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    name_prefix: str = "",
 ) -> DataFrame:
     """Load each archive into the eight typed raw tables as it arrives; return the reviews."""
     folder = f"{output_folder(spark, output_dir)}/raw_tables"
-    loader = ArchiveLoader(spark, folder)
+    loader = ArchiveLoader(spark, folder, name_prefix)
     archives = stream_input(spark, data_dir, "dataset_archives", files_per_batch)
     sinks.process_batches(archives, loader.load, folder, interval)
     return loader.tables["raw_order_reviews"].read()
@@ -43,7 +44,7 @@ def stream_orders_upsert(
     table = CurrentOrders(spark, path)
     table.start_from(clean_orders(read_snapshot(spark, data_dir).orders))
     updates = stream_input(spark, data_dir, "raw_order_updates", files_per_batch)
-    sinks.process_batches(updates, lambda batch, _: table.merge(batch), path, interval)
+    sinks.process_batches(updates, table.merge_batch, path, interval)
     return table.read()
 
 

@@ -4,7 +4,7 @@ A write costs only as much as its batch, however large the table has grown, and
 replayed overwrites its own partition.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,32 @@ class BatchTable:
         return self.spark.read.schema(schema).parquet(self.path)
 
 
+class RecentBatches:
+    """The latest batches of a larger table, for which a row that arrives twice changes nothing.
+
+    Batches take turns in BATCHES_PER_SNAPSHOT slots. Before the first slot is used again, all are
+    handed to `fold`, which adds them to the larger table. Readers combine the two.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], object]
+    ):
+        self._slots = BatchTable(spark, path, StructType.fromDDL(schema))
+        self._fold = fold
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        slot = batch_id % BATCHES_PER_SNAPSHOT
+        if slot == 0 and self.exist():
+            self._fold(self.read())
+        self._slots.write(rows, slot)
+
+    def exist(self) -> bool:
+        return exists(self._slots.spark, self._slots.path)
+
+    def read(self) -> DataFrame:
+        return self._slots.read()
+
+
 class KeyedTable:
     """A table with one current row per key.
 

@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_mart.functions.nulls import present
-from commerce_mart.functions.numbers import as_double
-from commerce_mart.functions.times import calendar_date, parse_time, seconds_between
+from commerce_mart.functions.times import calendar_date, hours_between, parse_time, seconds_between
 from commerce_mart.mart.orders import DELIVERED, PURCHASED
 from commerce_mart.mart.reviews import ANSWERED
 from commerce_mart.operators.frames import drop_nearby_repeats
 
-_SECONDS_PER_HOUR = 3600
-_SECONDS_PER_DAY = 24 * _SECONDS_PER_HOUR
+# A stream that is resumed must keep this number, since its state is laid out by it.
+REVIEW_SALTS = 8
+
+_SECONDS_PER_DAY = 24 * 3600
 
 
 def daily_orders(orders: DataFrame) -> DataFrame:
@@ -41,8 +42,9 @@ def daily_orders(orders: DataFrame) -> DataFrame:
 def delivery_review_pairs(orders: DataFrame, reviews: DataFrame, within_days: int) -> DataFrame:
     """Each different delivery with each different review answered up to `within_days` after it.
 
-    Either side may arrive first. The join is on the order and on a period of the calendar, so an
-    order with very many rows is spread over tasks and compared only with what is close in time.
+    Either side may arrive first. The join is on the order and on a period of the calendar, so rows
+    are compared only with what is close in time. Reviews are also dealt out over REVIEW_SALTS, and
+    each delivery waits under all of them, since Spark cannot split a hot key of a stateful join.
     """
 
     def period(time: str, days_later: int = 0) -> Column:
@@ -56,11 +58,14 @@ def delivery_review_pairs(orders: DataFrame, reviews: DataFrame, within_days: in
         "order_id", "review_id", "review_score", F.col(ANSWERED).alias("answered_at")
     )
     answers = drop_nearby_repeats(answers).dropDuplicates()
+    salt = F.pmod(F.xxhash64(*answers.columns), REVIEW_SALTS).cast("int")
+    places = {"period": period("answered_at"), "salt": salt}
     gap = seconds_between("delivered_at", "answered_at")
     return (
         deliveries.withColumn("period", F.explode(periods))
-        .join(answers.withColumn("period", period("answered_at")), ["order_id", "period"])
+        .withColumn("salt", F.explode(F.lit(list(range(REVIEW_SALTS)))))
+        .join(answers.withColumns(places), ["order_id", *places])
         .where(gap.between(0, within_days * _SECONDS_PER_DAY))
-        .withColumn("hours_to_review", as_double(gap) / _SECONDS_PER_HOUR)
-        .drop("period")
+        .withColumn("hours_to_review", hours_between("delivered_at", "answered_at"))
+        .drop(*places)
     )

@@ -1,5 +1,7 @@
 """Scoring reviews as they arrive, and alerts on sellers who collect complaints."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,8 +10,10 @@ from commerce_mart.functions.times import week_start
 from commerce_mart.mart.reviews import ANSWERED, MESSAGE, REVIEW_COLUMNS, score_with_lexicon
 from commerce_mart.operators.frames import drop_nearby_repeats
 from commerce_mart.operators.joins import skew_join
-from commerce_mart.sinks.batches import BatchTable, KeyedTable
-from commerce_mart.workspace import measured
+from commerce_mart.sinks.batches import KeyedTable, RecentBatches
+from commerce_mart.sinks.lookup import LookupTable
+from commerce_mart.storage import exists
+from commerce_mart.workspace import spool
 
 _SELLER_WEEK = ("seller_id", "week_start")
 _ANSWER_TIMES = "first_answer timestamp_ntz, last_answer timestamp_ntz"
@@ -35,36 +39,35 @@ def complaints(reviews: DataFrame) -> DataFrame:
 class SellerAlerts:
     """The weeks in which at least `min_orders` of a seller's orders drew a complaint.
 
-    Each batch adds its orders to a ledger and recounts only the sellers and weeks that it touched.
-    The complaints are reduced to one row per order and week before they meet the order's sellers,
-    which a join inside the stream could not do.
+    Each batch looks up the sellers of its own orders, adds them to a ledger that is laid out by
+    week, and recounts only the sellers and weeks that it touched. The complaints are reduced to one
+    row per order and week before they meet the sellers, which a join in the stream could not do.
     """
 
     def __init__(self, spark: SparkSession, folder: str, items: DataFrame, min_orders: int):
-        entry, alert = StructType.fromDDL(_COMPLAINTS), StructType.fromDDL(_ALERTS)
-        self._ledger = BatchTable(spark, f"{folder}/complaints", entry)
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", alert, _SELLER_WEEK)
-        self._sales = items.select("order_id", "seller_id").dropna()
-        self._min_orders = min_orders
+        self._spark, self._ledger, self._min_orders = spark, f"{folder}/ledger", min_orders
+        sales = items.select("order_id", "seller_id").dropna()
+        self._sellers = LookupTable(sales, "order_id", f"{folder}/order_sellers")
+        self._recent = RecentBatches(spark, f"{folder}/recent", _COMPLAINTS, fold=self._file_away)
+        self._alerts = KeyedTable(
+            spark, f"{folder}/alerts", StructType.fromDDL(_ALERTS), _SELLER_WEEK
+        )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of `complaints`."""
-        weeks = measured(
+        orders = spool(
             batch.groupBy("order_id", week_start(ANSWERED).alias("week_start")).agg(
                 F.min(ANSWERED).alias("first_answer"), F.max(ANSWERED).alias("last_answer")
             )
         )
-        sales = skew_join(self._sales, weeks.select("order_id"), "order_id", "left_semi")
-        entries = skew_join(weeks, sales.distinct(), "order_id")
-        self._ledger.write(entries.sortWithinPartitions("week_start"), batch_id)
-
-        ledger = self._ledger.read_with_batch()
-        touched = ledger.where(F.col("batch") == batch_id).select(*_SELLER_WEEK).distinct()
-        # The bound reaches the scan, which then skips the files of earlier weeks.
-        earliest = touched.agg(F.min("week_start")).first()[0]
-        recent = ledger.where(F.col("week_start") >= F.lit(earliest))
+        entries = spool(self._sellers.join(orders))
+        self._recent.add(entries, batch_id)
+
+        touched = entries.select(*_SELLER_WEEK).distinct()
+        # The calendar bounds the number of weeks.
+        weeks = [week for (week,) in entries.select("week_start").distinct().collect()]
         counted = (
-            skew_join(recent, touched, _SELLER_WEEK, "left_semi")
+            skew_join(self._entries_of(weeks), touched, _SELLER_WEEK, "left_semi")
             .groupBy(*_SELLER_WEEK)
             .agg(
                 F.count_distinct("order_id").alias("complaint_orders"),
@@ -76,3 +79,17 @@ class SellerAlerts:
 
     def read(self) -> DataFrame:
         return self._alerts.read()
+
+    def _file_away(self, entries: DataFrame) -> None:
+        """An entry that is filed twice changes no count, so appending is safe to repeat."""
+        writer = entries.hint("rebalance", "week_start").write.mode("append")
+        writer.partitionBy("week_start").parquet(self._ledger)
+
+    def _entries_of(self, weeks: list[date]) -> DataFrame:
+        recent = self._recent.read().where(F.col("week_start").isin(weeks))
+        folders = (f"{self._ledger}/week_start={week}" for week in weeks)
+        filed = [folder for folder in folders if exists(self._spark, folder)]
+        if not filed:
+            return recent
+        reader = self._spark.read.schema(_COMPLAINTS).option("basePath", self._ledger)
+        return recent.unionByName(reader.parquet(*filed))

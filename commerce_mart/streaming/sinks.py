@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from commerce_mart.sinks.batches import KeyedTable
+from commerce_mart.workspace import short_lived_spools
 
 # State has no watermark to bound it, so it is kept off the heap unless the session says otherwise.
 STATE_SETTINGS = {
@@ -47,8 +48,16 @@ def process_batches(
     path: str,
     interval: str | None = None,
 ) -> None:
-    """Hand each batch and its id to `process`, which must be safe to repeat."""
-    _run(stream.sparkSession, stream.writeStream.foreachBatch(process), path, interval)
+    """Hand each batch and its id to `process`, which must be safe to repeat.
+
+    What it spools is removed as soon as the batch is done.
+    """
+
+    def process_and_release(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_spools():
+            process(batch, batch_id)
+
+    _run(stream.sparkSession, stream.writeStream.foreachBatch(process_and_release), path, interval)
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> None:

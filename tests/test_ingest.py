@@ -154,7 +154,7 @@ def test_records_bind_to_their_own_header(spark, data_dir, tmp_path):
 @pytest.mark.parametrize(
     ("table", "columns", "line_breaks"),
     [
-        ("raw_order_reviews", ["review_id", "review_comment_message"], ["\n", "\r\n", "\ra"]),
+        ("raw_order_reviews", ["review_id", "review_comment_message"], ["\n", "\r\n", "\r"]),
         ("raw_sellers", ["seller_id", "seller_city"], []),
     ],
 )
@@ -175,6 +175,50 @@ def test_every_short_text_of_awkward_characters_survives(
         assert_same_rows(rows_of(read, *columns), [*zip(texts, texts)] * 2)
 
 
+def loaded_both_ways(spark, folder, table, contents, *columns):
+    """The rows of some archives' members, which must be the same when landed and when listed."""
+    for number, content in enumerate(contents):
+        (folder / f"{number}.zip").write_bytes(zip_bytes([(MEMBER_NAMES[table], content)]))
+    receipts = land_archives(list_archives(spark, str(folder)), f"{folder}/raw")
+    landed = rows_of(CsvFolder.landed(receipts, f"{folder}/raw").typed(table), *columns)
+    assert rows_of(CsvFolder.listed(spark, f"{folder}/raw").typed(table), *columns) == landed
+    return landed
+
+
+def test_a_header_of_several_megabytes_binds_its_last_columns(spark, tmp_path):
+    extra = [f"{number}{'x' * 150_000}" for number in range(20)]
+    content = ",".join([*extra, "seller_state", "seller_id\n"]) + "," * 20 + "VX,s1\n"
+    rows = loaded_both_ways(spark, tmp_path, "raw_sellers", [content], "seller_id", "seller_state")
+    assert rows == [("s1", "VX")]
+
+
+@pytest.mark.parametrize(
+    ("table", "columns"),
+    [
+        ("raw_order_reviews", ["review_id", "review_answer_timestamp"]),
+        ("raw_order_items", ["order_id", "shipping_limit_date"]),
+    ],
+)
+def test_line_ends_may_change_from_record_to_record(spark, tmp_path, table, columns):
+    records = "a,2024-01-01 10:00:00\r\n\r\nb,2024-01-01 10:00:00\nc,\r\n"
+    contents = [",".join(columns) + line_end + records for line_end in ("\n", "\r\n")]
+    time = datetime(2024, 1, 1, 10)
+    expected = [("a", time), ("b", time), ("c", None)] * 2
+    assert_same_rows(loaded_both_ways(spark, tmp_path, table, contents, *columns), expected)
+
+
+def test_spaces_alone_are_a_record_in_a_file_with_one_column(spark, tmp_path):
+    contents = ["seller_id\n  \n\t\r\na\n", "seller_city,seller_id\nRio,b\n"]
+    rows = loaded_both_ways(spark, tmp_path, "raw_sellers", contents, "seller_id")
+    assert rows == [("  ",), ("\t",), ("a",), ("b",)]
+
+
+def test_a_carriage_return_that_ends_no_line_is_text(spark, tmp_path):
+    content, columns = 'order_id,review_id\r\na\rb,"c\r"\r\n', ("order_id", "review_id")
+    rows = loaded_both_ways(spark, tmp_path, "raw_order_reviews", [content], *columns)
+    assert rows == [("a\rb", "c\r")]
+
+
 def test_a_file_without_declared_schema_gets_inferred_types(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('stars,weight,note\n5,1.5,"a ""b""\nc"\n')
     notes = csv_files.read_undeclared(spark, str(tmp_path / "notes.csv"), multi_line=True)
@@ -242,6 +286,26 @@ def test_names_may_carry_an_exporters_prefix(spark, tmp_path):
     assert rows_of(landed, "archive_id", "member_name") == [(7, "orders_dataset.csv")]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.ingest_manifest,
+        ingest.raw_csv_load,
+        ingest.csv_schema_inference,
+        ingest.csv_reject_report,
+        streams.stream_archive_ingest,
+    ],
+)
+def test_a_prefix_changes_no_ingest_result(spark, tmp_path, job):
+    def result(prefix):
+        member = (f"{prefix}order_reviews_dataset.csv", "review_id,review_score\nr,five\n")
+        archives = [{"archive_id": 1, "content": zip_bytes([member])}]
+        data_dir = write_tables(tmp_path / f"{prefix}in", dataset_archives=archives)
+        return rows_of(job(spark, data_dir, name_prefix=prefix))
+
+    assert result("shop_") == result("") != []
+
+
 def test_the_archive_stream_keeps_review_text_exactly(spark, data_dir):
     expected = plain_csv.typed_rows(data_dir, "raw_order_reviews")
     loaded = streams.stream_archive_ingest(spark, data_dir)

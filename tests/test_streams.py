@@ -3,18 +3,35 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from commerce_mart.mart.orders import clean_orders
+from commerce_mart.mart.updates import CurrentOrders
 from commerce_mart.operators.frames import literal_rows
 from commerce_mart.plans import sql, streams
 from commerce_mart.schemas import INPUT_TABLES, RAW_TABLES
-from commerce_mart.sinks import batches
+from commerce_mart.sinks import batches, lookup
+from commerce_mart.sources.tables import read_snapshot, stream_input
 from commerce_mart.streaming.archives import ArchiveLoader
+from commerce_mart.streaming.reviews import SellerAlerts
+from commerce_mart.streaming.sinks import process_batches
+from commerce_mart.workspace import spool
 from tests import odd_rows, plain_csv
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    frame,
+    order,
+    records_read,
+    rows_of,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "stream_orders_upsert": ["raw_order_updates"],
@@ -74,6 +91,72 @@ def test_a_keyed_table_needs_nothing_from_before_its_last_snapshot(spark, tmp_pa
     assert rows_of(table.read()) == [("a", 9), ("b", 1), ("c", None), ("d", 5)]
 
 
+def many_orders(spark, count):
+    return spark.range(count).selectExpr(
+        "string(id) order_id", "string(id % 50) seller_id", "date '2024-01-01' + int(id % 300) day"
+    )
+
+
+def test_a_batch_of_one_update_reads_and_rewrites_none_of_the_table(spark, sample_dir, tmp_path):
+    table = CurrentOrders(spark, str(tmp_path))
+    table.start_from(clean_orders(read_snapshot(spark, sample_dir).orders))
+    files, order_id = data_files(tmp_path), table.read().agg({"order_id": "max"}).first()[0]
+    update = [order(order_id, "2024-05-01", order_status="canceled", exported_at="2025-01-02")]
+
+    batch = frame(spark, "raw_order_updates", update)
+    assert records_read(spark, lambda: table.merge_batch(batch, batch_id=1)) <= 1
+    assert data_files(tmp_path) == files
+    assert dict(rows_of(table.read(), "order_id", "order_status"))[order_id] == "canceled"
+
+
+def test_a_batch_of_one_complaint_reads_one_bucket_and_one_week(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "BYTES_PER_BUCKET", 2_000)
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+    many_orders(spark, 20_000).write.parquet(f"{tmp_path}/items")
+    items = spark.read.parquet(f"{tmp_path}/items")
+    complaints = items.selectExpr("order_id", "to_timestamp_ntz(day) review_answer_timestamp")
+    one = literal_rows(spark, complaints.take(1), complaints.schema.toDDL())
+
+    alerts = SellerAlerts(spark, f"{tmp_path}/out", items, min_orders=2)
+    for batch_id, batch in enumerate([complaints, one, one]):
+        alerts.update(batch, batch_id)
+    before = rows_of(alerts.read())
+
+    def resume():
+        SellerAlerts(spark, f"{tmp_path}/out", items, min_orders=2).update(one, batch_id=3)
+
+    assert 0 < records_read(spark, resume) < 2_000
+    assert rows_of(alerts.read()) == before != []
+
+
+def test_what_a_batch_spools_is_gone_when_it_is_done(spark, odd_dir, tmp_path):
+    spooled = []
+
+    def process(batch, batch_id):
+        spooled.extend(Path(urlsplit(file).path) for file in spool(batch).inputFiles())
+        assert all(path.exists() for path in spooled)
+
+    process_batches(stream_input(spark, odd_dir, "raw_orders"), process, str(tmp_path))
+    assert spooled and not any(path.parent.exists() for path in spooled)
+
+
+def test_the_reviews_of_one_hot_order_are_matched_by_several_tasks(spark, tmp_path):
+    names = [*["hot"] * 300, *map(str, range(600))]
+    delivered = {"order_delivered_customer_date": "2024-03-04"}
+    answered = {"review_answer_timestamp": "2024-03-05 12:00:00"}
+    data_dir = write_tables(
+        tmp_path,
+        raw_orders=[{"order_id": name, **delivered} for name in names],
+        raw_order_reviews=[
+            {"order_id": name, "review_id": str(n), **answered} for n, name in enumerate(names)
+        ],
+    )
+    pairs = streams.stream_delivery_review_match(spark, data_dir)
+    assert_matches_sql(pairs, sql.statement("stream_delivery_review_match"), data_dir)
+    per_task = pairs.where("order_id = 'hot'").groupBy("_metadata.file_name").count()
+    assert max(count for _, count in per_task.collect()) < 200
+
+
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
     payment = [{"order_id": "a", "payment_value": "0.10"}]
     add_file(tmp_path, "raw_order_payments", payment, part=0)
