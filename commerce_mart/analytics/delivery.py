@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from commerce_mart.functions.numbers import ratio, total
 from commerce_mart.functions.text import fold_label
-from commerce_mart.functions.times import calendar_date
+from commerce_mart.functions.times import calendar_date, hours_between, parse_time
 from commerce_mart.mart.dimensions import with_customer
-from commerce_mart.mart.orders import DELIVERED, ESTIMATED, PURCHASED
+from commerce_mart.mart.orders import APPROVED, DELIVERED, ESTIMATED, PURCHASED
 from commerce_mart.schemas import MONTH
 
 NEVER_SHIPPED = ("canceled", "unavailable")
@@ -86,6 +86,36 @@ def open_order_backlog(
     )
 
 
+def late_delivery_causes(orders: DataFrame, raw_orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The hours that each late order spent in each step, and who lost the time.
+
+    The cause is the seller if the parcel was handed over after the order's last shipping deadline,
+    otherwise the carrier, and unknown without either time. The cleaned `orders` do not keep the
+    handover, so it is the latest in any raw copy. All three sides have one row per order.
+    """
+    handover = F.max(parse_time(F.col("order_delivered_carrier_date"))).alias("handed_over_at")
+    deadline = F.max("shipping_limit_date").alias("shipping_deadline")
+    missed = F.col("handed_over_at") > F.col("shipping_deadline")
+    steps = {
+        "approval_hours": (PURCHASED, APPROVED),
+        "handling_hours": (APPROVED, "handed_over_at"),
+        "transit_hours": ("handed_over_at", DELIVERED),
+    }
+    return (
+        orders.where("is_delayed")
+        .join(raw_orders.groupBy("order_id").agg(handover), "order_id")
+        .join(items.groupBy("order_id").agg(deadline), "order_id", "left")
+        .select(
+            "order_id",
+            "delivery_delay_days",
+            "shipping_deadline",
+            "handed_over_at",
+            F.when(missed, "seller").when(~missed, "carrier").otherwise("unknown").alias("cause"),
+            *(hours_between(*ends).alias(name) for name, ends in steps.items()),
+        )
+    )
+
+
 def shipping_lanes(shipments: DataFrame) -> DataFrame:
     """Units and mean distance, freight and delivery days per seller state and customer state."""
     return shipments.groupBy("seller_state", "customer_state").agg(

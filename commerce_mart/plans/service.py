@@ -43,6 +43,12 @@ def open_order_backlog(
     return delivery.open_order_backlog(dated_orders(raw.orders), raw.customers, first_day, last_day)
 
 
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the time of each late order went, and whether the seller or the carrier lost it."""
+    raw = read_snapshot(spark, data_dir)
+    return delivery.late_delivery_causes(clean_orders(raw.orders), raw.orders, raw.items)
+
+
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, distance, freight and delivery time from each seller state to each customer state."""
     return delivery.shipping_lanes(all_shipments(read_snapshot(spark, data_dir)))
