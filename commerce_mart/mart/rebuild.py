@@ -16,11 +16,15 @@ from commerce_mart.runs import Run
 from commerce_mart.schemas import CURATED_TABLES, Columns, ddl
 from commerce_mart.sinks.parquet import gather_months, replace_monthly_table, replace_table
 from commerce_mart.sinks.records import read_records, write_record
+from commerce_mart.sinks.warehouse import LOAD_REPORT, Warehouse
 from commerce_mart.sources.tables import Snapshot
 from commerce_mart.storage import qualified
 
 log = logging.getLogger(__name__)
 
+# The raw tables that a rebuild reads more than once.
+REREAD_TABLES = ("raw_orders", "raw_customers")
+
 METRICS: Columns = {
     "execution_id": "string",
     "execution_timestamp": "string",
@@ -38,6 +42,7 @@ METRICS: Columns = {
     "loads_failed": "bigint",
     "failed_tables": "array<string>",
     "inputs": "struct<raw_orders bigint, raw_customers bigint, raw_order_reviews bigint>",
+    "warehouse_loads": f"array<struct<{LOAD_REPORT}>>",
 }
 
 
@@ -65,11 +70,14 @@ def write_tables(spark: SparkSession, raw: Snapshot, folder: str) -> dict[str, i
     return {"total_orders": total_orders, **done["reviews"]}
 
 
-def rebuild(spark: SparkSession, raw: Snapshot, folder: str, run: Run) -> DataFrame:
+def rebuild(
+    spark: SparkSession, raw: Snapshot, folder: str, run: Run, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Replace the five tables in `folder`, read them back, and store and return the metrics.
 
     The tables are not replaced in one step. The metrics are written last, so they mark a run as
-    complete; a run without them is simply started again under the same id.
+    complete; a run without them is simply started again under the same id. Given a `warehouse`,
+    the tables are published there as well, and the metrics hold the outcome of each load.
     """
     steps = {
         "written": partial(write_tables, spark, raw, folder),
@@ -84,11 +92,12 @@ def rebuild(spark: SparkSession, raw: Snapshot, folder: str, run: Run) -> DataFr
     stored = {audit.table_name: audit.row_count for audit in audits}
     failed = failed_loads(audits)
     location = qualified(spark, folder)
+    loads = warehouse.refresh(folder, CURATED_TABLES).collect() if warehouse else []
     metrics = {
         "execution_id": run.execution_id,
         "execution_timestamp": run.timestamp,
         "storage": urlsplit(location).scheme,
-        "warehouse_enabled": False,
+        "warehouse_enabled": warehouse is not None,
         "output_path": location,
         "tables": stored,
         **done["written"],
@@ -99,6 +108,7 @@ def rebuild(spark: SparkSession, raw: Snapshot, folder: str, run: Run) -> DataFr
         "loads_failed": len(failed),
         "failed_tables": failed,
         "inputs": inputs,
+        "warehouse_loads": [load.asDict() for load in loads],
     }
     record = literal_rows(spark, [[metrics[name] for name in METRICS]], ddl(METRICS))
     write_record(record, f"{folder}/metrics", run)
@@ -107,7 +117,8 @@ def rebuild(spark: SparkSession, raw: Snapshot, folder: str, run: Run) -> DataFr
 
 def flatten_metrics(metrics: DataFrame) -> DataFrame:
     """The headline figures of metrics records, with a NAME_rows column for each table."""
-    names = [name for name in METRICS if name not in ("failed_tables", "inputs")]
+    details = ("failed_tables", "inputs", "warehouse_loads")
+    names = [name for name in METRICS if name not in details]
     at = names.index("tables")
     counts = (F.col("tables")[name].alias(f"{name}_rows") for name in CURATED_TABLES)
     return metrics.select(*names[:at], *counts, *names[at + 1 :])
@@ -120,6 +131,20 @@ def run_history(spark: SparkSession, folder: str) -> DataFrame:
     return counts.unpivot("execution_id", list(CURATED_TABLES), "table_name", "row_count")
 
 
+def recorded_loads(spark: SparkSession, folder: str, run: Run) -> DataFrame:
+    """Each table's rows in its folder and in the warehouse, from the run's stored metrics."""
+    metrics = read_records(spark, f"{folder}/metrics/{run.execution_id}", ddl(METRICS))
+    stored = F.map_from_arrays(F.lit(list(CURATED_TABLES)), F.expr("array(tables.*)"))
+    return metrics.select("*", F.inline("warehouse_loads")).select(
+        "execution_id",
+        "table_name",
+        stored[F.col("table_name")].alias("stored_rows"),
+        F.col("row_count").alias("warehouse_rows"),
+        "loaded",
+        "warehouse_enabled",
+    )
+
+
 def _write_review_fact(raw: Snapshot, folder: str) -> dict[str, int]:
     tally = Observation()
     counted = reviews.score_with_lexicon(raw.reviews).observe(

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commerce_mart.mart import rebuild
 from commerce_mart.mart.audit import audit_tables, failed_loads
@@ -12,12 +13,15 @@ from commerce_mart.plans.defaults import EXECUTION_ID, RUN_TIME
 from commerce_mart.runs import Run
 from commerce_mart.schemas import CURATED_TABLES
 from commerce_mart.sinks.parquet import read_written
+from commerce_mart.sinks.records import read_records, write_record
 from commerce_mart.sinks.warehouse import Warehouse
 from commerce_mart.sources.archives import read_archives
 from commerce_mart.sources.csv_files import CsvFolder
-from commerce_mart.sources.tables import read_snapshot
+from commerce_mart.sources.tables import Snapshot, read_snapshot
 from commerce_mart.workspace import output_folder
 
+DATABASE = "commerce_mart"
+
 
 def full_refresh(
     spark: SparkSession,
@@ -38,7 +42,7 @@ def full_refresh_from_csv(
     name_prefix: str = "",
 ) -> DataFrame:
     """Like full_refresh, from eight CSV files such as `<name_prefix>orders_dataset.csv`."""
-    raw = CsvFolder.listed(spark, data_dir, name_prefix).snapshot()
+    raw = CsvFolder.listed(spark, data_dir, name_prefix).snapshot(rebuild.REREAD_TABLES)
     folder = output_folder(spark, output_dir)
     return rebuild.flatten_metrics(rebuild.rebuild(spark, raw, folder, Run.from_id(execution_id)))
 
@@ -52,16 +56,33 @@ def daily_run_from_archives(
 ) -> DataFrame:
     """Go from the day's ZIP archives to all five tables and the metrics; return fact_orders."""
     folder, run = output_folder(spark, output_dir), Run(run_time)
-    landing = ingest(read_archives(spark, data_dir), folder, run, name_prefix)
-    rebuild.rebuild(spark, landing.csv_files().snapshot(), folder, run)
+    rebuild.rebuild(spark, _unpack(spark, data_dir, folder, run, name_prefix), folder, run)
     return read_written(spark, f"{folder}/fact_orders", CURATED_TABLES["fact_orders"])
 
 
+def daily_run_to_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    name_prefix: str = "",
+    database: str = DATABASE,
+) -> DataFrame:
+    """Go from the day's ZIP archives into the catalog, and return what each load came to.
+
+    A trial run loads `<database>_trial` instead.
+    """
+    folder, run = output_folder(spark, output_dir), Run(run_time)
+    raw = _unpack(spark, data_dir, folder, run, name_prefix)
+    rebuild.rebuild(spark, raw, folder, run, _warehouse(spark, folder, database, not output_dir))
+    return rebuild.recorded_loads(spark, folder, run)
+
+
 def warehouse_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    database: str = "commerce_mart",
+    database: str = DATABASE,
 ) -> DataFrame:
     """Rebuild the five tables, load them into the catalog, and count them there.
 
@@ -69,8 +90,18 @@ def warehouse_refresh(
     """
     folder = output_folder(spark, output_dir)
     rebuild.write_tables(spark, read_snapshot(spark, data_dir), folder)
-    target = database if output_dir else f"{database}_trial"
-    return Warehouse(spark, target, f"{folder}/warehouse").refresh(folder, CURATED_TABLES)
+    return _warehouse(spark, folder, database, not output_dir).refresh(folder, CURATED_TABLES)
+
+
+def warehouse_publish(
+    spark: SparkSession, data_dir: str, execution_id: str = EXECUTION_ID, database: str = DATABASE
+) -> DataFrame:
+    """Load a rebuild's output in `data_dir` into the catalog as it is, and record the outcome."""
+    run = Run.from_id(execution_id)
+    loads = _warehouse(spark, data_dir, database).refresh(data_dir, CURATED_TABLES)
+    record = loads.select(F.lit(run.execution_id).alias("execution_id"), "*")
+    write_record(record, f"{data_dir}/publications", run)
+    return read_records(spark, f"{data_dir}/publications/{execution_id}", record.schema.toDDL())
 
 
 def output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +119,12 @@ def output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's size in each completed run; `data_dir` is a rebuild's output."""
     return rebuild.run_history(spark, data_dir)
+
+
+def _unpack(spark: SparkSession, data_dir: str, folder: str, run: Run, prefix: str) -> Snapshot:
+    landing = ingest(read_archives(spark, data_dir), folder, run, prefix)
+    return landing.csv_files().snapshot(rebuild.REREAD_TABLES)
+
+
+def _warehouse(spark: SparkSession, folder: str, database: str, trial: bool = False) -> Warehouse:
+    return Warehouse(spark, f"{database}_trial" if trial else database, f"{folder}/warehouse")

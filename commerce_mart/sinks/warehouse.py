@@ -20,6 +20,8 @@ from commerce_mart.storage import qualified
 
 log = logging.getLogger(__name__)
 
+LOAD_REPORT = "table_name string, row_count bigint, loaded boolean"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -81,8 +83,7 @@ class Warehouse:
     def _report(self, name: str, loaded: bool) -> DataFrame:
         table = f"{self.database}.{name}"
         if not self.spark.catalog.tableExists(table):
-            schema = "table_name string, row_count bigint, loaded boolean"
-            return literal_rows(self.spark, [(name, 0, loaded)], schema)
+            return literal_rows(self.spark, [(name, 0, loaded)], LOAD_REPORT)
         return self.spark.table(table).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),

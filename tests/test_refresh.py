@@ -13,6 +13,7 @@ from commerce_mart.runs import Run
 from commerce_mart.schemas import CURATED_TABLES
 from commerce_mart.sinks.warehouse import Warehouse
 from commerce_mart.sources.tables import Snapshot, read_snapshot
+from tests import plain_csv
 from tests.support import assert_matches_sql, query, rows_of
 
 
@@ -142,6 +143,25 @@ def test_a_failed_load_keeps_the_earlier_rows_and_the_others_go_on(spark, wareho
     assert rows_of(spark.table(f"{warehouse.database}.damaged")) == [("old",)]
 
 
+def test_the_daily_run_goes_through_to_the_warehouse(spark, sample_dir, warehouse, tmp_path):
+    folder, database = str(tmp_path), warehouse.database
+    loads = rows_of(refresh.daily_run_to_warehouse(spark, sample_dir, folder, database=database))
+    counts = {name: spark.read.parquet(f"{folder}/{name}").count() for name in CURATED_TABLES}
+    assert counts["fact_reviews"] == len(plain_csv.typed_rows(sample_dir, "raw_order_reviews"))
+    assert loads == sorted(
+        ("20250101_020000", name, count, count, True, True) for name, count in counts.items()
+    )
+    assert spark.table(f"{database}.fact_orders").count() == counts["fact_orders"] > 0
+
+    # A corrupted data file, made up for the test.
+    (tmp_path / "dim_sellers/part-9.parquet").write_text("not Parquet at all")
+    published = rows_of(refresh.warehouse_publish(spark, folder, "20250101_090000", database))
+    assert published == sorted(
+        ("20250101_090000", name, count, name != "dim_sellers") for name, count in counts.items()
+    )
+    assert any((tmp_path / "publications/20250101_090000").glob("*.json"))
+
+
 def test_rows_with_other_columns_are_not_loaded(spark, warehouse, tmp_path):
     write_texts(tmp_path / "notes", b"old")
     warehouse.refresh(str(tmp_path), {"notes": {"text": "string"}})
