@@ -24,7 +24,7 @@ def call_health(responses: DataFrame) -> DataFrame:
         .otherwise("scored")
     )
     tokens = (
-        total(F.try_variant_get("document", f"$.usage.{name}", "bigint")).alias(name)
+        total(F.get_json_object("document", f"$.usage.{name}").try_cast("bigint")).alias(name)
         for name in ("input_tokens", "output_tokens")
     )
     return (

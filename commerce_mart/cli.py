@@ -62,5 +62,4 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
     elif kind in _PARSERS:
         command.add_argument(flag, type=_PARSERS[kind], default=default, help="[%(default)s]")
     else:
-        importer = pkgutil.resolve_name
-        command.add_argument(flag, type=importer, default=default, metavar="MODULE:NAME")
+        command.add_argument(flag, type=pkgutil.resolve_name, required=True, metavar="MODULE:NAME")

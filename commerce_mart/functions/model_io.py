@@ -5,19 +5,17 @@ from pyspark.sql import functions as F
 
 from commerce_mart.functions.sentiment import verdict
 
-# The prompt, the length of the excerpt in a stored request, and the model's settings.
+# The prompt and the model's settings.
 PROMPT_TEMPLATE = (
     "Analise este review em português:\n\n"
     '"%s"\n\n'
     "Responda APENAS com JSON (sem markdown):\n"
     '{"sentiment": "positive|negative|neutral", "score": 0.0, "topics": ["tópico1"]}'
 )
-EXCERPT_LENGTH = 500
 MAX_TOKENS = 400
 TEMPERATURE = 0.1
 
-# Where a response holds the model's words, and the shape and fields of the object among them.
-REPLY_PATH = "$.content[0].text"
+# The shape and fields of the object among the model's words.
 FLAT_OBJECT = r"\{[^{}]*\}"
 ANSWER_FIELDS = "sentiment string, score double, topics array<string>"
 
@@ -40,15 +38,19 @@ def request_body(prompt_text: Column) -> Column:
     )
 
 
-def parse_response(body: Column) -> Column:
-    """A response body as a variant; null if it is not valid JSON."""
-    return F.try_parse_json(_single_value(body))
+def valid_response(body: Column) -> Column:
+    """A response body if it is a valid JSON object, in which keys may repeat; else null."""
+    parsed = F.from_json(_single_value(body), "_corrupt_record string, id string", _STRICT_JSON)
+    return F.when(parsed.isNotNull() & parsed["_corrupt_record"].isNull(), body)
 
 
-def reply_text(document: Column, path: str = REPLY_PATH) -> Column:
-    """The string at `path` of a parsed response; null if there is anything else."""
-    value = F.try_variant_get(document, path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def reply_text(response: Column) -> Column:
+    """The string at content[0].text of a `valid_response`; null if there is anything else."""
+    # A variant tells a string from a number but refuses repeated keys, so only the text is one.
+    content = F.from_json(response, "content string")["content"]
+    value = F.from_json(F.get_json_object(content, "$[0]"), "text variant")["text"]
+    is_there = F.get_json_object(response, "$.content[0].text").isNotNull()
+    return F.when(is_there & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
 
 
 def extract_object(reply: Column) -> Column:

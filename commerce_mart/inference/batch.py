@@ -1,9 +1,11 @@
 """Sending prompts to a backend from Spark tasks, and keeping every reply."""
 
+import logging
 import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +17,16 @@ from commerce_mart.inference.backends import Backend
 from commerce_mart.mart import reviews as review_rules
 from commerce_mart.operators.joins import skew_join
 from commerce_mart.storage import exists
-from commerce_mart.workspace import checkpoint
+from commerce_mart.workspace import spool
 
 CALL_LOG = "prompt_sha256 string, reply string, error string"
 
+log = logging.getLogger(__name__)
+
+
+class ModelOutage(RuntimeError):
+    """Not one call of a run succeeded."""
+
 
 @dataclass(frozen=True)
 class BatchModel:
@@ -30,6 +38,9 @@ class BatchModel:
 
     Replies are committed in waves of about `prompts_per_task` per task. A lost executor repeats
     only its own calls of one wave, and a stopped job loses at most that wave.
+
+    Failed calls are counted in a warning. With `stop_on_outage`, a run in which all of them failed
+    raises ModelOutage instead.
     """
 
     backend: Backend
@@ -37,6 +48,7 @@ class BatchModel:
     tasks: int | None = None
     calls_per_task: int = 4
     prompts_per_task: int = 10_000
+    stop_on_outage: bool = False
 
     def ask(self, rows: DataFrame) -> DataFrame:
         """Add the `reply` to each row's `prompt`; null if the prompt is null or its call failed.
@@ -48,43 +60,61 @@ class BatchModel:
         unasked = keyed.select("prompt_sha256", "prompt").where(present("prompt")).distinct()
         if exists(spark, self.log_path):
             unasked = unasked.join(self._replies(spark), "prompt_sha256", "left_anti")
-        self._send(checkpoint(unasked))
+        self._send(spool(unasked))
         return skew_join(keyed, self._replies(spark), "prompt_sha256", "left").drop("prompt_sha256")
 
     def _send(self, prompts: DataFrame) -> None:
+        spark, count = prompts.sparkSession, prompts.count()
         # The time goes into waiting, so the number of tasks must not follow the number of bytes.
-        tasks = self.tasks or prompts.sparkSession.sparkContext.defaultParallelism
-        waves = max(1, math.ceil(prompts.count() / (tasks * self.prompts_per_task)))
-        for wave in range(waves):
-            due = prompts.where(F.pmod(F.xxhash64("prompt_sha256"), waves) == wave)
-            calls = due.repartition(tasks, "prompt_sha256").mapInArrow(self._call_all, CALL_LOG)
+        tasks = self.tasks or spark.sparkContext.defaultParallelism
+        call_all = partial(_call_all, backend=self.backend, threads=self.calls_per_task)
+        for due in _in_waves(prompts, math.ceil(count / (tasks * self.prompts_per_task))):
+            calls = due.repartition(tasks, "prompt_sha256").mapInArrow(call_all, CALL_LOG)
             calls.write.mode("append").parquet(self.log_path)
 
+        if failed := prompts.join(self._replies(spark), "prompt_sha256", "left_anti").count():
+            report = f"{failed} of {count} model calls failed; their errors are in {self.log_path}"
+            if self.stop_on_outage and failed == count:
+                raise ModelOutage(report)
+            log.warning(report)
+
     def _replies(self, spark: SparkSession) -> DataFrame:
         calls = spark.read.schema(CALL_LOG).parquet(self.log_path).where(present("reply"))
         return calls.groupBy("prompt_sha256").agg(F.min("reply").alias("reply"))
 
-    def _call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(self.calls_per_task) as pool:
-            for batch in batches:
-                outcomes = list(pool.map(self._call, batch["prompt"].to_pylist()))
-                yield pa.record_batch(
-                    {
-                        "prompt_sha256": batch["prompt_sha256"],
-                        "reply": pa.array([reply for reply, _ in outcomes], pa.string()),
-                        "error": pa.array([error for _, error in outcomes], pa.string()),
-                    }
-                )
-
-    def _call(self, prompt: str) -> tuple[str | None, str | None]:
-        """The reply and the error, one of them null. Nothing a backend does may stop the job."""
-        try:
-            reply = self.backend(
-                prompt, max_tokens=model_io.MAX_TOKENS, temperature=model_io.TEMPERATURE
+
+def _call_all(
+    batches: Iterator[pa.RecordBatch], backend: Backend, threads: int
+) -> Iterator[pa.RecordBatch]:
+    with ThreadPoolExecutor(threads) as pool:
+        for batch in batches:
+            outcomes = list(pool.map(partial(_call, backend), batch["prompt"].to_pylist()))
+            yield pa.record_batch(
+                {
+                    "prompt_sha256": batch["prompt_sha256"],
+                    "reply": pa.array([reply for reply, _ in outcomes], pa.string()),
+                    "error": pa.array([error for _, error in outcomes], pa.string()),
+                }
             )
-            return reply.encode(errors="replace").decode(), None
-        except Exception as failure:
-            return None, repr(failure)
+
+
+def _call(backend: Backend, prompt: str) -> tuple[str | None, str | None]:
+    """The reply and the error, one of them null. Nothing a backend does may stop the job."""
+    try:
+        reply = backend(prompt, max_tokens=model_io.MAX_TOKENS, temperature=model_io.TEMPERATURE)
+        return reply.encode(errors="replace").decode(), None
+    except Exception as failure:
+        return None, repr(failure)
+
+
+def _in_waves(prompts: DataFrame, waves: int) -> Iterator[DataFrame]:
+    """Each wave has files of its own, so a prompt is read equally often however many there are."""
+    if waves <= 1:
+        yield prompts
+        return
+    numbered = prompts.withColumn("wave", F.pmod(F.xxhash64("prompt_sha256"), waves))
+    stored = spool(numbered.hint("rebalance", "wave"), partition_by="wave")
+    yield from (stored.where(F.col("wave") == wave) for wave in range(waves))
 
 
 def score_requests(requests: DataFrame, model: BatchModel) -> DataFrame:

@@ -98,12 +98,12 @@ def score_within_budget(
     reviews: DataFrame,
     budget: int,
     score: Callable[[DataFrame], DataFrame] = score_with_lexicon,
-    keep_overflow: bool = False,
+    drop_overflow: bool = False,
 ) -> DataFrame:
     """Score only the first `budget` eligible reviews, in order of their ids.
 
-    Ineligible reviews cost nothing and all stay. Eligible ones beyond the budget are left out,
-    or with `keep_overflow` stay with their message and no verdict.
+    Ineligible reviews cost nothing and all stay. Eligible ones beyond the budget stay with their
+    message and no verdict, or with `drop_overflow` are left out.
     """
     reviews = reviews.select(*REVIEW_COLUMNS)
     eligible = sentiment.is_eligible(F.col(MESSAGE))
@@ -111,7 +111,7 @@ def score_within_budget(
     # Without the checkpoint Spark may score the first rows of every partition before the limit.
     chosen = checkpoint(in_line.limit(budget))
     parts = [score(chosen), reviews.where(~eligible).drop(MESSAGE)]
-    if keep_overflow:
+    if not drop_overflow:
         # Only reviews up to the last chosen id have to be shuffled and compared with the chosen.
         later = F.col("review_id") > chosen.agg(F.max("review_id")).first()[0]
         parts.append(reviews.where(eligible & later))
@@ -119,12 +119,10 @@ def score_within_budget(
     return union_all(parts)
 
 
-def model_requests(
-    reviews: DataFrame, excerpt_length: int | None = model_io.EXCERPT_LENGTH
-) -> DataFrame:
+def model_requests(reviews: DataFrame, excerpt_length: int | None = None) -> DataFrame:
     """The prompt and request body for each review that needs a model.
 
-    `excerpt_length` bounds what one paid request can cost; None quotes the whole message.
+    The whole message is quoted, unless an `excerpt_length` bounds what one paid request can cost.
     """
     message = F.col(MESSAGE)
     quoted = message if excerpt_length is None else F.substring(message, 1, excerpt_length)
@@ -147,9 +145,9 @@ def read_replies(rows: DataFrame) -> DataFrame:
 
 
 def unwrap_responses(responses: DataFrame) -> DataFrame:
-    """Add the parsed `document` and the model's words as `reply`, null if the call failed."""
+    """Add the valid body as `document` and the model's words as `reply`; null after a failure."""
     body = F.when(F.col("http_status") == 200, F.col("body"))
-    parsed = responses.withColumn("document", model_io.parse_response(body))
+    parsed = responses.withColumn("document", model_io.valid_response(body))
     return parsed.withColumn("reply", model_io.reply_text(F.col("document")))
 
 

@@ -1,9 +1,9 @@
-"""Scoring reviews with a language model or a function of your own, and rehearsing that offline.
+"""Scoring reviews with a language model or a function of your own.
 
-Where a job calls a backend, `tasks` limits how many Spark tasks do so at once.
+Where a job calls a backend, `tasks` limits how many Spark tasks do so at once. Messages are
+sent whole, unless an `excerpt_length` in code points bounds what one paid call can cost.
 """
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from commerce_mart.analytics.model_calls import call_health
 from commerce_mart.inference import batch
 from commerce_mart.inference.backends import Backend
-from commerce_mart.inference.dry_run import dry_run_backend, dry_run_scorer
 from commerce_mart.mart import reviews
 from commerce_mart.sinks.parquet import replace_table
 from commerce_mart.sources.tables import read_input, read_snapshot
 from commerce_mart.workspace import output_folder
 
-log = logging.getLogger(__name__)
 
-
-def model_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_requests(
+    spark: SparkSession, data_dir: str, excerpt_length: int | None = None
+) -> DataFrame:
     """The prompt and request body for each review with enough text."""
-    return reviews.model_requests(read_snapshot(spark, data_dir).reviews)
+    return reviews.model_requests(read_snapshot(spark, data_dir).reviews, excerpt_length)
 
 
 def model_reply_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,52 +45,42 @@ def fact_reviews_from_replies(
 
 
 def review_scoring_budget(
-    spark: SparkSession, data_dir: str, budget: int = 200, keep_overflow: bool = False
+    spark: SparkSession, data_dir: str, budget: int = 200, drop_overflow: bool = False
 ) -> DataFrame:
     """The review fact with at most `budget` scored reviews, for scoring that is paid per call."""
     raw = read_snapshot(spark, data_dir)
-    return reviews.score_within_budget(raw.reviews, budget, keep_overflow=keep_overflow)
+    return reviews.score_within_budget(raw.reviews, budget, drop_overflow=drop_overflow)
 
 
 def review_custom_scorer(
-    spark: SparkSession, data_dir: str, scorer: Callable[[str], str] = dry_run_scorer
+    spark: SparkSession, data_dir: str, scorer: Callable[[str], str]
 ) -> DataFrame:
-    """The review fact by your own function from message to JSON; a dry run without one."""
+    """The review fact by your own function from message to JSON."""
     return reviews.score_with_function(read_snapshot(spark, data_dir).reviews, scorer)
 
 
 def model_batch_inference(
     spark: SparkSession,
     data_dir: str,
+    backend: Backend,
     output_dir: str | None = None,
-    backend: Backend | None = None,
     tasks: int | None = None,
+    excerpt_length: int | None = None,
 ) -> DataFrame:
-    """Send the prepared prompts to a backend and store the replies; a dry run without one."""
-    model, _ = _model_and_folder(spark, output_dir, backend, tasks)
-    return batch.score_requests(model_requests(spark, data_dir), model)
+    """Send the prepared prompts to a backend and store the replies."""
+    model = batch.BatchModel(backend, f"{output_folder(spark, output_dir)}/model_calls", tasks)
+    return batch.score_requests(model_requests(spark, data_dir, excerpt_length), model)
 
 
 def hosted_model_scoring(
     spark: SparkSession,
     data_dir: str,
+    backend: Backend,
     output_dir: str | None = None,
-    backend: Backend | None = None,
     tasks: int | None = None,
 ) -> DataFrame:
-    """Store the review fact with a backend's verdict on whole messages; a dry run without one."""
-    model, folder = _model_and_folder(spark, output_dir, backend, tasks)
+    """Store the review fact with a backend's verdicts. An outage raises and keeps the old fact."""
+    folder = output_folder(spark, output_dir)
+    model = batch.BatchModel(backend, f"{folder}/model_calls", tasks, stop_on_outage=True)
     fact = batch.score_with_model(read_snapshot(spark, data_dir).reviews, model)
     return replace_table(fact, f"{folder}/fact_reviews")
-
-
-def _model_and_folder(
-    spark: SparkSession, output_dir: str | None, backend: Backend | None, tasks: int | None
-) -> tuple[batch.BatchModel, str]:
-    if backend is None:
-        if output_dir:
-            raise ValueError("pass a backend: the verdicts of a dry run must not reach real tables")
-        log.warning("no backend given: this is a dry run, and its verdicts mean nothing")
-        backend = dry_run_backend
-    folder = output_folder(spark, output_dir)
-    return batch.BatchModel(backend, f"{folder}/model_calls", tasks), folder

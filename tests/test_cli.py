@@ -1,7 +1,9 @@
+import json
 from datetime import date
 
+import pytest
+
 from commerce_mart.cli import build_parser, main
-from commerce_mart.inference.dry_run import dry_run_backend
 from commerce_mart.plans.defaults import EXECUTION_ID
 from commerce_mart.runs import Run
 
@@ -9,9 +11,14 @@ from commerce_mart.runs import Run
 def test_options_get_the_types_of_the_parameters():
     parse = build_parser().parse_args
     assert parse(["customer_rfm", "in", "--as-of", "2024-03-01"]).as_of == date(2024, 3, 1)
-    assert parse(["review_scoring_budget", "in", "--keep-overflow"]).keep_overflow
-    backend = "commerce_mart.inference.dry_run:dry_run_backend"
-    assert parse(["hosted_model_scoring", "in", "--backend", backend]).backend is dry_run_backend
+    assert parse(["review_scoring_budget", "in", "--drop-overflow"]).drop_overflow
+    assert parse(["review_custom_scorer", "in", "--scorer", "json:dumps"]).scorer is json.dumps
+
+
+@pytest.mark.parametrize("job", ["hosted_model_scoring", "review_custom_scorer"])
+def test_nothing_is_scored_without_a_scorer(job):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([job, "in"])
 
 
 def test_a_run_without_an_id_is_named_after_the_present():

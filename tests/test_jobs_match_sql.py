@@ -1,12 +1,23 @@
 """Every job whose result is stated in SQL must return exactly that."""
 
+from functools import partial
+
 import pytest
 
 from commerce_mart.plans import sql
 from commerce_mart.plans.catalogue import all_jobs
 from tests.support import assert_matches_sql
 
-JOBS = {name: job for name, job in all_jobs().items() if sql.has_statement(name)}
+# The options that a statement describes, where they are not the job's defaults.
+OPTIONS = {
+    "model_requests": {"excerpt_length": 500},
+    "review_scoring_budget": {"drop_overflow": True},
+}
+JOBS = {
+    name: partial(job, **OPTIONS.get(name, {}))
+    for name, job in all_jobs().items()
+    if sql.has_statement(name)
+}
 
 
 @pytest.mark.parametrize("name", JOBS)

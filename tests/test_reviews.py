@@ -6,16 +6,18 @@ import urllib.error
 import urllib.request
 import uuid
 from functools import partial
+from itertools import islice
 
 import pytest
 
 from commerce_mart.functions.sentiment import Lexicon
+from commerce_mart.inference import batch
 from commerce_mart.inference.backends import HttpBackend
-from commerce_mart.inference.batch import BatchModel, score_with_model
+from commerce_mart.inference.batch import BatchModel, ModelOutage, score_with_model
 from commerce_mart.mart import reviews
-from commerce_mart.plans import scoring
+from commerce_mart.plans import curated, scoring
 from commerce_mart.sources.tables import read_snapshot
-from tests.support import frame, rows_of, write_tables
+from tests.support import frame, records_read, rows_of, write_tables
 
 VERDICT = ("ai_sentiment", "ai_sentiment_score", "ai_topics")
 ANSWER = '{"sentiment": "positive", "score": 0.9, "topics": ["cor", "troca"]}'
@@ -94,13 +96,13 @@ def test_no_more_than_the_budget_reaches_the_scorer(spark, calls):
     messages = [f"mensagem comprida número {n:02}" for n in range(40)]
     spread = reviews_of(spark, *messages, "short").repartition(4)
     score = partial(reviews.score_with_function, scorer=lambda message: note(message) or ANSWER)
-    assert len(reviews.score_within_budget(spread, 5, score).collect()) == 6
+    assert len(reviews.score_within_budget(spread, 5, score).collect()) == 41
     assert noted() == messages[:5]
 
 
 def test_reviews_beyond_the_budget_can_stay_unscored(spark):
     repeated = frame(spark, "raw_order_reviews", review_rows("x" * 21) * 3)
-    fact = reviews.score_within_budget(repeated, 2, keep_overflow=True)
+    fact = reviews.score_within_budget(repeated, 2)
     assert rows_of(fact, reviews.MESSAGE, "ai_sentiment") == [
         ("x" * 21, "neutral"),
         ("x" * 21, "neutral"),
@@ -112,7 +114,7 @@ def test_reviews_beyond_the_budget_can_stay_unscored(spark):
 def test_with_the_overflow_no_review_is_lost(spark, odd_dir, budget):
     raw = read_snapshot(spark, odd_dir).reviews
     whole = reviews.score_with_lexicon(raw)
-    fact = reviews.score_within_budget(raw, budget, keep_overflow=True)
+    fact = reviews.score_within_budget(raw, budget)
     assert rows_of(fact, *reviews.REVIEW_COLUMNS) == rows_of(whole, *reviews.REVIEW_COLUMNS)
     scored, eligible = (rows.where("ai_sentiment is not null").count() for rows in (fact, whole))
     assert scored == min(budget, eligible)
@@ -145,18 +147,85 @@ def test_the_model_is_asked_once_per_prompt_and_again_only_after_a_failure(spark
 def test_a_reply_that_is_not_text_fails_only_its_own_row(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", raw_order_reviews=review_rows("a" * 21, "b" * 21))
     fact = scoring.hosted_model_scoring(
-        spark, data_dir, str(tmp_path), lambda prompt, **_: {} if "aaa" in prompt else ANSWER
+        spark, data_dir, lambda prompt, **_: {} if "aaa" in prompt else ANSWER, str(tmp_path)
     )
     assert verdicts(fact) == [("error", 0.0, ""), ("positive", 0.9, "cor, troca")]
     assert spark.read.parquet(str(tmp_path / "fact_reviews")).count() == 2
 
 
-def test_a_dry_run_keeps_every_review_and_stays_out_of_real_tables(spark, odd_dir, tmp_path):
-    by_words = reviews.score_with_lexicon(read_snapshot(spark, odd_dir).reviews)
-    rehearsed = scoring.hosted_model_scoring(spark, odd_dir)
-    assert rows_of(rehearsed, *reviews.REVIEW_COLUMNS) == rows_of(by_words, *reviews.REVIEW_COLUMNS)
-    with pytest.raises(ValueError, match="backend"):
-        scoring.hosted_model_scoring(spark, odd_dir, str(tmp_path))
+def test_an_outage_is_reported_and_leaves_the_stored_fact(spark, odd_dir, tmp_path):
+    def unreachable(prompt, **_):
+        raise ConnectionError
+
+    before = rows_of(curated.fact_reviews(spark, odd_dir, str(tmp_path)))
+    with pytest.raises(ModelOutage, match="model calls failed"):
+        scoring.hosted_model_scoring(spark, odd_dir, unreachable, str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / "fact_reviews"))) == before
+
+    fact = scoring.hosted_model_scoring(spark, odd_dir, lambda prompt, **_: ANSWER, str(tmp_path))
+    assert rows_of(fact, *reviews.REVIEW_COLUMNS) == [row[:4] for row in before]
+
+
+def test_requests_quote_whole_messages_unless_told_otherwise(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_order_reviews=review_rows("ç" * 900))
+    assert scoring.model_requests(spark, data_dir).first().prompt.count("ç") == 900
+    assert scoring.model_requests(spark, data_dir, 30).first().prompt.count("ç") == 30
+
+
+def numbered_prompts(spark, count):
+    return spark.range(count).selectExpr("string(id) prompt")
+
+
+def test_more_waves_do_not_read_a_prompt_more_often(spark, tmp_path):
+    def rows_read(waves):
+        model = BatchModel(lambda prompt, **_: prompt, f"{tmp_path}/{waves}", 1, 1, 1_000 // waves)
+        return records_read(spark, lambda: model.ask(numbered_prompts(spark, 1_000)))
+
+    assert 0 < rows_read(waves=10) == rows_read(waves=2)
+
+
+def test_a_stopped_run_sends_no_finished_wave_again(spark, tmp_path, calls, monkeypatch):
+    note, noted = calls
+    model = BatchModel(lambda prompt, **_: note(prompt) or "", f"{tmp_path}/log", 1, 1, 10)
+    in_waves = batch._in_waves
+
+    def stopping(prompts, waves):
+        yield from islice(in_waves(prompts, waves), 3)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(batch, "_in_waves", stopping)
+        model.ask(numbered_prompts(spark, 80))
+    assert 0 < len(noted()) < 80
+    assert model.ask(numbered_prompts(spark, 80)).where("reply = ''").count() == len(noted()) == 80
+
+
+def test_a_body_with_repeated_keys_is_a_good_reply(spark, tmp_path):
+    text = json.dumps(ANSWER)
+    bodies = [
+        '{"id":"a","id":"b","content":[{"text":%s}],"usage":{"input_tokens":3,"x":1,"x":2}}' % text,
+        '{"content":[{"type":"a","type":"b","text":%s},7]}' % text,
+        '{"id":"a","id":"b","content":[{"text":5}]}',
+        "{'id':'a','content':[{'text':%s}]}" % text,
+        json.dumps({"content": [json.dumps({"text": ANSWER})]}),
+    ]
+    call = {"http_status": 200, "called_at": "2024-01-01 09:00:00"}
+    data_dir = write_tables(
+        tmp_path,
+        raw_order_reviews=review_rows(*["x" * 21] * 5),
+        model_replies=[
+            {**call, "call_id": n, "review_id": f"r{n:03}", "body": body}
+            for n, body in enumerate(bodies)
+        ],
+    )
+    expected = [("positive", 0.9, "cor, troca")] * 2 + [("error", 0.0, "")] * 3
+    assert verdicts(scoring.model_reply_parsing(spark, data_dir)) == expected
+    assert verdicts(scoring.fact_reviews_from_replies(spark, data_dir)) == expected
+    health = scoring.model_call_health(spark, data_dir)
+    assert rows_of(health, "outcome", "calls", "input_tokens") == [
+        ("no_reply", 3, 0),
+        ("scored", 2, 3),
+    ]
 
 
 @pytest.mark.parametrize(
