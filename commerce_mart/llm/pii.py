@@ -8,6 +8,7 @@ Each of these has a digit, an at sign or a cue word in or just before it. Every
 searched for such anchors, and the spans around all of them are the model's candidates.
 """
 
+import random
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -59,8 +60,11 @@ class SpanModel:
         Spans that do not lie on token boundaries, or have over MAX_SEGMENT tokens, are ignored.
         """
         usable = (example for example in examples if TOKEN.search(example[0]))
-        batches = map(_annotated, _in_batches(islice(usable, max_examples), _WINDOWS_AT_ONCE))
-        return cls(SemiCrf.fit(batches, len(KINDS)))
+        # Texts of like length share a batch, which saves padding.
+        by_length = sorted(islice(usable, max_examples), key=lambda e: len(TOKEN.findall(e[0])))
+        batches = list(_in_batches(by_length, _WINDOWS_AT_ONCE))
+        random.Random(0).shuffle(batches)
+        return cls(SemiCrf.fit(map(_annotated, batches), len(KINDS)))
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         found = [[] for _ in texts]

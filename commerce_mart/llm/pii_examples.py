@@ -57,7 +57,9 @@ _LOOK_ALIKES = (
     "<date>{|| ##:##| ##:##:##}",
     "{|<reference> |v}#.#{|#|.#|.##}",
     "<reference>{|:| no.} {#########|##########|###-####|###-#-###-#####-#|<key>}",
-    "{<number>|####|#####|#######|#########|##########|<not_luhn>|<key>}",
+    "{<number>|####|#####|#######|#########|##########|<key>}",
+    "<not_luhn>",
+    "{|<reference> }<not_luhn>",
     "{$|€|}<number>{.##|,###|,###.##|.###.###|%| ### ###}",
     "{####-####|##-##|(####)|#/#|+##|+# ##|# # # #|## ## ##|#:#}",
     "{<octet>.<octet>.9##.<octet>|3##.<octet>.<octet>.<octet>|<octet>.<octet>.<octet>}",

@@ -73,6 +73,7 @@ def build_lattice(windows: Sequence[Sequence[re.Match]]) -> Lattice:
         total(np.where(odd, luhn_shifted, luhn)),
     )
     digit_count, context = total(digits).clip(max=25), announced[:, starts]
+    checks_out = (digit_count >= 12) & (checksum % 10 == 0)
     word = np.where(cue, cue, rough)
     exact, loose = pattern(shape), pattern(word)
     return Lattice(
@@ -103,7 +104,9 @@ def build_lattice(windows: Sequence[Sequence[re.Match]]) -> Lattice:
             (loose, context),
             (loose, total(large) > 0),
             (digit_count, context),
-            (digit_count, (digit_count >= 12) & (checksum % 10 == 0)),
+            (digit_count, checks_out),
+            (exact, checks_out),
+            (loose, checks_out, context),
         ),
     )
 

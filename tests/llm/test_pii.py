@@ -132,6 +132,7 @@ def test_the_model_adds_what_the_patterns_miss_and_leaves_look_alikes(spark):
         "order 123456789 cost $1,299.00 in 2019",
         "the name of the street is long",
         "999.1.2.3 is no address",
+        "The end.\n1219538112535717 Fails its check",
     ]
     redactions |= dict(zip(harmless, harmless))
     docs = documents(spark, enumerate(redactions))
