@@ -8,6 +8,7 @@ ids may be null or repeated, and an empty table gives an empty result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commerce_mart.llm.columns import whole_text
 from commerce_mart.llm.exact_dedup import drop_exact_copies
 from commerce_mart.llm.execution import releasing_shuffles
 from commerce_mart.llm.jaccard import JaccardJoin
@@ -38,9 +39,15 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's doc_id, SentencePiece ids with an end id, and n_tokens."""
-    encoded = encode_pieces(docs, load_piece_model(tokenizer_file(PIECE_MODEL)))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """Each row's doc_id, ids with an end id, n_tokens, and whether decoding them is `lossless`."""
+    model = load_piece_model(tokenizer_file(PIECE_MODEL))
+    texts = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("original"))
+    return encode_pieces(texts, model, with_decoded=True, keep=["doc_id", "original"]).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        (F.xxhash64("decoded") == F.col("original")).alias("lossless"),
+    )
 
 
 STAGES = [

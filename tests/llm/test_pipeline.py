@@ -41,6 +41,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     assert (good - unique, unique - distinct) == ({1: 1}, {NEAR_COPY: 1})
     assert set(mixed) < set(distinct) and encoded == mixed
     assert sum(mixed[n] for n in range(135, 150)) / mixed.total() == pytest.approx(1 / 3, abs=0.06)
+    assert docs.where("not lossless").isEmpty()
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     assert all(row.ids == library.encode(texts[row.doc_id], add_eos=True) for row in docs.collect())
 
@@ -55,4 +56,4 @@ def test_an_empty_corpus_runs_through(spark, no_documents, tmp_path):
     no_documents.write.parquet(f"{tmp_path}/documents.parquet")
     literal_rows(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     tokens = corpus_pipeline.run(spark, str(tmp_path))
-    assert (tokens.columns, tokens.count()) == (["doc_id", "ids", "n_tokens"], 0)
+    assert (tokens.columns, tokens.count()) == (["doc_id", "ids", "n_tokens", "lossless"], 0)
