@@ -2,14 +2,15 @@
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import UnionType
 from typing import get_args
 
-from commerce_mart.plans.catalogue import all_jobs
+from commerce_mart.plans.catalogue import Job, all_jobs
 from commerce_mart.runs import Run
 from commerce_mart.session import build_session
 
@@ -19,11 +20,12 @@ _PARSERS = {
     float: float,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    Mapping[str, float]: json.loads,
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, shown, save_as = options.pop("job"), options.pop("show"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -35,13 +37,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A command for each of the `jobs`, by default those of the marketplace."""
     parser = argparse.ArgumentParser(prog="commerce-mart", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     # A scheduled run that is not told its time must not take over the records of another.
     now = Run(datetime.now(UTC).replace(tzinfo=None, microsecond=0))
     current = {"run_time": now.time, "execution_id": now.execution_id}
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.partition("\n")[0], description=summary)
         command.set_defaults(job=job)

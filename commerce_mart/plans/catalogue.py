@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,18 @@ Job = Callable[..., DataFrame]
 def all_jobs() -> dict[str, Job]:
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, value in vars(import_module(found.name)).items():
-            if inspect.isfunction(value) and value.__module__ == found.name and _is_job(value):
-                jobs[name] = value
+        jobs |= jobs_of(import_module(found.name))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(function)
+    }
+
+
 def _is_job(function: Callable) -> bool:
     parameters = list(inspect.signature(function).parameters)
     return parameters[:2] == ["spark", "data_dir"] and not function.__name__.startswith("_")
