@@ -17,9 +17,9 @@ from commerce_mart.llm.arrays import offsets_of, owners_of, sum_runs
 
 _BATCH_ROWS = 64
 _EPOCHS = 3
-_LEAST_STEPS = 200
-_WEIGHT_RATE, _FACTOR_RATE = 0.1, 0.01
-_WEIGHT_DECAY, _FACTOR_DECAY = 1e-3, 1e-2
+_LEAST_STEPS = 400
+_WEIGHT_RATE, _FACTOR_RATE = 1.0, 0.01
+_WEIGHT_DECAY, _FACTOR_DECAY = 1e-5, 1e-2
 
 
 @dataclass(frozen=True)

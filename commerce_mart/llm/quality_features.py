@@ -30,6 +30,8 @@ _BYTE_CLASSES = (
 _STATISTICS = len(_BYTE_CLASSES) + 8
 # A statistic fills this many features one after the other, so its effect need not be linear.
 _STEPS = 8
+# The words of a text have length 1 together. At this scale, its other features weigh about as much.
+_SCALE = 0.25
 
 FEATURE_COUNT = WORD_BUCKETS + METADATA_BUCKETS + _STATISTICS * _STEPS
 
@@ -52,7 +54,7 @@ def document_features(texts: pa.Array, metadata: pa.ListArray) -> SparseRows:
 
     rows = np.concatenate([word_rows, tag_rows, level_rows])
     features = [buckets, WORD_BUCKETS + tags, WORD_BUCKETS + METADATA_BUCKETS + steps]
-    values = [frequencies, np.full(len(tags), 0.5), levels[level_rows, steps]]
+    values = [frequencies, np.full(len(tags), _SCALE), _SCALE * levels[level_rows, steps]]
     order = np.argsort(rows, kind="stable")
     return SparseRows(
         np.concatenate(features).astype(np.int32)[order],

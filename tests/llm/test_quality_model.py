@@ -68,6 +68,16 @@ def test_held_out_labels_ids_languages_and_sources_reach_no_score(spark, sample_
     assert {-doc_id: score for doc_id, score in changed.items()} == pytest.approx(usual)
 
 
+def test_labels_that_only_the_words_explain_are_learned(spark):
+    dice = random.Random(0)
+    spam, plain = ["cheap", "pills", "bonus"], ["river", "stone", "light"]
+    texts = (f"{prose(dice, 40)} {dice.choice(plain if n % 2 else spam)}" for n in range(1_000))
+    docs = documents(spark, enumerate(texts))
+    model = QualityModel.fit(docs, labels_of(spark, [(n, n % 2) for n in range(800)]))
+    unseen = model.score(docs.where("doc_id >= 800")).collect()
+    assert sum((score >= 0.5) == doc_id % 2 for doc_id, score in unseen) >= 0.9 * len(unseen)
+
+
 def test_odd_rows_are_all_scored_and_keep_their_columns(spark, odd_documents):
     dice = random.Random(0)
     examples = [(n, (prose if n % 4 else junk)(dice, 20 + n)) for n in range(100, 200)]
