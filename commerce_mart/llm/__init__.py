@@ -1,5 +1,9 @@
 """Preparing text corpora for training language models: filter, deduplicate, mix and tokenise.
 
 The operators take a table of documents with the columns `doc_id` and `text`. A null text counts as
-empty, and ids may be null or repeated. Nothing else in the library depends on this package.
+empty, no text is ever cut short, and ids may be null or repeated. Further columns may have any
+names: they are ignored, or returned as they are where an operator returns whole rows. An empty
+table gives an empty result.
+
+Nothing else in the library depends on this package.
 """

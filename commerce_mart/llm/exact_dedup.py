@@ -2,7 +2,7 @@
 
 Texts are equal when they are identical after lower-casing A-Z; null counts as empty. Of equal
 texts the row with the largest doc_id stays. A null id ranks lowest, and of rows that tie exactly
-one stays.
+one stays. Other columns play no part, whatever their names, and an empty table gives no rows.
 
 Boilerplate can be a third of a crawl, and shuffling by digest would send all of it to one task.
 So a Misra-Gries summary names the frequent digests, an exact count verifies them, and their

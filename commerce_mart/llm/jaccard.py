@@ -3,7 +3,8 @@
 A text's set holds its different runs of `width` words, after lower-casing A-Z and splitting at
 ASCII white space. A shorter text is one run. A null text or one without words has the empty set
 and is similar to nothing, not even to its copies. Rows are judged by their texts alone, so two
-rows with one id can be in different groups.
+rows with one id can be in different groups, and other columns play no part. A null id leads a
+group only if it has no other, and an empty table gives no rows.
 
 The global order of n-grams is cut into fragments, and so each set into segments. For a candidate
 pair, each fragment counts the overlap of its two segments, and the counts are summed per pair.

@@ -33,7 +33,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Mixture:
-    """The fitted rates of a corpus. Rows with the same id and text share a rate and a draw."""
+    """The fitted rates of a corpus, which may be empty and have further columns of any name.
+
+    Rows with the same id and text, null or not, all count and share a rate and a draw. A text
+    without words adds no tokens, and gets the rate that the domains' priors imply.
+    """
 
     docs: DataFrame
     rated: DataFrame

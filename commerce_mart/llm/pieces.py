@@ -2,6 +2,7 @@
 
 Rows are handled where they are read, each on its own, so there is no shuffle and repeated rows
 and ids need no care. A null text is encoded like an empty one, and null ids decode to ''.
+Only the columns named in `keep` are passed on, and an empty table gives no rows.
 """
 
 from collections.abc import Sequence

@@ -92,7 +92,8 @@ def find_personal_data(
 
     A span has kind, start, end and `learned`, which is false for those of the patterns. The model's
     spans are left out where one of these covers them. A null or empty text has none. `redact` adds
-    the text as `redacted`, with a tag such as <EMAIL> in place of each span.
+    the text as `redacted`, with a tag such as <EMAIL> in place of each span. Rows are handled
+    one by one, so repeated ones get the same spans and an empty table gives none.
     """
 
     def find(texts: pa.Array) -> list[pa.Array]:

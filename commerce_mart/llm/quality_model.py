@@ -3,6 +3,7 @@
 The model is fitted on a bounded sample of labelled documents, and then scores every whole text
 where it is read, without a shuffle. Null and empty texts are scored like any other, from their
 metadata alone. Repeated rows get the same score, and a model without labels gives all rows 0.5.
+Columns that are not named as metadata play no part, and an empty table gives no rows.
 """
 
 from collections.abc import Sequence

@@ -12,6 +12,7 @@ combination of votes, which has at most 3 ** len(rules) rows.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -85,23 +86,26 @@ class LabelModel:
                 break
         return model
 
-    def evidence(self, rule: int) -> dict[int, float]:
-        """What each vote adds to the log odds of good; nothing if the rule is below chance."""
-        on_good, on_bad = self.right_on_good[rule], self.right_on_bad[rule]
-        return {
-            BAD: min(0.0, math.log((1 - on_good) / on_bad)),
-            ABSTAIN: 0.0,
-            GOOD: max(0.0, math.log(on_good / (1 - on_bad))),
-        }
+    @cached_property
+    def evidence(self) -> list[dict[int, float]]:
+        """What each rule's votes add to the log odds of good; nothing if it is below chance."""
+        return [
+            {
+                BAD: min(0.0, math.log((1 - on_good) / on_bad)),
+                ABSTAIN: 0.0,
+                GOOD: max(0.0, math.log(on_good / (1 - on_bad))),
+            }
+            for on_good, on_bad in zip(self.right_on_good, self.right_on_bad)
+        ]
 
     def posterior(self, votes: Votes) -> float:
-        evidence = sum(self.evidence(rule)[vote] for rule, vote in enumerate(votes))
+        evidence = sum(weights[vote] for weights, vote in zip(self.evidence, votes))
         return (1 + math.tanh((self._prior_log_odds() + evidence) / 2)) / 2
 
     def posterior_column(self, votes: Sequence[Column]) -> Column:
         log_odds = F.lit(self._prior_log_odds())
-        for rule, vote in enumerate(votes):
-            log_odds += F.lit(list(self.evidence(rule).values()))[vote - BAD]
+        for weights, vote in zip(self.evidence, votes):
+            log_odds += F.lit(list(weights.values()))[vote - BAD]
         return (1 + F.tanh(log_odds / 2)) / 2
 
     def _prior_log_odds(self) -> float:
@@ -118,7 +122,8 @@ def judge_by_rules(
 
     A text with fewer than 10 words, such as a null or empty one, or with over a fifth of its words
     in repeated passages is `base_failed` and never kept. Any other is kept if `p_good` reaches the
-    `threshold`. `objections` names the rules that voted bad. Each repeated row counts.
+    `threshold`. `objections` names the rules that voted bad. Each repeated row counts, other
+    columns are ignored, and an empty table gives no rows.
     """
     if len(rules) > MAX_RULES:
         raise ValueError(f"at most {MAX_RULES} rules keep the table of votes small")

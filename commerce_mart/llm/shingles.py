@@ -9,7 +9,9 @@ rarest first, so each n-gram's frequency is counted exactly over all different t
 3. A block cuts its sets into prefixes and segments. A set whose prefix has only n-grams of its
    own is similar to no other, and is stored without either. That is the usual case.
 
-What one block tells one fragment travels as one row of packed numbers, about five bytes an n-gram.
+What one block tells one fragment travels as one row of packed numbers, at five bytes an n-gram.
+There are as many fragments as blocks, so beyond a terabyte or so these rows grow short and their
+overhead shows. Larger blocks put that off, at about 30 bytes of memory per byte of text.
 """
 
 import math

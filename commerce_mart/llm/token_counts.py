@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from commerce_mart.llm.execution import map_texts
 from commerce_mart.llm.word_cache import CachingTokenizer
 
-CHUNK_CHARS = 1 << 16
+CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 128
 
 
@@ -36,8 +36,9 @@ def count_tokens(
 ) -> DataFrame:
     """The `keep` columns, n_bytes and n_tokens of each row, without a shuffle.
 
-    No begin or end token is counted, and a null or empty text has 0 of both. For a tokenizer
-    whose boundaries cannot be proven, every text is one chunk.
+    No begin or end token is counted, and a null or empty text has 0 of both. Repeated rows are
+    each counted, and an empty table gives none. A text that is a single chunk needs no offsets and
+    is counted from the cache. Where a tokenizer's boundaries cannot be proven, every text is.
     """
     if chunk_chars < 1 or overlap_chars < 1:
         raise ValueError("chunks and overlaps need at least one character")

@@ -40,7 +40,8 @@ def write_token_files(
 ) -> DataFrame:
     """Write every row's ids, each followed by `end_id`, now; return the manifest.
 
-    A null or empty text is its end id alone. A folder that already has a manifest is refused.
+    A null or empty text is its end id alone, repeated rows are each written, and other columns are
+    ignored. An empty table gives an empty manifest. A folder that has one already is refused.
     """
     spark = docs.sparkSession
     if exists(spark, f"{folder}/manifest"):

@@ -56,6 +56,7 @@ def page_records(
     Of equal payloads with at least `min_revisit_bytes`, that of the largest page_id is stored as a
     response and the others revisit it. A null id ranks lowest and the url breaks ties; rows that
     are wholly repeated get the same record. Null html is empty, and a null url has no header.
+    Other columns are ignored, and an empty table gives no records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     key = F.sha2(payload, 256).alias("key")
