@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from commerce_mart.operators.frames import on_all_cores
 from commerce_mart.schemas import RAW_TABLES
 from commerce_mart.sources.csv_text import read_header, read_records
 from commerce_mart.sources.tables import read_input
 from commerce_mart.storage import exists, qualified, task_file_system
-from commerce_mart.workspace import estimated_bytes, spool
+from commerce_mart.workspace import spool
 
 MEMBER_NAMES = {table: f"{table.removeprefix('raw_')}_dataset.csv" for table in RAW_TABLES}
 
@@ -87,12 +88,8 @@ def land_archives(archives: DataFrame, folder: str, name_prefix: str = "") -> Da
     """
     spark = archives.sparkSession
     source = archives.select("archive_id", "content" if "content" in archives.columns else "path")
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(source) < cores * spark._jconf.filesOpenCostInBytes():
-        # Spark would give so few bytes to fewer tasks than there are cores.
-        source = source.repartition(cores, "archive_id")
     land = partial(_land_batches, folder=qualified(spark, folder), name_prefix=name_prefix)
-    return spool(source.mapInArrow(land, RECEIPT))
+    return spool(on_all_cores(source).mapInArrow(land, RECEIPT))
 
 
 def landed_files(receipts: DataFrame) -> DataFrame:

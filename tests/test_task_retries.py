@@ -23,7 +23,12 @@ def failing_once(spark, tmp_path):
             witness.touch()
             raise ConnectionError
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+    options = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+        # Keeps small inputs from being dealt out, which would part the failure from the work.
+        "spark.sql.files.openCostInBytes": "1",
+    }
+    with settings(spark, options):
         yield lambda rows: rows.mapInArrow(pass_on, rows.schema)
     assert witness.exists()
 
