@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_mart.llm.columns import whole_text, words_of
-from commerce_mart.llm.execution import on_all_cores
+from commerce_mart.operators.frames import on_all_cores
 from commerce_mart.workspace import spool
 
 # Together these bound the table of weights, which is broadcast.
@@ -22,7 +22,7 @@ _RESOLUTION = 1e-4
 
 def text_key() -> Column:
     """Stands for a row's id and text, either of which may be null, in groupings and joins."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct("doc_id", _text_hash())
 
 
 @dataclass(frozen=True)
@@ -69,10 +69,8 @@ class DomainClassifier:
         A text without words gets the domains' shares of the labelled rows.
         """
         numbers = range(len(self.domains))
-        texts = on_all_cores(docs.select(text_key().alias("key"), "text"))
-        words = texts.select("key.*", "text").select(
-            "doc_id", "text_hash", F.posexplode_outer(words_of(whole_text())).alias("place", "word")
-        )
+        texts = on_all_cores(docs.select("doc_id", "text", _text_hash()))
+        words = texts.select("*", F.posexplode_outer(words_of(whole_text())).alias("place", "word"))
         # A document's words are summed in the task that reads it; only the sums are shuffled.
         sums = (
             words.join(F.broadcast(self.weights), _bucket("word") == F.col("bucket"), "left")
@@ -102,5 +100,9 @@ class DomainClassifier:
         )
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
 def _bucket(word: str) -> Column:
     return F.hash(word).bitwiseAND(WORD_BUCKETS - 1)
