@@ -29,5 +29,9 @@ def jobs_of(module: ModuleType) -> dict[str, Job]:
 
 
 def _is_job(function: Callable) -> bool:
-    parameters = list(inspect.signature(function).parameters)
-    return parameters[:2] == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    signature = inspect.signature(function)
+    return (
+        list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and signature.return_annotation is DataFrame
+        and not function.__name__.startswith("_")
+    )
