@@ -46,17 +46,19 @@ class Rule(NamedTuple):
 RULES = {
     "symbols": Rule("n_symbols < 0.01 * word_chars", "n_symbols > 0.05 * word_chars"),
     "capitals": Rule("n_capitals < 0.1 * n_letters", "n_capitals > 0.5 * n_letters"),
-    "letters": Rule("n_letters > 0.9 * word_chars", "n_letters < 0.7 * word_chars"),
-    "plain_words": Rule("n_odd_words < 0.1 * n_words", "n_odd_words > 0.35 * n_words"),
+    # The allowance is for a short text with a few numbers or an address in it.
+    "letters": Rule("n_letters > 0.9 * word_chars", "n_letters + 40 < 0.7 * word_chars"),
+    "plain_words": Rule("n_odd_words < 0.1 * n_words", "n_odd_words > 0.25 * n_words"),
     "word_length": Rule(
         "word_chars > 4 * n_words AND word_chars < 7 * n_words",
         "word_chars < 2.5 * n_words OR word_chars > 12 * n_words",
     ),
     "sentences": Rule("n_sentences * 40 > n_words", "(n_sentences + 1) * 100 < n_words"),
     "vocabulary": Rule(
-        "n_distinct_words > pow(n_words, 0.88)", "n_distinct_words < pow(n_words, 0.7)"
+        "n_distinct_words > pow(n_words, 0.88)",
+        "n_distinct_words <= least(n_words / 2, pow(n_words, 0.7) + 5)",
     ),
-    "repeated_lines": Rule("n_dup_lines = 0 AND n_lines > 2", "n_dup_lines > 0.3 * n_lines"),
+    "repeated_lines": Rule("n_dup_lines = 0 AND n_lines > 2", "n_dup_lines > 0.5 * n_lines"),
     "repeated_passages": Rule("n_repeat_words < 0.05 * n_words", "n_repeat_words > 0.3 * n_words"),
 }
 
