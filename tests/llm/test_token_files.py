@@ -6,16 +6,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from commerce_mart.llm import jobs
+from commerce_mart.llm import jobs, token_files
 from commerce_mart.llm.arrays import offsets_of
 from commerce_mart.llm.patched_blocks import pack_blocks, unpack_blocks
 from commerce_mart.llm.tables import read_documents, tokenizer_file
 from commerce_mart.llm.token_files import read_token_files, write_token_files
 from commerce_mart.llm.token_shard import TokenShard, write_shard
 from commerce_mart.llm.word_cache import CachingTokenizer
-from tests.llm.support import odd_rows
+from tests.llm.support import documents, odd_rows
 from tests.support import assert_same_rows, rows_of
 
 VOCABULARY = "word_bpe_49k.json"
@@ -95,6 +96,21 @@ def test_odd_rows_come_back_but_no_stray_file(spark, odd_documents, tmp_path, to
         write_token_files(odd_documents, str(tmp_path), tokenizer, end_id=2)
 
 
+def test_a_task_that_fails_after_writing_leaves_no_second_copy(
+    spark, tmp_path, tokenizer, monkeypatch
+):
+    def failing_once(*arguments):
+        counts = write_shard(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return counts
+
+    monkeypatch.setattr(token_files, "write_shard", failing_once)
+    write_token_files(documents(spark, [(2, "b"), (1, "a")]), str(tmp_path), tokenizer, end_id=2)
+    assert len(list(tmp_path.glob("*.tokens"))) == 2
+    assert rows_of(read_token_files(spark, str(tmp_path)), "doc_id", "start") == [(1, 0), (2, 2)]
+
+
 def test_an_empty_table(spark, no_documents, tmp_path, tokenizer):
     assert write_token_files(no_documents, str(tmp_path), tokenizer, end_id=2).count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0
