@@ -118,29 +118,34 @@ class JaccardJoin:
         prefix n-gram a few of the sets that have it lead: they meet all the others that are not
         yet connected to them, and then leave. The first pass takes just the most typical set,
         which gathers a group of near copies of any size in linear time. Later passes take ever
-        more leads, until each n-gram is left with a single component.
+        more leads, until no n-gram has a pair left to try.
         """
         roots = literal_rows(self.docs.sparkSession, [], "node bigint, root bigint")
         postings, lead_count = self._postings(), 1
         while True:
             contested = spool(_with_leads(_with_roots(postings, roots), lead_count))
-            (most_outsiders,) = contested.agg(F.max("outsiders")).first()
-            if most_outsiders is None:
+            (most_due,) = contested.agg(F.max("due")).first()
+            if most_due is None:
                 return roots
             links = spool(self._verified(self._candidates(contested.where("leads"), contested)))
             if not links.isEmpty():
                 edges = links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
                 roots = connected_components(edges.union(roots))
-            if most_outsiders <= lead_count:
+            if most_due <= lead_count:
                 return roots
             postings = contested.where(~F.col("leads")).select(postings.columns)
             lead_count *= _LEAD_GROWTH
 
     def _postings(self) -> DataFrame:
-        """Each prefix n-gram with its set, and how many of the set's n-grams remain from it on."""
+        """Each prefix n-gram with its set, and how many of the set's n-grams remain from it on.
+
+        It `is_early` if that many suffice with a partner of the same size. The rarest common
+        n-gram of a linked pair is always early in the smaller set.
+        """
         grams = self.sets.select("*", F.posexplode("prefix").alias("at", "gram"))
         remaining = F.col("size") - F.col("own") - F.col("at")
-        return grams.select("gram", "set_id", "size", remaining.alias("remaining"))
+        is_early = self._suffices(remaining, "size", "size").alias("is_early")
+        return grams.select("gram", "set_id", "size", remaining.alias("remaining"), is_early)
 
     def _candidates(self, leads: DataFrame, postings: DataFrame) -> DataFrame:
         """The pairs from different components that could link if this were their rarest n-gram."""
@@ -176,8 +181,8 @@ class JaccardJoin:
             .withColumn("jaccard", overlap / (F.col("size_a") + F.col("size_b") - overlap))
         )
 
-    def _suffices(self, overlap: Column) -> Column:
-        union = F.col("size_a") + F.col("size_b") - overlap
+    def _suffices(self, overlap: Column, size: str = "size_a", other: str = "size_b") -> Column:
+        union = F.col(size) + F.col(other) - overlap
         return overlap * self.threshold.denominator >= union * self.threshold.numerator
 
 
@@ -187,23 +192,28 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _with_leads(postings: DataFrame, lead_count: int) -> DataFrame:
-    """The postings of n-grams that several components have, marked with whether each `leads`.
+    """The postings of n-grams that could still join two components, and whether each `leads`.
 
-    Only `outsiders`, the sets beyond the n-gram's largest component, ever have to lead. All do if
-    they are at most `lead_count`. Otherwise the most typical set does, and the rest are drawn.
+    Every such pair has a set outside the n-gram's largest component, and one in which the n-gram
+    is early. So only the rarer of these two kinds is `due` to lead. All of them do if they are at
+    most `lead_count`. Otherwise the most typical set does, and the rest are drawn.
     """
     typical = F.struct(F.col("remaining") / F.col("size"), "set_id")
     components = postings.groupBy("gram", "root").agg(
-        F.count("*").alias("sets"), F.max(typical).alias("typical")
+        F.count("*").alias("sets"),
+        F.count_if("is_early").alias("early"),
+        F.max(typical).alias("typical"),
     )
     grams = components.groupBy("gram").agg(
-        (F.sum("sets") - F.max("sets")).alias("outsiders"),
+        F.least(F.sum("sets") - F.max("sets"), F.sum("early")).alias("due"),
+        F.sum("early").alias("early"),
         F.max(F.struct("sets", "root"))["root"].alias("largest"),
         F.max("typical")["set_id"].alias("typical"),
     )
-    is_outsider = F.col("root") != F.col("largest")
-    drawn = is_outsider & (uniform_hash("set_id") * F.col("outsiders") < lead_count - 1)
+    is_outside = F.col("root") != F.col("largest")
+    is_due = F.when(F.col("due") == F.col("early"), F.col("is_early")).otherwise(is_outside)
+    drawn = is_due & (uniform_hash("set_id") * F.col("due") < lead_count - 1)
     chosen = drawn | (F.col("set_id") == F.col("typical"))
-    leads = F.when(F.col("outsiders") <= lead_count, is_outsider).otherwise(chosen)
-    contested = skew_join(postings, grams.where(F.col("outsiders") > 0), "gram")
-    return contested.select(*postings.columns, "outsiders", leads.alias("leads"))
+    leads = F.when(F.col("due") <= lead_count, is_due).otherwise(chosen)
+    contested = skew_join(postings, grams.where(F.col("due") > 0), "gram")
+    return contested.select(*postings.columns, "due", leads.alias("leads"))

@@ -67,18 +67,20 @@ def test_a_pair_exactly_at_the_threshold_links_and_copies_share_a_representative
     assert rows_of(join.membership()) == [(0, 0), (1, 1), (2, 1), (3, 3)]
 
 
-def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
-    verify, compared = JaccardJoin._verified, []
-
-    def counting(join, pairs):
-        compared.append(pairs.count())
-        return verify(join, pairs)
-
-    monkeypatch.setattr(JaccardJoin, "_verified", counting)
-    page = prose(random.Random(0), 100)
-    docs = documents(spark, ((n, f"{page} visitor {n}") for n in range(1_500)))
-    assert set(rows_of(JaccardJoin.of(docs).components(), "component_id")) == {(0,)}
-    assert sum(compared) < 2 * 1_500
+@pytest.mark.parametrize(("own_words", "components"), [(2, 1), (16, 1_500)])
+def test_pages_from_one_template_meet_in_linear_time(spark, monkeypatch, own_words, components):
+    candidates, meetings = JaccardJoin._candidates, []
+
+    def counting(join, leads, postings):
+        meetings.append(leads.select("gram").join(postings.select("gram"), "gram").count())
+        return candidates(join, leads, postings)
+
+    monkeypatch.setattr(JaccardJoin, "_candidates", counting)
+    template = prose(random.Random(0), 100)
+    pages = (template + "".join(f" {n}-{at}" for at in range(own_words)) for n in range(1_500))
+    grouped = JaccardJoin.of(documents(spark, enumerate(pages))).components()
+    assert len(set(rows_of(grouped, "component_id"))) == components
+    assert sum(meetings) < 25 * 1_500
 
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(odd_documents):
