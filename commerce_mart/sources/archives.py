@@ -10,7 +10,6 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from io import BufferedReader, BytesIO
-from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from commerce_mart.operators.frames import on_all_cores
 from commerce_mart.schemas import RAW_TABLES
-from commerce_mart.sources.csv_text import read_header, read_records
+from commerce_mart.sources.csv_text import holds_header, read_header
 from commerce_mart.sources.tables import read_input
 from commerce_mart.storage import exists, qualified, task_file_system
 from commerce_mart.workspace import spool
@@ -181,7 +180,7 @@ def _chunks(archive: zipfile.ZipFile, name: str) -> Iterator[bytes]:
 def _copy(chunks: Iterator[bytes], target: pa.NativeFile) -> dict:
     """Write the chunks, and describe the file so that nobody has to open it again for that."""
     head = next(chunks, b"")
-    while not _holds_header(head) and (chunk := next(chunks, b"")):
+    while not holds_header(head) and (chunk := next(chunks, b"")):
         head += chunk
     digest, byte_count = hashlib.sha256(head), target.write(head)
     for chunk in chunks:
@@ -189,8 +188,3 @@ def _copy(chunks: Iterator[bytes], target: pa.NativeFile) -> dict:
         byte_count += target.write(chunk)
     header = read_header(BytesIO(head))
     return {"byte_count": byte_count, "sha256": digest.hexdigest(), "header": header}
-
-
-def _holds_header(head: bytes) -> bool:
-    """The header is whole once a record has begun after it."""
-    return any(islice(read_records(BytesIO(head)), 1, None))

@@ -174,7 +174,7 @@ def _scan_whole_files(files: DataFrame, extent: _Extent) -> DataFrame:
 def _read_whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
         with _open(file["path"]) as stream:
-            records = islice(read_records(stream), 1, None)
+            records = read_records(stream)
             while some := list(islice(records, _RECORDS_PER_BATCH)):
                 fields = [[field or None for field in record] for record in some]
                 yield pa.record_batch(

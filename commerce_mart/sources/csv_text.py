@@ -1,29 +1,44 @@
-"""Reading one CSV file inside a task, where Spark's own parser would lose something."""
+"""Reading one CSV file inside a task, where Spark's own parser would lose something.
 
+The header is the first line that is not blank, however long it is.
+"""
+
+import codecs
 import csv
 import io
 import re
 import sys
 from collections.abc import Iterator
+from itertools import dropwhile, islice
 from typing import BinaryIO
 
 # No decoded text holds a lone surrogate, so one can stand in for a CR that ends no line.
 _LONE_CR, _STAND_IN = re.compile(r"\r(?!\n)"), "\ud800"
 
 
+def holds_header(head: bytes) -> bool:
+    """Whether the first bytes of a file reach the end of its header."""
+    return bool(re.search(rb"[\r\n]", head.removeprefix(codecs.BOM_UTF8).lstrip()))
+
+
+def read_header(stream: BinaryIO) -> list[str]:
+    return next(_parse(islice(_lines_from_header(stream, newline=""), 1)), [])
+
+
 def read_records(stream: BinaryIO) -> Iterator[list[str]]:
-    """The header, however long, and then each record. Lines without any character are skipped.
+    """The records after the header. Lines without any character are skipped.
 
     A record ends at an LF or CRLF outside quotes. Every other CR, and all white space, is text.
     """
-    csv.field_size_limit(sys.maxsize)
-    lines = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="\n")
-    started = False
-    for fields in csv.reader(_LONE_CR.sub(_STAND_IN, line) for line in lines):
-        started = started or bool(",".join(fields).strip())
-        if fields and started:
-            yield [field.replace(_STAND_IN, "\r") for field in fields]
+    lines = islice(_lines_from_header(stream, newline="\n"), 1, None)
+    for fields in filter(None, _parse(_LONE_CR.sub(_STAND_IN, line) for line in lines)):
+        yield [field.replace(_STAND_IN, "\r") for field in fields]
 
 
-def read_header(stream: BinaryIO) -> list[str]:
-    return next(read_records(stream), [])
+def _lines_from_header(stream: BinaryIO, newline: str) -> Iterator[str]:
+    return dropwhile(str.isspace, io.TextIOWrapper(stream, "utf-8-sig", "replace", newline))
+
+
+def _parse(lines: Iterator[str]) -> Iterator[list[str]]:
+    csv.field_size_limit(sys.maxsize)
+    return csv.reader(lines)
