@@ -20,9 +20,9 @@ _SMOOTHING = 0.5
 _RESOLUTION = 1e-4
 
 
-def text_key() -> Column:
-    """Stands for a row's id and text, either of which may be null, in groupings and joins."""
-    return F.struct("doc_id", _text_hash())
+def text_key(group: Column) -> Column:
+    """Stands for a row's id and text, either of which may be null, and its `group` in joins."""
+    return F.struct("doc_id", _text_hash(), group.alias("group"))
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class DomainClassifier:
         weights = counts.select("bucket", F.array(*evidence).alias("evidence"))
         return cls(tuple(sizes), tuple(map(math.log, sizes.values())), weights)
 
-    def memberships(self, docs: DataFrame) -> DataFrame:
+    def memberships(self, docs: DataFrame, group: Column) -> DataFrame:
         """For each `text_key` as key: its n_rows, n_tokens (words) and posteriors, one per domain.
 
         Naive Bayes takes every word for fresh evidence and so is far too sure of itself. Dividing
@@ -69,12 +69,12 @@ class DomainClassifier:
         A text without words gets the domains' shares of the labelled rows.
         """
         numbers = range(len(self.domains))
-        texts = on_all_cores(docs.select("doc_id", "text", _text_hash()))
+        texts = on_all_cores(docs.select("doc_id", "text", _text_hash(), group.alias("group")))
         words = texts.select("*", F.posexplode_outer(words_of(whole_text())).alias("place", "word"))
         # A document's words are summed in the task that reads it; only the sums are shuffled.
         sums = (
             words.join(F.broadcast(self.weights), _bucket("word") == F.col("bucket"), "left")
-            .groupBy("doc_id", "text_hash")
+            .groupBy("doc_id", "text_hash", "group")
             .agg(
                 F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_rows"),
                 F.count("word").alias("n_words"),
@@ -92,7 +92,7 @@ class DomainClassifier:
             scored.withColumn("best", F.array_max("scores"))
             .withColumn("all_odds", sum(odds))
             .select(
-                F.struct("doc_id", "text_hash").alias("key"),
+                F.struct("doc_id", "text_hash", "group").alias("key"),
                 "n_rows",
                 F.expr("n_words div n_rows").alias("n_tokens"),
                 F.array(*(one / F.col("all_odds") for one in odds)).alias("posteriors"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from commerce_mart.llm.domains import DomainClassifier
 from commerce_mart.llm.exact_dedup import mark_exact_copies
 from commerce_mart.llm.jaccard import JaccardJoin
-from commerce_mart.llm.mixing import Mixture
+from commerce_mart.llm.mixing import Mixture, flattened_source_weights
 from commerce_mart.llm.pieces import encode_pieces, load_piece_model
 from commerce_mart.llm.pii import default_span_model, find_personal_data
 from commerce_mart.llm.pii_patterns import PATTERN_KINDS
@@ -26,6 +26,7 @@ from commerce_mart.llm.word_cache import CachingTokenizer
 from commerce_mart.workspace import output_folder
 
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+SOURCE_EXPONENT = 0.5
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -48,9 +49,10 @@ def domain_mixing(
     data_dir: str,
     domain: str = "lang",
     weights: Mapping[str, float] = LANGUAGE_WEIGHTS,
+    source_exponent: float = SOURCE_EXPONENT,
 ) -> DataFrame:
-    """Tell how often to use each document, so that the domains get their weights in tokens."""
-    return fit_mixture(read_documents(spark, data_dir), domain, weights).plan()
+    """Tell how often to use each document, so that domains and sources get their weights."""
+    return fit_mixture(read_documents(spark, data_dir), domain, weights, source_exponent).plan()
 
 
 def sentencepiece_round_trip(
@@ -138,7 +140,12 @@ def fit_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 
 def fit_mixture(
-    docs: DataFrame, domain: str = "lang", weights: Mapping[str, float] = LANGUAGE_WEIGHTS
+    docs: DataFrame,
+    domain: str = "lang",
+    weights: Mapping[str, float] = LANGUAGE_WEIGHTS,
+    source_exponent: float = SOURCE_EXPONENT,
 ) -> Mixture:
     """The mixture of a corpus whose `domain` column, where it is filled, teaches the classifier."""
-    return Mixture.fit(docs, DomainClassifier.fit(docs, F.col(domain)), weights)
+    classifier = DomainClassifier.fit(docs, F.col(domain))
+    source_weights = {} if domain == "source" else flattened_source_weights(docs, source_exponent)
+    return Mixture.fit(docs, classifier, weights, source_weights=source_weights)

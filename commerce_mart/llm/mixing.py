@@ -5,10 +5,12 @@ on average, the domain expects E_d = sum of r_i t_i p_id tokens. The rates minim
 
     sum over d of (E_d - target_d)^2 / (2 m_d),  subject to r_i >= 0,
 
-where m_d is what the domain has at rate 1. Projected gradient descent starts from rate 1, so
-documents move no further than the targets require. With each document's gradient divided by its
-tokens, the largest curvature is exactly 1 and a step of 1 is safe. Every step is one aggregation
-over all documents, of which only a total per domain is collected. No Python runs on executors.
+where m_d is what the domain has at rate 1. Sources can be weighted in the same fit: each is one
+more domain, to which its documents belong for certain.
+
+Projected gradient descent starts from rate 1, so documents move no further than the targets
+require. Every step is one aggregation over all documents, of which only a total per domain and
+weighted source is collected. No Python runs on executors.
 """
 
 import logging
@@ -26,6 +28,7 @@ from commerce_mart.workspace import spool
 
 MAX_STEPS = 100
 TOLERANCE = 1e-4
+MAX_FLATTENED_SOURCES = 1_000
 _STEPS_PER_SPOOL = 10
 
 log = logging.getLogger(__name__)
@@ -35,11 +38,12 @@ log = logging.getLogger(__name__)
 class Mixture:
     """The fitted rates of a corpus, which may be empty and have further columns of any name.
 
-    Rows with the same id and text, null or not, all count and share a rate and a draw. A text
-    without words adds no tokens, and gets the rate that the domains' priors imply.
+    Rows with the same id, text and source, null or not, all count and share a rate and a draw. A
+    text without words adds no tokens, and gets the rate that the domains' priors imply.
     """
 
     docs: DataFrame
+    key: Column
     rated: DataFrame
     target_tokens: Mapping[str, float]
     expected_tokens: Mapping[str, float]
@@ -51,39 +55,52 @@ class Mixture:
         classifier: DomainClassifier,
         weights: Mapping[str, float],
         token_budget: float | None = None,
+        source_weights: Mapping[str, float] | None = None,
         max_steps: int = MAX_STEPS,
         tolerance: float = TOLERANCE,
     ) -> Self:
-        """Fit rates until each domain is within `tolerance` of the budget from its target.
+        """Fit rates until each total is within `tolerance` of the budget from its target.
 
-        The budget defaults to the corpus's own tokens. A domain without a weight keeps its
-        present share, and a weight for a domain without tokens is ignored. Targets that no rates
-        can reach get the closest fit and a warning.
+        `weights` are for the classifier's domains, and `source_weights` for the values of the
+        column `source`. The budget defaults to the corpus's own tokens. Whatever has no weight
+        keeps its present share, and a weight for something without tokens is ignored. Targets
+        that no rates can reach get the closest fit and a warning.
         """
-        if any(weight < 0 for weight in weights.values()):
+        source_weights = source_weights or {}
+        if any(weight < 0 for weight in (*weights.values(), *source_weights.values())):
             raise ValueError("weights must not be negative")
-        domains = classifier.domains
-        rated = spool(classifier.memberships(docs)).withColumn("rate", F.lit(1.0))
-        expected = present = _expected_tokens(rated, len(domains))
-        budget = sum(present) if token_budget is None else token_budget
-        targets = [budget * share for share in _target_shares(dict(zip(domains, present)), weights)]
+        domains, sources = classifier.domains, [None, *source_weights]
+        group = _source_number(list(source_weights))
+        rated = spool(classifier.memberships(docs, group)).withColumn("rate", F.lit(1.0))
+
+        expected = present = _expected_tokens(rated, len(domains), len(sources))
+        shares = _target_shares(dict(zip(domains, present)), weights)
+        shares += _target_shares(dict(zip(sources, present[len(domains) :])), source_weights)
+        budget = sum(present[: len(domains)]) if token_budget is None else token_budget
+        targets = [budget * share for share in shares]
+        # With each document's gradient divided by its tokens, the largest curvature is 1 for the
+        # domains alone and 2 with the sources. Any step below 2 / curvature converges.
+        domain_step, source_step = (2 / 3, 2 / 3) if source_weights else (1, 0)
+        steps = [domain_step] * len(domains) + [source_step] * len(sources)
 
         def distance(one: Sequence[float], other: Sequence[float]) -> float:
             return max(abs(a - b) for a, b in zip(one, other)) / max(budget, 1)
 
-        for step in range(1, max_steps + 1):
+        for done in range(1, max_steps + 1):
             if distance(expected, targets) <= tolerance:
                 break
-            slopes = [(e - t) / max(m, 1) for e, t, m in zip(expected, targets, present)]
-            rated = rated.withColumn("rate", _projected_step(slopes))
-            if step % _STEPS_PER_SPOOL == 0:
+            slopes = ((e - t) / max(m, 1) for e, t, m in zip(expected, targets, present))
+            moves = [step * slope for step, slope in zip(steps, slopes)]
+            rated = rated.withColumn("rate", _projected_step(moves, len(domains)))
+            if done % _STEPS_PER_SPOOL == 0:
                 rated = spool(rated)
-            before, expected = expected, _expected_tokens(rated, len(domains))
+            before, expected = expected, _expected_tokens(rated, len(domains), len(sources))
             if distance(expected, before) <= tolerance / max_steps:
                 break
         if (miss := distance(expected, targets)) > tolerance:
             log.warning("the mix misses a target by %.2g of all tokens", miss)
-        return cls(docs, rated, dict(zip(domains, targets)), dict(zip(domains, expected)))
+        totals = (dict(zip(domains, tokens)) for tokens in (targets, expected))
+        return cls(docs, text_key(group), rated, *totals)
 
     def plan(self, seed: int = 0) -> DataFrame:
         """For each row: doc_id, n_tokens, its likeliest domain, the posteriors, rate and copies.
@@ -92,7 +109,7 @@ class Mixture:
         """
         names = F.lit(list(self.target_tokens))
         likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-        return skew_join(self.docs.select(text_key().alias("key")), self.rated, "key").select(
+        return skew_join(self.docs.select(self.key.alias("key")), self.rated, "key").select(
             "key.doc_id",
             "n_tokens",
             F.element_at(names, likeliest).alias("domain"),
@@ -104,12 +121,28 @@ class Mixture:
     def sample(self, seed: int = 0) -> DataFrame:
         """The mixed corpus: each row, with all its columns, as often as the plan says."""
         draws = self.rated.select("key", _copies(seed).alias("copies")).where(F.col("copies") > 0)
-        rows = self.docs.select(whole_row(self.docs), text_key().alias("key"))
+        rows = self.docs.select(whole_row(self.docs), self.key.alias("key"))
         each_copy = F.explode(F.sequence(F.lit(1), "copies"))
         return skew_join(rows, draws, "key").select("row", each_copy).select("row.*")
 
 
-def _target_shares(present: Mapping[str, float], weights: Mapping[str, float]) -> list[float]:
+def flattened_source_weights(docs: DataFrame, exponent: float) -> dict[str, float]:
+    """Each source's rows to the power `exponent`, which below 1 keeps a large one from ruling.
+
+    Sources beyond the MAX_FLATTENED_SOURCES largest get no weight, and so keep their joint share.
+    """
+    sizes = docs.groupBy("source").count().dropna().orderBy(F.desc("count"), "source")
+    return {source: rows**exponent for source, rows in sizes.take(MAX_FLATTENED_SOURCES)}
+
+
+def _source_number(weighted: list[str]) -> Column:
+    """The place of a row's source among those with a weight, from 1; 0 for any other."""
+    if not weighted:
+        return F.lit(0)
+    return F.coalesce(F.array_position(F.lit(weighted), F.col("source")).cast("int"), F.lit(0))
+
+
+def _target_shares(present: dict[str | None, float], weights: Mapping[str, float]) -> list[float]:
     total = sum(present.values()) or 1
     steered = {name: weight for name, weight in weights.items() if present.get(name, 0) >= 1}
     per_weight = sum(present[name] for name in steered) / (sum(steered.values()) or 1)
@@ -117,16 +150,24 @@ def _target_shares(present: Mapping[str, float], weights: Mapping[str, float]) -
     return [count / total for count in tokens.values()]
 
 
-def _expected_tokens(rated: DataFrame, domain_count: int) -> list[float]:
+def _expected_tokens(rated: DataFrame, domain_count: int, source_count: int) -> list[float]:
+    """The total of each domain, followed by that of each source."""
     tokens = F.col("rate") * F.col("n_rows") * F.col("n_tokens")
-    totals = rated.agg(*(F.sum(tokens * F.col("posteriors")[i]) for i in range(domain_count)))
-    return [total or 0.0 for total in totals.first()]
+    sums = (F.sum(tokens * F.col("posteriors")[domain]) for domain in range(domain_count))
+    totals = [0.0] * (domain_count + source_count)
+    for source, *by_domain in rated.groupBy("key.group").agg(*sums).collect():
+        for domain, count in enumerate(by_domain):
+            totals[domain] += count
+            totals[domain_count + source] += count
+    return totals
 
 
-def _projected_step(slopes: Sequence[float]) -> Column:
+def _projected_step(moves: Sequence[float], domain_count: int) -> Column:
     # Rounding hides the last digits of the sums, which depend on the order in which tasks end.
-    gradient = sum(F.col("posteriors")[i] * round(slope, 9) for i, slope in enumerate(slopes))
-    return F.greatest(F.col("rate") - gradient, F.lit(0.0))
+    moves = [round(move, 9) for move in moves]
+    by_domains = sum(F.col("posteriors")[domain] * moves[domain] for domain in range(domain_count))
+    by_source = F.lit(moves[domain_count:])[F.col("key.group")]
+    return F.greatest(F.col("rate") - by_domains - by_source, F.lit(0.0))
 
 
 def _copies(seed: int) -> Column:

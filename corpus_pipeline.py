@@ -33,8 +33,8 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return JaccardJoin.of(docs, width=5, threshold=0.8).drop_near_copies()
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents, to give each language its weight in as many tokens."""
+def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Thin out or repeat documents, to give languages their weights and flatten the sources."""
     return fit_mixture(docs).sample()
 
 
@@ -54,7 +54,7 @@ STAGES = [
     ("quality_classifier", keep_good_quality),
     ("exact_dedup", keep_one_exact_copy),
     ("ngram_jaccard_join", keep_one_near_copy),
-    ("domain_mixing", mix_languages),
+    ("domain_mixing", mix_to_weights),
     ("sentencepiece_encoding", encode),
 ]
 

@@ -78,6 +78,21 @@ def test_a_sample_has_the_target_mix_and_unweighted_domains_keep_their_share(cor
     assert realised == pytest.approx(list(mixture.target_tokens.values()), rel=0.1)
 
 
+def test_domains_and_sources_reach_their_weights_together(corpus, classifier):
+    # The hot source has most of the big domain and little of the others.
+    is_hot = F.expr("if(lang = 'big', doc_id % 5 > 0, doc_id % 5 = 0)")
+    docs = corpus.withColumn("source", F.when(is_hot, "hot").when(F.expr("doc_id % 3 > 0"), "cold"))
+    mixture = Mixture.fit(
+        docs, classifier, dict.fromkeys(LETTERS, 1), source_weights={"hot": 1, "cold": 2}
+    )
+    rows = mixture.plan().join(docs, "doc_id").collect()
+    assert expected_tokens(rows) == pytest.approx([31_800 / 3] * 3, rel=1e-3)
+    hot, cold, unnamed = ([row for row in rows if row.source == s] for s in ("hot", "cold", None))
+    assert 2 * expected_tokens(hot).sum() == pytest.approx(expected_tokens(cold).sum(), rel=2e-3)
+    present = sum(row.n_tokens for row in unnamed)
+    assert expected_tokens(unnamed).sum() == pytest.approx(present, rel=2e-3)
+
+
 def test_odd_rows_each_get_a_rate_and_keep_their_columns(odd_documents, classifier):
     mixture = Mixture.fit(odd_documents, classifier, dict.fromkeys(LETTERS, 1), max_steps=3)
     plan = mixture.plan()
