@@ -7,6 +7,7 @@ Such places are known for the two usual patterns. Any other tokenizer is given w
 
 import json
 import os
+import re
 import string
 from collections.abc import Callable
 from itertools import chain
@@ -23,6 +24,8 @@ from commerce_mart.llm.arrays import Words, bounded_runs, lists_of, offsets_of
 
 CACHE_BYTES = 64 << 20
 _BYTES_PER_CALL = 1 << 17
+# Both patterns leave such a word in one piece, and each of its characters is normalised on its own.
+_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]*")
 
 # The settings of tokenizers that lower-case a text, drop its white space and mark word ends.
 _WORD_NORMALISERS = [
@@ -111,11 +114,28 @@ class CachingTokenizer:
         return ids.take(slots)
 
     def _ask(self, words: pa.Array) -> pa.ListArray:
-        texts = words.to_numpy(zero_copy_only=False).tolist()
-        lists = [one.ids for one in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        """A plain word goes straight to the library's model, which is three times as fast."""
+        encode, tokenize = self.library.encode_batch_fast, self.library.model.tokenize
+        spellings = self._plain_spellings()
+
+        def ids_of(word: str) -> list[int]:
+            if spellings and _PLAIN_WORD.fullmatch(word):
+                return [token.id for token in tokenize(word.translate(spellings))]
+            return encode([word], add_special_tokens=False)[0].ids
+
+        lists = list(map(ids_of, words.to_numpy(zero_copy_only=False)))
         offsets = offsets_of(np.fromiter(map(len, lists), np.int64))
         return lists_of(np.fromiter(chain.from_iterable(lists), np.int32), offsets)
 
+    def _plain_spellings(self) -> dict[int, str]:
+        """How each character of a plain word reaches the model; empty if that cannot be told."""
+        if not self.splits_locally or any(map(_PLAIN_WORD.fullmatch, self.added_tokens)):
+            return {}
+        normalise = self.library.normalizer.normalize_str if self.library.normalizer else str
+        split = self.library.pre_tokenizer.pre_tokenize_str
+        plain = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        return {ord(c): "".join(part for part, _ in split(normalise(c))) for c in plain}
+
 
 def _splits_locally(settings: dict) -> bool:
     """Whether the tokenizer is of a kind whose splits depend on no text before them."""

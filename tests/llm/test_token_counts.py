@@ -45,6 +45,14 @@ def test_cached_words_give_the_ids_of_whole_texts(name, cache_bytes, monkeypatch
     assert pa.concat_arrays(batches).to_pylist() == whole_ids(definition_of(name), texts)
 
 
+@pytest.mark.parametrize("name", [BY_BYTES, BY_WORDS])
+def test_every_pair_of_latin_characters_gives_the_librarys_ids(name):
+    latin = [chr(point) for point in range(0x20, 0x100)]
+    texts = [" ".join(first + second for second in latin) for first in latin]
+    encoded = CachingTokenizer(definition_of(name)).encode(pa.array(texts))
+    assert encoded.to_pylist() == whole_ids(definition_of(name), texts)
+
+
 @pytest.mark.parametrize(("chunk", "overlap"), [(1, 1), (23, 7), (60, 40)])
 @pytest.mark.parametrize("name", [BY_BYTES, BY_WORDS])
 def test_spliced_chunks_count_like_whole_texts(name, chunk, overlap):
