@@ -15,7 +15,8 @@ PROMPT_TEMPLATE = (
 MAX_TOKENS = 400
 TEMPERATURE = 0.1
 
-# The shape and fields of the object among the model's words.
+# Where a response holds the model's words, and the shape and fields of the object among them.
+REPLY_PATH = "$.content[0].text"
 FLAT_OBJECT = r"\{[^{}]*\}"
 ANSWER_FIELDS = "sentiment string, score double, topics array<string>"
 
@@ -38,19 +39,19 @@ def request_body(prompt_text: Column) -> Column:
     )
 
 
-def valid_response(body: Column) -> Column:
-    """A response body if it is a valid JSON object, in which keys may repeat; else null."""
-    parsed = F.from_json(_single_value(body), "_corrupt_record string, id string", _STRICT_JSON)
-    return F.when(parsed.isNotNull() & parsed["_corrupt_record"].isNull(), body)
+def parse_response(body: Column) -> Column:
+    """A response body as a variant; null if it is not valid JSON.
+
+    A variant cannot hold repeated keys, which JSON allows. Of such a body only the first text and
+    the token counts are kept.
+    """
+    return F.coalesce(F.try_parse_json(_single_value(body)), F.try_parse_json(_essentials(body)))
 
 
-def reply_text(response: Column) -> Column:
-    """The string at content[0].text of a `valid_response`; null if there is anything else."""
-    # A variant tells a string from a number but refuses repeated keys, so only the text is one.
-    content = F.from_json(response, "content string")["content"]
-    value = F.from_json(F.get_json_object(content, "$[0]"), "text variant")["text"]
-    is_there = F.get_json_object(response, "$.content[0].text").isNotNull()
-    return F.when(is_there & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+def reply_text(document: Column) -> Column:
+    """The string at REPLY_PATH of a parsed response; null if there is anything else."""
+    value = F.try_variant_get(document, REPLY_PATH, "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def extract_object(reply: Column) -> Column:
@@ -68,6 +69,18 @@ def answer_verdict(answer: Column) -> Column:
     return verdict(answer["sentiment"], answer["score"], answer["topics"])
 
 
+def _essentials(body: Column) -> Column:
+    """The first text and the token counts of a valid response, as JSON again; else null."""
+    usage = "usage struct<input_tokens: bigint, output_tokens: bigint>"
+    outline = "content string, _corrupt_record string"
+    fields = F.from_json(_single_value(body), outline, _STRICT_JSON)
+    first = F.from_json(F.get_json_object(fields["content"], "$[0]"), "text variant")
+    # Those steps alone would also look inside a string that holds JSON.
+    content = F.when(F.get_json_object(body, REPLY_PATH).isNotNull(), F.array(first))
+    kept = F.struct(content.alias("content"), F.from_json(body, usage)["usage"].alias("usage"))
+    return F.when(fields.isNotNull() & fields["_corrupt_record"].isNull(), F.to_json(kept))
+
+
 def _single_value(text: Column) -> Column:
     """The text if it is exactly one JSON value, else null.
 

@@ -65,6 +65,7 @@ class BatchModel:
 
     def _send(self, prompts: DataFrame) -> None:
         spark, count = prompts.sparkSession, prompts.count()
+        earlier_failures = self._failures(spark) if exists(spark, self.log_path) else 0
         # The time goes into waiting, so the number of tasks must not follow the number of bytes.
         tasks = self.tasks or spark.sparkContext.defaultParallelism
         call_all = partial(_call_all, backend=self.backend, threads=self.calls_per_task)
@@ -72,12 +73,15 @@ class BatchModel:
             calls = due.repartition(tasks, "prompt_sha256").mapInArrow(call_all, CALL_LOG)
             calls.write.mode("append").parquet(self.log_path)
 
-        if failed := prompts.join(self._replies(spark), "prompt_sha256", "left_anti").count():
+        if failed := self._failures(spark) - earlier_failures:
             report = f"{failed} of {count} model calls failed; their errors are in {self.log_path}"
             if self.stop_on_outage and failed == count:
                 raise ModelOutage(report)
             log.warning(report)
 
+    def _failures(self, spark: SparkSession) -> int:
+        return spark.read.schema(CALL_LOG).parquet(self.log_path).where(present("error")).count()
+
     def _replies(self, spark: SparkSession) -> DataFrame:
         calls = spark.read.schema(CALL_LOG).parquet(self.log_path).where(present("reply"))
         return calls.groupBy("prompt_sha256").agg(F.min("reply").alias("reply"))

@@ -145,9 +145,9 @@ def read_replies(rows: DataFrame) -> DataFrame:
 
 
 def unwrap_responses(responses: DataFrame) -> DataFrame:
-    """Add the valid body as `document` and the model's words as `reply`; null after a failure."""
+    """Add the parsed `document` and the model's words as `reply`; null after a failure."""
     body = F.when(F.col("http_status") == 200, F.col("body"))
-    parsed = responses.withColumn("document", model_io.valid_response(body))
+    parsed = responses.withColumn("document", model_io.parse_response(body))
     return parsed.withColumn("reply", model_io.reply_text(F.col("document")))
 
 
