@@ -4,7 +4,8 @@ Reading plans partitions of about `partitionBytes`. Small files share one, and a
 at the record offsets in its `.offsets` companion, if it has one. Filters on the header columns are
 decided from each record's headers, before its block is touched: an unwanted block is skipped, and
 so are all blocks if the schema asks for neither http_headers nor payload. A damaged file is an
-error, never a shorter table.
+error, never a shorter table. Read through `warc.read_warc`, which keeps Spark from applying one
+query's pushed filters to the next.
 
 Writing gives each task one gzipped file, which stays hidden until the whole job has succeeded.
 """

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import random
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -117,7 +118,8 @@ def test_equal_payloads_from_1000_bytes_are_revisited(spark, tmp_path):
 def test_pushed_filters_give_the_rows_that_spark_would(spark, crawl_dir, condition):
     folder, records = crawl_dir
     found = read_warc(spark, folder, where=condition)
-    assert "PushedFilters: []" not in plan_of(found, "formatted")
+    left_to_spark = "".join(re.findall(r" Filter .*", plan_of(found)))
+    assert left_to_spark and not re.search("record_type|target_uri|content_length", left_to_spark)
     expected = records.withColumn("content_length", F.length("payload")).where(condition)
     assert rows_of(found, *records.columns) == rows_of(expected, *records.columns) != []
 
