@@ -147,5 +147,5 @@ def fit_mixture(
 ) -> Mixture:
     """The mixture of a corpus whose `domain` column, where it is filled, teaches the classifier."""
     classifier = DomainClassifier.fit(docs, F.col(domain))
-    source_weights = {} if domain == "source" else flattened_source_weights(docs, source_exponent)
-    return Mixture.fit(docs, classifier, weights, source_weights=source_weights)
+    flattened = None if domain == "source" else flattened_source_weights(docs, source_exponent)
+    return Mixture.fit(docs, classifier, weights, source_weights=flattened)

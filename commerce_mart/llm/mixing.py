@@ -9,14 +9,14 @@ where m_d is what the domain has at rate 1. Sources can be weighted in the same
 more domain, to which its documents belong for certain.
 
 Projected gradient descent starts from rate 1, so documents move no further than the targets
-require. Every step is one aggregation over all documents, of which only a total per domain and
-weighted source is collected. No Python runs on executors.
+require. Every step is one aggregation over all documents. The sources' totals stay in a table, so
+there may be any number of them; only a total per domain is collected. No Python runs on executors.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Self
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ from commerce_mart.workspace import spool
 
 MAX_STEPS = 100
 TOLERANCE = 1e-4
-MAX_FLATTENED_SOURCES = 1_000
 _STEPS_PER_SPOOL = 10
+_SHORTEST_STEP, _LONGEST_STEP = 0.5, 10.0
 
 log = logging.getLogger(__name__)
 
@@ -55,52 +55,49 @@ class Mixture:
         classifier: DomainClassifier,
         weights: Mapping[str, float],
         token_budget: float | None = None,
-        source_weights: Mapping[str, float] | None = None,
+        source_weights: DataFrame | None = None,
         max_steps: int = MAX_STEPS,
         tolerance: float = TOLERANCE,
     ) -> Self:
-        """Fit rates until each total is within `tolerance` of the budget from its target.
+        """Fit rates until no domain, nor all sources together, miss by `tolerance` of the budget.
 
-        `weights` are for the classifier's domains, and `source_weights` for the values of the
-        column `source`. The budget defaults to the corpus's own tokens. Whatever has no weight
-        keeps its present share, and a weight for something without tokens is ignored. Targets
-        that no rates can reach get the closest fit and a warning.
+        `weights` are for the classifier's domains. `source_weights` has the columns source and
+        weight, for the documents' column `source`; weights of one source add up. The budget
+        defaults to the corpus's own tokens. Whatever has no weight keeps its present share, and a
+        weight for something without tokens is ignored. Targets that no rates can reach get the
+        closest fit and a warning.
         """
-        source_weights = source_weights or {}
-        if any(weight < 0 for weight in (*weights.values(), *source_weights.values())):
+        if any(weight < 0 for weight in weights.values()):
             raise ValueError("weights must not be negative")
-        domains, sources = classifier.domains, [None, *source_weights]
-        group = _source_number(list(source_weights))
-        rated = spool(classifier.memberships(docs, group)).withColumn("rate", F.lit(1.0))
-
-        expected = present = _expected_tokens(rated, len(domains), len(sources))
-        shares = _target_shares(dict(zip(domains, present)), weights)
-        shares += _target_shares(dict(zip(sources, present[len(domains) :])), source_weights)
-        budget = sum(present[: len(domains)]) if token_budget is None else token_budget
-        targets = [budget * share for share in shares]
-        # With each document's gradient divided by its tokens, the largest curvature is 1 for the
-        # domains alone and 2 with the sources. Any step below 2 / curvature converges.
-        domain_step, source_step = (2 / 3, 2 / 3) if source_weights else (1, 0)
-        steps = [domain_step] * len(domains) + [source_step] * len(sources)
-
-        def distance(one: Sequence[float], other: Sequence[float]) -> float:
-            return max(abs(a - b) for a, b in zip(one, other)) / max(budget, 1)
-
-        for done in range(1, max_steps + 1):
-            if distance(expected, targets) <= tolerance:
+        domains = classifier.domains
+        group = F.lit(0) if source_weights is None else _source_hash()
+        members = spool(classifier.memberships(docs, group))
+        descent = _Descent.start(members, len(domains), source_weights, token_budget)
+
+        reached = descent.totals()
+        present = reached.domains
+        budget = sum(present) if token_budget is None else token_budget
+        targets = [budget * share for share in _target_shares(dict(zip(domains, present)), weights)]
+        goal, allowed = _Totals(targets), tolerance * max(budget, 1)
+        # With each document's gradient divided by its tokens, the curvature is at most 1 for the
+        # domains alone. Sources make it anything from 0 to 2, so there the step has to adapt.
+        has_sources = source_weights is not None
+        step = 2 / 3 if has_sources else 1.0
+        for _ in range(max_steps):
+            if reached.distance(goal) <= allowed:
                 break
-            slopes = ((e - t) / max(m, 1) for e, t, m in zip(expected, targets, present))
-            moves = [step * slope for step, slope in zip(steps, slopes)]
-            rated = rated.withColumn("rate", _projected_step(moves, len(domains)))
-            if done % _STEPS_PER_SPOOL == 0:
-                rated = spool(rated)
-            before, expected = expected, _expected_tokens(rated, len(domains), len(sources))
-            if distance(expected, before) <= tolerance / max_steps:
+            slopes = [(e - t) / max(m, 1) for e, t, m in zip(reached.domains, targets, present)]
+            descent = descent.step([step * slope for slope in slopes], step if has_sources else 0)
+            before, reached = reached, descent.totals()
+            if reached.distance(before) <= allowed / max_steps:
                 break
-        if (miss := distance(expected, targets)) > tolerance:
-            log.warning("the mix misses a target by %.2g of all tokens", miss)
-        totals = (dict(zip(domains, tokens)) for tokens in (targets, expected))
-        return cls(docs, text_key(group), rated, *totals)
+            if has_sources:
+                step *= reached.best_stretch(before, slopes, present)
+                step = min(max(step, _SHORTEST_STEP), _LONGEST_STEP)
+        if (miss := reached.distance(goal)) > allowed:
+            log.warning("the mix misses its targets by %.3g of %.3g tokens", miss, budget)
+        totals = (dict(zip(domains, tokens)) for tokens in (targets, reached.domains))
+        return cls(docs, text_key(group), descent.rated(), *totals)
 
     def plan(self, seed: int = 0) -> DataFrame:
         """For each row: doc_id, n_tokens, its likeliest domain, the posteriors, rate and copies.
@@ -126,20 +123,131 @@ class Mixture:
         return skew_join(rows, draws, "key").select("row", each_copy).select("row.*")
 
 
-def flattened_source_weights(docs: DataFrame, exponent: float) -> dict[str, float]:
+def flattened_source_weights(docs: DataFrame, exponent: float) -> DataFrame:
     """Each source's rows to the power `exponent`, which below 1 keeps a large one from ruling.
 
-    Sources beyond the MAX_FLATTENED_SOURCES largest get no weight, and so keep their joint share.
+    The rows without a source get no weight, and so keep their share.
     """
-    sizes = docs.groupBy("source").count().dropna().orderBy(F.desc("count"), "source")
-    return {source: rows**exponent for source, rows in sizes.take(MAX_FLATTENED_SOURCES)}
+    sizes = docs.groupBy("source").count().dropna()
+    return sizes.select("source", F.pow("count", F.lit(exponent)).alias("weight"))
 
 
-def _source_number(weighted: list[str]) -> Column:
-    """The place of a row's source among those with a weight, from 1; 0 for any other."""
-    if not weighted:
-        return F.lit(0)
-    return F.coalesce(F.array_position(F.lit(weighted), F.col("source")).cast("int"), F.lit(0))
+class _Totals(NamedTuple):
+    """The tokens that each domain expects, and three sums over all sources."""
+
+    domains: Sequence[float]
+    miss: float = 0.0  # of the distance from the target
+    pull: float = 0.0  # of the tokens that the last step took, times the slope before it
+    bend: float = 0.0  # of those tokens squared, over the present ones
+
+    def distance(self, other: Self) -> float:
+        pairs = zip([*self.domains, self.miss], [*other.domains, other.miss])
+        return max(abs(a - b) for a, b in pairs)
+
+    def best_stretch(
+        self, before: Self, slopes: Sequence[float], present: Sequence[float]
+    ) -> float:
+        """The multiple of the last step that had the least loss (Barzilai and Borwein, 1988)."""
+        taken = [then - now for then, now in zip(before.domains, self.domains)]
+        pull = self.pull + sum(tokens * slope for tokens, slope in zip(taken, slopes))
+        bend = self.bend + sum(tokens**2 / max(m, 1) for tokens, m in zip(taken, present))
+        return pull / bend
+
+
+@dataclass(frozen=True)
+class _Descent:
+    """The rates after some steps: as they were last stored, and then moved source by source.
+
+    A document's posteriors add up to 1, so one move per source and domain holds a whole step.
+    """
+
+    members: DataFrame  # the memberships, with their source's `group` and the stored `rate`
+    sources: DataFrame  # group, `moves` since; present, target, earlier, expected, by_domain tokens
+    domain_count: int
+    unstored_steps: int = 0
+
+    @classmethod
+    def start(
+        cls, members: DataFrame, domain_count: int, weights: DataFrame | None, budget: float | None
+    ) -> Self:
+        members = members.withColumns({"group": F.col("key.group"), "rate": F.lit(1.0)})
+        sources = _with_targets(_tokens_by_source(members, domain_count), weights, budget)
+        unmoved = sources.withColumns({"moves": _no_moves(), "earlier": F.col("expected")})
+        return cls(members, unmoved, domain_count)
+
+    def rated(self) -> DataFrame:
+        def projected_step(rate: Column, move: Column) -> Column:
+            shares = (F.col("posteriors")[d] * move[d] for d in range(self.domain_count))
+            return F.greatest(rate - sum(shares), F.lit(0.0))
+
+        rows = skew_join(self.members, self.sources.select("group", "moves"), "group")
+        return rows.withColumn("rate", F.aggregate("moves", "rate", projected_step)).drop("moves")
+
+    def totals(self) -> _Totals:
+        taken = F.col("earlier") - F.col("expected")
+        terms = (
+            *(F.col("by_domain")[domain] for domain in range(self.domain_count)),
+            F.abs(F.col("expected") - F.col("target")),
+            taken * _relative(F.col("earlier") - F.col("target")),
+            taken * _relative(taken),
+        )
+        sums = self.sources.agg(*map(F.sum, terms)).first()
+        *domains, miss, pull, bend = (total or 0.0 for total in sums)
+        return _Totals(domains, miss, pull, bend)
+
+    def step(self, domain_moves: Sequence[float], source_step: float) -> Self:
+        start = self._stored() if self.unstored_steps == _STEPS_PER_SPOOL else self
+        slope = _relative(F.col("expected") - F.col("target"))
+        # Rounding hides the last digits of the sums, which depend on the order in which tasks end.
+        move = F.transform(F.lit(domain_moves), lambda by: F.round(by + source_step * slope, 9))
+        moves = F.array_append("moves", move).alias("moves")
+        earlier = F.col("expected").alias("earlier")
+        sources = start.sources.select("group", "present", "target", earlier, moves)
+        moved = replace(start, sources=sources, unstored_steps=start.unstored_steps + 1)
+        tokens = _tokens_by_source(moved.rated(), self.domain_count)
+        return replace(moved, sources=spool(tokens.join(sources, "group")))
+
+    def _stored(self) -> Self:
+        sources = self.sources.withColumn("moves", _no_moves())
+        return type(self)(spool(self.rated()), sources, self.domain_count)
+
+
+def _source_hash() -> Column:
+    return F.xxhash64(F.col("source").cast("string"))
+
+
+def _relative(tokens: Column) -> Column:
+    return tokens / F.greatest("present", F.lit(1.0))
+
+
+def _no_moves() -> Column:
+    return F.array().cast("array<array<double>>")
+
+
+def _tokens_by_source(rated: DataFrame, domain_count: int) -> DataFrame:
+    tokens = F.col("rate") * F.col("n_rows") * F.col("n_tokens")
+    by_domain = F.array(*(F.sum(tokens * F.col("posteriors")[d]) for d in range(domain_count)))
+    return rated.groupBy("group").agg(F.sum(tokens).alias("expected"), by_domain.alias("by_domain"))
+
+
+def _with_targets(sources: DataFrame, weights: DataFrame | None, budget: float | None) -> DataFrame:
+    """Add each source's `present` and `target` tokens, by the rule of `_target_shares`."""
+    if weights is None:
+        sources = sources.withColumn("weight", F.lit(None).cast("double"))
+    else:
+        added = weights.groupBy(_source_hash().alias("group")).agg(F.sum("weight").alias("weight"))
+        sources = sources.join(added, "group", "left")
+    sources, present = spool(sources), F.col("expected")
+    weight = F.when(present > 0, F.col("weight").cast("double"))
+    steered_tokens = F.sum(F.when(weight.isNotNull(), present))
+    total, per_weight, least = sources.agg(
+        F.sum(present), F.try_divide(steered_tokens, F.sum(weight)), F.min("weight")
+    ).first()
+    if (least or 0) < 0:
+        raise ValueError("weights must not be negative")
+    scale = 1 if budget is None else budget / (total or 1)
+    target = F.coalesce(weight * (per_weight or 0), present) * scale
+    return sources.withColumns({"present": present, "target": target})
 
 
 def _target_shares(present: dict[str | None, float], weights: Mapping[str, float]) -> list[float]:
@@ -150,25 +258,5 @@ def _target_shares(present: dict[str | None, float], weights: Mapping[str, float
     return [count / total for count in tokens.values()]
 
 
-def _expected_tokens(rated: DataFrame, domain_count: int, source_count: int) -> list[float]:
-    """The total of each domain, followed by that of each source."""
-    tokens = F.col("rate") * F.col("n_rows") * F.col("n_tokens")
-    sums = (F.sum(tokens * F.col("posteriors")[domain]) for domain in range(domain_count))
-    totals = [0.0] * (domain_count + source_count)
-    for source, *by_domain in rated.groupBy("key.group").agg(*sums).collect():
-        for domain, count in enumerate(by_domain):
-            totals[domain] += count
-            totals[domain_count + source] += count
-    return totals
-
-
-def _projected_step(moves: Sequence[float], domain_count: int) -> Column:
-    # Rounding hides the last digits of the sums, which depend on the order in which tasks end.
-    moves = [round(move, 9) for move in moves]
-    by_domains = sum(F.col("posteriors")[domain] * moves[domain] for domain in range(domain_count))
-    by_source = F.lit(moves[domain_count:])[F.col("key.group")]
-    return F.greatest(F.col("rate") - by_domains - by_source, F.lit(0.0))
-
-
 def _copies(seed: int) -> Column:
     return F.floor(F.col("rate") + uniform_hash("key", F.lit(seed)))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from commerce_mart.llm import domains, jobs
 from commerce_mart.llm.domains import DomainClassifier
-from commerce_mart.llm.mixing import Mixture
+from commerce_mart.llm.mixing import Mixture, flattened_source_weights
 from commerce_mart.llm.tables import read_documents
+from commerce_mart.operators.frames import literal_rows
 from tests.llm.support import documents, odd_rows, prose, words_in
 from tests.support import plan_of, rows_of
 
@@ -31,6 +32,10 @@ def classifier(corpus):
     return DomainClassifier.fit(corpus.where("doc_id % 2 = 0"), F.col("lang"))
 
 
+def source_weights(spark, **weights):
+    return literal_rows(spark, weights.items(), "source string, weight double")
+
+
 def expected_tokens(plan) -> np.ndarray:
     return sum(row.rate * row.n_tokens * np.array(row.posteriors) for row in plan)
 
@@ -78,12 +83,13 @@ def test_a_sample_has_the_target_mix_and_unweighted_domains_keep_their_share(cor
     assert realised == pytest.approx(list(mixture.target_tokens.values()), rel=0.1)
 
 
-def test_domains_and_sources_reach_their_weights_together(corpus, classifier):
+def test_domains_and_sources_reach_their_weights_together(spark, corpus, classifier):
     # The hot source has most of the big domain and little of the others.
     is_hot = F.expr("if(lang = 'big', doc_id % 5 > 0, doc_id % 5 = 0)")
     docs = corpus.withColumn("source", F.when(is_hot, "hot").when(F.expr("doc_id % 3 > 0"), "cold"))
+    weights = source_weights(spark, hot=1, cold=2, absent=9)
     mixture = Mixture.fit(
-        docs, classifier, dict.fromkeys(LETTERS, 1), source_weights={"hot": 1, "cold": 2}
+        docs, classifier, dict.fromkeys(LETTERS, 1), source_weights=weights, max_steps=12
     )
     rows = mixture.plan().join(docs, "doc_id").collect()
     assert expected_tokens(rows) == pytest.approx([31_800 / 3] * 3, rel=1e-3)
@@ -93,6 +99,22 @@ def test_domains_and_sources_reach_their_weights_together(corpus, classifier):
     assert expected_tokens(unnamed).sum() == pytest.approx(present, rel=2e-3)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_each_of_thousands_of_sources_gets_its_own_weight(spark):
+    dice, sizes = random.Random(1), {"hot": 2_500, **{f"site {n}": 1 + n % 3 for n in range(2_500)}}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    texts = (prose(dice, dice.randint(1, 9), "ab") for _ in sources)
+    docs = documents(spark, ((n, text, None, sources[n]) for n, text in enumerate(texts)))
+    one_domain = DomainClassifier.fit(docs, F.col("lang"))
+    mixture = Mixture.fit(docs, one_domain, {}, 50_000, flattened_source_weights(docs, 0.5))
+    reached = Counter()
+    for row in mixture.plan().collect():
+        reached[sources[row.doc_id]] += row.rate * row.n_tokens
+    per_weight = 50_000 / sum(size**0.5 for size in sizes.values())
+    targets = {source: per_weight * size**0.5 for source, size in sizes.items()}
+    assert dict(reached) == pytest.approx(targets, rel=2e-3)
+
+
 def test_odd_rows_each_get_a_rate_and_keep_their_columns(odd_documents, classifier):
     mixture = Mixture.fit(odd_documents, classifier, dict.fromkeys(LETTERS, 1), max_steps=3)
     plan = mixture.plan()
@@ -108,9 +130,12 @@ def test_without_labels_or_rows_nothing_changes(odd_documents, no_documents):
     assert jobs.fit_mixture(no_documents).plan().count() == 0
 
 
-def test_too_many_domains_and_negative_weights_are_refused(corpus, classifier, monkeypatch):
+def test_too_many_domains_and_negative_weights_are_refused(spark, corpus, classifier, monkeypatch):
     with pytest.raises(ValueError, match="negative"):
         Mixture.fit(corpus, classifier, {"big": -1})
+    with pytest.raises(ValueError, match="negative"):
+        docs = corpus.withColumn("source", F.col("lang"))
+        Mixture.fit(docs, classifier, {}, source_weights=source_weights(spark, big=-1))
     monkeypatch.setattr(domains, "MAX_DOMAINS", 2)
     with pytest.raises(ValueError, match="domains"):
         DomainClassifier.fit(corpus, F.col("lang"))
