@@ -8,6 +8,9 @@ from commerce_mart.operators.frames import on_all_cores
 
 WINDOW_WORDS = 5
 
+# A word from its first character that is no small letter. Every sign that is counted lies in such
+# a tail, so the patterns below need to search only these, a small part of ordinary prose.
+_MARKED_TAIL = r"[^ \p{Ll}][^ ]*+"
 _SYMBOLS = r"[#*$%&|<>]+"
 _SENTENCE_END = r"[.!?。](?![^ ])"
 # Anything but letters, digits and the punctuation of prose, with the rest of its word.
@@ -29,29 +32,31 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         on_all_cores(docs.select("doc_id", whole_text().alias("text")))
         .select("doc_id", words_of(F.col("text")).alias("words"), lines.alias("lines"))
         .withColumn("spaced", F.array_join("words", " "))
+        .withColumn("marked", _matches(F.col("spaced"), _MARKED_TAIL, " "))
         .withColumn("windows", _windows(F.col("spaced")))
         .withColumn("ordered", _ordered_if_repeating(F.col("windows")))
         .withColumn("repeats", _repeating_places(F.col("ordered")))
     )
-    spaced, word_count = F.col("spaced"), F.size("words")
+    marked, word_count = F.col("marked"), F.size("words")
+    word_chars = F.length("spaced") - F.greatest(word_count - 1, F.lit(0))
     counts = {
         "n_words": word_count,
-        "word_chars": F.length(spaced) - F.greatest(word_count - 1, F.lit(0)),
-        "n_symbols": _characters_in(spaced, _SYMBOLS),
+        "word_chars": word_chars,
+        "n_symbols": F.length(_matches(marked, _SYMBOLS)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _covered_words(F.col("repeats")),
         "n_lines": F.size("lines"),
         "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_odd_words": F.regexp_count(spaced, F.lit(_ODD_WORD)),
-        "n_letters": F.length(F.regexp_replace(spaced, r"[^\p{L}\p{M}]+", "")),
-        "n_capitals": _characters_in(spaced, r"\p{Lu}+"),
-        "n_sentences": F.regexp_count(spaced, F.lit(_SENTENCE_END)),
+        "n_odd_words": F.regexp_count(marked, F.lit(_ODD_WORD)),
+        "n_letters": word_chars - F.length(_matches(marked, r"[^ \p{L}\p{M}]+")),
+        "n_capitals": F.length(_matches(marked, r"\p{Lu}+")),
+        "n_sentences": F.regexp_count(marked, F.lit(_SENTENCE_END)),
     }
     return parts.select("doc_id", *(n.cast("bigint").alias(name) for name, n in counts.items()))
 
 
-def _characters_in(text: Column, pattern: str) -> Column:
-    return F.length(F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), ""))
+def _matches(text: Column, pattern: str, separator: str = "") -> Column:
+    return F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), separator)
 
 
 def _windows(spaced: Column) -> Column:

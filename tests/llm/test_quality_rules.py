@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from unicodedata import category
 
 import pytest
 
@@ -8,7 +9,7 @@ from commerce_mart.llm import jobs, sql
 from commerce_mart.llm.quality_rules import RULES, LabelModel, Rule, judge_by_rules
 from commerce_mart.llm.tables import read_labels
 from commerce_mart.llm.text_statistics import text_statistics
-from tests.llm.support import assert_matches_sql, documents, junk, prose
+from tests.llm.support import assert_matches_sql, awkward_texts, documents, junk, prose, words_in
 from tests.support import plan_of, rows_of
 
 BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
@@ -41,10 +42,31 @@ def test_repeated_windows_equal_a_brute_force_count(spark):
     assert dict(rows_of(statistics, "doc_id", "n_repeat_words")) == expected
 
 
+def test_the_counts_of_signs_equal_a_count_by_hand(spark):
+    def is_odd(sign):
+        return not category(sign).startswith(("L", "M", "N", "Pd", "Pi", "Pf"))
+
+    def by_hand(words):
+        signs = "".join(words)
+        return (
+            sum(sign in "#*$%&|<>" for sign in signs),
+            sum(category(sign)[0] in "LM" for sign in signs),
+            sum(category(sign) == "Lu" for sign in signs),
+            sum(word[-1] in ".!?。" for word in words),
+            sum(any(map(is_odd, set(word) - set(".,;:!?'\"()"))) for word in words),
+        )
+
+    texts = [*awkward_texts(400, 60), "aB#c. x«y»-z 中。 e.g.x iPhone7?"]
+    names = "n_symbols n_letters n_capitals n_sentences n_odd_words".split()
+    counted = text_statistics(documents(spark, enumerate(texts))).orderBy("doc_id").select(names)
+    assert counted.collect() == [by_hand(words_in(text)) for text in texts]
+
+
 def test_each_text_is_split_once_and_without_python(odd_documents):
     plan = plan_of(text_statistics(odd_documents))
     assert not re.search("Python|Arrow|Pandas", plan)
     assert plan.count("regexp_extract_all(text") == plan.count("arrays_zip") == 1
+    assert plan.count("{Ll}") == 1
 
 
 def test_planted_accuracies_are_estimated_without_labels():
