@@ -115,6 +115,17 @@ def test_each_of_thousands_of_sources_gets_its_own_weight(spark):
     assert dict(reached) == pytest.approx(targets, rel=2e-3)
 
 
+def test_targets_that_contradict_each_other_meet_halfway_with_a_warning(spark, caplog):
+    dice, names = random.Random(0), ["big", "mid"] * 50
+    rows = ((n, prose(dice, 60, LETTERS[name]), name, name) for n, name in enumerate(names))
+    docs = documents(spark, rows)
+    classifier = DomainClassifier.fit(docs, F.col("lang"))
+    even = source_weights(spark, big=1, mid=1)
+    mixture = Mixture.fit(docs, classifier, {"big": 3, "mid": 1}, source_weights=even)
+    assert mixture.expected_tokens == pytest.approx({"big": 3_750, "mid": 2_250})
+    assert "misses its targets" in caplog.text
+
+
 def test_odd_rows_each_get_a_rate_and_keep_their_columns(odd_documents, classifier):
     mixture = Mixture.fit(odd_documents, classifier, dict.fromkeys(LETTERS, 1), max_steps=3)
     plan = mixture.plan()
