Stop stream state stores from reserving disk they do not use

Symptom: stream_delivery_review_match took more than 0.3 GB of disk for 5,813 input rows and was stopped at that limit, before its shuffle could be measured at size.
Evidence: With 12 partitions it opens 72 RocksDB stores, and each reserved 4 MB for a manifest of 116 bytes.
Fix: Streams turn RocksDB's preallocation off, unless the session sets it. Plans and stored state are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1111 -> 940 s, shuffle 1.79 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.54 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8609 -> 2919 s, shuffle 17.62 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 3.21 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1067 -> 919 s, shuffle 1.79 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.54 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,6 +22,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each partition has several stores, and each would reserve 4 MB of disk even while empty.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 

@@ -157,6 +157,15 @@ def test_the_reviews_of_one_hot_order_are_matched_by_several_tasks(spark, tmp_pa
     assert max(count for _, count in per_task.collect()) < 200
 
 
+def test_state_stores_reserve_no_disk_beyond_what_they_hold(spark, odd_dir):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf()))
+    earlier = set(local.iterdir())
+    streams.stream_delivery_review_match(spark, odd_dir)
+    stores = set(local.iterdir()) - earlier
+    manifests = [path.stat() for store in stores for path in store.rglob("MANIFEST-*")]
+    assert manifests and all(512 * file.st_blocks - file.st_size < 1 << 20 for file in manifests)
+
+
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
     payment = [{"order_id": "a", "payment_value": "0.10"}]
     add_file(tmp_path, "raw_order_payments", payment, part=0)
