@@ -43,8 +43,9 @@ def delivery_review_pairs(orders: DataFrame, reviews: DataFrame, within_days: in
     """Each different delivery with each different review answered up to `within_days` after it.
 
     Either side may arrive first. The join is on the order and on a period of the calendar, so rows
-    are compared only with what is close in time. Reviews are also dealt out over REVIEW_SALTS, and
-    each delivery waits under all of them, since Spark cannot split a hot key of a stateful join.
+    are compared only with what is close in time. Reviews are also dealt out over REVIEW_SALTS,
+    since Spark cannot split a hot key of a stateful join. A delivery waits without a salt and is
+    copied to each one that its order's reviews come to use, which for most orders is just one.
     """
 
     def period(time: str, days_later: int = 0) -> Column:
@@ -57,13 +58,18 @@ def delivery_review_pairs(orders: DataFrame, reviews: DataFrame, within_days: in
     answers = reviews.where(present("order_id", ANSWERED)).select(
         "order_id", "review_id", "review_score", F.col(ANSWERED).alias("answered_at")
     )
-    answers = drop_nearby_repeats(answers).dropDuplicates()
     salt = F.pmod(F.xxhash64(*answers.columns), REVIEW_SALTS).cast("int")
     places = {"period": period("answered_at"), "salt": salt}
+    # A hash is enough to find the salts: a collision only makes a copy that meets no review.
+    order_period = F.xxhash64("order_id", "period")
+    used_salts = answers.withColumns(places).select(order_period.alias("order_period"), "salt")
+    used_salts = drop_nearby_repeats(used_salts).dropDuplicates()
+    answers = drop_nearby_repeats(answers).dropDuplicates()
     gap = seconds_between("delivered_at", "answered_at")
     return (
         deliveries.withColumn("period", F.explode(periods))
-        .withColumn("salt", F.explode(F.lit(list(range(REVIEW_SALTS)))))
+        .join(used_salts, order_period == F.col("order_period"))
+        .drop("order_period")
         .join(answers.withColumns(places), ["order_id", *places])
         .where(gap.between(0, within_days * _SECONDS_PER_DAY))
         .withColumn("hours_to_review", hours_between("delivered_at", "answered_at"))

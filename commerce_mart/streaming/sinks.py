@@ -15,15 +15,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from commerce_mart.sinks.batches import KeyedTable
 from commerce_mart.workspace import short_lived_spools
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # State has no watermark to bound it, so it is kept off the heap unless the session says otherwise.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each partition has several stores, and each would reserve 4 MB of disk even while empty.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # A join opens one store per partition instead of four. Only RocksDB can do that.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -65,7 +68,8 @@ def process_batches(
 def _run(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> None:
     """A query copies the session's settings as it starts, so ours are needed only until then."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    on_rocksdb = spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB
+    unset = [name for name in STATE_SETTINGS if on_rocksdb and spark.conf.get(name, None) is None]
     try:
         for name in unset:
             spark.conf.set(name, STATE_SETTINGS[name])

@@ -17,6 +17,7 @@ from commerce_mart.schemas import INPUT_TABLES, RAW_TABLES
 from commerce_mart.sinks import batches, lookup
 from commerce_mart.sources.tables import read_snapshot, stream_input
 from commerce_mart.streaming.archives import ArchiveLoader
+from commerce_mart.streaming.orders import delivery_review_pairs
 from commerce_mart.streaming.reviews import SellerAlerts
 from commerce_mart.streaming.sinks import process_batches
 from commerce_mart.workspace import spool
@@ -157,6 +158,65 @@ def test_the_reviews_of_one_hot_order_are_matched_by_several_tasks(spark, tmp_pa
     assert max(count for _, count in per_task.collect()) < 200
 
 
+def delivery(order_id, time) -> dict:
+    return {"order_id": order_id, "order_delivered_customer_date": time}
+
+
+def review(order_id, review_id, time) -> dict:
+    return {"order_id": order_id, "review_id": review_id, "review_answer_timestamp": time}
+
+
+def test_a_delivery_is_copied_only_to_the_salts_of_its_reviews(spark, tmp_path):
+    names = list(map(str, range(200)))
+    data_dir = write_tables(
+        tmp_path,
+        raw_orders=[delivery(name, "2024-03-04") for name in names],
+        raw_order_reviews=[review(name, name, "2024-03-05") for name in names],
+    )
+    inputs = (stream_input(spark, data_dir, name) for name in ("raw_orders", "raw_order_reviews"))
+    writer = delivery_review_pairs(*inputs, within_days=7).writeStream.format("noop")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    stored = sum(state.numRowsUpdated for state in query.lastProgress.stateOperators)
+    # An order's delivery, review and salt are each remembered and joined, beside the one copy.
+    assert 0 < stored <= 7 * len(names)
+
+
+@pytest.mark.parametrize("first", ["raw_orders", "raw_order_reviews"])
+def test_odd_deliveries_and_reviews_pair_once_whichever_comes_first(spark, tmp_path, first):
+    days = [f"2024-03-{day:02}" for day in range(1, 32)]
+    tables = {
+        "raw_orders": [
+            delivery(name, time) for name in ("a", "", None) for time in (*days, "soon", None)
+        ],
+        "raw_order_reviews": [
+            review(name, review_id, time)
+            for name in ("a", "", None, "undelivered")
+            for review_id in ("r", "", None)
+            for time in (*days, "2024-04-07 00:00:00", "2024-04-07 00:00:00.000001", None)
+        ],
+    }
+    data_dir, folders = tmp_path / "in", (str(tmp_path / "in"), str(tmp_path / "out"))
+    for table in INPUT_TABLES:
+        rows = tables.get(table, [])
+        add_file(data_dir, table, rows * 2 if table == first else rows[::5], part=0)
+    streams.stream_delivery_review_match(spark, *folders)
+    for table, rows in tables.items():
+        add_file(data_dir, table, rows, part=1)
+    pairs = streams.stream_delivery_review_match(spark, *folders)
+    assert_matches_sql(pairs, sql.statement("stream_delivery_review_match"), str(data_dir))
+
+
+def test_streams_are_joined_in_a_state_store_that_the_session_chose(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+    )
+    pairs = streams.stream_delivery_review_match(session, odd_dir)
+    assert_matches_sql(pairs, sql.statement("stream_delivery_review_match"), odd_dir)
+
+
 def test_state_stores_reserve_no_disk_beyond_what_they_hold(spark, odd_dir):
     local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf()))
     earlier = set(local.iterdir())
