@@ -7,11 +7,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commerce_mart.functions.numbers import as_double, ratio
+from commerce_mart.functions.numbers import as_double, ratio, total
 from commerce_mart.mart.dimensions import CATEGORY
 from commerce_mart.mart.orders import order_categories
 from commerce_mart.operators.components import connected_components
-from commerce_mart.operators.cooccurrence import connecting_pairs, repeated_pairs
+from commerce_mart.operators.cooccurrence import basket_sizes, connecting_pairs, repeated_pairs
 from commerce_mart.operators.frames import literal_rows
 from commerce_mart.operators.joins import skew_join
 from commerce_mart.workspace import checkpoint, measured
@@ -23,8 +23,10 @@ def bought_together(items: DataFrame) -> DataFrame:
     """Pairs of products that share at least two orders, with confidence both ways and lift."""
     members = _basket_members(items)
     popularity = measured(members.groupBy("item").count())
-    all_orders = members.agg(F.count_distinct("basket")).scalar()
-    pairs = repeated_pairs(members).toDF("product_a", "product_b", "pair_orders")
+    sizes = checkpoint(basket_sizes(members))
+    # Each order has one first product, so the orders are the members less all further products.
+    all_orders = members.agg(F.count("*")).scalar() - sizes.agg(total(F.col("size") - 1)).scalar()
+    pairs = repeated_pairs(members, sizes=sizes).toDF("product_a", "product_b", "pair_orders")
     for side in "ab":
         product = f"product_{side}"
         pairs = skew_join(pairs, popularity.toDF(product, f"orders_{side}"), product)

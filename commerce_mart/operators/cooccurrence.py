@@ -1,29 +1,89 @@
 """Items that share at least two baskets, exactly, without pairing up a huge basket.
 
-The input of both functions is `members`: the different (basket, item) pairs, without nulls.
+The input of the public functions is `members`: the different (basket, item) pairs, without nulls.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_mart.operators.joins import skew_join
-from commerce_mart.workspace import checkpoint
+from commerce_mart.workspace import checkpoint, measured
 
 ITEMS_PER_BLOCK = 1_000
+# Up to this size a basket has about as many pairs as items, so a task can afford to count them all.
+SMALL_BASKET = 4
 
 
-def repeated_pairs(members: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
+def basket_sizes(members: DataFrame) -> DataFrame:
+    """The baskets with at least two items, and their `size`."""
+    return _repeated(members, "basket", "size")
+
+
+def repeated_pairs(
+    members: DataFrame, items_per_block: int = ITEMS_PER_BLOCK, sizes: DataFrame | None = None
+) -> DataFrame:
     """Each pair item_a < item_b that shares two or more baskets, with their number as `baskets`.
 
+    Small baskets are simply paired up. Only large ones go through the prefix filter, which saves
+    pairs but shuffles every member several times. Pass `basket_sizes` if they are at hand.
+    """
+    sizes = basket_sizes(members) if sizes is None else sizes
+    large = measured(sizes.where(F.col("size") > SMALL_BASKET))
+    in_small = checkpoint(_all_pairs(skew_join(members, large, "basket", "left_anti")))
+    completed = _add_large_baskets(in_small, skew_join(members, large, "basket"), items_per_block)
+    return (
+        in_small.unionByName(completed)
+        .where(F.col("baskets") >= 2)
+        .groupBy("item_a", "item_b")
+        .agg(F.max("baskets").alias("baskets"))
+    )
+
+
+def connecting_pairs(members: DataFrame) -> DataFrame:
+    """Enough of the `repeated_pairs`, as (a, b), to connect exactly the same items.
+
+    Two items in two baskets are a four-cycle in the graph of baskets and items. Each cycle is
+    found from its best-connected corner (Chiba and Nishizeki, 1985), so no path leads through a
+    huge basket or a best seller. The items common to two baskets are joined as a star rather than
+    pairwise.
+    """
+    edges = skew_join(members, _repeated(members, "basket", "size"), "basket")
+    edges = checkpoint(skew_join(edges, _repeated(members, "item", "sales"), "item"))
+
+    # Where a basket and an item are connected equally well, the item counts as the better one.
+    item_leads = F.col("sales") >= F.col("size")
+    item_paths = _paths(edges, item_leads, corner="item", degree="sales", via="basket")
+    basket_paths = _paths(edges, ~item_leads, corner="basket", degree="size", via="item")
+    direct = item_paths.groupBy("start", "end").count().where(F.col("count") >= 2)
+    hubs = basket_paths.groupBy("start", "end").agg(F.min("via").alias("hub"))
+    stars = skew_join(basket_paths, hubs, ["start", "end"]).where(F.col("via") != F.col("hub"))
+    return direct.select("start", "end").union(stars.select("via", "hub")).toDF("a", "b")
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """Each pair item_a < item_b that shares any of the small baskets, with their number."""
+    before = Window.partitionBy("basket").orderBy("item").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        members.withColumn("lesser_items", F.collect_list("item").over(before))
+        .select(F.explode("lesser_items").alias("item_a"), F.col("item").alias("item_b"))
+        .groupBy("item_a", "item_b")
+        .agg(F.count("*").alias("baskets"))
+    )
+
+
+def _add_large_baskets(in_small: DataFrame, sized: DataFrame, items_per_block: int) -> DataFrame:
+    """The whole count of each repeated pair whose items both sit in some large basket.
+
+    `in_small` holds the counts over small baskets, and `sized` the members of the large ones.
+
     This is the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006). Each
     item is taken out of its own largest basket. Two items that share two baskets still meet in
     the smaller one, and one lookup per pair makes up for the basket left out. So the largest
     basket yields no candidates, the second largest only true pairs, and in general a basket pairs
     only items that also sit in a larger one.
     """
-    sized = skew_join(members, _repeated(members, "basket", "size"), "basket")
     sized = checkpoint(sized.withColumn("rank", F.struct("size", "basket")).select("item", "rank"))
-    largest = sized.groupBy("item").agg(F.max("rank").alias("largest"))
+    largest = measured(sized.groupBy("item").agg(F.max("rank").alias("largest")))
     entry = F.struct("largest", "item")
     remaining = (
         skew_join(sized, largest, "item")
@@ -37,46 +97,27 @@ def repeated_pairs(members: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
     first = remaining.select("basket", own_block, F.col("entry").alias("a"))
     second = remaining.select("basket", every_block, F.col("entry").alias("b"))
+    for side in "ab":
+        item = f"item_{side}"
+        in_small = skew_join(in_small, largest.select("item", entry).toDF(item, side), item)
     # The only shared basket that can be missing is the smaller of the two items' largest.
     candidates = (
         first.join(second, ["basket", "block"])
         .where(F.col("a.item") < F.col("b.item"))
+        .select("a", "b", F.lit(1).alias("baskets"))
+        .unionByName(in_small.select("a", "b", "baskets"))
         .groupBy(
             F.col("a.item").alias("item_a"),
             F.col("b.item").alias("item_b"),
             F.least("a", "b")["largest"]["basket"].alias("basket"),
             F.greatest("a", "b")["item"].alias("item"),
         )
-        .count()
+        .agg(F.sum("baskets").alias("count"))
     )
     found = sized.select("rank.basket", "item", F.lit(1).alias("found"))
     baskets = F.col("count") + F.coalesce("found", F.lit(0))
-    return (
-        skew_join(candidates, found, ["basket", "item"], "left")
-        .select("item_a", "item_b", baskets.alias("baskets"))
-        .where(F.col("baskets") >= 2)
-    )
-
-
-def connecting_pairs(members: DataFrame) -> DataFrame:
-    """Enough of the `repeated_pairs`, as (a, b), to connect exactly the same items.
-
-    Two items in two baskets are a four-cycle in the graph of baskets and items. Each cycle is
-    found from its best-connected corner (Chiba and Nishizeki, 1985), so no path leads through a
-    huge basket or a best seller. The items common to two baskets are joined as a star rather than
-    pairwise.
-    """
-    edges = skew_join(members, _repeated(members, "basket", "size"), "basket")
-    edges = checkpoint(skew_join(edges, _repeated(members, "item", "sales"), "item"))
-
-    # Where a basket and an item are connected equally well, the item counts as the better one.
-    item_leads = F.col("sales") >= F.col("size")
-    item_paths = _paths(edges, item_leads, corner="item", degree="sales", via="basket")
-    basket_paths = _paths(edges, ~item_leads, corner="basket", degree="size", via="item")
-    direct = item_paths.groupBy("start", "end").count().where(F.col("count") >= 2)
-    hubs = basket_paths.groupBy("start", "end").agg(F.min("via").alias("hub"))
-    stars = skew_join(basket_paths, hubs, ["start", "end"]).where(F.col("via") != F.col("hub"))
-    return direct.select("start", "end").union(stars.select("via", "hub")).toDF("a", "b")
+    looked_up = skew_join(candidates, found, ["basket", "item"], "left")
+    return looked_up.select("item_a", "item_b", baskets.alias("baskets"))
 
 
 def _paths(edges: DataFrame, leads: Column, corner: str, degree: str, via: str) -> DataFrame:

@@ -100,6 +100,15 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
 
 def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the tasks of `action` read from files and other sources."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def records_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of `action` wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -111,7 +120,7 @@ def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
     known = filter(tracker.getStageInfo, stages)
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in known)
+    return [store.lastStageAttempt(stage) for stage in known]
 
 
 def data_files(folder: Path) -> set[Path]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from commerce_mart.functions.geo import place
 from commerce_mart.operators import geometric_median
 from commerce_mart.operators.components import connected_components
-from commerce_mart.operators.cooccurrence import connecting_pairs, repeated_pairs
+from commerce_mart.operators.cooccurrence import SMALL_BASKET, connecting_pairs, repeated_pairs
 from commerce_mart.operators.frames import drop_nearby_repeats, literal_rows
 from commerce_mart.operators.joins import salted_left_join
 from commerce_mart.operators.kmeans import Centre, lloyd
@@ -155,6 +155,14 @@ def test_pairs_in_baskets_of_all_sizes(spark, dice):
     assert components_of(links) == components_of((a, b) for a, b, _ in expected)
 
 
+def test_pairs_are_counted_across_small_and_large_baskets(spark, dice):
+    sizes = [2, SMALL_BASKET, SMALL_BASKET + 1, 2 * SMALL_BASKET] * 6
+    baskets = [dice.sample(range(10 * SMALL_BASKET), size) for size in sizes]
+    counts = Counter(pair for items in baskets for pair in itertools.combinations(sorted(items), 2))
+    expected = [(f"i{a:05}", f"i{b:05}", n) for (a, b), n in counts.items() if n >= 2]
+    assert_same_rows(rows_of(repeated_pairs(basket_members(spark, baskets))), expected)
+
+
 def test_huge_baskets_are_not_paired_up(spark):
     one_huge = basket_members(spark, [range(60_000), [1, 2, 3], [3, 70_000]])
     assert repeated_pairs(one_huge).count() == 3

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from commerce_mart.mart import dimensions, orders, reviews
 from commerce_mart.operators.joins import skew_join
-from commerce_mart.plans import curated, quality, sales, scoring, service
+from commerce_mart.plans import curated, quality, sales, scoring, service, sql
 from commerce_mart.sources import csv_files
 from commerce_mart.sources.tables import read_snapshot
-from tests.support import plan_of, rows_of, settings
+from tests.support import (
+    assert_matches_sql,
+    plan_of,
+    records_shuffled,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 
 def shuffle_keys(result) -> list[str]:
@@ -54,6 +61,22 @@ def test_the_order_fact_shuffles_each_input_once_and_orders_twice(spark, sample_
     assert "PushedFilters: [IsNotNull(order_status)]" in plan
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_products_of_small_orders_are_paired_in_few_shuffles(spark, tmp_path):
+    members = [(f"o{n}", f"p{(n + step) % 50}") for n in range(2_000) for step in (0, 1)]
+    odd = [(None, "p1"), (None, "p2"), ("o1", None), ("no product", None), ("alone", "p1")]
+    empty = [("", ""), ("", "p1"), ("o1", "")]
+    rows = members + 2 * (odd + empty) + members[:9]
+    items = [{"order_id": order_id, "product_id": product_id} for order_id, product_id in rows]
+    data_dir = write_tables(tmp_path, raw_order_items=items)
+
+    def pair_up():
+        pairs = sales.products_bought_together(spark, data_dir)
+        assert_matches_sql(pairs, sql.statement("products_bought_together"), data_dir)
+
+    assert records_shuffled(spark, pair_up) < 6 * len(members)
+
+
 def test_scoring_needs_no_shuffle_and_splits_each_message_once(spark, sample_dir):
     plan = plan_of(reviews.score_with_lexicon(read_snapshot(spark, sample_dir).reviews))
     assert "Exchange" not in plan and plan.count("regexp_extract_all") == 1
