@@ -11,6 +11,7 @@ from commerce_mart.concurrency import run_together
 from commerce_mart.functions.nulls import present
 from commerce_mart.mart import dimensions, orders, reviews
 from commerce_mart.mart.audit import audit_tables, failed_loads
+from commerce_mart.operators.counting import RowCounter
 from commerce_mart.operators.frames import literal_rows
 from commerce_mart.runs import Run
 from commerce_mart.schemas import CURATED_TABLES, Columns, ddl
@@ -23,7 +24,7 @@ from commerce_mart.storage import qualified
 log = logging.getLogger(__name__)
 
 # The raw tables that a rebuild reads more than once.
-REREAD_TABLES = ("raw_orders", "raw_customers")
+REREAD_TABLES = ("raw_customers",)
 
 METRICS: Columns = {
     "execution_id": "string",
@@ -61,13 +62,12 @@ def write_order_fact(raw: Snapshot, folder: str) -> tuple[DataFrame, int]:
 def write_tables(spark: SparkSession, raw: Snapshot, folder: str) -> dict[str, int]:
     """Replace the five tables in `folder`, and return what was counted on the way."""
     steps = {
-        "orders": partial(write_order_fact, raw, folder),
+        "orders": partial(_write_and_count_orders, raw, folder),
         "reviews": partial(_write_review_fact, raw, folder),
         "dimensions": partial(_write_dimensions, spark, raw, folder),
     }
     done = run_together(spark, steps)
-    _, total_orders = done["orders"]
-    return {"total_orders": total_orders, **done["reviews"]}
+    return {**done["orders"], **done["reviews"], **done["dimensions"]}
 
 
 def rebuild(
@@ -79,13 +79,8 @@ def rebuild(
     complete; a run without them is simply started again under the same id. Given a `warehouse`,
     the tables are published there as well, and the metrics hold the outcome of each load.
     """
-    steps = {
-        "written": partial(write_tables, spark, raw, folder),
-        "raw_orders": raw.orders.count,
-        "raw_customers": raw.customers.count,
-    }
-    done = run_together(spark, steps)
-    inputs = (done["raw_orders"], done["raw_customers"], done["written"]["total_reviews"])
+    counts = write_tables(spark, raw, folder)
+    inputs = (counts["raw_orders"], counts["raw_customers"], counts["total_reviews"])
     log.info("read %d orders, %d customers and %d reviews", *inputs)
 
     audits = audit_tables(spark, folder)
@@ -100,7 +95,7 @@ def rebuild(
         "warehouse_enabled": warehouse is not None,
         "output_path": location,
         "tables": stored,
-        **done["written"],
+        **counts,
         "total_customers": stored["dim_customers"],
         "total_products": stored["dim_products"],
         "total_sellers": stored["dim_sellers"],
@@ -145,6 +140,13 @@ def recorded_loads(spark: SparkSession, folder: str, run: Run) -> DataFrame:
     )
 
 
+def _write_and_count_orders(raw: Snapshot, folder: str) -> dict[str, int]:
+    counter = RowCounter(raw.orders)
+    counted = Snapshot(lambda table: counter.rows if table == "raw_orders" else raw.table(table))
+    _, total_orders = write_order_fact(counted, folder)
+    return {"total_orders": total_orders, "raw_orders": counter.total()}
+
+
 def _write_review_fact(raw: Snapshot, folder: str) -> dict[str, int]:
     tally = Observation()
     counted = reviews.score_with_lexicon(raw.reviews).observe(
@@ -156,10 +158,11 @@ def _write_review_fact(raw: Snapshot, folder: str) -> dict[str, int]:
     return tally.get
 
 
-def _write_dimensions(spark: SparkSession, raw: Snapshot, folder: str) -> None:
+def _write_dimensions(spark: SparkSession, raw: Snapshot, folder: str) -> dict[str, int]:
     geocoder = dimensions.Geocoder(raw.geolocation)
+    customers = RowCounter(raw.customers)
     tables = {
-        "dim_customers": dimensions.customer_dimension(raw.customers, geocoder),
+        "dim_customers": dimensions.customer_dimension(customers.rows, geocoder),
         "dim_products": dimensions.product_dimension(raw.products),
         "dim_sellers": dimensions.seller_dimension(raw.sellers, geocoder),
     }
@@ -167,3 +170,4 @@ def _write_dimensions(spark: SparkSession, raw: Snapshot, folder: str) -> None:
         name: partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables.items()
     }
     run_together(spark, writes)
+    return {"raw_customers": customers.total()}

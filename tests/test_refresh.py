@@ -14,7 +14,7 @@ from commerce_mart.schemas import CURATED_TABLES
 from commerce_mart.sinks.warehouse import Warehouse
 from commerce_mart.sources.tables import Snapshot, read_snapshot
 from tests import plain_csv
-from tests.support import assert_matches_sql, query, rows_of
+from tests.support import assert_matches_sql, query, records_read, rows_of
 
 
 def assert_tables_hold(spark, folder, data_dir):
@@ -60,6 +60,45 @@ def test_empty_tables_count_as_failed_loads(spark, empty_dir, tmp_path):
     assert set(rows_of(refresh.output_audit(spark, str(tmp_path)), "status")) == {("empty",)}
 
 
+def write_export(folder, orders, customers):
+    folder.mkdir()
+    header = "order_id,customer_id,order_status"
+    (folder / "orders_dataset.csv").write_text("\n".join([header, *orders]))
+    header = "customer_id,customer_state"
+    (folder / "customers_dataset.csv").write_text("\n".join([header, *customers]))
+    return str(folder)
+
+
+def test_the_input_counts_cost_no_scan_of_their_own(spark, tmp_path):
+    def reads(order_count, customer_count):
+        orders = [f"o{n},c0,created" for n in range(order_count)]
+        folder = tmp_path / f"{order_count}-{customer_count}"
+        data_dir = write_export(folder, orders, ["c0,VX"] * customer_count)
+        return records_read(spark, lambda: refresh.full_refresh_from_csv(spark, data_dir))
+
+    fixed = reads(1, 1)
+    assert reads(101, 1) - fixed == 100
+    # Customers are parsed, and then read by the order fact and by their dimension.
+    assert reads(1, 101) - fixed == 300
+
+
+@pytest.mark.parametrize(
+    ("orders", "customers"),
+    [
+        (["o1,c1,created", "o2,c1,", ",c1,created", ",,", "o3"] * 2, ["c1,VX", ",VX", ","] * 2),
+        (["o1,c1,", ",,"], ["c1,VX"]),
+        ([], []),
+    ],
+    ids=["nulls and repeats", "no order has a status", "headers only"],
+)
+def test_the_input_counts_include_rows_that_reach_no_table(spark, tmp_path, orders, customers):
+    data_dir = write_export(tmp_path / "in", orders, customers)
+    refresh.full_refresh_from_csv(spark, data_dir, str(tmp_path / "out"))
+    (record,) = (tmp_path / "out/metrics").glob("*/*.json")
+    expected = {"raw_orders": len(orders), "raw_customers": len(customers), "raw_order_reviews": 0}
+    assert json.loads(record.read_text())["inputs"] == expected
+
+
 def test_an_execution_id_cannot_name_another_path(spark, empty_dir, tmp_path):
     with pytest.raises(ValueError):
         refresh.full_refresh(spark, empty_dir, str(tmp_path), "../fact_orders")

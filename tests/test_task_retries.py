@@ -1,13 +1,17 @@
 """A task that fails halfway and is run again must change neither visible files nor counts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark import TaskContext
 
 from commerce_mart.mart.ingest import ingest
 from commerce_mart.mart.rebuild import write_tables
+from commerce_mart.operators.counting import RowCounter
 from commerce_mart.runs import Run
 from commerce_mart.sources.tables import Snapshot, read_input, read_snapshot
-from tests.support import rows_of, settings
+from tests.support import records_read, rows_of, settings
 
 RUN = Run.from_id("20250101_020000")
 
@@ -52,3 +56,30 @@ def test_rows_are_written_and_counted_once(spark, odd_dir, tmp_path, failing_onc
     raw = read_snapshot(spark, odd_dir)
     flaky = Snapshot(lambda table: failing_once(raw.table(table)))
     assert repr(write(flaky, "retried")) == repr(write(raw, "undisturbed"))
+
+
+def test_rows_are_counted_once_though_their_shuffle_output_is_lost(spark, tmp_path):
+    shuffled, lost = tmp_path / "shuffled", tmp_path / "lost"
+
+    def fail_after_the_loss(batches):
+        if not shuffled.exists():
+            shuffled.touch()
+            while not lost.exists():
+                time.sleep(0.05)
+            raise ConnectionError
+        yield from batches
+
+    counter = RowCounter(spark.range(100, numPartitions=4))
+    gathered = counter.rows.repartition(1).mapInArrow(fail_after_the_loss, "id long")
+    with ThreadPoolExecutor() as pool:
+        action = pool.submit(gathered.write.parquet, str(tmp_path / "out"))
+        try:
+            while not (shuffled.exists() or action.done()):
+                time.sleep(0.05)
+            env = spark.sparkContext._jsc.sc().env()
+            env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        finally:
+            lost.touch()
+        action.result()
+    assert counter.total() == 100
+    assert records_read(spark, counter.total) == 100
