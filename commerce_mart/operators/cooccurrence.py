Pair the products of small orders without the prefix filter

Symptom: products_bought_together wrote 200 MB and read 205 MB of shuffle for 0.02 GB of input.
Evidence: All 228,609 members of orders with two or more products went through the prefix filter, which shuffles each about five times. Only 16,300 of them sit in an order of more than four products.
Fix: Complete the direct pairing of small orders begun in 0a7bfa7. Members learn their order's size in one join, which drops one-product orders when it has to shuffle. The pairing steps keep all shuffle partitions, so their tasks do not grow. No table carries a broadcast hint.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 429 -> 454 s, shuffle 2.15 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.14 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 110 -> 109 MB; at 6 GB of input CPU 1035 -> 743 s, shuffle 13.35 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.83 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 320 -> 415 s, shuffle 2.07 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 118 -> 109 MB.

@@ -6,8 +6,9 @@ The input of the public functions is `members`: the different (basket, item) pai
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commerce_mart.functions.numbers import or_zero
 from commerce_mart.operators.joins import skew_join
-from commerce_mart.workspace import checkpoint, measured
+from commerce_mart.workspace import checkpoint, is_known_small, measured
 
 ITEMS_PER_BLOCK = 1_000
 # Up to this size a basket has about as many pairs as items, so a task can afford to count them all.
@@ -27,10 +28,14 @@ def repeated_pairs(
     Small baskets are simply paired up. Only large ones go through the prefix filter, which saves
     pairs but shuffles every member several times. Pass `basket_sizes` if they are at hand.
     """
-    sizes = basket_sizes(members) if sizes is None else sizes
-    large = measured(sizes.where(F.col("size") > SMALL_BASKET))
-    in_small = checkpoint(_all_pairs(skew_join(members, large, "basket", "left_anti")))
-    completed = _add_large_baskets(in_small, skew_join(members, large, "basket"), items_per_block)
+    sizes = checkpoint(basket_sizes(members)) if sizes is None else sizes
+    is_large = or_zero("size") > SMALL_BASKET
+    large = measured(sizes.where(is_large))
+    # If the members must be shuffled to learn their basket's size, the lone ones drop out there.
+    lookup, how = (large, "left") if is_known_small(large) else (sizes, "inner")
+    marked = checkpoint(skew_join(members, lookup, "basket", how))
+    in_small = checkpoint(_all_pairs(marked.where(~is_large)))
+    completed = _add_large_baskets(in_small, marked.where(is_large), items_per_block)
     return (
         in_small.unionByName(completed)
         .where(F.col("baskets") >= 2)
@@ -64,7 +69,8 @@ def _all_pairs(members: DataFrame) -> DataFrame:
     """Each pair item_a < item_b that shares any of the small baskets, with their number."""
     before = Window.partitionBy("basket").orderBy("item").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        members.withColumn("lesser_items", F.collect_list("item").over(before))
+        _spread_for_pairing(members, "basket")
+        .withColumn("lesser_items", F.collect_list("item").over(before))
         .select(F.explode("lesser_items").alias("item_a"), F.col("item").alias("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("baskets"))
@@ -97,6 +103,7 @@ def _add_large_baskets(in_small: DataFrame, sized: DataFrame, items_per_block: i
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
     first = remaining.select("basket", own_block, F.col("entry").alias("a"))
     second = remaining.select("basket", every_block, F.col("entry").alias("b"))
+    first, second = (_spread_for_pairing(rows, "basket", "block") for rows in (first, second))
     for side in "ab":
         item = f"item_{side}"
         in_small = skew_join(in_small, largest.select("item", entry).toDF(item, side), item)
@@ -120,6 +127,11 @@ def _add_large_baskets(in_small: DataFrame, sized: DataFrame, items_per_block: i
     return looked_up.select("item_a", "item_b", baskets.alias("baskets"))
 
 
+def _spread_for_pairing(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all shuffle partitions. Spark would merge them by their size before rows become pairs."""
+    return rows.repartition(rows.sparkSession._jconf.numShufflePartitions(), *keys)
+
+
 def _paths(edges: DataFrame, leads: Column, corner: str, degree: str, via: str) -> DataFrame:
     """The paths (start, via, end) between two corners of one kind on which start is the best."""
     rank = F.struct(degree, F.col(corner).alias("id"))

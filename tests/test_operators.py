@@ -21,7 +21,7 @@ from commerce_mart.operators.kmeans import Centre, lloyd
 from commerce_mart.operators.medians import exact_medians
 from commerce_mart.operators.proximity import nearest_and_nearby
 from commerce_mart.operators.sequences import OrderedGroups, totals_before
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -163,6 +163,11 @@ def test_pairs_are_counted_across_small_and_large_baskets(spark, dice):
     assert_same_rows(rows_of(repeated_pairs(basket_members(spark, baskets))), expected)
 
 
+def test_the_tasks_that_pair_large_baskets_are_not_merged(spark):
+    plan = plan_of(repeated_pairs(basket_members(spark, [range(20)] * 2)))
+    assert plan.count("REPARTITION_BY_NUM") == 2
+
+
 def test_huge_baskets_are_not_paired_up(spark):
     one_huge = basket_members(spark, [range(60_000), [1, 2, 3], [3, 70_000]])
     assert repeated_pairs(one_huge).count() == 3

@@ -77,6 +77,22 @@ def test_the_products_of_small_orders_are_paired_in_few_shuffles(spark, tmp_path
     assert records_shuffled(spark, pair_up) < 6 * len(members)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_orders_of_one_product_are_shuffled_only_three_times(spark, tmp_path, threshold):
+    lone = [(f"o{n}", f"p{n % 10}") for n in range(4_000)]
+    shared = [(f"of {size}", f"p{n}") for size in (2, 3, 8, 9) for n in range(size)]
+    rows = lone + 2 * [*shared, (None, "p1"), ("of 8", None), ("", "")]
+    items = [{"order_id": order_id, "product_id": product_id} for order_id, product_id in rows]
+    data_dir = write_tables(tmp_path, raw_order_items=items)
+
+    def pair_up():
+        pairs = sales.products_bought_together(spark, data_dir)
+        assert_matches_sql(pairs, sql.statement("products_bought_together"), data_dir)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert records_shuffled(spark, pair_up) < 3.5 * len(lone)
+
+
 def test_scoring_needs_no_shuffle_and_splits_each_message_once(spark, sample_dir):
     plan = plan_of(reviews.score_with_lexicon(read_snapshot(spark, sample_dir).reviews))
     assert "Exchange" not in plan and plan.count("regexp_extract_all") == 1
